@@ -1,0 +1,116 @@
+"""The command line: run a job against a warehouse, or a named query on a data folder."""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import SparkSession
+
+from skyledger.jobs import ad_sync, backfill, history, snapshot, upsert
+from skyledger.plans.catalog import named_queries
+from skyledger.plans.inputs import Inputs
+from skyledger.session import build_session
+from skyledger.settings import DAILY_CALL_ALLOWANCE, RequestSettings, RetryPolicy, Run
+from skyledger.sources.service import LiveService
+from skyledger.storage.layout import CALL_LOG
+from skyledger.storage.table import LoadError
+from skyledger.storage.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
+
+# Two spaces between the fields make this the layout that the log queries read.
+LOG_FORMAT = "{asctime}  {levelname}  {name}  {message}"
+
+MAINTENANCE_JOBS: dict[str, Callable[[Inputs, Warehouse], object]] = {
+    "write-history": lambda data, to: history.write_history(data.table("hourly_history"), to),
+    "compact": lambda data, to: history.compact_history(data.table("hourly_history"), to),
+    "validate": lambda data, to: history.load_validated(
+        data.table("hourly_history"), data.rules(), to
+    ),
+    "append": lambda data, to: history.append_new_hours(
+        data.table("api_responses"), data.table("locations"), to
+    ),
+    "upsert": lambda data, to: upsert.upsert_and_refresh_summary(
+        data.table("api_responses"), data.table("locations"), to
+    ),
+    "backfill": lambda data, to: backfill.backfill_months(
+        data.table("archive_responses"), data.table("locations"), to
+    ),
+    "expire": lambda _, to: history.expire_old_dates(to),
+    "sync-ads": lambda data, to: ad_sync.merge_load(data.feeds(), data.table("ad_accounts"), to),
+}
+
+
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    inputs = Inputs(spark, options.data)
+    warehouse = Warehouse(spark, options.warehouse, options.namespace)
+    if options.endpoint:
+        run = Run.stamped()
+        limits = (options.parallel_calls, options.daily_allowance)
+        service = LiveService(options.endpoint, warehouse.table(CALL_LOG), run, *limits)
+    else:
+        run, service = inputs.replayed_run(), inputs.service()
+    settings = RequestSettings(
+        past_days=options.past_days, forecast_days=options.forecast_days, timezone=options.timezone
+    )
+    policy = RetryPolicy(options.retries, options.timeout, options.backoff)
+    snapshot.ingest_and_report(
+        inputs.table("locations"), service, warehouse, run, settings, policy
+    ).raise_on_failure()
+
+
+def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
+    MAINTENANCE_JOBS[options.name](Inputs(spark, options.data), Warehouse(spark, options.warehouse))
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    result = named_queries()[options.name](spark, options.data)
+    if options.output:
+        result.write.save(options.output, options.format, header=True)
+    else:
+        result.show(truncate=40)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="skyledger", description=__doc__)
+    commands = parser.add_subparsers(required=True)
+
+    ingest = commands.add_parser("ingest", help="fetch, publish the hourly table, write reports")
+    ingest.add_argument("--endpoint", help="the service's URL; without it a recording is replayed")
+    ingest.add_argument("--namespace", default=Warehouse.namespace)
+    ingest.add_argument("--past-days", type=int, default=RequestSettings.past_days)
+    ingest.add_argument("--forecast-days", type=int, default=RequestSettings.forecast_days)
+    ingest.add_argument("--timezone", default=RequestSettings.timezone)
+    ingest.add_argument("--retries", type=int, default=RetryPolicy.retries)
+    ingest.add_argument("--timeout", type=float, default=RetryPolicy.timeout_seconds)
+    ingest.add_argument("--backoff", type=float, default=RetryPolicy.backoff_factor)
+    ingest.add_argument("--parallel-calls", type=int, default=LiveService.parallel_calls)
+    ingest.add_argument("--daily-allowance", type=int, default=DAILY_CALL_ALLOWANCE)
+
+    job = commands.add_parser("job", help="run a maintenance job")
+    job.add_argument("name", choices=MAINTENANCE_JOBS)
+
+    query = commands.add_parser("query", help="show or save the result of a named query")
+    query.add_argument("name", choices=named_queries())
+    query.add_argument("--output", help="a new folder for the result")
+    query.add_argument("--format", default="parquet")
+
+    for command, action in ((ingest, _ingest), (job, _maintain), (query, _query)):
+        command.set_defaults(action=action)
+        command.add_argument("--data", required=True, help="the folder of input tables")
+    for command in (ingest, job):
+        command.add_argument("--warehouse", required=True, help="the folder of stored tables")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command. Returns the exit code, which is 1 if a load was refused."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format=LOG_FORMAT, style="{", datefmt="%F %T")
+    logging.getLogger("skyledger").setLevel(logging.INFO)
+    try:
+        options.action(SparkSession.getActiveSession() or build_session(), options)
+    except LoadError as error:
+        log.error("%s", error)
+        return 1
+    return 0

@@ -82,21 +82,17 @@ def summarise_channels(
         F.max("date").alias("last_date"),
         F.max("synced_at").alias("last_synced_at"),
     )
-    return (
-        campaigns.withColumn("campaign", F.struct("channel", "campaign_id"))
-        .rollup("channel")
-        .agg(
-            F.sum("spend").cast(MONEY_TOTAL).alias("spend"),
-            *counters,
-            ratio(F.sum("spend"), F.sum("conversions")).alias("cost_per_conversion"),
-            F.count_distinct("campaign").alias("campaigns"),
-            F.count_distinct("advertiser").alias("advertisers"),
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-            F.max("last_synced_at").alias("last_synced_at"),
-        )
-        .fillna("all", ["channel"])
-    )
+    figures = [
+        F.sum("spend").cast(MONEY_TOTAL).alias("spend"),
+        *counters,
+        ratio(F.sum("spend"), F.sum("conversions")).alias("cost_per_conversion"),
+        F.count_distinct("channel", "campaign_id").alias("campaigns"),
+        F.count_distinct("advertiser").alias("advertisers"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.max("last_synced_at").alias("last_synced_at"),
+    ]
+    return campaigns.groupBy("channel").agg(*figures).union(campaigns.agg(F.lit("all"), *figures))
 
 
 def compare_weeks(campaign_days: DataFrame) -> DataFrame:

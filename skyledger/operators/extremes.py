@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import HOUR
+from skyledger.functions.clock import HOUR, shifted
 from skyledger.functions.weather import is_extreme, is_severe
 from skyledger.operators.ranking import top_per_group
 from skyledger.operators.readings import with_hourly_indicators
-from skyledger.operators.series import collapse_runs
+from skyledger.operators.series import collapse_runs, predecessor, with_trailing
 
 EXTREME_COLUMNS = [
     "city_name",
@@ -56,14 +56,17 @@ def top_extremes_per_city(readings: DataFrame, count: int = 10) -> DataFrame:
 
 def severe_episodes(readings: DataFrame) -> DataFrame:
     """Join successive severe hours into episodes. Any other reading or a missing hour ends one."""
-    hours = readings.select(
-        "city_name",
-        "timestamp",
-        is_severe(F.col("weather_code")).alias("severe"),
-        F.lit(1).alias("severe_hours"),
-        F.col("weather_code").alias("max_weather_code"),
-        F.col("precipitation").alias("total_precipitation_mm"),
-        F.col("wind_gusts_10m").alias("max_wind_gust_kmh"),
+    hours = (
+        with_trailing(readings, ["city_name"], HOUR, lambda past: {"reach": predecessor(past, HOUR)})
+        .where(is_severe(F.col("weather_code")))
+        .withColumns(
+            {
+                "severe_hours": F.lit(1),
+                "max_weather_code": F.col("weather_code"),
+                "total_precipitation_mm": F.col("precipitation"),
+                "max_wind_gust_kmh": F.col("wind_gusts_10m"),
+            }
+        )
     )
     combiners = {
         "severe_hours": F.sum,
@@ -71,8 +74,7 @@ def severe_episodes(readings: DataFrame) -> DataFrame:
         "total_precipitation_mm": F.sum,
         "max_wind_gust_kmh": F.max,
     }
-    episodes = collapse_runs(hours, ["city_name"], HOUR, combiners, ["severe"], F.col("severe"))
-    return episodes.drop("severe")
+    return collapse_runs(hours, ["city_name"], combiners)
 
 
 def group_incidents(extreme_hours: DataFrame) -> DataFrame:
@@ -81,5 +83,7 @@ def group_incidents(extreme_hours: DataFrame) -> DataFrame:
     The hours carry their ``max_wind_gust_kmh`` and ``max_precipitation_mm``.
     """
     combiners = {"extreme_hours": F.sum, "max_wind_gust_kmh": F.max, "max_precipitation_mm": F.max}
-    hours = extreme_hours.withColumn("extreme_hours", F.lit(1))
-    return collapse_runs(hours, ["city_name"], INCIDENT_GAP, combiners)
+    hours = extreme_hours.withColumns(
+        {"extreme_hours": F.lit(1), "reach": shifted("timestamp", -INCIDENT_GAP)}
+    )
+    return collapse_runs(hours, ["city_name"], combiners)

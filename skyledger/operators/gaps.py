@@ -16,7 +16,7 @@ from skyledger.functions.clock import (
     shifted,
 )
 from skyledger.functions.exact import half_away, millionths
-from skyledger.operators.series import collapse_runs, with_trailing
+from skyledger.operators.series import collapse_runs, predecessor, with_trailing
 from skyledger.schemas import HOUR_KEY
 
 SMOOTH_VARIABLES = ("temperature_2m", "relative_humidity_2m", "pressure_msl")
@@ -92,16 +92,29 @@ def interpolate_gaps(
 def find_stuck_values(
     readings: DataFrame, variables: Sequence[str] = RESTLESS_VARIABLES, min_readings: int = 6
 ) -> DataFrame:
-    """Find values that stay the same for at least ``min_readings`` successive hours."""
-    values = readings.unpivot(HOUR_KEY, list(variables), "variable_name", "stuck_value")
-    runs = collapse_runs(
-        values.withColumn("readings", F.lit(1)),
-        ["city_name", "variable_name"],
-        HOUR,
-        {"readings": F.sum},
-        constant=["stuck_value"],
-        keep=F.col("stuck_value").isNotNull() & (F.col("readings") >= min_readings),
+    """Find values that stay the same for at least ``min_readings`` successive hours.
+
+    Few values repeat their predecessor, and only those are passed on to be joined into runs.
+    """
+
+    def compare_with_previous(series: WindowSpec) -> dict[str, Column]:
+        repeats = {
+            name: F.when(F.col(name) == F.lag(name).over(series), F.col(name)) for name in variables
+        }
+        return {"reach": predecessor(series, HOUR), **repeats}
+
+    repeated = (
+        with_trailing(readings, ["city_name"], HOUR, compare_with_previous)
+        .unpivot([*HOUR_KEY, "reach"], list(variables), "variable_name", "stuck_value")
+        .dropna()
+        .withColumns({"since": F.col("reach"), "repeats": F.lit(1)})
     )
+    key = ["city_name", "variable_name"]
+    runs = collapse_runs(repeated, key, {"since": F.min, "repeats": F.sum, "stuck_value": F.max})
     return runs.select(
-        "city_name", "variable_name", "first_timestamp", "last_timestamp", "readings", "stuck_value"
-    )
+        *key,
+        F.col("since").alias("first_timestamp"),
+        "last_timestamp",
+        (F.col("repeats") + 1).alias("readings"),
+        "stuck_value",
+    ).where(F.col("readings") >= min_readings)

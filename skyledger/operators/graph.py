@@ -1,10 +1,19 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.schemas import BIGINT, struct
 from skyledger.storage.scratch import materialize
 
+# A task looks at this many Arrow batches together: by default a million edges.
+BATCHES_AT_ONCE = 100
+
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
     return (
@@ -14,16 +23,41 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     )
 
 
+def _least_reachable(ones: np.ndarray, others: np.ndarray, nodes: int) -> np.ndarray:
+    """Return for each of the numbers below ``nodes`` the least that the edges connect it to."""
+    root = np.arange(nodes)
+    while (root[ones] != root[others]).any():
+        ends = root[ones], root[others]
+        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
+def _nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Propose for each node the one with the least lot that the edges at hand connect it to."""
+    for chunk in batched(batches, BATCHES_AT_ONCE):
+        edges = pa.Table.from_batches(chunk)
+        ends = pa.concat_arrays(edges["one"].chunks + edges["other"].chunks).dictionary_encode()
+        nodes, numbers = ends.dictionary, ends.indices.to_numpy()
+        lots = np.empty(len(nodes), np.int64)
+        lots[numbers] = np.concatenate([edges["one_lot"], edges["other_lot"]])
+        by_lot = np.argsort(lots)
+        ones, others = np.argsort(by_lot)[numbers].reshape(2, -1)
+        leaders = by_lot[_least_reachable(ones, others, len(nodes))]
+        yield pa.record_batch(
+            {"node": nodes.take(by_lot), "leader": nodes.take(leaders), "lot": lots[leaders]}
+        )
+
+
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Let each node pick, from itself and its neighbours, the one with the least hash."""
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node"))
-        for end in ("one", "other")
-    ]
+    lots = {f"{end}_lot": F.xxhash64(F.lit(seed), end) for end in ("one", "other")}
+    node = edges.schema["one"].dataType
     return (
-        edges.select(F.explode(F.array("one", "other")).alias("node"), F.least(*ends).alias("pick"))
+        edges.withColumns(lots)
+        .mapInArrow(_nominate, struct(node=node, leader=node, lot=BIGINT))
         .groupBy("node")
-        .agg(F.min("pick")["node"].alias("component"))
+        .agg(F.min_by("leader", "lot").alias("component"))
     )
 
 
@@ -37,9 +71,10 @@ def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the linked nodes of the edges ``(one, other)`` with a member of their component.
 
-    Each pass merges every node into a leader and so removes a constant share of the nodes, even
-    along a chain: the number of passes is logarithmic and each is smaller than the last. A node
-    of high degree needs only a ``min``, which is reduced before the shuffle.
+    Nodes are strings or numbers. In each pass they draw lots, and every node is merged into the
+    least lot that some task's share of the edges connects it to. That removes a constant share
+    of the nodes even along a chain, so the passes are few and each is smaller than the last. The
+    edges of a node of high degree never have to meet in one task.
     """
     edges = materialize(_simple_edges(edges), "edges")
     passes = []

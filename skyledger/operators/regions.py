@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import HOUR, micros_between
+from skyledger.functions.clock import HOUR, shifted, utc_hour
+from skyledger.functions.evaluation import evaluated_once
 from skyledger.functions.exact import MILLION, millionths
 from skyledger.functions.weather import is_severe
 from skyledger.operators.graph import connected_components, relabel
 from skyledger.operators.proximity import link_nearby, with_points
-from skyledger.operators.series import in_overlapping_blocks
+from skyledger.operators.series import in_overlapping_blocks, predecessor
 from skyledger.schemas import HOUR_KEY
 from skyledger.storage.scratch import materialize
 
@@ -35,11 +36,11 @@ def find_storms(readings: DataFrame, locations: DataFrame, radius_m: int = 50_00
     """
     severe = readings.where(is_severe(F.col("weather_code"))).select(*HOUR_KEY, "weather_code")
     block = Window.partitionBy("city_name", "block").orderBy("timestamp")
-    continues = micros_between(F.lag("timestamp").over(block), "timestamp") <= HOUR
+    opening = F.when(predecessor(block, HOUR).isNull(), F.unix_micros("timestamp"))
     spells = (
         in_overlapping_blocks(severe, HOUR)
-        .withColumn("opening", F.when(continues, None).otherwise(F.col("timestamp")))
-        .withColumn("node", F.struct(F.max("opening").over(block).alias("since"), "city_name"))
+        .withColumn("opening", opening)
+        .withColumn("node", F.concat_ws(" ", F.max("opening").over(block), "city_name"))
         .drop("block", "opening")
     )
     spells = materialize(spells.join(locations, "city_name"), "spells")
@@ -69,8 +70,9 @@ def check_against_neighbours(
 ) -> DataFrame:
     """Flag temperatures far from the median of the same hour at a location's ``neighbours``.
 
-    Each reading is sent to the locations that listen to its city, itself included, so the
-    readings are used once and a group holds one value per neighbour.
+    A city's readings are sent to the locations that listen to it, itself included. They travel
+    in packs of at most 24, those of one day at the same minute of the hour, because the number
+    of rows rather than of bytes decides what this fan-out costs.
     """
     salts = F.sequence(F.lit(0), F.lit(_NEIGHBOUR_SALTS - 1))
     listeners = (
@@ -80,24 +82,34 @@ def check_against_neighbours(
         .withColumn("city_name", F.explode(F.array_append("sources", F.col("listener"))))
         .select("listener", "city_name", F.explode(salts).alias("salt"))
     )
-    temperature, is_own = F.col("temperature_2m"), F.col("listener") == F.col("city_name")
+    temperature, time = F.col("temperature_2m"), F.col("timestamp")
+    pack = shifted(time, -utc_hour(time) * HOUR).alias("pack")
+    is_own = F.col("listener") == F.col("city_name")
     heard = (
         readings.where(temperature.isNotNull())
-        .withColumn("salt", F.pmod(F.hash("timestamp"), F.lit(_NEIGHBOUR_SALTS)))
-        .join(materialize(listeners, "listeners"), ["city_name", "salt"])
-        .groupBy("listener", "timestamp")
+        .groupBy("city_name", pack)
+        .agg(F.map_from_entries(F.collect_list(F.struct(time, temperature))).alias("hours"))
+        .withColumn("salt", F.pmod(F.hash("pack"), F.lit(_NEIGHBOUR_SALTS)))
+        .join(listeners, ["city_name", "salt"])
+        .groupBy("listener", "pack")
         .agg(
-            F.max(F.when(is_own, temperature)).alias("temperature_2m"),
-            F.sort_array(F.collect_list(F.when(~is_own, millionths(temperature)))).alias("around"),
+            F.first(F.when(is_own, F.col("hours")), ignorenulls=True).alias("own"),
+            F.collect_list(F.when(~is_own, F.col("hours"))).alias("others"),
         )
+        .select("listener", "others", F.explode("own").alias("timestamp", "temperature_2m"))
     )
+    around = F.array_compact(F.transform("others", lambda hours: F.try_element_at(hours, time)))
     count = F.array_size("around")
-    median = sum(F.get("around", F.shiftright(n, 1)) for n in (count - 1, count)) / 2
-    return heard.select(
-        F.col("listener").alias("city_name"),
-        "timestamp",
-        "temperature_2m",
-        count.alias("neighbours"),
-        (median / MILLION).alias("neighbour_median"),
-        ((millionths(temperature) - median) / MILLION).alias("difference"),
-    ).where((F.col("neighbours") >= min_neighbours) & (F.abs("difference") > tolerance_c))
+    median = sum(millionths(F.get("around", F.shiftright(n, 1))) for n in (count - 1, count)) / 2
+    return (
+        heard.withColumn("around", evaluated_once(F.sort_array(around)))
+        .select(
+            F.col("listener").alias("city_name"),
+            time,
+            temperature,
+            count.alias("neighbours"),
+            (median / MILLION).alias("neighbour_median"),
+            ((millionths(temperature) - median) / MILLION).alias("difference"),
+        )
+        .where((F.col("neighbours") >= min_neighbours) & (F.abs("difference") > tolerance_c))
+    )

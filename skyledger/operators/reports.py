@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import SECOND, floor_to_hour, shifted, utc_date, utc_hour, week_start
+from skyledger.functions.evaluation import evaluated_once
 from skyledger.functions.exact import half_away, millionths, rounded, rounded_mean, rounded_sum
 from skyledger.functions.weather import heat_index, is_muggy, is_severe
 from skyledger.operators.ranking import first_per_group, top_per_group
@@ -156,7 +157,7 @@ def utc_offsets(rated: DataFrame) -> DataFrame:
     stated = parse_json(F.col("body"), "utc_offset_seconds variant")["utc_offset_seconds"]
     offsets = (
         rated.where(F.col("status") == "ok")
-        .select("city_name", "fetched_at", "response_id", F.explode(F.array(stated)).alias("json"))
+        .select("city_name", "fetched_at", "response_id", evaluated_once(stated).alias("json"))
         .withColumn("offset_seconds", _json_integer(F.col("json")))
         .where(F.col("offset_seconds").between(-MAX_UTC_OFFSET_SECONDS, MAX_UTC_OFFSET_SECONDS))
     )

@@ -12,6 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.evaluation import evaluated_once
 from skyledger.functions.exact import finite
 from skyledger.functions.parsing import parse_instant, parse_number, parse_whole_number
 from skyledger.schemas import MEASURES, READING, VARIABLES
@@ -128,10 +129,8 @@ def rate_responses(responses: DataFrame) -> DataFrame:
         .when(F.exists("times", lambda time: time.isNull()), "bad_timestamp")
         .otherwise("ok")
     )
-    # A filter on a plain column would be pushed below the parsing and repeat it for every field
-    # that the status looks at. Filters stop at a generator.
     rated = decoded.select(
-        *responses.columns, "times", "hourly", F.explode(F.array(status)).alias("status")
+        *responses.columns, "times", "hourly", evaluated_once(status).alias("status")
     )
     records = F.when(F.col("status").isin(*WITH_RECORDS), length).otherwise(0)
     return rated.withColumn("records", records)

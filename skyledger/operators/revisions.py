@@ -54,31 +54,40 @@ def build_versions(history: DataFrame, crowded_from: int = 1_000_000) -> DataFra
     crowded = [row.city_name for row in sizes.orderBy(F.desc("count")).take(MAX_CROWDED_CITIES)]
     is_crowded = F.col("city_name").isin(crowded)
 
-    fetches = first_per_group(
-        with_finite_measures(history),
-        [*HOUR_KEY, "fetched_at"],
-        [F.desc(name) for name in PRECEDENCE[1:]],
-    ).select(*HOUR_KEY, "fetched_at", F.struct(*VARIABLES).alias("values"))
-    blocks = fetches.where(is_crowded).withColumn("block", period_number("fetched_at", HOUR))
-    versions = _versions_within(fetches.where(~is_crowded), HOUR_KEY).unionByName(
+    rows = with_finite_measures(history)
+    blocks = first_per_group(rows.where(is_crowded), [*HOUR_KEY, "fetched_at"], _fetch_order()[1:])
+    blocks = blocks.withColumn("block", period_number("fetched_at", HOUR))
+    versions = _versions_within(rows.where(~is_crowded), HOUR_KEY).unionByName(
         _stitch(_versions_within(blocks, [*HOUR_KEY, "block"]))
     )
     return versions.select(*HOUR_KEY, "version", "valid_from", "valid_to", "fetches", "values.*")
 
 
-def _versions_within(fetches: DataFrame, group: list[str]) -> DataFrame:
-    whole = Window.partitionBy(group)
-    in_order = whole.orderBy("fetched_at")
+def _fetch_order() -> list[Column]:
+    """Order an hour's rows by fetch, with the row that counts for a fetch first."""
+    return [F.asc("fetched_at"), *[F.desc(name) for name in PRECEDENCE[1:]]]
+
+
+def _versions_within(rows: DataFrame, group: list[str]) -> DataFrame:
+    """Build the versions of each group. All three windows share one shuffle and one sort."""
+    in_order = Window.partitionBy(group).orderBy(_fetch_order())
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    values = F.struct(*VARIABLES)
+
+    def repeats(column: Column) -> Column:
+        return F.lag(column).over(in_order).eqNullSafe(column)
+
+    fetches = rows.withColumn("tied", repeats(F.col("fetched_at"))).where("NOT tied")
     numbered = fetches.withColumns(
         {
-            "repeats": F.lag("values").over(in_order).eqNullSafe(F.col("values")),
+            "unchanged": repeats(values),
             "number": F.row_number().over(in_order),
             "end": F.count("*").over(whole) + 1,
         }
     )
-    return numbered.where(~F.col("repeats")).select(
+    return numbered.where("NOT unchanged").select(
         *group,
-        "values",
+        values.alias("values"),
         F.row_number().over(in_order).alias("version"),
         F.col("fetched_at").alias("valid_from"),
         F.lead("fetched_at").over(in_order).alias("valid_to"),

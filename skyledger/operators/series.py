@@ -47,67 +47,52 @@ def with_trailing(
     )
 
 
-def collapse_runs(
-    rows: DataFrame,
-    key: Sequence[str],
-    max_step: int,
-    combiners: Combiners,
-    constant: Sequence[str] = (),
-    keep: Column | None = None,
-) -> DataFrame:
+def trailing_total(aggregate: Column, series: WindowSpec, length: int) -> Column:
+    """Return a sum or count over the last ``length`` microseconds, as of each row.
+
+    Spark adds up a sliding frame afresh for every row, but extends a growing one, so this is the
+    difference of two running totals.
+    """
+    until_now, until_then = (
+        F.coalesce(aggregate.over(series.rangeBetween(Window.unboundedPreceding, end)), F.lit(0))
+        for end in (0, -length)
+    )
+    return until_now - until_then
+
+
+def predecessor(series: WindowSpec, max_step: int) -> Column:
+    """Return the previous row's timestamp if it is at most ``max_step`` microseconds earlier."""
+    previous = F.lag("timestamp").over(series)
+    return F.when(micros_between(previous, "timestamp") <= max_step, previous)
+
+
+def collapse_runs(rows: DataFrame, key: Sequence[str], combiners: Combiners) -> DataFrame:
     """Reduce series with distinct timestamps to one row per run.
 
-    A run lasts while successive rows are at most ``max_step`` microseconds apart and agree in
-    the ``constant`` columns. The result has the key, those columns, ``first_timestamp``,
-    ``last_timestamp`` and the combined columns, for the runs that meet ``keep``.
+    A row continues the run of the row before it if that is no earlier than its ``reach``. The
+    result has the key, ``first_timestamp``, ``last_timestamp`` and the combined columns.
 
     Runs are found inside blocks of time. Only the first and last run of each block can continue
     elsewhere, so only those two meet the rest of their series to be stitched together.
     """
-    keep = F.lit(True) if keep is None else keep
-    spans = rows.withColumns(
-        {
-            "first_timestamp": F.col("timestamp"),
-            "last_timestamp": F.col("timestamp"),
-            "_block": period_number("timestamp", BLOCK),
-        }
-    )
-
-    def continues(window: WindowSpec) -> Column:
-        step = micros_between(F.lag("last_timestamp").over(window), "first_timestamp")
-        condition = step <= max_step
-        for name in constant:
-            condition &= F.lag(name).over(window).eqNullSafe(F.col(name))
-        return condition
 
-    def join(parts: DataFrame, group: str, *extra: Column) -> DataFrame:
-        so_far = _in_time_order(key, group).rowsBetween(Window.unboundedPreceding, 0)
+    def join_within(parts: DataFrame, group: str) -> DataFrame:
+        in_order = Window.partitionBy(*key, group).orderBy("first_timestamp")
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+        continues = F.lag("last_timestamp").over(in_order) >= F.col("reach")
         return (
-            parts.withColumn("_run", F.count_if(~F.col("_joins").eqNullSafe(True)).over(so_far))
-            .groupBy(*key, group, "_run", *constant)
-            .agg(
-                F.min("first_timestamp").alias("first_timestamp"),
-                F.max("last_timestamp").alias("last_timestamp"),
-                *[combine(name).alias(name) for name, combine in combiners.items()],
-                *extra,
-            )
-            .drop("_run")
+            parts.withColumn("_opens", ~continues.eqNullSafe(True))
+            .withColumn("_run", F.count_if("_opens").over(so_far))
+            .groupBy(*key, group, "_run")
+            .agg(*[combine(name).alias(name) for name, combine in columns.items()])
         )
 
-    inside = _in_time_order(key, "_block")
-    at_edge = F.lag("_block").over(inside).isNull() | F.lead("_block").over(inside).isNull()
-    spans = spans.withColumns({"_joins": continues(inside), "_edge": at_edge})
-    pieces = (
-        join(spans, "_block", F.bool_or("_edge").alias("_edge"))
-        .where(F.col("_edge") | keep)
-        .withColumn("_finished_in", F.when(~F.col("_edge"), F.col("_block")))
+    columns = {"first_timestamp": F.min, "last_timestamp": F.max, "reach": F.min, **combiners}
+    time = F.col("timestamp")
+    spans = rows.withColumns(
+        {"first_timestamp": time, "last_timestamp": time, "_block": period_number(time, BLOCK)}
     )
-
-    across = _in_time_order(key, "_finished_in")
-    in_next_block = F.lag("_block").over(across) != F.col("_block")
-    pieces = pieces.withColumn("_joins", in_next_block & continues(across))
-    return join(pieces, "_finished_in").drop("_finished_in").where(keep)
-
-
-def _in_time_order(key: Sequence[str], group: str) -> WindowSpec:
-    return Window.partitionBy(*key, group).orderBy("first_timestamp")
+    last_run = F.max("_run").over(Window.partitionBy(*key, "_block"))
+    is_inner = (F.col("_run") > 1) & (F.col("_run") < last_run)
+    pieces = join_within(spans, "_block").withColumn("_inside", F.when(is_inner, F.col("_block")))
+    return join_within(pieces, "_inside").drop("_inside", "_run", "reach")

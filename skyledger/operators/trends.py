@@ -6,31 +6,35 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import DAY, HOUR, time_of_day
 from skyledger.functions.exact import TIE_MARGIN, half_away, millionths, rounded_mean, rounded_sum
 from skyledger.operators.readings import with_date
-from skyledger.operators.series import with_trailing
+from skyledger.operators.series import trailing_total, with_trailing
 from skyledger.schemas import DAY_KEY, HOUR_KEY
 
+# Larger amounts get a running total of their own, where they cannot swallow those that follow.
+_ABSURD_MM = 1e6
+
 
 def rolling_precipitation(readings: DataFrame) -> DataFrame:
     """Sum the precipitation of the last 24 and 72 hours at every reading.
 
     Windows are measured in time: missing hours shorten them and never pull in older readings.
     """
+    rain = millionths(F.col("precipitation"))
+    is_absurd = F.abs("precipitation") > _ABSURD_MM
+    parts = (F.sum(F.when(~is_absurd, rain)), F.sum(F.when(is_absurd, rain)))
 
     def totals(series: WindowSpec) -> dict[str, Column]:
         columns = {}
         for hours in (24, 72):
-            window = series.rangeBetween(1 - hours * HOUR, 0)
-            columns[f"precipitation_{hours}h_mm"] = half_away(F.sum("rain").over(window), 2)
-            columns[f"hours_{hours}h"] = F.count("rain").over(window)
-        columns["max_gust_24h_kmh"] = F.max("gust").over(series.rangeBetween(1 - DAY, 0))
+            count = trailing_total(F.count("precipitation"), series, hours * HOUR)
+            total = sum(trailing_total(part, series, hours * HOUR) for part in parts)
+            columns[f"precipitation_{hours}h_mm"] = F.when(count > 0, half_away(total, 2))
+            columns[f"hours_{hours}h"] = count
+        columns["max_gust_24h_kmh"] = F.max("wind_gusts_10m").over(series.rangeBetween(1 - DAY, 0))
         return columns
 
-    hours = readings.select(
-        *HOUR_KEY,
-        millionths(F.col("precipitation")).alias("rain"),
-        F.col("wind_gusts_10m").alias("gust"),
-    )
-    return with_trailing(hours, ["city_name"], 72 * HOUR, totals).drop("rain", "gust")
+    inputs = ("precipitation", "wind_gusts_10m")
+    hours = readings.select(*HOUR_KEY, *inputs)
+    return with_trailing(hours, ["city_name"], 72 * HOUR, totals).drop(*inputs)
 
 
 def daily_trends(readings: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ def http_transport(endpoint: str) -> Iterator[Connection]:
         yield send
 
 
-def _attempts(send: Connection, request: dict, policy: RetryPolicy) -> Iterator[dict]:
+def call_with_retries(send: Connection, request: dict, policy: RetryPolicy) -> Iterator[dict]:
     """Make one more call for a request each time the caller asks, while the policy allows."""
     parameters = {name: value for name, value in request.items() if name not in REQUEST_KEY}
     for attempt in range(1, policy.max_attempts + 1):
@@ -144,7 +144,7 @@ class LiveService:
                         calls = []
                         for request in batch.slice(start, _REQUESTS_PER_BATCH).to_pylist():
                             budget = calls_left - len(calls)
-                            calls.extend(islice(_attempts(send, request, policy), budget))
+                            calls.extend(islice(call_with_retries(send, request, policy), budget))
                         calls_left -= len(calls)
                         yield pa.RecordBatch.from_pylist(calls, schema)
 

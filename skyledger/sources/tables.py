@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.schemas import INPUT_TABLES
+from skyledger.storage.files import Folder
 from skyledger.storage.scratch import scratch_path
 
 
@@ -32,11 +33,15 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3
     """Read a stored table, unchanged, as a stream of about ``batches`` batches.
 
     A file is the smallest unit of a batch. A table of many files is streamed where it lies; one
-    with too few is first spread over more files in scratch space.
+    with too few is first cut into more files in scratch space, which arrive in the rows' order.
     """
     folder, rows = table_path(data_dir, name), read_table(spark, data_dir, name)
-    files = len(rows.inputFiles())
-    if files < batches:
-        folder, files = scratch_path(spark, name), 2 * batches
-        rows.repartition(files).write.parquet(folder)
-    return watch_folder(spark, folder, name, math.ceil(files / batches))
+    files = rows.inputFiles()
+    if len(files) < batches:
+        folder = scratch_path(spark, name)
+        rows_per_file = math.ceil(rows.count() / (2 * batches))
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        pieces = Folder(spark, folder)
+        files = [file for file in pieces.names() if file.endswith(".parquet")]
+        pieces.touch_in_order(files)
+    return watch_folder(spark, folder, name, math.ceil(len(files) / batches))

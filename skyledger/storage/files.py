@@ -1,6 +1,8 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import json
+import time
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -20,6 +22,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def touch_in_order(self, names: Sequence[str]) -> None:
+        """Give files rising modification times, the order in which a stream picks them up."""
+        for millis, name in enumerate(names, start=int(time.time() * 1000) - len(names)):
+            self._system.setTimes(self._new_path(self._path, name), millis, -1)
+
     def read_text(self, name: str) -> str:
         """Return the content of a small file."""
         stream = self._system.open(self._new_path(self._path, name))

@@ -1,6 +1,7 @@
 """The folder that holds a deployment's tables, models and stream checkpoints."""
 
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -19,7 +20,7 @@ class Warehouse:
     @classmethod
     def trial(cls, spark: SparkSession) -> "Warehouse":
         """Return a new, empty warehouse in scratch space, apart from any real one."""
-        return cls(spark, scratch_path(spark, "warehouse"), "skyledger_trial")
+        return cls(spark, scratch_path(spark, "warehouse"), f"trial_{uuid4().hex}")
 
     def table(self, spec: TableSpec) -> StoredTable:
         """Return one of the tables, whether or not it has been written yet."""

@@ -30,7 +30,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
             path = Path(table_path(data_dir, name))
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+                # Parquet statistics leave out NaN, and DuckDB would conclude that there is none.
+                connection.sql(f"FROM read_parquet('{files}', can_have_nan = true)").create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
