@@ -4,10 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def evaluated_once(value: Column) -> Column:
-    """Return the value as a column of its own that later filters read instead of recomputing.
+def evaluated_once(*columns: Column | str) -> Column:
+    """Select named columns so that later filters read them instead of recomputing them.
 
     Spark pushes a filter below a projection by copying the projected expression into it, once
     for every mention. Filters stop at a generator. A ``select`` can hold only one of these.
     """
-    return F.explode(F.array(value))
+    return F.inline(F.array(F.struct(*columns)))

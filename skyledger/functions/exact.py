@@ -29,8 +29,12 @@ def millionths(value: Column) -> Column:
 
 
 def half_away(total: Column, places: int, count: Column | int = 1) -> Column:
-    """Return ``total / count`` in natural units, halves away from zero, for millionths."""
-    return F.round(total / (count * 10.0 ** (6 - places))) / 10.0**places
+    """Return ``total / count`` in natural units, halves away from zero, for millionths.
+
+    The least possible stretch moves a half off the tie. ``round`` would convert through text.
+    """
+    stretched = total / (count * 10.0 ** (6 - places)) * math.nextafter(1.0, math.inf)
+    return F.rint(stretched) / 10.0**places + 0.0
 
 
 def half_even(total: Column, places: int, count: Column | int = 1) -> Column:

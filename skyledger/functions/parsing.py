@@ -7,10 +7,13 @@ A pattern decides what is readable, because Spark's casts accept too much: ``1d`
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skyledger.functions.clock import DAY, HOUR, period_start, shifted
+
 DATE_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d"
 _ISO_TIME = rf"^{DATE_PATTERN}(T\d\d:\d\d(:\d\d)?(Z|[+-]\d\d:\d\d)?)?\z"
 _JSON_NUMBER = r"^ *-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)? *\z"
 _AMOUNT = r"^ *-?\d+(\.\d+)? *\z"
+_HOURS_OF_A_DATE = " ".join(f"<date>T{hour:02d}:00" for hour in range(24))
 
 
 def parse_number(text: Column) -> Column:
@@ -51,6 +54,25 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(_ISO_TIME), complete.try_cast("timestamp"))
 
 
+def parse_instants(texts: Column) -> Column:
+    """Apply ``parse_instant`` to every element of an array.
+
+    Most arrays list whole days hour by hour. Spelling those out from the first date and comparing
+    them in one piece is much cheaper than reading each element.
+    """
+    count, first_date = F.array_size(texts), parse_date(F.substring(F.get(texts, 0), 1, 10))
+    whole_days = F.transform(
+        F.sequence(F.lit(0), (count / 24 - 1).cast("int")),
+        lambda day: F.replace(
+            F.lit(_HOURS_OF_A_DATE), F.lit("<date>"), F.date_add(first_date, day).cast("string")
+        ),
+    )
+    is_regular = (count % 24 == 0) & (F.array_join(texts, " ", "") == F.array_join(whole_days, " "))
+    midnight = period_start(F.unix_date(first_date), DAY)
+    hours = F.sequence(midnight, shifted(midnight, (count - 1) * HOUR), F.expr("INTERVAL 1 HOUR"))
+    return F.coalesce(F.when(is_regular, hours), F.transform(texts, parse_instant))
+
+
 def words(text: Column) -> Column:
     """Return a text's runs of Unicode letters in lower case; none for a null text."""
     runs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\p{L}+"), 0)

@@ -1,13 +1,24 @@
 """Loading months of archived responses into the current readings."""
 
 import logging
+from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.readings import merge_deliveries, with_date
-from skyledger.operators.responses import accepted, flatten_hours, rejected, screen_responses
+from skyledger.operators.requests import archive_requests, plan_backfill, settle_requests
+from skyledger.operators.responses import (
+    accepted,
+    flatten_hours,
+    rejected,
+    screen_responses,
+    with_bodies,
+)
+from skyledger.schemas import REQUEST_KEY
+from skyledger.settings import BACKFILL_DATES, RequestSettings, RetryPolicy
+from skyledger.sources.service import WeatherService
 from skyledger.storage.layout import CURRENT_READINGS, REJECTED_ARCHIVES
 from skyledger.storage.scratch import cached
 from skyledger.storage.warehouse import Warehouse
@@ -15,20 +26,36 @@ from skyledger.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def _month() -> Column:
-    return F.trunc("start_date", "month")
+@dataclass
+class _Load:
+    """The responses that start from ``month`` to ``last_date``; all of them end by then."""
 
+    month: date
+    last_date: date
+    names: set[str] = field(default_factory=set)
 
-def _load_names(archive: DataFrame, locations: DataFrame) -> dict[date, str]:
-    """Name each month's load after its responses and their locations, without reading a body.
 
-    A month that was fetched again, or whose cities have since been listed, gets a new name.
+def _plan_loads(archive: DataFrame, locations: DataFrame) -> list[_Load]:
+    """Return a load per month, without reading a body. Months whose ranges overlap share one.
+
+    No hour is then in two loads, so their order cannot matter. A month is named after its
+    responses and their locations: fetched again, or with newly listed cities, it gets a new name.
     """
-    parts = archive.join(locations, "city_name", "left").select(
-        _month().alias("month"), F.xxhash64("response_id", "latitude", "longitude").alias("part")
+    months = (
+        archive.join(locations, "city_name", "left")
+        .select("start_date", "end_date", F.xxhash64("response_id", "latitude", "longitude"))
+        .toDF("start_date", "end_date", "part")
+        .distinct()
+        .groupBy(F.trunc("start_date", "month"))
+        .agg(F.max(F.greatest("start_date", "end_date")), F.hex(F.bit_xor("part")))
     )
-    digests = parts.distinct().groupBy("month").agg(F.hex(F.bit_xor("part"))).collect()
-    return {month: f"archive/{month}/{digest}" for month, digest in sorted(digests)}
+    loads: list[_Load] = []
+    for month, last_date, digest in sorted(months.collect()):
+        if not loads or loads[-1].last_date < month:
+            loads.append(_Load(month, last_date))
+        loads[-1].last_date = max(loads[-1].last_date, last_date)
+        loads[-1].names.add(f"archive/{month}/{digest}")
+    return loads
 
 
 def _merge(stored: DataFrame, hours: DataFrame) -> DataFrame:
@@ -43,12 +70,32 @@ def backfill_months(archive: DataFrame, locations: DataFrame, warehouse: Warehou
     """
     table = warehouse.table(CURRENT_READINGS)
     finished = table.version().loads
-    pending = {m: name for m, name in _load_names(archive, locations).items() if name not in finished}
+    pending = [load for load in _plan_loads(archive, locations) if not load.names <= finished]
     as_requested = F.col("date").between(F.col("start_date"), F.col("end_date"))
-    for month, name in pending.items():
-        with cached(screen_responses(archive.where(_month() == month), locations)) as screened:
+    for load in pending:
+        responses = archive.where(F.col("start_date").between(load.month, load.last_date))
+        with cached(screen_responses(responses, locations)) as screened:
             warehouse.table(REJECTED_ARCHIVES).append_missing(rejected(screened), ["response_id"])
             hours = with_date(flatten_hours(accepted(screened))).where(as_requested)
-            dates = table.merge(hours, _merge, loads=[name])
-        log.info("backfilled %d dates from the responses for %s", len(dates), month)
-    return list(pending)
+            dates = table.merge(hours, _merge, load.names)
+        log.info("backfilled %d dates from the responses for %s", len(dates), load.month)
+    return [load.month for load in pending]
+
+
+def fetch_missing_dates(
+    locations: DataFrame,
+    service: WeatherService,
+    warehouse: Warehouse,
+    dates: int = BACKFILL_DATES,
+    settings: RequestSettings = RequestSettings(),
+    policy: RetryPolicy = RetryPolicy(),
+) -> list[date]:
+    """Ask an archive service for the holes in the latest ``dates`` dates, and merge its answers.
+
+    A run makes one day's calls of the plan, for the most recent holes. The next run plans from
+    what is stored by then. Returns the months loaded.
+    """
+    plan = plan_backfill(locations, warehouse.table(CURRENT_READINGS).read(), dates)
+    attempts = service.call(archive_requests(plan.where(F.col("call_day") == 1), settings), policy)
+    settled = settle_requests(attempts, policy, [*REQUEST_KEY, "start_date"])
+    return backfill_months(with_bodies(settled, attempts), locations, warehouse)

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.requests import settle_requests
+from skyledger.operators.responses import with_bodies
 from skyledger.schemas import REQUEST_KEY
 from skyledger.settings import RetryPolicy, Run
 from skyledger.sources.service import WeatherService
 from skyledger.storage.layout import ANSWERED_REQUESTS, FAILED_REQUESTS, SETTLED_REQUEST
-from skyledger.storage.scratch import cached
+from skyledger.storage.scratch import materialize
 from skyledger.storage.warehouse import Warehouse
 
 
@@ -19,10 +20,12 @@ def fetch_requests(
     policy: RetryPolicy = RetryPolicy(),
 ) -> None:
     """Save the body of each answered request once, and each failed request with its outcome."""
-    answered = F.col("outcome") == "answered"
-    with cached(settle_requests(service.call(requests, policy), policy)) as settled:
-        warehouse.table(ANSWERED_REQUESTS).append_missing(settled.where(answered), REQUEST_KEY)
-        warehouse.table(FAILED_REQUESTS).append_missing(settled.where(~answered), REQUEST_KEY)
+    attempts, answers = service.call(requests, policy), warehouse.table(ANSWERED_REQUESTS)
+    settled = materialize(settle_requests(attempts, policy), "settled")
+    is_answered = F.col("outcome") == "answered"
+    unsaved = settled.where(is_answered).join(answers.read(), REQUEST_KEY, "left_anti")
+    answers.append(with_bodies(unsaved, attempts))
+    warehouse.table(FAILED_REQUESTS).append_missing(settled.where(~is_answered), REQUEST_KEY)
 
 
 def request_outcomes(warehouse: Warehouse) -> DataFrame:

@@ -37,7 +37,9 @@ def _rows_per_date(rows: DataFrame) -> dict[date, int]:
     return dict(rows.groupBy("date").count().collect())
 
 
-def write_history(history: DataFrame, warehouse: Warehouse, dates_per_chunk: int = 31) -> list[date]:
+def write_history(
+    history: DataFrame, warehouse: Warehouse, dates_per_chunk: int = 31
+) -> list[date]:
     """Store an append-only history by date, a chunk at a time, and return the dates written.
 
     A chunk is published only if all its rows arrived. Dates that already have all their rows

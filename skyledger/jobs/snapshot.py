@@ -14,8 +14,8 @@ from skyledger.operators.extremes import top_extremes
 from skyledger.operators.readings import enrich
 from skyledger.operators.reports import summarise_enriched_days
 from skyledger.operators.requests import plan_requests, settle_requests
-from skyledger.operators.responses import accepted_hours, rate_responses
-from skyledger.schemas import DAY_KEY, HOUR_KEY, REQUEST_KEY, REQUIRED_COLUMNS
+from skyledger.operators.responses import accepted_hours, rate_responses, with_bodies
+from skyledger.schemas import DAY_KEY, REQUEST_KEY, REQUIRED_COLUMNS
 from skyledger.settings import RequestSettings, RetryPolicy, Run
 from skyledger.sources.service import WeatherService
 from skyledger.storage import layout
@@ -35,6 +35,7 @@ class IngestReport:
     seconds: float = 0.0
     locations: int = 0
     failed_locations: int = 0
+    rows_expected: int = 0
     rows_sent: int = 0
     rows_stored: int = 0
     null_counts: dict[str, int] = field(default_factory=dict)
@@ -62,7 +63,8 @@ def fetch_locations(
     ``reason`` is null for a usable answer, else how the request or its body failed.
     """
     attempts = service.call(plan_requests(locations, settings), policy)
-    rated = rate_responses(settle_requests(attempts, policy).join(locations, "city_name"))
+    settled = settle_requests(attempts, policy).join(locations, "city_name")
+    rated = rate_responses(with_bodies(settled, attempts))
     reason = F.when(F.col("outcome") != "answered", F.col("outcome")).when(
         F.col("status") != "ok", F.col("status")
     )
@@ -70,9 +72,9 @@ def fetch_locations(
 
 
 def preview(rows: DataFrame, count: int = 5) -> DataFrame:
-    """Return the first rows of an hourly table in city and time order."""
-    others = [name for name in rows.columns if name not in HOUR_KEY]
-    return rows.orderBy(*HOUR_KEY, *others).limit(count)
+    """Return the earliest rows of an hourly table's first city. Other cities are not sorted."""
+    first_city = rows.select(F.min("city_name")).first()[0]
+    return rows.where(F.col("city_name") == first_city).orderBy("timestamp").limit(count)
 
 
 def load_snapshot(rows: DataFrame, table: StoredTable, report: IngestReport) -> None:
@@ -134,6 +136,8 @@ def _log_report(report: IngestReport) -> None:
     if report.failed_locations:
         log.warning("%d of %d locations failed", report.failed_locations, report.locations)
     log.info("%d rows sent, %d rows stored", report.rows_sent, report.rows_stored)
+    if report.rows_stored != report.rows_expected:
+        log.warning("complete answers would have given %d rows", report.rows_expected)
     log.info("nulls per column: %s", report.null_counts)
     for row in report.preview:
         log.info("preview: %s", row)
@@ -161,6 +165,7 @@ def ingest_snapshot(
     try:
         with cached(fetch_locations(locations, service, settings, policy)) as answers:
             _record_failures(locations, answers, warehouse, report)
+            report.rows_expected = report.locations * settings.expected_hours
             hours = accepted_hours(answers).withColumn("fetched_at", F.lit(run.fetched_at))
             load_snapshot(enrich(hours), table, report)
         warehouse.register(layout.SNAPSHOT)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.readings import enrich, merge_deliveries, with_date
-from skyledger.operators.reports import summarise_days
+from skyledger.operators.reports import summarise_days, summarise_enriched_days
 from skyledger.operators.responses import accepted_hours, rejected, screen_responses
 from skyledger.schemas import DAY_KEY
 from skyledger.storage.layout import DAILY_SUMMARY, ENRICHED_READINGS, REJECTED_RESPONSES
@@ -28,6 +28,13 @@ class MergeReport(NamedTuple):
     kept: int
 
 
+def start_from(readings: DataFrame, warehouse: Warehouse) -> None:
+    """Replace the enriched table and its daily summary by those of some current readings."""
+    table = warehouse.table(ENRICHED_READINGS)
+    table.replace(enrich(readings))
+    warehouse.table(DAILY_SUMMARY).replace(summarise_enriched_days(table.read()))
+
+
 @contextmanager
 def _merged_dates(
     responses: DataFrame, locations: DataFrame, warehouse: Warehouse

@@ -63,14 +63,20 @@ def profile_cities(readings: DataFrame) -> DataFrame:
 
 def _best_fit(points: DataFrame, groups: int, restarts: int) -> KMeansModel:
     """Of several seeded fits return the one with the most non-empty groups, then the tightest."""
+
+    def shortfall(fit: KMeansModel) -> tuple[int, float]:
+        return groups - sum(map(bool, fit.summary.clusterSizes)), fit.summary.trainingCost
+
     fits = [
         KMeans(k=groups, seed=seed, initSteps=5, maxIter=100, predictionCol="group").fit(points)
         for seed in range(restarts)
     ]
-    return min(fits, key=lambda f: (-sum(map(bool, f.summary.clusterSizes)), f.summary.trainingCost))
+    return min(fits, key=shortfall)
 
 
-def train(readings: DataFrame, warehouse: Warehouse, groups: int = 6, restarts: int = 2) -> DataFrame:
+def train(
+    readings: DataFrame, warehouse: Warehouse, groups: int = 6, restarts: int = 2
+) -> DataFrame:
     """Fit and save the groups, and return each city's ``cluster`` and ``distance`` to its mean.
 
     K-means draws its seeds per partition, so the profiles are laid out by name alone. Groups are

@@ -53,7 +53,7 @@ def fit(examples: DataFrame) -> tuple[LinearModel, float] | None:
 def impute(readings: DataFrame) -> DataFrame:
     """Estimate the missing apparent temperatures of readings that have all three inputs."""
     usable = materialize(readings.select(*HOUR_KEY, *VARIABLES).dropna(subset=INPUTS), "usable")
-    usable = usable.withColumn("humid_heat", F.col("temperature_2m") * F.col("relative_humidity_2m"))
+    usable = usable.withColumn("humid_heat", F.expr("temperature_2m * relative_humidity_2m"))
     fitted = fit(usable.where(F.col(TARGET).isNotNull()))
     estimate, error = (fitted[0].value(), fitted[1]) if fitted else (F.lit(None), None)
     return usable.where(F.col(TARGET).isNull()).select(

@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import DAY, shifted, time_of_day
+from skyledger.functions.clock import DAY, period_number, shifted, time_of_day
 from skyledger.functions.exact import finite
 from skyledger.models.linear import LinearModel, fit_regression
 from skyledger.models.registry import ModelCard, load_card, save_card
@@ -27,19 +27,32 @@ FEATURES = {f"departure_{days}d": days for days in range(1, 14)}
 
 def _with_features(readings: DataFrame, days_ago: int) -> DataFrame:
     """Add ``previous_temp_c`` and the features as they were known ``days_ago`` before each hour."""
-
-    def features(series: WindowSpec) -> dict[str, Column]:
-        def earlier(days: int) -> Column:
-            offset = -(days_ago + days) * DAY
-            return F.first("temperature_2m").over(series.rangeBetween(offset, offset))
-
-        known = earlier(0)
-        departures = {name: earlier(days) - known for name, days in FEATURES.items()}
-        return {"previous_temp_c": known, **departures}
-
-    measured = readings.select(*HOUR_KEY, *VARIABLES, time_of_day("timestamp").alias("time_of_day"))
-    lookback = (days_ago + max(FEATURES.values())) * DAY
-    return with_trailing(measured.dropna(), ["city_name", "time_of_day"], lookback, features)
+    reach = days_ago + max(FEATURES.values())
+
+    def latest_rows(series: WindowSpec) -> dict[str, Column]:
+        return {
+            f"latest_{name}": F.array([F.lag(name, back).over(series) for back in range(reach + 1)])
+            for name in ("day", "temperature_2m")
+        }
+
+    def earlier(days: int) -> Column:
+        # Days can be missing, so a day is looked up among the latest rows by its number.
+        place = F.array_position("latest_day", F.col("day") - (days_ago + days))
+        return F.get("latest_temperature_2m", place.cast("int") - 1)
+
+    measured = readings.select(
+        *HOUR_KEY,
+        *VARIABLES,
+        period_number("timestamp", DAY).alias("day"),
+        time_of_day("timestamp").alias("time_of_day"),
+    ).dropna()
+    previous = F.col("previous_temp_c")
+    departures = [(earlier(days) - previous).alias(name) for name, days in FEATURES.items()]
+    return (
+        with_trailing(measured, ["city_name", "time_of_day"], reach * DAY, latest_rows)
+        .withColumn("previous_temp_c", earlier(0))
+        .select(*HOUR_KEY, F.col("temperature_2m").alias("actual_temp_c"), previous, *departures)
+    )
 
 
 def _prediction(model: LinearModel) -> Column:
@@ -54,12 +67,13 @@ def train(readings: DataFrame, warehouse: Warehouse, test_from: datetime) -> Dat
     have been known when it was made.
     """
     actual, previous, time = F.col("actual_temp_c"), F.col("previous_temp_c"), F.col("timestamp")
-    examples = _with_features(readings, days_ago=1).where(previous.isNotNull())
-    examples = materialize(examples.withColumnRenamed("temperature_2m", "actual_temp_c"), "examples")
+    examples = materialize(_with_features(readings, days_ago=1), "examples")
+    examples = examples.where(previous.isNotNull())
 
     known = examples.where(time <= test_from - timedelta(days=1))
     model = fit_regression(known, actual - previous, list(FEATURES))
-    tested = examples.where(time >= test_from).select(*HOUR_KEY, actual, previous, _prediction(model))
+    unseen = examples.where(time >= test_from)
+    tested = unseen.select(*HOUR_KEY, actual, previous, _prediction(model))
     quality = tested.select(
         F.count("*").alias("test_rows"),
         F.sqrt(F.avg((F.col("predicted_temp_c") - actual) ** 2)).alias("rmse"),

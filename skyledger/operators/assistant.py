@@ -1,6 +1,7 @@
 """A bulk test of the reporting assistant: read every logged question again and grade the reply.
 
-Questions are read by joins and a few phrases; there is no grammar and no generated SQL.
+Questions are read by joins and a few phrases; there is no grammar and no generated SQL. Two
+swapped letters are forgiven in these phrases, but never in an advertiser, a channel or a number.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,28 +12,37 @@ from skyledger.functions.parsing import words
 from skyledger.operators.questions import ANSWER_COLUMNS, answer_as_of, logged_scopes
 from skyledger.storage.scratch import materialize
 
-# What a question is after, by the first pattern that occurs among its words.
-INTENT_PATTERNS = {
-    "advice": "should|recommend|advise",
-    "explanation": "why",
-    "other_medium": "radio|television|tv|billboards?",
-    "comparison": "compare|versus",
-    "top_campaigns": "(biggest|largest|top) campaigns",
-    "cost_per_conversion": "cost per",
-    "conversions": "conversions?",
-    "spend": "spend|spent|budget",
-    "overview": "doing|totals?|performing|performance",
+# What a question is after, by the first entry that has a phrase among its words.
+INTENT_PHRASES = {
+    "advice": ("should", "recommend", "advise"),
+    "explanation": ("why",),
+    "other_medium": ("radio", "television", "tv", "billboard", "billboards"),
+    "comparison": ("compare", "versus"),
+    "top_campaigns": ("biggest campaigns", "largest campaigns", "top campaigns"),
+    "cost_per_conversion": ("cost per",),
+    "conversions": ("conversion", "conversions"),
+    "spend": ("spend", "spent", "budget"),
+    "overview": ("doing", "total", "totals", "performing", "performance"),
 }
 
 # The assistant states figures of the connected channels. It gives no reasons and no advice.
 OUT_OF_SCOPE = ("advice", "explanation", "other_medium")
 
 CHANNELS = ("search", "social")
-_ALL_CHANNELS = "overall|across|channels"
-_TRAILING_DAYS = r"(?i)\b(?:last|past)\s+(\d{1,4})\s+days?\b"
+_ALL_CHANNELS = ("overall", "across", "channels")
 _SCOPE = ["advertiser", "channel", "start_date", "end_date"]
 
 
+def _as_typed(*phrases: str) -> str:
+    """Return a pattern for the phrases, as they are or with two neighbouring letters swapped."""
+    slips = [
+        phrase[:i] + phrase[i + 1] + phrase[i] + phrase[i + 2 :]
+        for phrase in phrases
+        for i in range(len(phrase) - 1)
+    ]
+    return f"(?:{'|'.join([*phrases, *slips])})"
+
+
 def _padded(word_list: Column) -> Column:
     return F.concat(F.lit(" "), F.array_join(word_list, " "), F.lit(" "))
 
@@ -87,19 +97,20 @@ def interpret(questions: DataFrame, accounts: DataFrame) -> DataFrame:
         "text", F.replace(_padded(F.col("words")), name, F.lit(" "))
     )
 
-    def says(pattern: str) -> Column:
-        return F.col("text").rlike(f" ({pattern}) ")
+    def says(*phrases: str) -> Column:
+        return F.col("text").rlike(f" {_as_typed(*phrases)} ")
 
-    intent = F.coalesce(*[F.when(says(text), label) for label, text in INTENT_PATTERNS.items()])
-    channels = F.array_compact(F.array(*[F.when(says(channel), channel) for channel in CHANNELS]))
-    stated_days = F.regexp_extract("question", _TRAILING_DAYS, 1).try_cast("int")
+    intent = F.coalesce(*[F.when(says(*said), label) for label, said in INTENT_PHRASES.items()])
+    channels = F.array_intersect(F.lit(list(CHANNELS)), F.split("text", " "))
+    period = rf"(?i)\b{_as_typed('last', 'past')}\s+(\d{{1,4}})\s+{_as_typed('days', 'day')}\b"
+    stated_days = F.regexp_extract("question", period, 1).try_cast("int")
     days = F.coalesce(stated_days, F.when(says("yesterday"), 1))
     declined = (
         F.when(intent.isNull(), "unclear_intent")
         .when(intent.isin(*OUT_OF_SCOPE), "out_of_scope")
         .when(F.col("advertiser").isNull(), "unclear_advertiser")
         .when(days.isNull(), "unclear_period")
-        .when((F.array_size(channels) == 0) & ~says(_ALL_CHANNELS), "unclear_channel")
+        .when((F.array_size(channels) == 0) & ~says(*_ALL_CHANNELS), "unclear_channel")
     )
     return read.select(
         "question_id",

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import hours_between
 from skyledger.functions.exact import ratio
-from skyledger.operators.responses import flatten_hours
 from skyledger.operators.rules import Range, Rules
 from skyledger.schemas import HOUR_KEY, REQUIRED_COLUMNS, VARIABLES
 from skyledger.settings import STALE_AFTER_HOURS, RequestSettings
@@ -43,23 +42,33 @@ def audit_nulls(rows: DataFrame) -> DataFrame:
     )
 
 
-def audit_required_columns(screened: DataFrame) -> DataFrame:
+def audit_required_columns(rated: DataFrame, locations: DataFrame) -> DataFrame:
     """Count the rows that would break each required column if screening let them through.
 
-    The candidates include unlisted cities and responses with unreadable times.
+    The candidates include unlisted cities and responses with unreadable times. They are counted
+    inside their arrays; no response is flattened.
     """
-    candidates = flatten_hours(screened.where(F.col("status").isin("ok", "bad_timestamp")))
-    source = {"date": "timestamp", "hour": "timestamp"}
-    per_response = candidates.groupBy("response_id").agg(
-        F.count("*").alias("rows"),
-        *[F.count_if(F.isnull(source.get(name, name))).alias(name) for name in REQUIRED_COLUMNS],
+    rows = F.col("records")
+    untimed = (rows - F.array_size(F.array_compact("times"))).alias("untimed")
+
+    def null_rows(name: str) -> Column:
+        if name in ("timestamp", "date", "hour"):
+            return F.col("untimed")
+        return F.when(F.isnull(name), rows)
+
+    per_response = (
+        rated.where(F.col("status").isin("ok", "bad_timestamp"))
+        .select("response_id", "city_name", "fetched_at", rows, untimed)
+        .distinct()
+        .join(locations, "city_name", "left")
+        .withColumns({name: null_rows(name) for name in REQUIRED_COLUMNS})
     )
 
     def metrics(name: str) -> dict[str, Column]:
         return {
             "null_rows": total(name),
             "responses": F.count_if(F.col(name) > 0),
-            "checked_rows": total("rows"),
+            "checked_rows": total(rows),
         }
 
     report = one_row_per_name(per_response, REQUIRED_COLUMNS, "column_name", metrics)
@@ -98,6 +107,11 @@ def audit_ranges(history: DataFrame, rules: Rules) -> DataFrame:
     return report.where(F.col("variable_name").isin(list(rules)))
 
 
+def is_stale(stamp: Column, as_of: datetime, max_age_hours: float = STALE_AFTER_HOURS) -> Column:
+    """Tell whether the stamp of a last load is too old, or missing."""
+    return F.coalesce(hours_between(stamp, F.lit(as_of)) > max_age_hours, F.lit(True))
+
+
 def check_freshness(
     locations: DataFrame,
     history: DataFrame,
@@ -105,13 +119,7 @@ def check_freshness(
     max_age_hours: float = STALE_AFTER_HOURS,
 ) -> DataFrame:
     """Tell for each location, and for the table, whether its last load is too old or missing."""
-
-    def age(stamp: Column) -> Column:
-        return hours_between(stamp, F.lit(as_of))
-
-    def is_stale(stamp: Column) -> Column:
-        return F.coalesce(age(stamp) > max_age_hours, F.lit(True))
-
+    stamp, table_stamp = F.col("last_fetched_at"), history.select(F.max("fetched_at")).scalar()
     latest = history.groupBy("city_name").agg(
         F.max("fetched_at").alias("last_fetched_at"), F.max("timestamp").alias("last_timestamp")
     )
@@ -120,13 +128,25 @@ def check_freshness(
         .join(latest, "city_name", "left")
         .select(
             "*",
-            age(F.col("last_fetched_at")).alias("age_hours"),
-            is_stale(F.col("last_fetched_at")).alias("is_stale"),
-            is_stale(history.select(F.max("fetched_at")).scalar()).alias("table_stale"),
+            hours_between(stamp, F.lit(as_of)).alias("age_hours"),
+            is_stale(stamp, as_of, max_age_hours).alias("is_stale"),
+            is_stale(table_stamp, as_of, max_age_hours).alias("table_stale"),
         )
     )
 
 
+def total_batch(screened: DataFrame) -> DataFrame:
+    """Return one row with the size and the time span of the load that responses would give."""
+    usable = F.isnull("reason")
+    return screened.select(
+        F.count("*").alias("responses"),
+        F.count_if(usable).alias("usable_responses"),
+        total(F.when(usable, F.col("records"))).alias("total_rows"),
+        F.min(F.when(usable, F.array_min("times"))).alias("first_timestamp"),
+        F.max(F.when(usable, F.array_max("times"))).alias("last_timestamp"),
+    )
+
+
 def reconcile_locations(
     locations: DataFrame, loaded: DataFrame, expected: int = RequestSettings().expected_hours
 ) -> DataFrame:

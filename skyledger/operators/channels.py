@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import hours_between, week_start
+from skyledger.functions.clock import hours_between, utc_date, week_start
 from skyledger.functions.exact import ratio
 from skyledger.operators.ranking import first_per_group, top_per_group
 from skyledger.schemas import CAMPAIGN_DAY, CAMPAIGN_DAY_KEY
@@ -62,6 +62,35 @@ def standardise(feeds: FeedRows, accounts: DataFrame) -> DataFrame:
     return with_advertiser(latest, accounts)
 
 
+def daily_syncs(syncs: DataFrame) -> DataFrame:
+    """Keep a campaign-day's last sync of each UTC date, and add that date as ``synced_on``.
+
+    However often a platform is polled, the calendar then bounds the rows of a campaign-day.
+    """
+    dated = syncs.withColumn("synced_on", utc_date("synced_at"))
+    return first_per_group(dated, [*CAMPAIGN_DAY_KEY, "synced_on"], [F.desc("synced_at")])
+
+
+def profile_restatements(syncs: DataFrame) -> DataFrame:
+    """Show per channel how often and by how much a day's figures still change at each age."""
+    in_order = Window.partitionBy(CAMPAIGN_DAY_KEY).orderBy("synced_on")
+    figures, before = F.struct("spend", "conversions"), F.col("before")
+    restated = F.count_if(figures != before)
+    return (
+        daily_syncs(syncs)
+        .withColumn("before", F.lag(figures).over(in_order))
+        .where(before.isNotNull())
+        .groupBy("channel", F.datediff("synced_on", "date").alias("age_days"))
+        .agg(
+            F.count("*").alias("resynced"),
+            restated.alias("restated"),
+            ratio(restated, F.count("*")).alias("restated_share"),
+            F.sum(F.abs(F.col("spend") - before["spend"])).cast(MONEY_TOTAL).alias("spend_moved"),
+            F.sum(F.abs(F.col("conversions") - before["conversions"])).alias("conversions_moved"),
+        )
+    )
+
+
 def _spend_and_conversions() -> list[Column]:
     return [F.sum("spend").alias("spend"), F.sum("conversions").alias("conversions")]
 

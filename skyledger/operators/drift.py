@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import utc_date
 from skyledger.functions.exact import finite
-from skyledger.functions.parsing import parse_whole_number
 from skyledger.operators.audits import one_row_per_name, total
-from skyledger.operators.responses import SERIES, accepted, parse_json
+from skyledger.operators.decoding import SERIES, parse_json
 from skyledger.schemas import MEASURE_UNITS, MEASURES, VARIABLES
 
 _UNITS = ", ".join(f"{name}: variant" for name in MEASURES)
@@ -26,7 +25,7 @@ def find_schema_drift(rated: DataFrame) -> DataFrame:
         is_text = F.schema_of_variant(unit) == "STRING"
         return is_text & (unit.cast("string") != MEASURE_UNITS[name])
 
-    absent = [F.when(F.isnull(f"hourly.{v}"), _finding(F.lit(v), "absent")) for v in VARIABLES]
+    absent = [F.when(F.isnull(name), _finding(F.lit(name), "absent")) for name in VARIABLES]
     units = [F.when(has_other_unit(name), _finding(F.lit(name), "unit")) for name in MEASURES]
     strangers = F.array_except(F.map_keys("layout.hourly"), F.lit(list(SERIES)))
     findings = F.concat(
@@ -35,8 +34,9 @@ def find_schema_drift(rated: DataFrame) -> DataFrame:
     )
     return (
         rated.where(F.col("status") == "ok")
-        .withColumn("layout", parse_json(F.col("body"), _LAYOUT))
-        .select("city_name", "fetched_at", F.inline(findings))
+        .withColumn("layout", parse_json("body", _LAYOUT))
+        .select("response_id", "city_name", "fetched_at", F.inline(findings))
+        .distinct()
         .groupBy(utc_date("fetched_at").alias("date"), "variable_name", "finding")
         .agg(
             F.count("*").alias("responses"),
@@ -46,19 +46,20 @@ def find_schema_drift(rated: DataFrame) -> DataFrame:
     )
 
 
-def explain_nulls(screened: DataFrame) -> DataFrame:
-    """Split each variable's hourly rows into kept, absent, delivered as null and unreadable.
+def explain_nulls(rated: DataFrame, locations: DataFrame) -> DataFrame:
+    """Split each variable's loadable hours into kept, absent, delivered as null and unreadable.
 
-    The elements are counted inside their arrays; no response is flattened.
+    The elements are counted inside their arrays; no response is flattened or shuffled.
     """
 
     def tally(name: str) -> Column:
-        elements = F.col(f"hourly.{name}")
-        typed = finite if name in MEASURES else parse_whole_number
+        filled = kept = F.array_size(F.array_compact(name))
+        if name in MEASURES:
+            kept = F.array_size(F.filter(name, lambda value: finite(value).isNotNull()))
+        else:
+            filled += F.col("unreadable_codes")
         return F.struct(
-            F.array_size(elements).alias("delivered"),
-            F.array_size(F.array_compact(elements)).alias("filled"),
-            F.array_size(F.filter(elements, lambda e: typed(e).isNotNull())).alias("kept"),
+            F.array_size(name).alias("delivered"), filled.alias("filled"), kept.alias("kept")
         ).alias(name)
 
     def metrics(name: str) -> dict[str, Column]:
@@ -72,5 +73,10 @@ def explain_nulls(screened: DataFrame) -> DataFrame:
             "unreadable": filled - kept,
         }
 
-    per_response = accepted(screened).select("records", *map(tally, VARIABLES))
+    per_response = (
+        rated.where(F.col("status") == "ok")
+        .select("response_id", "city_name", "records", *map(tally, VARIABLES))
+        .distinct()
+        .join(locations, "city_name", "left_semi")
+    )
     return one_row_per_name(per_response, VARIABLES, "variable_name", metrics)

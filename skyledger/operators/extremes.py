@@ -1,13 +1,19 @@
 """Extreme hours, and the episodes and incidents that they form."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR, shifted
 from skyledger.functions.weather import is_extreme, is_severe
 from skyledger.operators.ranking import top_per_group
-from skyledger.operators.readings import with_hourly_indicators
+from skyledger.operators.readings import (
+    current_readings,
+    with_finite_measures,
+    with_hourly_indicators,
+)
 from skyledger.operators.series import collapse_runs, predecessor, with_trailing
+from skyledger.schemas import HOUR_KEY
+from skyledger.storage.scratch import materialize
 
 EXTREME_COLUMNS = [
     "city_name",
@@ -49,6 +55,29 @@ def top_extremes(readings: DataFrame, count: int = 10) -> DataFrame:
     return list_extremes(readings).orderBy(_most_extreme_first()).limit(count)
 
 
+def top_current_extremes(history: DataFrame, count: int = 10, shortlist: int = 1_000) -> DataFrame:
+    """Return ``top_extremes`` of the current readings, nearly always without shuffling the history.
+
+    Only the hours of the ``shortlist`` most extreme stored rows are resolved. Any current reading
+    that is not on that list ranks after all that are, so ``count`` survivors settle the matter.
+    If too many were superseded, all hours are resolved instead.
+    """
+    ranked_by = ["precipitation", "wind_gusts_10m", *HOUR_KEY]
+    stored = only_extreme(with_finite_measures(history)).select(ranked_by).distinct()
+    leaders = (
+        stored.orderBy(_most_extreme_first())
+        .limit(shortlist)
+        .groupBy(HOUR_KEY)
+        .agg(F.collect_list(F.struct(*ranked_by)).alias("listed"))
+    )
+    resolved = current_readings(history.join(F.broadcast(leaders), HOUR_KEY))
+    survivors = resolved.where(F.array_contains("listed", F.struct(*ranked_by)))
+    top = materialize(top_extremes(survivors, count), "top-extremes")
+    if len(top.take(count)) < count:
+        return top_extremes(current_readings(history), count)
+    return top.orderBy(_most_extreme_first()).limit(count)
+
+
 def top_extremes_per_city(readings: DataFrame, count: int = 10) -> DataFrame:
     """Return each city's most extreme readings with their ``place``."""
     return top_per_group(list_extremes(readings), ["city_name"], _most_extreme_first(), count)
@@ -56,8 +85,12 @@ def top_extremes_per_city(readings: DataFrame, count: int = 10) -> DataFrame:
 
 def severe_episodes(readings: DataFrame) -> DataFrame:
     """Join successive severe hours into episodes. Any other reading or a missing hour ends one."""
+
+    def previous_hour(series: WindowSpec) -> dict[str, Column]:
+        return {"reach": predecessor(series, HOUR)}
+
     hours = (
-        with_trailing(readings, ["city_name"], HOUR, lambda past: {"reach": predecessor(past, HOUR)})
+        with_trailing(readings, ["city_name"], HOUR, previous_hour)
         .where(is_severe(F.col("weather_code")))
         .withColumns(
             {

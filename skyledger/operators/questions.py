@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import utc_date
 from skyledger.functions.exact import ratio
 from skyledger.functions.parsing import words
-from skyledger.operators.channels import MONEY_TOTAL
-from skyledger.operators.ranking import first_per_group
+from skyledger.operators.channels import MONEY_TOTAL, daily_syncs
 from skyledger.schemas import CAMPAIGN_DAY_KEY
 from skyledger.storage.scratch import materialize
 
@@ -28,8 +27,7 @@ def known_totals(syncs: DataFrame) -> DataFrame:
     A row counts from ``known_from`` until the day before ``known_until``. Campaigns are summed
     away, so the largest advertiser has no more rows than the calendar allows.
     """
-    dated = syncs.withColumn("known_from", utc_date("synced_at"))
-    daily = first_per_group(dated, [*CAMPAIGN_DAY_KEY, "known_from"], [F.desc("synced_at")])
+    daily = daily_syncs(syncs).withColumnRenamed("synced_on", "known_from")
     restated = F.lead("known_from").over(Window.partitionBy(CAMPAIGN_DAY_KEY).orderBy("known_from"))
     totals = (
         daily.withColumn("known_until", restated)

@@ -39,10 +39,12 @@ def current_readings(history: DataFrame, variables: Sequence[str] = VARIABLES) -
     """Keep the latest fetch of each city and hour, whole; ties go to the greatest values.
 
     Variables after the last one wanted cannot change which values win, so they are not read.
+    Rows that have a ``date`` and are already partitioned by city and date are not shuffled again.
     """
     unread = VARIABLES[max(map(VARIABLES.index, variables)) + 1 :]
     order = [F.desc(name) for name in PRECEDENCE if name not in unread]
-    latest = first_per_group(with_finite_measures(history.drop(*unread)), HOUR_KEY, order)
+    key = [*HOUR_KEY, "date"] if "date" in history.columns else HOUR_KEY
+    latest = first_per_group(with_finite_measures(history.drop(*unread)), key, order)
     return latest.drop(*[name for name in VARIABLES if name not in variables])
 
 

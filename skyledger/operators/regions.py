@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions import geo
 from skyledger.functions.clock import HOUR, shifted, utc_hour
 from skyledger.functions.evaluation import evaluated_once
 from skyledger.functions.exact import MILLION, millionths
@@ -10,13 +11,39 @@ from skyledger.functions.weather import is_severe
 from skyledger.operators.graph import connected_components, relabel
 from skyledger.operators.proximity import link_nearby, with_points
 from skyledger.operators.series import in_overlapping_blocks, predecessor
-from skyledger.schemas import HOUR_KEY
+from skyledger.schemas import HOUR_KEY, LOCATION
 from skyledger.storage.scratch import materialize
 
 # The tasks that share the readings of one city, which may be the neighbour of very many.
 _NEIGHBOUR_SALTS = 8
 
 
+def find_moved_locations(history: DataFrame, locations: DataFrame) -> DataFrame:
+    """List the coordinates under which a city has stored rows but is not configured now.
+
+    ``distance_m`` to the configured place is null for an unlisted city or invalid coordinates.
+    """
+    stored = history.groupBy(LOCATION.names).agg(
+        F.count("*").alias("row_count"),
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"),
+    )
+    latitude, longitude = F.col("latitude"), F.col("longitude")
+    coordinates = F.struct(latitude, longitude)
+    point = F.when(geo.on_globe(latitude, longitude), geo.to_point(latitude, longitude))
+    listed = locations.select("city_name", coordinates.alias("listed"), point.alias("listed_point"))
+    both_valid = point.isNotNull() & F.isnotnull("listed_point")
+    return (
+        stored.join(listed, "city_name", "left")
+        .where(~coordinates.eqNullSafe(F.col("listed")))
+        .select(
+            *stored.columns,
+            F.isnotnull("listed").alias("is_listed"),
+            F.when(both_valid, geo.distance_m(point, F.col("listed_point"))).alias("distance_m"),
+        )
+    )
+
+
 def group_locations(locations: DataFrame, radius_m: int = 15_000) -> DataFrame:
     """Group the locations that chains of short distances connect, under their least name."""
     nodes = locations.withColumn("node", F.col("city_name"))
@@ -102,7 +129,7 @@ def check_against_neighbours(
     count = F.array_size("around")
     median = sum(millionths(F.get("around", F.shiftright(n, 1))) for n in (count - 1, count)) / 2
     return (
-        heard.withColumn("around", evaluated_once(F.sort_array(around)))
+        heard.select("*", evaluated_once(F.sort_array(around).alias("around")))
         .select(
             F.col("listener").alias("city_name"),
             time,

@@ -7,9 +7,9 @@ from skyledger.functions.clock import SECOND, floor_to_hour, shifted, utc_date,
 from skyledger.functions.evaluation import evaluated_once
 from skyledger.functions.exact import half_away, millionths, rounded, rounded_mean, rounded_sum
 from skyledger.functions.weather import heat_index, is_muggy, is_severe
+from skyledger.operators.decoding import parse_json
 from skyledger.operators.ranking import first_per_group, top_per_group
 from skyledger.operators.readings import deviation_from_mean, with_date, with_hourly_indicators
-from skyledger.operators.responses import parse_json
 from skyledger.schemas import DAY_KEY
 
 LEADER_MEASURES = (
@@ -154,10 +154,10 @@ def _json_integer(value: Column) -> Column:
 
 def utc_offsets(rated: DataFrame) -> DataFrame:
     """Return the ``offset_seconds`` of each city's newest usable response that states one."""
-    stated = parse_json(F.col("body"), "utc_offset_seconds variant")["utc_offset_seconds"]
+    stated = parse_json("body", "utc_offset_seconds variant")["utc_offset_seconds"]
     offsets = (
         rated.where(F.col("status") == "ok")
-        .select("city_name", "fetched_at", "response_id", evaluated_once(stated).alias("json"))
+        .select("city_name", "fetched_at", "response_id", evaluated_once(stated.alias("json")))
         .withColumn("offset_seconds", _json_integer(F.col("json")))
         .where(F.col("offset_seconds").between(-MAX_UTC_OFFSET_SECONDS, MAX_UTC_OFFSET_SECONDS))
     )

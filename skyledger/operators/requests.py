@@ -1,13 +1,17 @@
 """Planning calls to the weather service, and judging how they ended."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import trailing_dates_start, utc_date
+from skyledger.functions.clock import HOUR, shifted, trailing_dates_start, utc_date
+from skyledger.functions.exact import ratio
 from skyledger.operators.ranking import first_per_group, top_per_group, with_global_position
-from skyledger.operators.responses import FETCHED, distinct_responses
-from skyledger.schemas import DAY_KEY, LOCATION, REQUEST_KEY
-from skyledger.settings import DAILY_CALL_ALLOWANCE, RequestSettings, RetryPolicy
+from skyledger.operators.responses import FETCHED
+from skyledger.schemas import DATE_RANGE, DAY_KEY, LOCATION, REQUEST_KEY
+from skyledger.settings import BACKFILL_DATES, DAILY_CALL_ALLOWANCE, RequestSettings, RetryPolicy
 
 
 def plan_requests(locations: DataFrame, settings: RequestSettings = RequestSettings()) -> DataFrame:
@@ -21,10 +25,41 @@ def plan_requests(locations: DataFrame, settings: RequestSettings = RequestSetti
     )
 
 
+def plan_catch_up(
+    locations: DataFrame,
+    history: DataFrame,
+    today: date,
+    settings: RequestSettings = RequestSettings(),
+) -> DataFrame:
+    """Return requests for just the days before ``today`` that follow each city's stored hours.
+
+    A location that is up to date needs no request, and one without history gets the usual one.
+    """
+    first_missing = utc_date(shifted(F.max("timestamp"), HOUR))
+    lags = history.groupBy("city_name").agg(F.datediff(F.lit(today), first_missing).alias("behind"))
+    return (
+        plan_requests(locations, settings)
+        .join(lags, "city_name", "left")
+        .withColumn("past_days", F.coalesce("behind", "past_days"))
+        .where(F.col("past_days") > 0)
+        .drop("behind")
+    )
+
+
+def archive_requests(plan: DataFrame, settings: RequestSettings = RequestSettings()) -> DataFrame:
+    """Return the requests for rows of ``plan_backfill``. They name dates instead of past days."""
+    return plan.select(
+        *LOCATION.names,
+        *DATE_RANGE.names,
+        F.lit(",".join(settings.variables)).alias("hourly"),
+        F.lit(settings.timezone).alias("timezone"),
+    )
+
+
 def plan_backfill(
     locations: DataFrame,
     history: DataFrame,
-    dates: int = 90,
+    dates: int = BACKFILL_DATES,
     calls_per_day: int = DAILY_CALL_ALLOWANCE,
 ) -> DataFrame:
     """Plan the archive calls that would complete the latest ``dates`` dates of the history.
@@ -46,7 +81,7 @@ def plan_backfill(
     requests = (
         wanted.join(stored, DAY_KEY, "left")
         .withColumn("missing", 24 - F.coalesce("hours", F.lit(0)))
-        .where(F.col("missing") > 0)
+        .where(F.col("date").isNotNull() & (F.col("missing") > 0))
         .withColumns({"stretch": stretch, "month": F.trunc("date", "month")})
         .groupBy(*LOCATION.names, "stretch", "month")
         .agg(
@@ -71,23 +106,24 @@ def _outcome(policy: RetryPolicy) -> Column:
     )
 
 
-def settle_requests(attempts: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
+def settle_requests(
+    attempts: DataFrame, policy: RetryPolicy = RetryPolicy(), key: Sequence[str] = REQUEST_KEY
+) -> DataFrame:
     """Return the attempt that ends each request, with ``attempts`` used and the ``outcome``.
 
     A request ends with its first attempt that is not worth a retry, or when the retries or the
-    attempts run out. The bodies take no part in this and are joined to the final attempts only.
+    attempts run out. The bodies take no part in this and are left out.
     """
     allowed = top_per_group(
         attempts.drop("body").distinct(),
-        REQUEST_KEY,
+        key,
         ["attempt", "response_id"],
         policy.max_attempts,
         "attempts",
     ).withColumn("outcome", _outcome(policy))
     conclusive = F.col("outcome").isin("answered", "http_error", "request_error")
     order = [F.when(conclusive, F.col("attempts")).asc_nulls_last(), F.desc("attempts")]
-    bodies = distinct_responses(attempts.select("response_id", "body"))
-    return bodies.join(first_per_group(allowed, REQUEST_KEY, order), "response_id")
+    return first_per_group(allowed, key, order)
 
 
 def tally_fetches(rated_requests: DataFrame) -> DataFrame:
@@ -104,3 +140,39 @@ def tally_fetches(rated_requests: DataFrame) -> DataFrame:
         )
         .withColumn("can_load", F.col("total_rows") > 0)
     )
+
+
+def rate_locations(locations: DataFrame, rated_requests: DataFrame) -> DataFrame:
+    """Show how often each location's requests give a usable answer, and how the last one ended."""
+    usable = F.col("status") == "ok"
+    result = F.when(F.col("outcome") == "answered", F.col("status")).otherwise(F.col("outcome"))
+    records = rated_requests.groupBy("city_name").agg(
+        F.count("*").alias("requests"),
+        F.count_if(usable).alias("usable"),
+        ratio(F.count_if(usable), F.count("*")).alias("usable_share"),
+        F.max(F.when(usable, F.col("fetched_at"))).alias("last_usable_at"),
+        F.max_by(result, F.struct("fetched_at", "run_id")).alias("last_result"),
+    )
+    listed = locations.select("city_name").join(records, "city_name", "left")
+    return listed.fillna({"requests": 0, "usable": 0, "last_result": "not_fetched"})
+
+
+def account_for_calls(
+    attempts: DataFrame, policy: RetryPolicy = RetryPolicy(), allowance: int = DAILY_CALL_ALLOWANCE
+) -> DataFrame:
+    """Count each day's calls against the allowance, and those made after their request ended."""
+    order = F.struct("attempt", "response_id")
+    endings = settle_requests(attempts, policy).select(*REQUEST_KEY, order.alias("ending"))
+    return (
+        attempts.select(*REQUEST_KEY, "attempt", "response_id", "fetched_at")
+        .distinct()
+        .join(endings, REQUEST_KEY)
+        .groupBy(utc_date("fetched_at").alias("date"))
+        .agg(
+            F.count("*").alias("calls"),
+            F.count_if(order < F.col("ending")).alias("retried_calls"),
+            F.count_if(order == F.col("ending")).alias("final_calls"),
+            F.count_if(order > F.col("ending")).alias("surplus_calls"),
+            (F.count("*") / allowance).alias("allowance_share"),
+        )
+    )

@@ -1,167 +1,88 @@
-"""Decoding, rating and flattening the JSON bodies that the weather service returns.
+"""Rating the responses of the weather service, and flattening the usable ones into hours."""
 
-A sound body is parsed once, straight into arrays of doubles. One stray element makes Spark drop
-such an array, so bodies that fail this parse, and only those, are read again element by element
-and examined for what is wrong with them. No body can fail a job.
-"""
-
-import math
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.evaluation import evaluated_once
 from skyledger.functions.exact import finite
-from skyledger.functions.parsing import parse_instant, parse_number, parse_whole_number
+from skyledger.functions.parsing import parse_instants
+from skyledger.operators.decoding import decode_bodies
 from skyledger.schemas import MEASURES, READING, VARIABLES
 
-SERIES = ("time", *VARIABLES)
 FLATTENED_COLUMNS = ["response_id", "position", *READING.names]
 
 # The statuses of responses that have a time array, and of those that have an hourly object.
 WITH_RECORDS = ("ragged_arrays", "bad_timestamp", "ok")
 FETCHED = ("empty_time", *WITH_RECORDS)
 
-# Spark ignores whatever follows a complete JSON value. Parsing a body as the first element of a
-# list shows whether it is exactly one value: only then is the end marker second and last.
-_END_MARKER = '{"end_of_body":true}'
-
-
-def _series_struct(measure_type: str, other_type: str) -> str:
-    fields = (f"{name}: {measure_type if name in MEASURES else other_type}" for name in SERIES)
-    return f"struct<{', '.join(fields)}>"
-
-
-# Codes stay text until they are flattened: a double cannot hold every bigint.
-_TYPED_SERIES = _series_struct("array<double>", "array<string>")
-_TEXT_SERIES = _series_struct("array<string>", "array<string>")
-_UNPARSED_SERIES = _series_struct("string", "string")
-
-
-def parse_json(text: Column, schema: str) -> Column:
-    """Parse JSON as the service writes it: bare NaN is allowed, single quotes are not."""
-    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damage"}
-    return F.from_json(text, schema, options)
-
-
-def _parse_framed(body: Column, element_type: str) -> Column:
-    framed = F.concat(F.lit('{"items":['), body, F.lit(f",{_END_MARKER}]}}"))
-    return parse_json(framed, f"items array<{element_type}>, damage string")
-
-
-def _decode_sound_bodies(responses: DataFrame) -> DataFrame:
-    """Add ``_typed``, the series of a sound body, and ``_suspect``, any other answered body."""
-    body = F.when(F.col("http_status") < 400, F.col("body"))
-    frame = _parse_framed(body, f"struct<hourly: {_TYPED_SERIES}, end_of_body: boolean>")
-    items = F.col("_frame.items")
-    sound = (
-        F.col("_frame.damage").isNull()
-        & (F.array_size(items) == 2)
-        & F.get(items, 0).isNotNull()
-        & F.get(items, 1)["end_of_body"]
-    )
-    return responses.withColumn("_frame", frame).withColumns(
-        {
-            "_typed": F.when(sound, F.get(items, 0)["hourly"]),
-            "_suspect": F.when(sound, None).otherwise(body),
-        }
-    )
-
-
-def _decode_suspect_bodies(responses: DataFrame) -> DataFrame:
-    """Add ``hourly`` for all bodies, and ``_defect`` for those of bad syntax or shape."""
-    body, texts = F.col("_suspect"), F.col("_texts")
-    examined = responses.withColumns(
-        {
-            "_items": _parse_framed(body, "string")["items"],
-            "_unparsed": parse_json(body, "hourly string")["hourly"],
-            "_texts": parse_json(body, f"hourly {_TEXT_SERIES}")["hourly"],
-        }
-    ).withColumn("_members", parse_json(F.col("_unparsed"), _UNPARSED_SERIES))
-
-    def misshapen(unparsed: Column, opening: str, parsed: Column) -> Column:
-        # The text shows the last of repeated keys; the parse tells a list from text like "[1]".
-        return unparsed.isNotNull() & ~(unparsed.startswith(opening) & parsed.isNotNull())
-
-    def number(text: Column) -> Column:
-        return F.when(text.isNotNull(), F.coalesce(parse_number(text), F.lit(math.nan)))
-
-    is_json = (F.array_size("_items") == 2) & (F.get("_items", 1) == _END_MARKER)
-    shape_faults = [
-        ~body.rlike(r"^\s*\{"),
-        misshapen(F.col("_unparsed"), "{", texts),
-        *[misshapen(F.col(f"_members.{name}"), "[", texts[name]) for name in SERIES],
-    ]
-    defect = (
-        F.when(body.isNull(), None)
-        .when(~is_json.eqNullSafe(True), "invalid_json")
-        .when(reduce(or_, shape_faults), "bad_shape")
-    )
-    series = [
-        (F.transform(texts[name], number) if name in MEASURES else texts[name]).alias(name)
-        for name in SERIES
-    ]
-    hourly = F.when(texts.isNotNull(), F.struct(*series)).otherwise(F.col("_typed"))
-    return examined.withColumns({"_defect": defect, "hourly": hourly})
-
 
 def rate_responses(responses: DataFrame) -> DataFrame:
-    """Decode every ``body`` and name the first reason, if any, why it is unusable.
+    """Decode every ``body`` where it lies, and name the first reason, if any, why it is unusable.
 
-    Adds four columns. ``status`` is ``request_failed``, ``invalid_json``, ``bad_shape``,
-    ``missing_hourly``, ``empty_time``, ``ragged_arrays``, ``bad_timestamp`` or ``ok``.
-    ``records`` is the length of the time array, ``times`` its parsed elements, and ``hourly``
-    holds the arrays, in which an unreadable measure is NaN and a delivered null is null.
+    ``status`` is ``request_failed``, ``invalid_json``, ``bad_shape``, ``missing_hourly``,
+    ``empty_time``, ``ragged_arrays``, ``bad_timestamp`` or ``ok``, and ``records`` is the length
+    of the time array. ``times`` and the nine variables are arrays as in ``decode_bodies``.
     """
-    decoded = _decode_suspect_bodies(_decode_sound_bodies(responses))
-    decoded = decoded.withColumn("times", F.transform("hourly.time", parse_instant))
-    length = F.array_size("hourly.time")
-    ragged = reduce(or_, [F.array_size(f"hourly.{name}") != length for name in VARIABLES])
+    answered = F.col("http_status") < 400
+    decoded = (
+        decode_bodies(responses, F.when(answered, F.col("body")))
+        .select("*", "hourly.*")
+        .withColumn("times", parse_instants(F.col("time")))
+    )
+    length = F.array_size("time")
+    is_ragged = F.exists(F.array(*map(F.array_size, VARIABLES)), lambda size: size != length)
     status = (
-        F.when(F.col("http_status").isNull() | (F.col("http_status") >= 400), "request_failed")
-        .when(F.col("body").isNull(), "invalid_json")
-        .when(F.col("_defect").isNotNull(), F.col("_defect"))
-        .when(F.col("hourly").isNull(), "missing_hourly")
+        F.when(~answered.eqNullSafe(True), "request_failed")
+        .when(F.isnull("body"), "invalid_json")
+        .when(F.isnotnull("defect"), F.col("defect"))
+        .when(F.isnull("hourly"), "missing_hourly")
         .when(length.isNull() | (length == 0), "empty_time")
-        .when(ragged, "ragged_arrays")
-        .when(F.exists("times", lambda time: time.isNull()), "bad_timestamp")
+        .when(is_ragged, "ragged_arrays")
+        .when(F.exists("times", F.isnull), "bad_timestamp")
         .otherwise("ok")
     )
-    rated = decoded.select(
-        *responses.columns, "times", "hourly", evaluated_once(status).alias("status")
-    )
-    records = F.when(F.col("status").isin(*WITH_RECORDS), length).otherwise(0)
-    return rated.withColumn("records", records)
+    added = evaluated_once("times", *VARIABLES, "unreadable_codes", status.alias("status"))
+    records = F.when(F.col("status").isin(*WITH_RECORDS), F.array_size("times")).otherwise(0)
+    return decoded.select(*responses.columns, added).withColumn("records", records)
+
 
+def list_statuses(responses: DataFrame) -> DataFrame:
+    """Return each response once, with ``status`` and ``records`` in the place of its body."""
+    described = [name for name in responses.columns if name != "body"]
+    return rate_responses(responses).select(*described, "status", "records").distinct()
 
-def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Drop the copies of a response. This also spreads the bodies evenly for parsing."""
-    return responses.dropDuplicates(["response_id"])
+
+def with_bodies(chosen: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add the ``body`` to rows that each name a different one of the responses.
+
+    Bodies are a hundred times larger than the other columns. Joining them last shuffles them
+    only once, and by ``response_id``, which spreads their parsing evenly whatever their city.
+    """
+    bodies = responses.select("response_id", "body").dropDuplicates(["response_id"])
+    return bodies.join(chosen, "response_id")
 
 
 def screen_responses(responses: DataFrame, locations: DataFrame) -> DataFrame:
     """Rate each distinct response and attach the columns of its configured location.
 
     ``reason`` is null for a response that can be loaded, else its status or ``unlisted_city``.
-    The join comes first so that the parsing is partitioned by response, not by city.
     """
-    rated = rate_responses(distinct_responses(responses.join(locations, "city_name", "left")))
+    located = responses.drop("body").join(locations, "city_name", "left")
+    rated = rate_responses(with_bodies(located.dropDuplicates(["response_id"]), responses))
     reason = F.when(F.col("status") != "ok", F.col("status")).when(
-        F.col("latitude").isNull(), "unlisted_city"
+        F.isnull("latitude"), "unlisted_city"
     )
     return rated.withColumn("reason", reason).drop("body")
 
 
 def accepted(screened: DataFrame) -> DataFrame:
     """Keep the screened responses that can be loaded."""
-    return screened.where(F.col("reason").isNull())
+    return screened.where(F.isnull("reason"))
 
 
 def rejected(screened: DataFrame) -> DataFrame:
     """Keep the screened responses that cannot be loaded."""
-    return screened.where(F.col("reason").isNotNull())
+    return screened.where(F.isnotnull("reason"))
 
 
 def flatten_hours(rated: DataFrame) -> DataFrame:
@@ -169,16 +90,12 @@ def flatten_hours(rated: DataFrame) -> DataFrame:
 
     An absent variable is null throughout and a bad value is null; neither costs a row.
     """
-    # arrays_zip pads an empty array with nulls, but gives null as a whole for a null array.
-    arrays = [F.coalesce(f"hourly.{name}", F.array()).alias(name) for name in VARIABLES]
-    hours = F.posexplode(F.arrays_zip("times", *arrays)).alias("position", "_hour")
-    carried = [name for name in rated.columns if name not in ("times", "hourly", "body")]
-    return rated.select(*carried, hours).select(
-        *carried,
-        "position",
-        F.col("_hour.times").alias("timestamp"),
-        *[finite(F.col(f"_hour.{name}")).alias(name) for name in MEASURES],
-        parse_whole_number(F.col("_hour.weather_code")).alias("weather_code"),
+    position = F.col("position")
+    values = {name: finite(F.get(name, position)) for name in MEASURES}
+    return (
+        rated.select("*", F.posexplode("times").alias("position", "timestamp"))
+        .withColumns({**values, "weather_code": F.get("weather_code", position)})
+        .drop("times", "body", "unreadable_codes")
     )
 
 

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import HOUR, period_number
+from skyledger.functions.clock import HOUR, period_number, utc_date
 from skyledger.operators.audits import one_row_per_name
 from skyledger.operators.ranking import first_per_group
 from skyledger.operators.readings import PRECEDENCE, with_finite_measures
 from skyledger.schemas import HOUR_KEY, MEASURES, VARIABLES
+from skyledger.storage.scratch import materialize
 
 # The most cities whose hours are split over several tasks. The others are just as exact.
 MAX_CROWDED_CITIES = 10_000
@@ -43,23 +44,56 @@ def audit_revisions(history: DataFrame) -> DataFrame:
     return one_row_per_name(hours, VARIABLES, "variable_name", metrics)
 
 
-def build_versions(history: DataFrame, crowded_from: int = 1_000_000) -> DataFrame:
-    """Return one row for each stretch of fetches in which an hour's nine values stay the same.
+def measure_load_delays(history: DataFrame) -> DataFrame:
+    """Count per date how many days its hours took to be stored for the first time.
 
-    A city that is refreshed on demand can have any number of fetches per hour. For cities with
-    at least ``crowded_from`` rows the versions are built per hour of fetch time and then
-    stitched together, so that no task has to sort all fetches of one hour.
+    The daily job loads a date on the next one, so an hour that took longer is late.
     """
-    sizes = history.groupBy("city_name").count().where(F.col("count") >= crowded_from)
-    crowded = [row.city_name for row in sizes.orderBy(F.desc("count")).take(MAX_CROWDED_CITIES)]
-    is_crowded = F.col("city_name").isin(crowded)
-
-    rows = with_finite_measures(history)
-    blocks = first_per_group(rows.where(is_crowded), [*HOUR_KEY, "fetched_at"], _fetch_order()[1:])
-    blocks = blocks.withColumn("block", period_number("fetched_at", HOUR))
-    versions = _versions_within(rows.where(~is_crowded), HOUR_KEY).unionByName(
-        _stitch(_versions_within(blocks, [*HOUR_KEY, "block"]))
+    delay = F.datediff(utc_date("first_fetched_at"), utc_date("timestamp"))
+    return (
+        history.groupBy(HOUR_KEY)
+        .agg(F.min("fetched_at").alias("first_fetched_at"))
+        .groupBy(utc_date("timestamp").alias("date"))
+        .agg(
+            F.count("*").alias("hours"),
+            F.count_if(delay > 1).alias("late_hours"),
+            F.avg(delay).alias("avg_delay_days"),
+            F.max(delay).alias("max_delay_days"),
+            F.max("first_fetched_at").alias("last_added_at"),
+        )
     )
+
+
+def _crowded_cities(history: DataFrame, crowded_from: int) -> list[str]:
+    """Return the cities in which a single hour has at least ``crowded_from`` rows."""
+
+    def cities_with_large(rows: DataFrame, group: list[str]) -> list[str]:
+        sizes = rows.groupBy(group).count().where(F.col("count") >= crowded_from)
+        cities = sizes.groupBy("city_name").agg(F.max("count").alias("rows"))
+        return [row.city_name for row in cities.orderBy(F.desc("rows")).take(MAX_CROWDED_CITIES)]
+
+    large = cities_with_large(history, ["city_name"])
+    if not large:
+        return []
+    return cities_with_large(history.where(F.col("city_name").isin(large)), HOUR_KEY)
+
+
+def build_versions(history: DataFrame, crowded_from: int = 250_000) -> DataFrame:
+    """Return one row for each stretch of fetches in which an hour's nine values stay the same.
+
+    A city that is refreshed on demand can have any number of fetches per hour. Where an hour has
+    ``crowded_from`` rows, the city's versions are built per hour of fetch time and then stitched
+    together, so that no task has to sort all fetches of one hour.
+    """
+    crowded = _crowded_cities(history, crowded_from)
+    rows, is_crowded = with_finite_measures(history), F.col("city_name").isin(crowded)
+    versions = _versions_within(rows.where(~is_crowded), HOUR_KEY)
+    if crowded:
+        fetch_key = [*HOUR_KEY, "fetched_at"]
+        fetches = first_per_group(rows.where(is_crowded), fetch_key, _fetch_order()[1:])
+        blocks = fetches.withColumn("block", period_number("fetched_at", HOUR))
+        pieces = materialize(_versions_within(blocks, [*HOUR_KEY, "block"]), "versions")
+        versions = versions.unionByName(_stitch(pieces))
     return versions.select(*HOUR_KEY, "version", "valid_from", "valid_to", "fetches", "values.*")
 
 

@@ -37,6 +37,7 @@ def load_rules(range_rules: DataFrame) -> Rules:
     bounds = (
         range_rules.where(F.col("variable_name").isin(*VARIABLES))
         .fillna({"min_value": -math.inf, "max_value": math.inf})
+        .coalesce(1)
         .groupBy("variable_name")
         .agg(F.max("min_value"), F.min("max_value"))
     )

@@ -1,10 +1,12 @@
 """From the location list to typed hourly rows. Recorded responses stand in for the service."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.jobs import fetch, rebuild, snapshot
-from skyledger.operators import requests, responses
-from skyledger.plans.inputs import Inputs
+from skyledger.operators import audits, requests, responses
+from skyledger.plans.inputs import DEFAULT_AS_OF, Inputs
 from skyledger.schemas import DAY_KEY, REQUEST_KEY
 from skyledger.sources.raw_files import save_raw_files
 from skyledger.storage import layout
@@ -17,6 +19,14 @@ def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.plan_requests(Inputs(spark, data_dir).table("locations"))
 
 
+def incremental_request_plan(
+    spark: SparkSession, data_dir: str, today: date = DEFAULT_AS_OF.date()
+) -> DataFrame:
+    """The requests that fetch only the days after each location's last stored hour."""
+    inputs = Inputs(spark, data_dir)
+    return requests.plan_catch_up(inputs.table("locations"), inputs.table("hourly_history"), today)
+
+
 def backfill_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive calls that would complete the last 90 days, spread over the daily allowance."""
     inputs = Inputs(spark, data_dir)
@@ -33,19 +43,39 @@ def fetch_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each response is usable or why not, and how many hours it holds."""
-    rated = Inputs(spark, data_dir).rated_responses()
-    return rated.select("response_id", "run_id", "city_name", "status", "records")
+    statuses = responses.list_statuses(Inputs(spark, data_dir).table("api_responses"))
+    return statuses.select("response_id", "run_id", "city_name", "status", "records")
 
 
 def fetch_tally(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, the locations requested, fetched and failed, and the rows that they yield."""
-    settled = requests.settle_requests(Inputs(spark, data_dir).table("api_responses"))
-    return requests.tally_fetches(responses.rate_responses(settled))
+    statuses = responses.list_statuses(Inputs(spark, data_dir).table("api_responses"))
+    return requests.tally_fetches(requests.settle_requests(statuses))
+
+
+def location_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each location gives a usable answer, and how its last request ended."""
+    inputs = Inputs(spark, data_dir)
+    settled = requests.settle_requests(responses.list_statuses(inputs.table("api_responses")))
+    return requests.rate_locations(inputs.table("locations"), settled)
+
+
+def call_allowance_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's calls against the allowance, and how many the retry policy did not ask for."""
+    return requests.account_for_calls(Inputs(spark, data_dir).table("api_responses"))
+
+
+def batch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the daily job: the responses, rows and time span that it would load."""
+    inputs = Inputs(spark, data_dir)
+    return audits.total_batch(snapshot.fetch_locations(inputs.table("locations"), inputs.service()))
 
 
 def flatten_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parallel arrays of every usable response as typed rows with their location."""
-    return responses.accepted_hours(Inputs(spark, data_dir).screened_responses())
+    inputs = Inputs(spark, data_dir)
+    screened = responses.screen_responses(inputs.table("api_responses"), inputs.table("locations"))
+    return responses.accepted_hours(screened)
 
 
 def ingest_hourly_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.jobs import backfill, history, upsert
 from skyledger.operators.readings import enrich, with_date
-from skyledger.operators.reports import summarise_enriched_days
 from skyledger.operators.revisions import build_versions
 from skyledger.plans.inputs import Inputs
 from skyledger.storage import layout
@@ -46,7 +45,7 @@ def validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retain_latest_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each tier holds of each city after all but the latest week moved to long-term storage."""
+    """What each tier holds of each city once only the latest week is still served."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.trial(spark)
     warehouse.table(layout.HISTORY).replace(with_date(inputs.table("hourly_history")))
     history.expire_old_dates(warehouse)
@@ -73,9 +72,7 @@ def upsert_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the stored daily report that the responses touch, and how each changed."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.trial(spark)
-    table = warehouse.table(layout.ENRICHED_READINGS)
-    table.replace(enrich(inputs.current_readings()))
-    warehouse.table(layout.DAILY_SUMMARY).replace(summarise_enriched_days(table.read()))
+    upsert.start_from(inputs.current_readings(), warehouse)
     responses, locations = inputs.table("api_responses"), inputs.table("locations")
     return upsert.upsert_and_refresh_summary(responses, locations, warehouse)
 

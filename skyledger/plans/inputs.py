@@ -9,12 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.jobs.snapshot import fetch_locations
 from skyledger.operators.channels import FeedRows, standardise
 from skyledger.operators.readings import current_readings
-from skyledger.operators.responses import (
-    accepted_hours,
-    distinct_responses,
-    rate_responses,
-    screen_responses,
-)
+from skyledger.operators.responses import accepted_hours, rate_responses
 from skyledger.operators.rules import Rules, load_rules, mask_implausible
 from skyledger.schemas import VARIABLES
 from skyledger.settings import Run
@@ -22,6 +17,9 @@ from skyledger.sources.ad_feeds import FEEDS
 from skyledger.sources.service import RecordedService
 from skyledger.sources.tables import read_table
 
+# A fixed instant keeps the named queries repeatable. Scheduled jobs pass the current time.
+DEFAULT_AS_OF = datetime(2025, 1, 14, 7, 30, tzinfo=UTC)
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -47,12 +45,8 @@ class Inputs:
         return mask_implausible(self.current_readings(*variables), self.rules())
 
     def rated_responses(self) -> DataFrame:
-        """Return every recorded response once, decoded and with its status."""
-        return rate_responses(distinct_responses(self.table("api_responses")))
-
-    def screened_responses(self) -> DataFrame:
-        """Return the rated responses with their location, and why they cannot be loaded."""
-        return screen_responses(self.table("api_responses"), self.table("locations"))
+        """Return the recorded responses, copies included, decoded and with their status."""
+        return rate_responses(self.table("api_responses"))
 
     def service(self) -> RecordedService:
         """Return a weather service that answers from the recorded responses."""

@@ -1,4 +1,7 @@
-"""Each model trained on the input tables. The forecasts are tested on the latest week."""
+"""Each model trained on the input tables. The forecasts are tested on the latest week.
+
+A fitted model is saved in ``warehouse``, or else in a trial one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,27 +10,40 @@ from skyledger.models.holdout import latest_week_start
 from skyledger.plans.inputs import Inputs
 from skyledger.storage.warehouse import Warehouse
 
+SAVED_MODELS = (
+    "climate_clusters",
+    "next_day_temperature_model",
+    "severe_risk_model",
+    "question_confidence_model",
+)
+
 
-def climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def climate_clusters(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each city's group among six of similar weather, and its distance to the group's mean."""
     readings = Inputs(spark, data_dir).plausible_readings(*climate.VARIABLES)
-    return climate.train(readings, Warehouse.trial(spark))
+    return climate.train(readings, warehouse or Warehouse.trial(spark))
 
 
-def next_day_temperature_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_day_temperature_model(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The latest week's temperatures as predicted 24 hours earlier, beside the truth."""
     inputs = Inputs(spark, data_dir)
     test_from = latest_week_start(inputs.table("hourly_history"), "timestamp")
     readings = inputs.plausible_readings(*temperature.VARIABLES)
-    return temperature.train(readings, Warehouse.trial(spark), test_from)
+    return temperature.train(readings, warehouse or Warehouse.trial(spark), test_from)
 
 
-def severe_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def severe_risk_model(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The latest week's risks of severe weather as given three hours earlier, beside the truth."""
     inputs = Inputs(spark, data_dir)
     test_from = latest_week_start(inputs.table("hourly_history"), "timestamp")
     readings = inputs.plausible_readings(*severe_risk.VARIABLES)
-    return severe_risk.train(readings, Warehouse.trial(spark), test_from)
+    return severe_risk.train(readings, warehouse or Warehouse.trial(spark), test_from)
 
 
 def impute_apparent_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +51,10 @@ def impute_apparent_temperature(spark: SparkSession, data_dir: str) -> DataFrame
     return feels_like.impute(Inputs(spark, data_dir).plausible_readings(*feels_like.VARIABLES))
 
 
-def question_confidence_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def question_confidence_model(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The risk that the assistant fails each of the latest week's questions, beside the outcome."""
     questions = Inputs(spark, data_dir).table("assistant_questions")
     test_from = latest_week_start(questions, "asked_at")
-    return question_risk.train(questions, Warehouse.trial(spark), test_from)
+    return question_risk.train(questions, warehouse or Warehouse.trial(spark), test_from)

@@ -1,7 +1,8 @@
 -- The dates and last sync of every account that is listed or has rows.
 WITH synced AS (
     SELECT channel, account_id, count(DISTINCT campaign_id) AS seen, min(date) AS first_date,
-           max(date) AS last_date, last_date - first_date + 1 - count(DISTINCT date) AS missing_dates,
+           max(date) AS last_date,
+           last_date - first_date + 1 - count(DISTINCT date) AS missing_dates,
            max(synced_at) AS last_synced_at
     FROM {standardise_channels} GROUP BY channel, account_id)
 SELECT channel, account_id, advertiser, coalesce(seen, 0) AS campaigns, first_date, last_date,

@@ -50,6 +50,11 @@ def ad_sync_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return channels.sync_coverage(inputs.campaign_days(), inputs.table("ad_accounts"))
 
 
+def restatement_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each channel still restates a day's figures as that day gets older."""
+    return channels.profile_restatements(channels.map_feeds(Inputs(spark, data_dir).feeds()))
+
+
 def _known_totals(inputs: Inputs) -> DataFrame:
     syncs = channels.map_feeds(inputs.feeds())
     return questions.known_totals(channels.with_advertiser(syncs, inputs.table("ad_accounts")))

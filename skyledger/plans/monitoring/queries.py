@@ -1,14 +1,11 @@
 """Whether the collection runs, on time and without errors."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import audits, monitoring
-from skyledger.plans.inputs import Inputs
-
-# A fixed instant keeps the report repeatable. A scheduled check passes the current time.
-DEFAULT_AS_OF = datetime(2025, 1, 14, 7, 30, tzinfo=UTC)
+from skyledger.operators import audits, monitoring, revisions
+from skyledger.plans.inputs import DEFAULT_AS_OF, Inputs
 
 
 def freshness_check(
@@ -25,6 +22,11 @@ def verify_loaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.verify_loads(inputs.table("ingest_runs"), inputs.table("hourly_history"))
 
 
+def load_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the hours of each date took to be stored, to judge when a report is final."""
+    return revisions.measure_load_delays(Inputs(spark, data_dir).table("hourly_history"))
+
+
 def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run times, row counts and failure rates day by day."""
     return monitoring.summarise_runs(Inputs(spark, data_dir).table("ingest_runs"))

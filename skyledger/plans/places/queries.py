@@ -17,6 +17,12 @@ def location_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return regions.group_locations(Inputs(spark, data_dir).table("locations"))
 
 
+def moved_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows whose coordinates are no longer the configured ones, and how far off they are."""
+    inputs = Inputs(spark, data_dir)
+    return regions.find_moved_locations(inputs.table("hourly_history"), inputs.table("locations"))
+
+
 def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plausible temperatures that lie more than 6 °C from their neighbours' median."""
     readings = Inputs(spark, data_dir).plausible_readings("temperature_2m")

@@ -5,16 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.operators import audits, baselines, drift, gaps, revisions
 from skyledger.operators.readings import current_readings, enrich, latest_dates, newest_deliveries
 from skyledger.plans.inputs import Inputs
+from skyledger.schemas import HOUR_KEY
 
 
 def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls in each column of the enriched table."""
-    return audits.audit_nulls(enrich(Inputs(spark, data_dir).current_readings()))
+    # A deviation is null just when its temperature is, so the shuffle for daily means is spared.
+    return audits.audit_nulls(enrich(Inputs(spark, data_dir).current_readings(), day=HOUR_KEY))
 
 
 def required_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered hours that would break each of the seven required columns."""
-    return audits.audit_required_columns(Inputs(spark, data_dir).screened_responses())
+    inputs = Inputs(spark, data_dir)
+    return audits.audit_required_columns(inputs.rated_responses(), inputs.table("locations"))
 
 
 def range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +46,8 @@ def response_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coercion_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each variable has nulls: never delivered, delivered as null, or lost in typing."""
-    return drift.explain_nulls(Inputs(spark, data_dir).screened_responses())
+    inputs = Inputs(spark, data_dir)
+    return drift.explain_nulls(inputs.rated_responses(), inputs.table("locations"))
 
 
 def revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:

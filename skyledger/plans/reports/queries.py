@@ -21,7 +21,7 @@ def extreme_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extreme_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most extreme hours of all cities."""
-    return extremes.top_extremes(Inputs(spark, data_dir).current_readings())
+    return extremes.top_current_extremes(Inputs(spark, data_dir).table("hourly_history"))
 
 
 def extreme_top_per_city(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ def stream_ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly table built by validating, flattening and upserting responses as they land."""
     warehouse, locations = Warehouse.trial(spark), read_table(spark, data_dir, "locations")
     responses = replay_table(spark, data_dir, "api_responses")
-    ingest.start(responses, locations, warehouse).awaitTermination()
+    ingest.start(responses, warehouse, locations=locations).awaitTermination()
     return ingest.read(warehouse)
 
 

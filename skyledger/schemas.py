@@ -38,6 +38,8 @@ DAY_KEY = ["city_name", "date"]
 REQUEST_KEY = ["run_id", "city_name"]
 CAMPAIGN_DAY_KEY = ["campaign_id", "date", "channel"]
 
+CITY_HOUR = struct(city_name=STRING, timestamp=TIMESTAMP)
+DATE_RANGE = struct(start_date=DATE, end_date=DATE)
 LOCATION = struct(city_name=STRING, latitude=DOUBLE, longitude=DOUBLE)
 VALUES = struct(**dict.fromkeys(MEASURES, DOUBLE), weather_code=BIGINT)
 READING = struct(struct(LOCATION, timestamp=TIMESTAMP), VALUES, fetched_at=TIMESTAMP)

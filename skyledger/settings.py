@@ -5,6 +5,9 @@ from datetime import UTC, datetime
 
 DAILY_CALL_ALLOWANCE = 10_000
 
+# How far back a history should be complete.
+BACKFILL_DATES = 90
+
 # A daily job gets one hour of grace before its data counts as stale.
 STALE_AFTER_HOURS = 25
 
@@ -44,12 +47,18 @@ class RetryPolicy:
     backoff_factor: float = 0.5
     transient_statuses: tuple[int, ...] = (429, 500, 502, 503, 504)
     transient_errors: tuple[str, ...] = ("timeout", "connection")
+    max_wait_seconds: float = 120.0
 
     @property
     def max_attempts(self) -> int:
         """The first attempt and all retries."""
         return 1 + self.retries
 
+    def wait_seconds(self, failed_attempts: int, asked_for: float = 0.0) -> float:
+        """Return the pause before a retry: it doubles each time, unless the service wants more."""
+        backoff = self.backoff_factor * 2 ** (failed_attempts - 1)
+        return min(max(backoff, asked_for), self.max_wait_seconds)
+
     def is_transient(self, http_status: int | None, error_kind: str | None) -> bool:
         """Tell whether an attempt failed in a way that a retry may cure."""
         if http_status is None:

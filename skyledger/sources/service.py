@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from skyledger.functions.clock import utc_date
-from skyledger.schemas import ATTEMPT, INT, REQUEST_KEY, STRING, struct
+from skyledger.schemas import ATTEMPT, DATE, DATE_RANGE, INT, REQUEST_KEY, STRING, struct
 from skyledger.settings import DAILY_CALL_ALLOWANCE, RetryPolicy, Run
 from skyledger.storage.table import StoredTable
 
+# What tells the requests of a run apart. Only those to the archive have a date range.
+_SUBJECT = struct(struct(city_name=STRING), DATE_RANGE)
 _CALL = struct(
-    city_name=STRING, attempt=INT, elapsed_ms=INT, http_status=INT, error_kind=STRING, body=STRING
+    _SUBJECT, attempt=INT, elapsed_ms=INT, http_status=INT, error_kind=STRING, body=STRING
 )
 _REQUESTS_PER_BATCH = 256
 
@@ -57,6 +59,7 @@ class Reply(NamedTuple):
     http_status: int | None = None
     body: str | None = None
     error_kind: str | None = None
+    retry_after_seconds: float = 0.0
 
 
 # A connection sends query parameters within a timeout; a transport opens one to an endpoint.
@@ -76,7 +79,10 @@ def http_transport(endpoint: str) -> Iterator[Connection]:
             kinds = {requests.Timeout: "timeout", requests.ConnectionError: "connection"}
             matches = (kind for cause, kind in kinds.items() if isinstance(error, cause))
             return Reply(error_kind=next(matches, "other"))
-        return Reply(answer.status_code, answer.content.decode("utf-8-sig", "replace"))
+        text = answer.content.decode("utf-8-sig", "replace")
+        wait = answer.headers.get("Retry-After", "")
+        seconds = float(wait) if wait.isdecimal() else 0.0
+        return Reply(answer.status_code, text, retry_after_seconds=seconds)
 
     with requests.Session() as session:
         yield send
@@ -84,22 +90,29 @@ def http_transport(endpoint: str) -> Iterator[Connection]:
 
 def call_with_retries(send: Connection, request: dict, policy: RetryPolicy) -> Iterator[dict]:
     """Make one more call for a request each time the caller asks, while the policy allows."""
-    parameters = {name: value for name, value in request.items() if name not in REQUEST_KEY}
+    parameters = {
+        name: value
+        for name, value in request.items()
+        if name not in REQUEST_KEY and value is not None
+    }
+    reply = Reply()
     for attempt in range(1, policy.max_attempts + 1):
         if attempt > 1:
-            time.sleep(policy.backoff_factor * 2 ** (attempt - 2))
+            time.sleep(policy.wait_seconds(attempt - 1, reply.retry_after_seconds))
         started = time.monotonic()
         reply = send(parameters, policy.timeout_seconds)
-        yield {
-            "city_name": request["city_name"],
-            "attempt": attempt,
-            "elapsed_ms": round((time.monotonic() - started) * 1000),
-            **reply._asdict(),
-        }
+        elapsed_ms = round((time.monotonic() - started) * 1000)
+        yield {**request, **reply._asdict(), "attempt": attempt, "elapsed_ms": elapsed_ms}
         if not policy.is_transient(reply.http_status, reply.error_kind):
             return
 
 
+def _by_subject(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join on the subject. Inside a struct, absent date ranges count as equal."""
+    subject = F.struct(*_SUBJECT.names).alias("subject")
+    return rows.select("*", subject).join(others.select(subject), "subject", how).drop("subject")
+
+
 @dataclass(frozen=True)
 class LiveService:
     """Calls ``endpoint`` from the executors and saves every attempt in ``call_log``.
@@ -123,13 +136,16 @@ class LiveService:
         """
         today = [self.run.fetched_at.astimezone(UTC).date()]
         in_this_run = F.col("run_id") == self.run.run_id
+        ranges = [name for name in DATE_RANGE.names if name in requests.columns]
+        if not ranges:
+            requests = requests.withColumns(dict.fromkeys(DATE_RANGE.names, F.lit(None).cast(DATE)))
         logged = self.call_log.read(today)
         allowance = self.daily_allowance - logged.count()
         if allowance > 0:
-            pending = requests.join(logged.where(in_this_run), "city_name", "left_anti")
+            pending = _by_subject(requests, logged.where(in_this_run), "left_anti")
             self.call_log.append(self._stamp(self._send(pending, policy, allowance)))
         attempts = self.call_log.read(today).where(in_this_run)
-        return attempts.join(requests, "city_name", "left_semi").select(ATTEMPT.names)
+        return _by_subject(attempts, requests, "left_semi").select(*ATTEMPT.names, *ranges)
 
     def _send(self, requests: DataFrame, policy: RetryPolicy, allowance: int) -> DataFrame:
         endpoint, transport = self.endpoint, self.transport
@@ -154,7 +170,7 @@ class LiveService:
         run_id, fetched_at = F.lit(self.run.run_id), F.lit(self.run.fetched_at)
         return calls.withColumns(
             {
-                "response_id": F.xxhash64(run_id, "city_name", "attempt"),
+                "response_id": F.xxhash64(run_id, *_SUBJECT.names, "attempt"),
                 "run_id": run_id,
                 "fetched_at": fetched_at,
                 "date": utc_date(fetched_at),

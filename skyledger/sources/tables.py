@@ -8,6 +8,8 @@ from skyledger.schemas import INPUT_TABLES
 from skyledger.storage.files import Folder
 from skyledger.storage.scratch import scratch_path
 
+HAND_KEPT_TABLES = ("locations", "range_rules", "ad_accounts")
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Return where a table lies. It may be a single Parquet file or a folder of them."""
@@ -15,8 +17,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    """Read one input table with its declared schema.
+
+    A table that is kept by hand may be ``<name>.csv`` instead, with a header in schema order.
+    """
+    reader = spark.read.schema(INPUT_TABLES[name])
+    if name in HAND_KEPT_TABLES and Folder(spark, data_dir).has(f"{name}.csv"):
+        strictly = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "escape": '"'}
+        return reader.csv(f"{data_dir}/{name}.csv", **strictly)
+    return reader.parquet(table_path(data_dir, name))
 
 
 def watch_folder(

@@ -2,6 +2,7 @@
 
 import json
 import time
+from bisect import bisect
 from collections.abc import Sequence
 from uuid import uuid4
 
@@ -22,6 +23,14 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def full_path(self) -> str:
+        """Return the absolute path with its file system."""
+        return self._system.makeQualified(self._path).toString()
+
+    def has(self, name: str) -> bool:
+        """Tell whether there is an entry of that name."""
+        return self._system.exists(self._new_path(self._path, name))
+
     def touch_in_order(self, names: Sequence[str]) -> None:
         """Give files rising modification times, the order in which a stream picks them up."""
         for millis, name in enumerate(names, start=int(time.time() * 1000) - len(names)):
@@ -49,18 +58,28 @@ class Folder:
 
 
 class Journal:
-    """A folder of numbered JSON documents, of which the last one counts."""
+    """A folder of JSON documents that are numbered from 1 without gaps. The last one counts."""
+
+    _NAME = "{:010d}.json"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
 
     def latest(self) -> tuple[int, dict]:
-        """Return the last number and its document; 0 and an empty one if there is none."""
-        names = [name for name in self._folder.names() if name.endswith(".json")]
-        if not names:
-            return 0, {}
-        return int(names[-1].removesuffix(".json")), json.loads(self._folder.read_text(names[-1]))
+        """Return the last number and its document; 0 and an empty one if there is none.
+
+        A stream adds a document per batch, so the folder is searched by halves and never listed.
+        """
+
+        def is_free(number: int) -> bool:
+            return not self._folder.has(self._NAME.format(number))
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        last = bisect(range(1, bound), False, key=is_free)
+        return last, json.loads(self._folder.read_text(self._NAME.format(last))) if last else {}
 
     def write(self, number: int, document: dict) -> None:
         """Add a document. A number that is taken raises ``FileExistsError``."""
-        self._folder.create_text(f"{number:010d}.json", json.dumps(document))
+        self._folder.create_text(self._NAME.format(number), json.dumps(document))

@@ -6,7 +6,9 @@ from skyledger.schemas import (
     BINARY,
     BOOLEAN,
     CAMPAIGN_DAY,
+    CITY_HOUR,
     DATE,
+    DATE_RANGE,
     DOUBLE,
     ENRICHED_READING,
     INGEST_RUN,
@@ -56,8 +58,8 @@ EXTREME_HOUR = struct(
     is_severe_weather=BOOLEAN,
 )
 
-# Calls to the service.
-CALL_LOG = TableSpec("call_log", struct(ATTEMPT, date=DATE), "date")
+# Calls to the service. Only those to its archive have a date range.
+CALL_LOG = TableSpec("call_log", struct(ATTEMPT, DATE_RANGE, date=DATE), "date")
 ANSWERED_REQUESTS = TableSpec(
     "answered_requests", struct(SETTLED_REQUEST, fetched_at=TIMESTAMP, body=STRING)
 )
@@ -83,7 +85,7 @@ REBUILT_HOURS = TableSpec(
 READING_VERSIONS = TableSpec(
     "reading_versions",
     struct(
-        struct(city_name=STRING, timestamp=TIMESTAMP, version=INT),
+        struct(CITY_HOUR, version=INT),
         struct(valid_from=TIMESTAMP, valid_to=TIMESTAMP, fetches=BIGINT),
         VALUES,
     ),
@@ -98,9 +100,7 @@ AFFECTED_CITY_SKETCHES = TableSpec("affected_city_sketches", struct(date=DATE, s
 # Responses that could not be loaded.
 REJECTED_RESPONSES = TableSpec("rejected_responses", REJECTION)
 REJECTED_RAW_LINES = TableSpec("rejected_raw_lines", struct(REJECTION, unreadable_line=STRING))
-REJECTED_ARCHIVES = TableSpec(
-    "rejected_archives", struct(REJECTION, start_date=DATE, end_date=DATE)
-)
+REJECTED_ARCHIVES = TableSpec("rejected_archives", struct(REJECTION, DATE_RANGE))
 
 # Ad spend.
 CAMPAIGN_DAYS = TableSpec(
@@ -119,3 +119,5 @@ REJECTED_FEED_ROWS = TableSpec(
     "rejected_feed_rows",
     struct(channel=STRING, synced_at=TIMESTAMP, feed_row=STRING, reason=STRING),
 )
+
+TABLES = tuple(spec for spec in list(globals().values()) if isinstance(spec, TableSpec))

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 def scratch_path(spark: SparkSession, label: str) -> str:
     """Return an unused path in the shared folder that ``spark.checkpoint.dir`` names.
 
-    Only a session that runs on a single machine may leave the setting out.
+    All paths of an application lie in one subfolder, which is not needed once it has ended. Only
+    a session that runs on a single machine may leave the setting out.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -11,6 +11,7 @@ Data files are never changed or removed, so readers are undisturbed by loads. A
 writer at a time.
 """
 
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
@@ -45,15 +46,28 @@ class Version:
     folders: frozenset[str] = frozenset()
     loads: frozenset[str] = frozenset()
 
-    def folders_of(self, dates: Collection[date]) -> list[str]:
-        """Return the folders that hold the given dates of a partitioned table."""
+    def folders_of(self, dates: Collection[date] | None) -> list[str]:
+        """Return the folders that hold the given dates of a partitioned table, or all folders."""
+        if dates is None:
+            return list(self.folders)
         wanted = set(dates)
         return [folder for folder in self.folders if folder_date(folder) in wanted]
 
+    def fragments(self, more_than: int) -> list[str]:
+        """Return the folders of the partitions that are spread over ``more_than`` folders."""
+        counts = Counter(map(folder_date, self.folders))
+        return [folder for folder in self.folders if counts[folder_date(folder)] > more_than]
 
-def folder_date(folder: str) -> date:
-    """Return the date whose rows a folder of a partitioned table holds."""
-    return date.fromisoformat(folder.rpartition("=")[2])
+
+def folder_date(folder: str) -> date | None:
+    """Return the date whose rows a folder holds, or None if its table is not partitioned."""
+    partition = folder.partition("/")[2]
+    return date.fromisoformat(partition.partition("=")[2]) if partition else None
+
+
+def _date_folders(spark: SparkSession, data_path: str, write: str) -> list[str]:
+    names = Folder(spark, f"{data_path}/{write}").names()
+    return [f"{write}/{name}" for name in names if "=" in name]
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -89,8 +103,7 @@ class StoredTable:
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """Return the published rows, or those of some dates. An absent table is empty."""
-        version = self.version()
-        return self.read_folders(version.folders if dates is None else version.folders_of(dates))
+        return self.read_folders(self.version().folders_of(dates))
 
     def read_folders(self, folders: Collection[str]) -> DataFrame:
         """Return the rows of some folders, published or only staged."""
@@ -103,19 +116,14 @@ class StoredTable:
 
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rows where no reader looks yet, and return the folders that hold them."""
-        write = f"write=w{uuid4().hex}"
-        path = f"{self.data_path}/{write}"
-        column = self.spec.partition_by
+        write, column = f"write=w{uuid4().hex}", self.spec.partition_by
         rows = conform(rows, self.spec.schema)
         if column:
             # Unlike repartition, this splits a large date over several tasks.
             rows = rows.hint("rebalance", column)
         writer = rows.write.option("maxRecordsPerFile", self.spec.rows_per_file or 0)
-        writer.parquet(path, partitionBy=column)
-        if not column:
-            return [write]
-        names = Folder(self.spark, path).names()
-        return [f"{write}/{name}" for name in names if name.startswith(f"{column}=")]
+        writer.parquet(f"{self.data_path}/{write}", partitionBy=column)
+        return _date_folders(self.spark, self.data_path, write) if column else [write]
 
     def publish(
         self,
@@ -180,3 +188,27 @@ class StoredTable:
         merged = self.stage(combine(self.read_folders(touched), incoming)) if dates else []
         self.publish(base, merged, touched, loads)
         return dates
+
+    def compact(
+        self, max_folders: int = 1, resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> int:
+        """Rewrite, through ``resolve``, the partitions that appends have spread too thinly.
+
+        Returns the number of folders that were replaced.
+        """
+        base = self.version()
+        if fragments := base.fragments(more_than=max_folders):
+            self.publish(base, self.stage(resolve(self.read_folders(fragments))), fragments)
+        return len(fragments)
+
+
+def unreferenced_paths(spark: SparkSession, path: str) -> list[str]:
+    """Return the data folders of the table in ``path`` that are superseded or only staged.
+
+    They can be removed at a time when no load and no older reader is running.
+    """
+    used = set(Journal(spark, f"{path}/versions").latest()[1].get("folders", ()))
+    partly_used = {folder.partition("/")[0] for folder in used} - used
+    writes = set(Folder(spark, f"{path}/data").names())
+    dates = {f for write in partly_used for f in _date_folders(spark, f"{path}/data", write)}
+    return [f"{path}/data/{folder}" for folder in sorted((writes | dates) - partly_used - used)]

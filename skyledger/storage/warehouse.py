@@ -5,8 +5,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from skyledger.storage.files import Folder
 from skyledger.storage.scratch import scratch_path
-from skyledger.storage.table import StoredTable, TableSpec
+from skyledger.storage.table import StoredTable, TableSpec, unreferenced_paths
 
 
 @dataclass(frozen=True)
@@ -26,6 +27,12 @@ class Warehouse:
         """Return one of the tables, whether or not it has been written yet."""
         return StoredTable(self.spark, f"{self.root}/tables/{spec.name}", spec)
 
+    def unreferenced_paths(self) -> list[str]:
+        """Return the data folders that the latest version of their table does not use."""
+        tables = f"{self.root}/tables"
+        names = Folder(self.spark, tables).names()
+        return [path for n in names for path in unreferenced_paths(self.spark, f"{tables}/{n}")]
+
     def checkpoint_path(self, stream: str) -> str:
         """Return where a stream records its progress."""
         return f"{self.root}/checkpoints/{stream}"
@@ -45,10 +52,12 @@ class Warehouse:
         """
         table = self.table(spec)
         (folder,) = table.version().folders
-        name, location = self.sql_name(spec), _text(f"{table.data_path}/{folder}")
+        name = self.sql_name(spec)
+        # The catalog would take a relative location to lie inside its own folder.
+        location = _text(Folder(self.spark, f"{table.data_path}/{folder}").full_path())
+        home = _text(Folder(self.spark, f"{self.root}/catalog").full_path())
         self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {_identifier(self.namespace)} "
-            f"LOCATION {_text(self.root + '/catalog')}"
+            f"CREATE DATABASE IF NOT EXISTS {_identifier(self.namespace)} LOCATION {home}"
         )
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({spec.schema.toDDL()}) "

@@ -2,8 +2,8 @@
 
 No row is dropped for being late, so by default no stream has a watermark. State with one entry
 per city, run or call lives in Spark's state store. State with one entry per city and hour would
-outgrow it, and lives in date-partitioned tables instead, where a batch costs only the dates that
-it touches. All updates can be repeated, which makes a restart from the checkpoint exact.
+outgrow it, and lives in partitioned tables instead, of which a batch reads only the dates that it
+touches. All updates can be repeated, which makes a restart from the checkpoint exact.
 
-Each module has a ``start(stream, warehouse, ...)`` and a ``read(warehouse)``.
+Each job has a ``start(stream, warehouse, ...)`` and a ``read(warehouse)``.
 """

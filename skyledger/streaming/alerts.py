@@ -10,20 +10,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.weather import is_severe
 from skyledger.operators.readings import PRECEDENCE, with_date, with_finite_measures
-from skyledger.schemas import BIGINT, BOOLEAN, DATE, HOUR_KEY, READING, STRING, TIMESTAMP, struct
+from skyledger.schemas import (
+    BIGINT,
+    BOOLEAN,
+    CITY_HOUR,
+    DATE,
+    DAY_KEY,
+    HOUR_KEY,
+    READING,
+    TIMESTAMP,
+    struct,
+)
 from skyledger.storage.table import TableSpec
 from skyledger.storage.warehouse import Warehouse
+from skyledger.streaming.live_table import LiveTable
 from skyledger.streaming.runner import start_batches
 
 _SEVERITY = struct(first_reported_at=TIMESTAMP, max_severe_code=BIGINT)
-_HOUR = struct(city_name=STRING, timestamp=TIMESTAMP)
-
-LEDGER = TableSpec("live_alert_ledger", struct(READING, _SEVERITY, date=DATE), "date")
-ALERTS = TableSpec(
-    "live_alerts",
-    struct(_HOUR, _SEVERITY, current_code=BIGINT, withdrawn=BOOLEAN, date=DATE),
-    "date",
-)
+_ENTRY = struct(READING, _SEVERITY, date=DATE)
+_ALERT = struct(CITY_HOUR, _SEVERITY, current_code=BIGINT, withdrawn=BOOLEAN, month=DATE)
 
 
 def _as_entries(readings: DataFrame) -> DataFrame:
@@ -36,10 +41,9 @@ def _as_entries(readings: DataFrame) -> DataFrame:
     )
 
 
-def _combine(stored: DataFrame, entries: DataFrame) -> DataFrame:
+def _combine(entries: DataFrame) -> DataFrame:
     return (
-        stored.unionByName(entries)
-        .groupBy(*HOUR_KEY, "date")
+        entries.groupBy(*HOUR_KEY, "date")
         .agg(
             F.max(F.struct(*PRECEDENCE)).alias("current"),
             F.min("first_reported_at").alias("first_reported_at"),
@@ -51,21 +55,26 @@ def _combine(stored: DataFrame, entries: DataFrame) -> DataFrame:
 
 def _alerts(ledger: DataFrame) -> DataFrame:
     code = F.col("weather_code")
-    raised = ledger.where(F.col("first_reported_at").isNotNull())
-    return raised.withColumns({"current_code": code, "withdrawn": ~is_severe(code)})
+    return ledger.where(F.isnotnull("first_reported_at")).withColumns(
+        {"current_code": code, "withdrawn": ~is_severe(code), "month": F.trunc("date", "month")}
+    )
 
 
-def start(readings: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Update the alert table after every batch."""
+LEDGER = LiveTable(TableSpec("live_alert_ledger", _ENTRY, "date"), _combine)
+ALERTS = LiveTable.last_write_wins(TableSpec("live_alerts", _ALERT, "month"), HOUR_KEY)
+
+
+def _apply_batch(entries: DataFrame, warehouse: Warehouse) -> None:
+    arrived = LEDGER.upsert(_combine(entries), warehouse)
+    touched = LEDGER.read(warehouse, arrived.dates, arrived.rows.select(DAY_KEY).distinct())
+    ALERTS.upsert(_alerts(touched), warehouse)
 
-    def apply_batch(entries: DataFrame) -> None:
-        ledger = warehouse.table(LEDGER)
-        dates = ledger.merge(entries, _combine)
-        warehouse.table(ALERTS).replace_dates(_alerts(ledger.read(dates)), dates)
 
-    return start_batches(_as_entries(readings), warehouse, ALERTS.name, apply_batch, interval)
+def start(readings: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+    """Update the alert table after every batch."""
+    return start_batches(_as_entries(readings), warehouse, ALERTS.name, _apply_batch, interval)
 
 
 def read(warehouse: Warehouse) -> DataFrame:
     """Return one row per city-hour that was ever reported as severe."""
-    return warehouse.table(ALERTS).read().drop("date")
+    return ALERTS.read(warehouse).drop("month")

@@ -6,10 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators.readings import PRECEDENCE, with_finite_measures, with_hourly_indicators
 from skyledger.schemas import INDICATED_READING
+from skyledger.storage.table import TableSpec
 from skyledger.storage.warehouse import Warehouse
-from skyledger.streaming.runner import LiveTable
+from skyledger.streaming.live_table import LiveTable
+from skyledger.streaming.runner import start_batches
 
-CONDITIONS = LiveTable("live_conditions", INDICATED_READING, "city_name")
+CONDITIONS = LiveTable.last_write_wins(
+    TableSpec("live_conditions", INDICATED_READING), ["city_name"]
+)
 
 
 def start(readings: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -20,7 +24,8 @@ def start(readings: DataFrame, warehouse: Warehouse, interval: str | None = None
         .agg(F.max(F.struct("timestamp", *PRECEDENCE)).alias("newest"))
         .select("city_name", "newest.*")
     )
-    return CONDITIONS.start(with_hourly_indicators(newest), warehouse, interval)
+    updates = with_hourly_indicators(newest)
+    return start_batches(updates, warehouse, CONDITIONS.name, CONDITIONS.upsert, interval)
 
 
 def read(warehouse: Warehouse) -> DataFrame:

@@ -1,37 +1,39 @@
 """The daily report, kept right while late and revised readings arrive.
 
 A revision can lower a maximum, so running totals are not enough: the stream keeps the current
-readings and summarises the dates that a batch touches again.
+readings and summarises the city-days that a batch touches again.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators.readings import current_readings, with_date
 from skyledger.operators.reports import summarise_days
+from skyledger.schemas import DATE, DAY_KEY, struct
 from skyledger.storage.layout import DATED_READING, DAY_SUMMARY
 from skyledger.storage.table import TableSpec
 from skyledger.storage.warehouse import Warehouse
+from skyledger.streaming.live_table import LiveTable
 from skyledger.streaming.runner import start_batches
 
-READINGS = TableSpec("live_readings", DATED_READING, "date")
-SUMMARY = TableSpec("live_daily_summary", DAY_SUMMARY, "date")
+READINGS = LiveTable(TableSpec("live_readings", DATED_READING, "date"), current_readings)
+SUMMARY = LiveTable.last_write_wins(
+    TableSpec("live_daily_summary", struct(DAY_SUMMARY, month=DATE), "month"), DAY_KEY
+)
 
 
-def start(readings: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Update the stored report after every batch."""
-
-    def upsert(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return current_readings(stored.unionByName(batch))
+def _apply_batch(batch: DataFrame, warehouse: Warehouse) -> None:
+    arrived = READINGS.upsert(with_date(current_readings(batch)), warehouse)
+    touched = READINGS.read(warehouse, arrived.dates, arrived.rows.select(DAY_KEY).distinct())
+    SUMMARY.upsert(summarise_days(touched).withColumn("month", F.trunc("date", "month")), warehouse)
 
-    def apply_batch(batch: DataFrame) -> None:
-        current = warehouse.table(READINGS)
-        dates = current.merge(batch, upsert)
-        warehouse.table(SUMMARY).replace_dates(summarise_days(current.read(dates)), dates)
 
-    return start_batches(with_date(readings), warehouse, SUMMARY.name, apply_batch, interval)
+def start(readings: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+    """Update the stored report after every batch."""
+    return start_batches(readings, warehouse, SUMMARY.name, _apply_batch, interval)
 
 
 def read(warehouse: Warehouse) -> DataFrame:
     """Return one row per city and date."""
-    return warehouse.table(SUMMARY).read()
+    return SUMMARY.read(warehouse).drop("month")

@@ -5,23 +5,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.schemas import BIGINT, DOUBLE, TIMESTAMP, struct
+from skyledger.storage.table import TableSpec
 from skyledger.storage.warehouse import Warehouse
-from skyledger.streaming.runner import LiveTable
-
-HEALTH = LiveTable(
-    "live_fetch_health",
-    struct(
-        window_start=TIMESTAMP,
-        window_end=TIMESTAMP,
-        attempts=BIGINT,
-        retries=BIGINT,
-        throttled=BIGINT,
-        server_errors=BIGINT,
-        unanswered=BIGINT,
-        avg_elapsed_ms=DOUBLE,
-    ),
-    "window_start",
+from skyledger.streaming.live_table import LiveTable
+from skyledger.streaming.runner import start_batches
+
+_WINDOW = struct(
+    window_start=TIMESTAMP,
+    window_end=TIMESTAMP,
+    attempts=BIGINT,
+    retries=BIGINT,
+    throttled=BIGINT,
+    server_errors=BIGINT,
+    unanswered=BIGINT,
+    avg_elapsed_ms=DOUBLE,
 )
+HEALTH = LiveTable.last_write_wins(TableSpec("live_fetch_health", _WINDOW), ["window_start"])
 
 
 def start(
@@ -52,7 +51,7 @@ def start(
         )
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
     )
-    return HEALTH.start(windows, warehouse, interval)
+    return start_batches(windows, warehouse, HEALTH.name, HEALTH.upsert, interval)
 
 
 def read(warehouse: Warehouse) -> DataFrame:

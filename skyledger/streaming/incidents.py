@@ -1,22 +1,23 @@
 """Each city's extreme hours grouped into incidents, so that one storm makes one notice.
 
 Without a watermark, Spark's session windows emit every session again in every batch. Here the
-incidents are stored by the date on which they end, and a batch rebuilds only those that end late
-enough to be extended or joined by it.
+incidents are stored by the week in which they end, and a batch rebuilds only the weeks that are
+late enough for it to extend or join an incident.
 """
 
-from datetime import timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.functions.clock import utc_date
-from skyledger.operators.extremes import group_incidents, only_extreme
-from skyledger.operators.readings import with_date, with_finite_measures
-from skyledger.schemas import BIGINT, DATE, DOUBLE, HOUR_KEY, STRING, TIMESTAMP, struct
+from skyledger.functions.clock import shifted, utc_date, week_start
+from skyledger.operators.extremes import INCIDENT_GAP, group_incidents, only_extreme
+from skyledger.operators.readings import with_finite_measures
+from skyledger.schemas import BIGINT, CITY_HOUR, DATE, DOUBLE, HOUR_KEY, STRING, TIMESTAMP, struct
 from skyledger.storage.table import TableSpec
 from skyledger.storage.warehouse import Warehouse
+from skyledger.streaming.live_table import LiveTable
 from skyledger.streaming.runner import start_batches
 
 _PEAKS = struct(max_wind_gust_kmh=DOUBLE, max_precipitation_mm=DOUBLE)
@@ -24,46 +25,50 @@ _SPAN = struct(
     city_name=STRING, first_timestamp=TIMESTAMP, last_timestamp=TIMESTAMP, extreme_hours=BIGINT
 )
 
-HOURS = TableSpec(
-    "live_extreme_hours",
-    struct(struct(city_name=STRING, timestamp=TIMESTAMP), _PEAKS, date=DATE),
-    "date",
+
+def _week(instant: Column | str) -> Column:
+    return week_start(utc_date(instant))
+
+
+def _first_week(rows: DataFrame, instant: Column | str) -> date | None:
+    return rows.select(_week(F.min(instant))).first()[0]
+
+
+def _keep_peaks(hours: DataFrame) -> DataFrame:
+    return hours.groupBy(*HOUR_KEY, "week").agg(*[F.max(name).alias(name) for name in _PEAKS.names])
+
+
+HOURS = LiveTable(
+    TableSpec("live_extreme_hours", struct(CITY_HOUR, _PEAKS, week=DATE), "week"), _keep_peaks
 )
-INCIDENTS = TableSpec("live_incidents", struct(_SPAN, _PEAKS, end_date=DATE), "end_date")
+INCIDENTS = TableSpec("live_incidents", struct(_SPAN, _PEAKS, end_week=DATE), "end_week")
 
 
-def _keep_peaks(stored: DataFrame, hours: DataFrame) -> DataFrame:
-    peaks = [F.max(name).alias(name) for name in _PEAKS.names]
-    return stored.unionByName(hours).groupBy(*HOUR_KEY, "date").agg(*peaks)
+def _apply_batch(batch: DataFrame, warehouse: Warehouse) -> None:
+    arrived = HOURS.upsert(_keep_peaks(batch), warehouse)
+    if not arrived.dates:
+        return
+    incidents = warehouse.table(INCIDENTS)
+    horizon = _first_week(arrived.rows, shifted("timestamp", -INCIDENT_GAP))
+    reopened = [week for week in incidents.dates() if week >= horizon]
+    began = _first_week(incidents.read(reopened), "first_timestamp") or horizon
+    needed = [week for week in warehouse.table(HOURS.spec).dates() if week >= min(horizon, began)]
+    rebuilt = group_incidents(HOURS.read(warehouse, needed))
+    rebuilt = rebuilt.withColumn("end_week", _week("last_timestamp"))
+    incidents.replace_dates(rebuilt.where(F.col("end_week") >= horizon), reopened)
 
 
 def start(readings: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Update the incidents after every batch. A late row can join two of them."""
-
-    def apply_batch(batch: DataFrame) -> None:
-        hours, incidents = warehouse.table(HOURS), warehouse.table(INCIDENTS)
-        touched = hours.merge(batch, _keep_peaks)
-        if not touched:
-            return
-        # An incident that ended the evening before can be continued after midnight.
-        horizon = touched[0] - timedelta(days=1)
-        reopened = [day for day in incidents.dates() if day >= horizon]
-        (began,) = incidents.read(reopened).select(F.min(utc_date("first_timestamp"))).first()
-        needed = [day for day in hours.dates() if day >= min(horizon, began or horizon)]
-        rebuilt = group_incidents(hours.read(needed)).withColumn(
-            "end_date", utc_date("last_timestamp")
-        )
-        incidents.replace_dates(rebuilt.where(F.col("end_date") >= horizon), reopened)
-
-    extreme = with_date(only_extreme(with_finite_measures(readings))).select(
+    extreme = only_extreme(with_finite_measures(readings)).select(
         *HOUR_KEY,
-        "date",
+        _week("timestamp").alias("week"),
         F.col("wind_gusts_10m").alias("max_wind_gust_kmh"),
         F.col("precipitation").alias("max_precipitation_mm"),
     )
-    return start_batches(extreme, warehouse, INCIDENTS.name, apply_batch, interval)
+    return start_batches(extreme, warehouse, INCIDENTS.name, _apply_batch, interval)
 
 
 def read(warehouse: Warehouse) -> DataFrame:
     """Return one row per incident, including those that may still go on."""
-    return warehouse.table(INCIDENTS).read().drop("end_date")
+    return warehouse.table(INCIDENTS).read().drop("end_week")

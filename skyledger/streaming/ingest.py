@@ -1,5 +1,7 @@
 """Validate, flatten and upsert responses as they land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,32 +12,33 @@ from skyledger.storage.layout import REJECTION
 from skyledger.storage.scratch import cached
 from skyledger.storage.table import TableSpec
 from skyledger.storage.warehouse import Warehouse
+from skyledger.streaming.live_table import LiveTable
 from skyledger.streaming.runner import start_batches
 
 # A row keeps its origin, so that a tie with a later batch is decided as within one batch.
-HOURS = TableSpec(
-    "live_hours", struct(INDICATED_READING, response_id=BIGINT, position=INT, date=DATE), "date"
+_DELIVERY = struct(INDICATED_READING, response_id=BIGINT, position=INT, date=DATE)
+
+HOURS = LiveTable(TableSpec("live_hours", _DELIVERY, "date"), newest_deliveries)
+QUARANTINE = LiveTable.last_write_wins(
+    TableSpec("live_rejected_responses", REJECTION), ["response_id"]
 )
-QUARANTINE = TableSpec("live_rejected_responses", REJECTION)
+
+
+def _apply_batch(batch: DataFrame, warehouse: Warehouse, locations: DataFrame) -> None:
+    with cached(screen_responses(batch, locations)) as screened:
+        QUARANTINE.upsert(rejected(screened), warehouse)
+        hours = newest_deliveries(accepted_hours(screened))
+        HOURS.upsert(with_hourly_indicators(with_date(hours)), warehouse)
 
 
 def start(
-    responses: DataFrame, locations: DataFrame, warehouse: Warehouse, interval: str | None = None
+    responses: DataFrame, warehouse: Warehouse, interval: str | None = None, *, locations: DataFrame
 ) -> StreamingQuery:
     """Keep the newest delivery of every city and hour. Unusable responses go to the quarantine."""
-
-    def upsert(stored: DataFrame, hours: DataFrame) -> DataFrame:
-        return newest_deliveries(stored.unionByName(hours))
-
-    def apply_batch(batch: DataFrame) -> None:
-        with cached(screen_responses(batch, locations)) as screened:
-            warehouse.table(QUARANTINE).append_missing(rejected(screened), ["response_id"])
-            hours = with_hourly_indicators(with_date(accepted_hours(screened)))
-            warehouse.table(HOURS).merge(hours, upsert)
-
+    apply_batch = partial(_apply_batch, locations=locations)
     return start_batches(responses, warehouse, HOURS.name, apply_batch, interval)
 
 
 def read(warehouse: Warehouse) -> DataFrame:
     """Return one row per city and hour."""
-    return warehouse.table(HOURS).read().select(INDICATED_READING.names)
+    return HOURS.read(warehouse).select(INDICATED_READING.names)

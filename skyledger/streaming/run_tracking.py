@@ -6,22 +6,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators.monitoring import parse_log_lines
 from skyledger.schemas import BIGINT, STRING, TIMESTAMP, struct
+from skyledger.storage.table import TableSpec
 from skyledger.storage.warehouse import Warehouse
-from skyledger.streaming.runner import LiveTable
+from skyledger.streaming.live_table import LiveTable
+from skyledger.streaming.runner import start_batches
 
-RUNS = LiveTable(
-    "live_runs",
-    struct(
-        run_id=BIGINT,
-        opened_at=TIMESTAMP,
-        closed_at=TIMESTAMP,
-        state=STRING,
-        duration_seconds=BIGINT,
-        errors=BIGINT,
-        warnings=BIGINT,
-    ),
-    "run_id",
+_RUN = struct(
+    run_id=BIGINT,
+    opened_at=TIMESTAMP,
+    closed_at=TIMESTAMP,
+    state=STRING,
+    duration_seconds=BIGINT,
+    errors=BIGINT,
+    warnings=BIGINT,
 )
+RUNS = LiveTable.last_write_wins(TableSpec("live_runs", _RUN), ["run_id"])
 
 
 def _marker(prefix: str) -> Column:
@@ -57,7 +56,7 @@ def start(logs: DataFrame, warehouse: Warehouse, interval: str | None = None) ->
             }
         )
     )
-    return RUNS.start(runs, warehouse, interval)
+    return start_batches(runs, warehouse, RUNS.name, RUNS.upsert, interval)
 
 
 def read(warehouse: Warehouse) -> DataFrame:

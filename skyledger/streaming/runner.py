@@ -1,16 +1,10 @@
-"""Starting a stream with its checkpoint, and storing what a streaming aggregation emits."""
+"""Starting a stream with its checkpoint in a warehouse."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from skyledger.operators.ranking import first_per_group
-from skyledger.schemas import BIGINT, struct
-from skyledger.storage.table import StoredTable, TableSpec
 from skyledger.storage.warehouse import Warehouse
 
 
@@ -18,7 +12,7 @@ def start_batches(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
-    apply_batch: Callable[[DataFrame], None],
+    apply_batch: Callable[[DataFrame, Warehouse], object],
     interval: str | None = None,
 ) -> StreamingQuery:
     """Pass each batch of new or updated rows to ``apply_batch``, which must be repeatable.
@@ -31,44 +25,6 @@ def start_batches(
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", warehouse.checkpoint_path(name))
         .trigger(**trigger)
-        .foreachBatch(lambda batch, _: apply_batch(batch))
+        .foreachBatch(lambda batch, _: apply_batch(batch, warehouse))
         .start()
     )
-
-
-@dataclass(frozen=True)
-class LiveTable:
-    """The latest row per key that a streaming aggregation has emitted.
-
-    A batch only appends the keys that it changed, whatever the size of the table. Superseded
-    rows are skipped when reading, and left behind after every ``compact_after`` batches.
-    """
-
-    name: str
-    schema: StructType
-    key: str
-    compact_after: int = 32
-
-    def start(
-        self, updates: DataFrame, warehouse: Warehouse, interval: str | None = None
-    ) -> StreamingQuery:
-        """Keep the table up to date with a streaming aggregation."""
-        table = self._stored(warehouse)
-
-        def apply_batch(batch: DataFrame) -> None:
-            version = table.version()
-            table.append(batch.withColumn("revision", F.lit(version.number)))
-            if len(version.folders) >= self.compact_after:
-                table.replace(self._latest(table))
-
-        return start_batches(updates, warehouse, self.name, apply_batch, interval)
-
-    def read(self, warehouse: Warehouse) -> DataFrame:
-        """Return the table as of the last finished batch."""
-        return self._latest(self._stored(warehouse)).drop("revision")
-
-    def _stored(self, warehouse: Warehouse) -> StoredTable:
-        return warehouse.table(TableSpec(self.name, struct(self.schema, revision=BIGINT)))
-
-    def _latest(self, table: StoredTable) -> DataFrame:
-        return first_per_group(table.read(), [self.key], [F.desc("revision")])

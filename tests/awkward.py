@@ -76,7 +76,8 @@ def _history(random: Random) -> list[dict]:
     return rows
 
 
-_ELEMENTS = [None, nan, "12.5", " 7 ", "95.0", 95.5, "1e2", "", "n/a", "1,5", "1d", "NaN", True, [1]]
+_JUNK = ["", "n/a", "1,5", "1d", "NaN", True, [1]]
+_ELEMENTS = [None, nan, "12.5", " 7 ", "95.0", 95.5, "1e2", *_JUNK]
 _TIME_FORMS = ["%Y-%m-%dT%H:%M:%S", "%Y-%m-%dT%H:%MZ", "%Y-%m-%dT%H:%M-03:30", "%Y-%m-%d"]
 _BAD_TIMES = [None, "", "soon", "2025-02-30T00:00", "2025-01-10 03:00", "2025-01-10T24:00", 5]
 
@@ -182,6 +183,7 @@ ACCOUNTS = [
 def _feeds(random: Random) -> tuple[list[dict], list[dict]]:
     amounts = ["41.07", " 3 ", "-0.005", "2.675", "", "1e3", "+4", ".5", "9" * 17, None]
     kinds = ["link_click", "purchase", "lead", "Lead", None]
+    counters = ("impressions", "interactions", "conversions")
     search, social = [], []
     for campaign, day, sync in {tuple(random.choices(range(20), k=3)) for _ in range(900)}:
         report_date, synced_at = date(2024, 12, 23) + timedelta(days=day), at(sync * 14)
@@ -189,7 +191,7 @@ def _feeds(random: Random) -> tuple[list[dict], list[dict]]:
         name = random.choice([None, "Sale", f"Sale {sync}"])
         metrics = {
             "cost_micros": random.choice([None, 0, 5_000, -5_000, 1_234_999]),
-            **{n: random.choice([None, 0, 3]) for n in ("impressions", "interactions", "conversions")},
+            **{n: random.choice([None, 0, 3]) for n in counters},
         }
         actions = [{"action_type": random.choice(kinds), "total": n} for n in (1, None, 4)]
         search.append(

@@ -36,7 +36,9 @@ def body(hours: Iterable[float], **series: list) -> str:
     return json.dumps({"hourly": {"time": times, **series}})
 
 
-def response(number: int, city: str, text: str | None, fetched: float = 2000, **rest: object) -> dict:
+def response(
+    number: int, city: str, text: str | None, fetched: float = 2000, **rest: object
+) -> dict:
     """Return a row of ``api_responses``: by default the answered first attempt of its own run."""
     defaults = {"run_id": number, "attempt": 1, "http_status": 200, "fetched_at": at(fetched)}
     return {"response_id": number, "city_name": city, "body": text, **defaults, **rest}

@@ -31,7 +31,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 # Parquet statistics leave out NaN, and DuckDB would conclude that there is none.
-                connection.sql(f"FROM read_parquet('{files}', can_have_nan = true)").create_view(name)
+                rows = connection.sql(f"FROM read_parquet('{files}', can_have_nan = true)")
+                rows.create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 

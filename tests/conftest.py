@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from skyledger.session import local_session
+from skyledger.sources.tables import HAND_KEPT_TABLES
 from skyledger.storage.table import StoredTable, TableSpec
 from skyledger.storage.warehouse import Warehouse
 from tests.awkward import awkward_tables
@@ -45,6 +46,20 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def first_day_dir(tmp_path_factory) -> str:
+    """Locations are configured and responses have come, but nothing has been stored yet."""
+    tables = awkward_tables() | {"hourly_history": [], "search_ad_feed": [], "social_ad_feed": []}
+    return write_tables(tmp_path_factory.mktemp("first_day"), tables)
+
+
+@pytest.fixture(scope="session")
+def unconfigured_dir(tmp_path_factory) -> str:
+    """There is data, but no location, rule or account."""
+    tables = awkward_tables() | dict.fromkeys(HAND_KEPT_TABLES, ())
+    return write_tables(tmp_path_factory.mktemp("unconfigured"), tables)
+
+
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.trial(spark)

@@ -19,7 +19,8 @@ def read(spark, wordings, *columns):
         for number, text in enumerate(wordings)
     ]
     result = interpret(frame(spark, "assistant_questions", rows), accounts)
-    return dict(zip(wordings, (row[1:] for row in tuples(result, "question_id", *columns)), strict=True))
+    readings = [row[1:] for row in tuples(result, "question_id", *columns)]
+    return dict(zip(wordings, readings, strict=True))
 
 
 def test_the_scope_is_read_from_the_text(spark):
@@ -35,6 +36,15 @@ def test_the_scope_is_read_from_the_text(spark):
     assert read(spark, expected, *columns) == expected
 
 
+def test_swapped_letters_are_forgiven_outside_names_and_numbers(spark):
+    expected = {
+        "what did Ox sepnd on search in the psat 2 dasy": ("spend", date(2025, 1, 8), None),
+        "ottals for Ox ovreall yetserday": ("overview", YESTERDAY, None),
+        "totals for Ox overall in the past 3 0days": ("overview", None, "unclear_period"),
+    }
+    assert read(spark, expected, "intent", "start_date", "declined") == expected
+
+
 def test_the_assistant_declines_rather_than_guesses(spark):
     expected = {
         None: ("unclear_intent",),

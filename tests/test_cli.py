@@ -1,25 +1,90 @@
-from skyledger.cli import MAINTENANCE_JOBS, main
+"""The commands from end to end. The service's answers are made up; nothing leaves the process."""
+
+from contextlib import contextmanager
+from functools import partial
+
+import pyarrow.parquet as pq
+import pytest
+
+from skyledger.cli import commands, main
+from skyledger.models import temperature
+from skyledger.models.registry import load_card
+from skyledger.sources.raw_files import save_raw_files
+from skyledger.sources.service import LiveService, Reply
 from skyledger.storage import layout
 from skyledger.storage.warehouse import Warehouse
+from tests.builders import arrow_table, body, frame, response, tuples
+
+
+@pytest.fixture
+def home(tmp_path):
+    return str(tmp_path / "warehouse")
 
 
-def test_ingest_reports_failure_through_its_exit_code(spark, awkward_dir, empty_dir, tmp_path):
-    target = ["--warehouse", str(tmp_path), "--namespace", "scheduled"]
+@pytest.fixture
+def listed(tmp_path):
+    """Options that name a data folder with nothing but a list of two locations."""
+    (tmp_path / "locations.csv").write_text('city_name,latitude,longitude\nA,1,2\n"B, ""C""",3,4\n')
+    return ["--data", str(tmp_path)]
+
+
+def test_ingest_reports_failure_through_its_exit_code(spark, awkward_dir, empty_dir, home):
+    target = ["--warehouse", home, "--namespace", "scheduled"]
     assert main(["ingest", "--data", awkward_dir, *target]) == 0
     assert main(["ingest", "--data", empty_dir, *target]) == 1
     assert not spark.table("scheduled.hourly_weather").isEmpty()
 
 
-def test_the_maintenance_jobs_share_one_warehouse(spark, awkward_dir, tmp_path):
-    for name in MAINTENANCE_JOBS:
-        assert main(["job", name, "--data", awkward_dir, "--warehouse", str(tmp_path)]) == 0
-    warehouse = Warehouse(spark, str(tmp_path))
+def test_a_live_ingest_passes_the_check_and_answers_sql(spark, listed, home, tmp_path, monkeypatch):
+    answer = Reply(200, body(range(24), temperature_2m=[3.5] * 24))
+
+    @contextmanager
+    def transport(endpoint):
+        yield lambda asked, timeout: answer if asked["past_days"] == 1 else Reply(400)
+
+    monkeypatch.setattr(commands, "LiveService", partial(LiveService, transport=transport))
+    target = ["--warehouse", home, "--namespace", "live"]
+    options, output = [*listed, *target, "--past-days", "1"], str(tmp_path / "means")
+    statement = "SELECT city_name, avg(heat_index) AS felt FROM hourly_weather GROUP BY city_name"
+
+    assert main(["check", *options]) == 1
+    assert main(["ingest", "--endpoint", "unused", *options]) == 0
+    assert main(["check", *options]) == 0
+    assert main(["sql", statement, *target, "--output", output]) == 0
+    assert tuples(spark.read.parquet(output)) == [("A", 3.5), ('B, "C"', 3.5)]
+
+
+def test_the_maintenance_jobs_share_one_warehouse(spark, awkward_dir, home, capsys):
+    for name in commands.MAINTENANCE_JOBS:
+        assert main(["job", name, "--data", awkward_dir, "--warehouse", home]) == 0
+    warehouse = Warehouse(spark, home)
     for spec in (layout.LONG_TERM_HISTORY, layout.DAILY_SUMMARY, layout.CAMPAIGN_DAYS):
         assert warehouse.table(spec).dates()
+    assert main(["unreferenced", "--warehouse", home]) == 0
+    assert capsys.readouterr().out.split() == warehouse.unreferenced_paths() != []
+
+
+def test_raw_responses_are_loaded_from_files_or_as_a_stream(spark, listed, home, tmp_path, capsys):
+    rows, landing = [response(1, "A", body([0, 1, 2]))], tmp_path / "landing"
+    save_raw_files(frame(spark, "api_responses", rows), str(tmp_path / "raw"))
+    landing.mkdir()
+    pq.write_table(arrow_table("api_responses", rows), landing / "first")
+    statement = "SELECT count(*) AS n FROM live_hours JOIN rebuilt_hours USING (timestamp)"
+
+    assert main(["transform", str(tmp_path / "raw"), *listed, "--warehouse", home]) == 0
+    assert main(["stream", "live_hours", str(landing), *listed, "--warehouse", home]) == 0
+    assert main(["sql", statement, "--warehouse", home]) == 0
+    assert "|  3|" in capsys.readouterr().out
+
+
+def test_a_trained_model_is_kept_in_the_warehouse(spark, awkward_dir, home):
+    options = ["--data", awkward_dir, "--warehouse", home]
+    assert main(["train", "next_day_temperature_model", *options]) == 0
+    assert load_card(Warehouse(spark, home), temperature.NAME).quality["test_rows"] > 0
 
 
 def test_a_query_is_saved_in_the_chosen_format(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "top")
-    options = ["--data", awkward_dir, "--output", output, "--format", "csv"]
+    options = ["--data", awkward_dir, "--output", output, "--format", "csv", "--option", "sep", ";"]
     assert main(["query", "extreme_top10", *options]) == 0
-    assert spark.read.csv(output, header=True).count() == 10
+    assert spark.read.csv(output, header=True, sep=";").select("city_name").count() == 10

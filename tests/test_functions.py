@@ -16,7 +16,8 @@ def check(spark):
 
     def run(function, cases):
         rows = [key if isinstance(key, tuple) else (key,) for key in cases]
-        table = pa.table({f"c{i}": list(values) for i, values in enumerate(zip(*rows, strict=True))})
+        columns = zip(*rows, strict=True)
+        table = pa.table({f"c{i}": list(values) for i, values in enumerate(columns)})
         result = spark.createDataFrame(table).select(function(*map(F.col, table.column_names)))
         assert dict(zip(cases, result.toArrow()[0].to_pylist(), strict=True)) == cases
 
@@ -47,7 +48,12 @@ def test_only_codes_65_to_99_are_severe(check):
 def test_one_true_condition_makes_an_hour_extreme(check):
     check(
         weather.is_extreme,
-        {(64, 50.0, 5.0): False, (None, 50.1, None): True, (0, None, 5.1): True, (65, 0.0, 0.0): True},
+        {
+            (64, 50.0, 5.0): False,
+            (None, 50.1, None): True,
+            (0, None, 5.1): True,
+            (65, 0.0, 0.0): True,
+        },
     )
 
 
@@ -92,6 +98,22 @@ def test_instants_without_an_offset_are_labelled_utc(check):
     )
 
 
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_whole_days_are_read_like_any_other_times_across_a_clock_change(spark, zone):
+    days = [f"2025-03-{day:02d}T{hour:02d}:00" for day in (8, 9, 10) for hour in range(24)]
+    arrays = [days, days[:24], days[1:25], days[:30], days[:24] + days[48:], days[::-1], [], None]
+    arrays += [[*days[:5], stray, *days[6:]] for stray in (None, "", days[4], days[5] + "+01:00")]
+    arrays += [[text.replace("03-08", "02-30") for text in days[:24]], [None] * 24]
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", zone)
+    texts = F.col("texts")
+    read = session.createDataFrame(pa.table({"texts": arrays})).select(
+        parsing.parse_instants(texts), F.transform(texts, parsing.parse_instant)
+    )
+    at_once, one_by_one = read.toArrow().columns
+    assert at_once.to_pylist() == one_by_one.to_pylist()
+
+
 def test_numbers_follow_the_json_grammar(check):
     unreadable = dict.fromkeys(["1d", "1,5", "NaN", "", "0x1", "1\n"])
     check(parsing.parse_number, {" -1.5 ": -1.5, "1e2": 100.0, **unreadable})
@@ -112,7 +134,8 @@ def test_amounts_are_rounded_to_cents_away_from_zero(check):
 
 
 def test_words_are_runs_of_letters(check):
-    check(parsing.words, {"Größe_2x  ÜBER-all 🙏": ["größe", "x", "über", "all"], "7": [], None: []})
+    cases = {"Größe_2x  ÜBER-all 🙏": ["größe", "x", "über", "all"], "7": [], None: []}
+    check(parsing.words, cases)
 
 
 def test_dates_and_hours_are_utc_also_before_1970(check):
@@ -123,7 +146,8 @@ def test_dates_and_hours_are_utc_also_before_1970(check):
 
 
 def test_weeks_start_on_monday_across_new_year(check):
-    check(clock.week_start, dict.fromkeys([date(2025, 1, 5), date(2024, 12, 30)], date(2024, 12, 30)))
+    monday = date(2024, 12, 30)
+    check(clock.week_start, {date(2025, 1, 5): monday, monday: monday})
 
 
 def test_distances_cross_the_180th_meridian_and_the_poles(check):

@@ -50,7 +50,9 @@ def test_the_written_dates_are_measured_as_stored(spark, awkward_dir):
         assert row["row_count"] / row["files"] <= row["largest_file_rows"] <= 100_000
 
 
-def test_an_append_lets_each_city_catch_up_once(spark, locations, warehouse, stop_before_publishing):
+def test_an_append_lets_each_city_catch_up_once(
+    spark, locations, warehouse, stop_before_publishing
+):
     table = warehouse.table(layout.HISTORY)
     table.replace(with_date(frame(spark, "hourly_history", [reading("A", 1)])))
     rows = [response(1, "A", body([0, 1, 2])), response(2, "B", body([0])), response(3, "B", "")]
@@ -61,7 +63,8 @@ def test_an_append_lets_each_city_catch_up_once(spark, locations, warehouse, sto
     assert history.append_new_hours(responses, locations, warehouse).count() == 2
     assert history.append_new_hours(responses, locations, warehouse).isEmpty()
 
-    assert tuples(table.read(), "city_name", "timestamp") == [("A", at(1)), ("A", at(2)), ("B", at(0))]
+    hours = tuples(table.read(), "city_name", "timestamp")
+    assert hours == [("A", at(1)), ("A", at(2)), ("B", at(0))]
     rejected = warehouse.table(layout.REJECTED_RESPONSES).read()
     assert tuples(rejected, "response_id", "reason") == [(3, "invalid_json")]
 
@@ -74,7 +77,8 @@ def test_a_load_without_passing_rows_keeps_the_published_table(spark, warehouse)
     rules = {"temperature_2m": Range(0, 10)}
     good, bad = reading("A", 0, temperature_2m=10.0), reading("A", 1, temperature_2m=10.1)
     for rows, report in (([good, bad], (1, 1)), ([good, bad], (1, 1)), ([bad, bad], (0, 2))):
-        assert history.load_validated(frame(spark, "hourly_history", rows), rules, warehouse) == report
+        readings = frame(spark, "hourly_history", rows)
+        assert history.load_validated(readings, rules, warehouse) == report
         assert tuples(warehouse.table(layout.VALID_READINGS).read(), "temperature_2m") == [(10.0,)]
 
 
@@ -160,7 +164,8 @@ def test_a_backfill_skips_finished_months_unless_they_are_fetched_again(
         backfill.backfill_months(archive(*rows), locations, warehouse)
     assert backfill.backfill_months(archive(*rows), locations, warehouse) == [day(1)]
     again = response(4, "A", body([-1], cloud_cover=[3]), fetched=3000, **december)
-    assert backfill.backfill_months(archive(*rows, again), locations, warehouse) == [date(2024, 12, 1)]
+    reloaded = backfill.backfill_months(archive(*rows, again), locations, warehouse)
+    assert reloaded == [date(2024, 12, 1)]
 
     assert tuples(table.read(), "city_name", "timestamp", "cloud_cover") == [
         ("A", at(-1), 3.0),
@@ -170,7 +175,20 @@ def test_a_backfill_skips_finished_months_unless_they_are_fetched_again(
     ]
     assert table.read([day(2)]).inputFiles() == untouched
     rejected = warehouse.table(layout.REJECTED_ARCHIVES).read()
-    assert tuples(rejected, "start_date", "end_date", "reason") == [(day(1), day(31), "request_failed")]
+    reasons = tuples(rejected, "start_date", "end_date", "reason")
+    assert reasons == [(day(1), day(31), "request_failed")]
+
+
+def test_a_tie_between_overlapping_archive_ranges_goes_to_the_greater_response(
+    spark, locations, warehouse
+):
+    rows = [
+        response(1, "A", body([0], cloud_cover=[1]), start_date=date(2024, 11, 5), end_date=day(2)),
+        response(2, "A", body([0], cloud_cover=[2]), start_date=day(1), end_date=day(31)),
+        response(3, "A", body([0], cloud_cover=[3]), start_date=date(2025, 3, 9), end_date=day(1)),
+    ]
+    backfill.backfill_months(frame(spark, "archive_responses", rows), locations, warehouse)
+    assert tuples(warehouse.table(layout.CURRENT_READINGS).read(), "cloud_cover") == [(2.0,)]
 
 
 def test_ad_loads_give_the_same_table_in_any_order_and_after_a_stop(

@@ -47,7 +47,9 @@ def test_the_temperature_model_beats_persistence(inputs, warehouse, week_start):
     )
     known = set(tuples(readings.dropna(subset="temperature_2m"), *HOUR_KEY))
     assert tuples(tested, *HOUR_KEY) == sorted(
-        (city, time) for city, time in known if time >= week_start and (city, time - timedelta(1)) in known
+        (city, time)
+        for city, time in known
+        if time >= week_start and (city, time - timedelta(1)) in known
     )
     forecast = temperature.forecast(readings, warehouse)
     assert_same_rows(tested, forecast.join(tested, HOUR_KEY, "left_semi"))
@@ -153,7 +155,8 @@ def test_imputed_values_are_those_of_least_squares(spark, awkward_dir):
 
     imputed = feels_like.impute(readings).orderBy(HOUR_KEY).toPandas()
     assert imputed["estimated_apparent_c"].to_numpy() == pytest.approx(design[~known] @ weights)
-    assert imputed["training_rmse"].to_numpy() == pytest.approx((squared_error / known.sum()) ** 0.5)
+    error = (squared_error / known.sum()) ** 0.5
+    assert imputed["training_rmse"].to_numpy() == pytest.approx(error)
 
 
 @pytest.mark.parametrize("wind_per_degree", [0.0, 0.3])

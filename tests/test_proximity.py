@@ -15,10 +15,8 @@ from tests.compare import assert_same_table, run_sql
 
 
 def blob(random, latitude, longitude, width, count):
-    return [
-        (latitude + random.random() * width, (longitude + random.random() * width + 180) % 360 - 180)
-        for _ in range(count)
-    ]
+    offsets = [(random.random() * width, random.random() * width) for _ in range(count)]
+    return [(latitude + north, (longitude + east + 180) % 360 - 180) for north, east in offsets]
 
 
 def crowded_places():

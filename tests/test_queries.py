@@ -22,6 +22,31 @@ STATED = [
 ]
 OPEN = [name for name in QUERIES if name not in statement_files()]
 
+ONE_SIDE_EMPTY = {
+    "first_day_dir": (
+        "ad_sync_coverage",
+        "answer_scoped_questions",
+        "backfill_request_plan",
+        "freshness_check",
+        "incremental_append",
+        "incremental_request_plan",
+        "range_violations",
+        "refresh_daily_summary",
+        "snapshot_replacement_diff",
+        "verify_loaded_rows",
+    ),
+    "unconfigured_dir": (
+        "ad_sync_coverage",
+        "coercion_loss_audit",
+        "moved_locations",
+        "question_usage",
+        "range_violations",
+        "required_violations",
+        "validated_load",
+        "weekly_rollup",
+    ),
+}
+
 
 @pytest.fixture(scope="module")
 def results(request, spark):
@@ -53,6 +78,14 @@ def test_query_equals_its_statement(request, results, name, data):
         assert actual.select([0, 2]).to_pylist() == expected.select([0, 2]).to_pylist()
 
 
+@pytest.mark.parametrize(
+    ("name", "data"), [(name, data) for data, names in ONE_SIDE_EMPTY.items() for name in names]
+)
+def test_query_equals_its_statement_when_some_tables_are_empty(request, results, name, data):
+    expected = run_sql(statement(name), request.getfixturevalue(data))
+    assert_same_table(results[name, data].result(), expected)
+
+
 @pytest.mark.parametrize("data", ["awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", OPEN)
 def test_query_with_an_open_result_has_rows_unless_its_input_has_none(results, name, data):

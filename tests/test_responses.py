@@ -32,7 +32,12 @@ STATUSES = {
         f'{{"hourly": {{{TIME}, "cloud_cover": 5, "precipitation": [NaN]}}}}',
         f'{{"hourly": {{{TIME}, "time": 5}}}}',
     ],
-    "missing_hourly": ["{}", '{"Hourly": {}}', '{"hourly": null}', SOUND[:-1] + ', "hourly": null}'],
+    "missing_hourly": [
+        "{}",
+        '{"Hourly": {}}',
+        '{"hourly": null}',
+        SOUND[:-1] + ', "hourly": null}',
+    ],
     "empty_time": ['{"hourly": {}}', '{"hourly": {"time": [], "cloud_cover": [1]}}'],
     "ragged_arrays": [f'{{"hourly": {{{TIME}, "cloud_cover": []}}}}'],
     "bad_timestamp": ['{"hourly": {"time": [null]}}', '{"hourly": {"time": [20250101]}}'],

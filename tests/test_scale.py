@@ -6,13 +6,14 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.operators.extremes import top_current_extremes
 from skyledger.operators.ranking import with_global_position
 from skyledger.operators.requests import plan_backfill
 from skyledger.operators.revisions import build_versions
 from skyledger.plans.catalog import named_queries
 from skyledger.plans.inputs import Inputs
 from skyledger.plans.statements import statement
-from tests.builders import reading, tuples, write_tables
+from tests.builders import frame, reading, tuples, write_tables
 from tests.compare import assert_same_table, run_sql
 
 QUERIES = named_queries()
@@ -73,6 +74,24 @@ def test_baselines_are_exact_where_cuts_run_through_bins(spark, tmp_path):
     assert dict(tuples(baselines, "city_name", "removed"))["exactly three deviations"] == 0
 
 
+@pytest.mark.parametrize(("shortlist", "suffices"), [(10, False), (1000, True)])
+def test_the_top_ten_are_exact_however_short_the_shortlist(spark, awkward_dir, shortlist, suffices):
+    history = Inputs(spark, awkward_dir).table("hourly_history")
+    superseded = frame(spark, "hourly_history", [reading("Aville", 9, 0, precipitation=1e9)])
+    top = top_current_extremes(history.union(superseded), shortlist=shortlist)
+    assert_same_table(top.toArrow(), run_sql(statement("extreme_top10"), awkward_dir))
+    assert (top.inputFiles() != history.inputFiles()) == suffices
+
+
+@pytest.mark.parametrize(
+    ("name", "shuffles"),
+    [("flatten_hourly", 1), ("fetch_tally", 0), ("coercion_loss_audit", 0)],
+)
+def test_bodies_are_shuffled_once_at_most(plan_of, name, shuffles):
+    as_column_or_aggregate = r"Exchange\nInput .*body#|partial_first\(body#"
+    assert len(re.findall(as_column_or_aggregate, plan_of(name))) == shuffles
+
+
 def test_fetches_of_an_hour_are_reduced_before_the_shuffle(plan_of):
     assert "row_number(), 1, Partial" in plan_of("daily_summary")
 
@@ -96,4 +115,5 @@ def test_core_plans_need_no_python_broadcast_or_single_task(plan_of, name):
     "name", ["rolling_precipitation", "fill_short_gaps", "stuck_readings", "log_error_alerts"]
 )
 def test_no_series_is_shuffled_by_its_key_alone(plan_of, name):
-    assert not re.search(r"windowspecdefinition\((city_name|run_id)#\w+, \w+#\w+ ASC", plan_of(name))
+    whole_series = r"windowspecdefinition\((city_name|run_id)#\w+, \w+#\w+ ASC"
+    assert not re.search(whole_series, plan_of(name))

@@ -4,17 +4,20 @@ import io
 from collections import Counter
 from contextlib import contextmanager
 from dataclasses import replace
+from datetime import date
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 
+from skyledger.jobs.backfill import fetch_missing_dates
 from skyledger.jobs.fetch import fetch_requests, run_progress
 from skyledger.jobs.snapshot import ingest_snapshot
+from skyledger.operators.readings import with_date
 from skyledger.operators.requests import plan_requests
 from skyledger.settings import RetryPolicy, Run
 from skyledger.sources.service import LiveService, Reply, call_with_retries, http_transport
-from skyledger.storage.layout import ANSWERED_REQUESTS, CALL_LOG, SNAPSHOT
-from tests.builders import at, body, frame, location, tuples
+from skyledger.storage.layout import ANSWERED_REQUESTS, CALL_LOG, CURRENT_READINGS, SNAPSHOT
+from tests.builders import at, body, frame, location, reading, tuples
 
 IMPATIENT = RetryPolicy(backoff_factor=0)
 RUN = Run(1, at(30))
@@ -84,6 +87,35 @@ def test_the_daily_job_runs_on_the_live_service(spark, warehouse):
     assert tuples(warehouse.table(SNAPSHOT).read(), "city_name", "heat_index") == [("P0", 4.5)]
 
 
+def test_the_holes_of_the_stored_readings_are_fetched_from_the_archive(spark, warehouse):
+    def answer(first, last):
+        return Reply(200, body(range(24 * (first.day - 1), 24 * last.day)))
+
+    ranges = [(date(2025, 1, first), date(2025, 1, last)) for first, last in [(1, 2), (4, 4)]]
+    answers = {dates: answer(*dates) for dates in ranges}
+
+    @contextmanager
+    def transport(endpoint):
+        yield lambda asked, timeout: answers[asked["start_date"], asked["end_date"]]
+
+    table, log = warehouse.table(CURRENT_READINGS), warehouse.table(CALL_LOG)
+    stored = [reading("P0", hour, fetched=0) for hour in range(48, 80)]
+    table.replace(with_date(frame(spark, "hourly_history", stored)))
+    service = LiveService("unused", log, RUN, transport=transport)
+
+    assert fetch_missing_dates(places(spark, 1), service, warehouse, dates=4) == [date(2025, 1, 1)]
+    assert fetch_missing_dates(places(spark, 1), service, warehouse, dates=4) == []
+    assert tuples(log.read(), "start_date", "end_date") == ranges
+    assert tuples(table.read(), "timestamp") == [(at(hour),) for hour in range(96)]
+
+
+def test_a_wait_that_the_service_asks_for_is_kept_within_a_limit(monkeypatch):
+    waits, replies = [], (Reply(429, retry_after_seconds=wait) for wait in (7, 0, 9999, 1))
+    monkeypatch.setattr("time.sleep", waits.append)
+    list(call_with_retries(lambda *_: next(replies), {"city_name": "A"}, RetryPolicy()))
+    assert waits == [7, 1.0, 120]
+
+
 def test_waits_double_between_retries(monkeypatch):
     waits = []
     monkeypatch.setattr("time.sleep", waits.append)
@@ -101,11 +133,12 @@ def test_the_http_transport_sends_parameters_and_names_errors(monkeypatch):
             raise errors[int(parameters["error"])]
         response = requests.Response()
         response.status_code = 200
+        response.headers["Retry-After"] = "5"
         response.raw = io.BytesIO(f"{parameters['hourly']} °C {timeout}".encode())
         return response
 
     monkeypatch.setattr(requests.adapters.HTTPAdapter, "send", answer)
     with http_transport("https://weather.invalid/hours") as send:
-        assert send({"hourly": "a,b"}, 30) == Reply(200, "a,b °C 30")
+        assert send({"hourly": "a,b"}, 30) == Reply(200, "a,b °C 30", retry_after_seconds=5)
         kinds = [send({"error": number}, 30).error_kind for number in range(3)]
     assert kinds == ["timeout", "connection", "other"]

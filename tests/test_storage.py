@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from skyledger.schemas import BIGINT, DATE, struct
+from skyledger.storage.files import Journal
 from skyledger.storage.scratch import materialize, scratch_path
 from skyledger.storage.table import LoadError, TableSpec
 from skyledger.storage.warehouse import Warehouse
@@ -16,6 +17,19 @@ DATED = TableSpec("dated", struct(id=BIGINT, date=DATE), "date", rows_per_file=2
 FIRST, SECOND = date(2025, 1, 1), date(2025, 1, 2)
 
 
+@pytest.fixture
+def two_dates(spark):
+    return spark.range(2).withColumn("date", F.date_add(F.lit(FIRST), F.col("id").cast("int")))
+
+
+def test_the_latest_document_of_a_journal_is_found_at_any_length(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path))
+    assert journal.latest() == (0, {})
+    for number in range(1, 11):
+        journal.write(number, {"number": number})
+        assert journal.latest() == (number, {"number": number})
+
+
 def test_an_absent_table_is_empty(warehouse):
     rows = warehouse.table(DATED).read()
     assert rows.dtypes == [("id", "bigint"), ("date", "date")]
@@ -48,9 +62,9 @@ def test_the_second_of_two_writers_is_refused(spark, warehouse):
     assert tuples(table.read()) == [(0,)]
 
 
-def test_a_merge_rewrites_only_the_touched_dates(spark, warehouse):
+def test_a_merge_rewrites_only_the_touched_dates(spark, warehouse, two_dates):
     table = warehouse.table(DATED)
-    table.replace(spark.range(2).withColumn("date", F.date_add(F.lit(FIRST), F.col("id").cast("int"))))
+    table.replace(two_dates)
     untouched = table.read([FIRST]).inputFiles()
     incoming = spark.range(7, 8).withColumn("date", F.lit(SECOND))
     assert table.merge(incoming, lambda stored, new: stored.union(new)) == [SECOND]
@@ -58,6 +72,21 @@ def test_a_merge_rewrites_only_the_touched_dates(spark, warehouse):
     assert table.read([FIRST]).inputFiles() == untouched
 
 
+def test_compaction_merges_a_date_and_leaves_its_old_folders_unreferenced(warehouse, two_dates):
+    table = warehouse.table(DATED)
+    table.replace(two_dates)
+    table.append(two_dates.where("id = 1"))
+    untouched, fragments = table.read([FIRST]).inputFiles(), table.version().folders_of([SECOND])
+
+    assert (table.compact(), table.compact()) == (2, 0)
+
+    assert tuples(table.read()) == [(0, FIRST), (1, SECOND), (1, SECOND)]
+    assert table.read([FIRST]).inputFiles() == untouched
+    unused = tuple(warehouse.unreferenced_paths())
+    assert all(f"{table.data_path}/{folder}".startswith(unused) for folder in fragments)
+    assert not any(path in file for path in unused for file in table.read().inputFiles())
+
+
 def test_files_stay_within_their_row_limit(spark, warehouse):
     table = warehouse.table(DATED)
     table.replace(spark.range(5).withColumn("date", F.lit(FIRST)))

@@ -17,7 +17,7 @@ from skyledger.streaming import (
     ingest,
     run_tracking,
 )
-from tests.builders import arrow_table, at, reading, response, tuples
+from tests.builders import arrow_table, at, body, frame, location, reading, response, tuples
 from tests.compare import assert_same_table, run_sql
 
 STREAMS = {
@@ -37,7 +37,8 @@ def deliver(spark, warehouse, tmp_path):
 
     def run(job, rows, table="hourly_history", **options):
         pq.write_table(arrow_table(table, rows), tmp_path / f"{len(list(tmp_path.iterdir()))}")
-        job.start(watch_folder(spark, str(tmp_path), table), warehouse, **options).awaitTermination()
+        landed = watch_folder(spark, str(tmp_path), table)
+        job.start(landed, warehouse, **options).awaitTermination()
         return job.read(warehouse)
 
     return run
@@ -77,6 +78,32 @@ def test_a_revision_lowers_a_daily_maximum(deliver):
     assert tuples(summary, "max_temp_c", "severe_weather_hours") == [(20.0, 0)]
 
 
+def test_a_batch_for_one_city_writes_no_row_of_another(deliver, warehouse):
+    deliver(daily_summary, [reading(city, 0, fetched=1, temperature_2m=1.0) for city in "ABC"])
+    summary = deliver(daily_summary, [reading("A", 1, fetched=2, temperature_2m=3.0)])
+    assert tuples(summary, "city_name", "avg_temp_c") == [("A", 2.0), ("B", 1.0), ("C", 1.0)]
+    for table in (daily_summary.READINGS, daily_summary.SUMMARY):
+        assert warehouse.table(table.spec).read().count() == 4
+    assert warehouse.unreferenced_paths() == []
+
+
+def test_a_response_that_is_rejected_twice_is_quarantined_once(spark, deliver, warehouse):
+    locations = frame(spark, "locations", [location("A")])
+    rows = [response(1, "A", ""), response(2, "B", body([0]))]
+    for _ in range(2):
+        assert deliver(ingest, rows, "api_responses", locations=locations).isEmpty()
+    reasons = tuples(ingest.QUARANTINE.read(warehouse), "response_id", "reason")
+    assert reasons == [(1, "invalid_json"), (2, "unlisted_city")]
+
+
+def test_an_incident_goes_on_over_several_weeks(deliver):
+    hours = range(-50, 460, 3)
+    for part in (hours[:57], hours[57:113], hours[113:]):
+        table = deliver(incidents, [reading("A", hour, weather_code=95) for hour in part])
+    spans = tuples(table, "first_timestamp", "last_timestamp", "extreme_hours")
+    assert spans == [(at(hours[0]), at(hours[-1]), len(hours))]
+
+
 def test_an_alert_is_withdrawn_by_a_revision_that_arrived_before_it(deliver):
     assert deliver(alerts, [reading("A", 0, fetched=2, weather_code=3)]).isEmpty()
     table = deliver(alerts, [reading("A", 0, fetched=1, weather_code=95)])
