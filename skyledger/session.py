@@ -15,6 +15,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default encoding of timestamps has no statistics, so time filters would skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streams without a watermark keep more state than the heap should hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Streams and iterative jobs repeat more plans than the default cache of 100 classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression triples the time to build a plan.
@@ -23,6 +28,11 @@ SETTINGS = {
 
 SINGLE_MACHINE_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
+    # Favour throughput over short pauses, and keep all generated code compiled.
+    "spark.driver.extraJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+        " -XX:ReservedCodeCacheSize=512m"
+    ),
     # Let files of a few megabytes be read by several cores.
     "spark.sql.files.openCostInBytes": "256k",
     # Listing local folders directly is faster than starting a job for it.

@@ -2,6 +2,7 @@
 
 from contextlib import contextmanager
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,10 +10,12 @@ import pytest
 from skyledger.cli import commands, main
 from skyledger.models import temperature
 from skyledger.models.registry import load_card
+from skyledger.plans.catalog import named_queries
 from skyledger.sources.raw_files import save_raw_files
 from skyledger.sources.service import LiveService, Reply
 from skyledger.storage import layout
 from skyledger.storage.warehouse import Warehouse
+from skyledger.streaming.catalog import STREAMS
 from tests.builders import arrow_table, body, frame, response, tuples
 
 
@@ -88,3 +91,10 @@ def test_a_query_is_saved_in_the_chosen_format(spark, awkward_dir, tmp_path):
     options = ["--data", awkward_dir, "--output", output, "--format", "csv", "--option", "sep", ";"]
     assert main(["query", "extreme_top10", *options]) == 0
     assert spark.read.csv(output, header=True, sep=";").select("city_name").count() == 10
+
+
+def test_every_job_stream_and_query_is_documented():
+    root = Path(__file__).parents[1]
+    text = "".join((root / page).read_text("utf-8") for page in ("README.md", "docs/queries.md"))
+    names = [*commands.MAINTENANCE_JOBS, *STREAMS, *named_queries()]
+    assert [name for name in names if f"`{name}`" not in text] == []
