@@ -2,6 +2,7 @@
 
 from argparse import ArgumentParser
 from collections.abc import Callable
+from datetime import UTC, date, datetime
 
 from skyledger.cli import commands
 from skyledger.plans.catalog import named_queries
@@ -41,6 +42,17 @@ def _calls(parser: ArgumentParser) -> None:
     parser.add_argument("--daily-allowance", type=int, default=DAILY_CALL_ALLOWANCE)
 
 
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant.astimezone(UTC) if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
+def _period(parser: ArgumentParser) -> None:
+    parser.add_argument("--first", type=date.fromisoformat, help="the first date to report on")
+    parser.add_argument("--last", type=date.fromisoformat, help="the last date to report on")
+    parser.add_argument("--as-of", type=_instant, default=datetime.now(UTC), help="by default now")
+
+
 def _output(parser: ArgumentParser) -> None:
     parser.add_argument("--rows", type=int, default=20, help="how many to show, if none are saved")
     parser.add_argument("--output", help="a new folder for the result")
@@ -68,6 +80,9 @@ def build_parser() -> ArgumentParser:
 
     add(commands.check, _data, _warehouse, _request)
 
+    extend = add(commands.extend, _data, _warehouse, _request, _calls)
+    extend.add_argument("--endpoint", required=True, help="the service's URL")
+
     fill = add(commands.fill, _data, _warehouse, _request, _calls)
     fill.add_argument("--endpoint", required=True, help="the archive's URL")
     fill.add_argument("--dates", type=int, default=BACKFILL_DATES, help="how far to look back")
@@ -82,7 +97,7 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--interval", help="such as '1 minute'; without it, stop once caught up")
 
     add(commands.train, _data, _warehouse).add_argument("name", choices=SAVED_MODELS)
-    add(commands.query, _data, _output).add_argument("name", choices=named_queries())
+    add(commands.query, _data, _period, _output).add_argument("name", choices=named_queries())
     add(commands.sql, _warehouse, _output).add_argument("statement")
     add(commands.unreferenced, _warehouse)
     return parser

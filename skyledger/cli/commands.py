@@ -4,6 +4,7 @@ from argparse import Namespace
 from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import partial
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +27,7 @@ MAINTENANCE_JOBS: dict[str, Callable[[Inputs, Warehouse], object]] = {
     "append": lambda data, to: history.append_new_hours(
         data.table("api_responses"), data.table("locations"), to
     ),
-    "merge-files": lambda _, to: to.table(layout.HISTORY).compact(),
+    "merge-files": lambda _, to: history.merge_files(to),
     "compact": lambda _, to: history.compact_history(to.table(layout.HISTORY).read(), to),
     "backfill": lambda data, to: backfill.backfill_months(
         data.table("archive_responses"), data.table("locations"), to
@@ -88,6 +89,16 @@ def check(spark: SparkSession, options: Namespace) -> int:
     return int(report.is_stale)
 
 
+def extend(spark: SparkSession, options: Namespace) -> None:
+    """Fetch only the days that follow each city's stored history, and append them."""
+    locations, warehouse = _locations(spark, options), _warehouse(spark, options)
+    run = Run.stamped(job_name="extend")
+    service, today = _live_service(warehouse, run, options), run.fetched_at.date()
+    history.fetch_new_hours(
+        locations, service, warehouse, today, _settings(options), _policy(options)
+    )
+
+
 def fill(spark: SparkSession, options: Namespace) -> None:
     """Fetch the holes in the current readings from an archive service."""
     locations, warehouse = _locations(spark, options), _warehouse(spark, options)
@@ -124,12 +135,20 @@ def train(spark: SparkSession, options: Namespace) -> None:
 
 def query(spark: SparkSession, options: Namespace) -> None:
     """Show or save the result of a named query."""
-    _deliver(named_queries()[options.name](spark, options.data), options)
+    run = named_queries()[options.name]
+    accepted = signature(run).parameters
+    if (options.first or options.last) and "first" not in accepted:
+        raise SystemExit(f"{options.name} takes no range of dates")
+    given = {name: vars(options)[name] for name in ("first", "last", "as_of") if name in accepted}
+    _deliver(run(spark, options.data, **given), options)
 
 
 def sql(spark: SparkSession, options: Namespace) -> None:
     """Show or save the result of Spark SQL in which the stored tables go by their names."""
     warehouse = _warehouse(spark, options)
+    for spec in (layout.SNAPSHOT, layout.SNAPSHOT_DAYS, layout.SNAPSHOT_EXTREMES):
+        if warehouse.table(spec).version().number:
+            warehouse.register(spec)
     readers = {spec.name: warehouse.table(spec).read for spec in layout.TABLES}
     readers |= {name: partial(live.job.read, warehouse) for name, live in STREAMS.items()}
     for name, read in readers.items():

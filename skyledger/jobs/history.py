@@ -1,18 +1,32 @@
 """Jobs on the appended history, which holds every fetch of every hour."""
 
 import logging
-from datetime import UTC, date, datetime, time
+from datetime import date
 from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.readings import current_readings, newest_deliveries, with_date
-from skyledger.operators.responses import accepted, flatten_hours, rejected, screen_responses
-from skyledger.operators.rules import Rules, with_broken_rules
+from skyledger.operators.readings import (
+    between_dates,
+    current_readings,
+    newest_deliveries,
+    with_date,
+)
+from skyledger.operators.requests import plan_catch_up, settle_requests
+from skyledger.operators.responses import (
+    accepted,
+    flatten_hours,
+    rejected,
+    screen_responses,
+    with_bodies,
+)
+from skyledger.operators.rules import Rules, split_by_rules
+from skyledger.settings import RequestSettings, RetryPolicy
+from skyledger.sources.service import WeatherService
 from skyledger.storage import layout
-from skyledger.storage.scratch import cached
+from skyledger.storage.scratch import cached, materialize
 from skyledger.storage.table import LoadError, StoredTable
 from skyledger.storage.warehouse import Warehouse
 
@@ -49,12 +63,9 @@ def write_history(
     sent, stored = _rows_per_date(dated), _rows_per_date(table.read())
     unfinished = sorted(day for day in sent if sent[day] != stored.get(day))
     for chunk in batched(unfinished, dates_per_chunk):
-        # Unlike the derived date, a range of timestamps lets the scan skip row groups.
-        in_range = F.col("timestamp").between(
-            datetime.combine(chunk[0], time.min, UTC), datetime.combine(chunk[-1], time.max, UTC)
-        )
         base = table.version()
-        staged = table.stage(dated.where(in_range & F.col("date").isin(*chunk)))
+        in_range = between_dates(dated, chunk[0], chunk[-1])
+        staged = table.stage(in_range.where(F.col("date").isin(*chunk)))
         expected, arrived = sum(sent[day] for day in chunk), table.read_folders(staged).count()
         if arrived != expected:
             raise LoadError(f"{expected} rows from {chunk[0]} on were sent but {arrived} arrived")
@@ -100,6 +111,21 @@ def append_new_hours(responses: DataFrame, locations: DataFrame, warehouse: Ware
         return table.append(with_date(newest_deliveries(new_hours)))
 
 
+def fetch_new_hours(
+    locations: DataFrame,
+    service: WeatherService,
+    warehouse: Warehouse,
+    today: date,
+    settings: RequestSettings = RequestSettings(),
+    policy: RetryPolicy = RetryPolicy(),
+) -> DataFrame:
+    """Ask the service for just the days that each city lacks, then ``append_new_hours``."""
+    requests = plan_catch_up(locations, warehouse.table(layout.HISTORY).read(), today, settings)
+    attempts = service.call(materialize(requests, "requests"), policy)
+    answers = with_bodies(settle_requests(attempts, policy), attempts)
+    return append_new_hours(answers, locations, warehouse)
+
+
 def compact_history(history: DataFrame, warehouse: Warehouse) -> CompactionReport:
     """Replace the table of current readings by one row per city and hour of the history."""
     table = warehouse.table(layout.CURRENT_READINGS)
@@ -114,13 +140,13 @@ def load_validated(readings: DataFrame, rules: Rules, warehouse: Warehouse) -> V
 
     Both tables are replaced, except that the published one stays if no row passes.
     """
-    checked, passes = with_broken_rules(readings, rules), F.col("broken_rules") == ""
+    passing, failing = split_by_rules(readings, rules)
     quarantine = warehouse.table(layout.QUARANTINED_READINGS)
-    quarantine.replace(checked.where(~passes))
+    quarantine.replace(failing)
 
     valid = warehouse.table(layout.VALID_READINGS)
     base = valid.version()
-    staged = valid.stage(checked.where(passes))
+    staged = valid.stage(passing)
     report = ValidationReport(valid.read_folders(staged).count(), quarantine.read().count())
     if report.rows_passed:
         valid.publish(base, staged, base.folders)
@@ -145,6 +171,18 @@ def expire_old_dates(warehouse: Warehouse, keep_dates: int = 7) -> list[date]:
     return expired
 
 
+def merge_files(warehouse: Warehouse) -> None:
+    """Rewrite the partitions of all batch tables that appends have spread over several folders."""
+    # A stopped expiry is finished first: under a new name its folders would be copied again.
+    served = warehouse.table(layout.HISTORY)
+    base = served.version()
+    if moved := base.folders & warehouse.table(layout.LONG_TERM_HISTORY).version().loads:
+        served.publish(base, drop=moved)
+    for spec in layout.TABLES:
+        if folders := warehouse.table(spec).compact():
+            log.info("merged %d folders of %s", folders, spec.name)
+
+
 def describe_tiers(warehouse: Warehouse) -> DataFrame:
     """Measure what the served and the long-term history hold of each city."""
     served = warehouse.table(layout.HISTORY).read().withColumn("tier", F.lit("served"))

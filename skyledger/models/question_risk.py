@@ -22,6 +22,9 @@ WORD_BUCKETS = 2**15
 # The penalty is worth this many examples, so a word needs evidence before it gains weight.
 PRIOR_STRENGTH = 3.0
 
+# Each step of the fit is a pass over all examples, and further ones do not improve the risks.
+STEPS = 25
+
 
 def _with_features(questions: DataFrame, buckets: int) -> DataFrame:
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=buckets, binary=True)
@@ -53,7 +56,7 @@ def train(questions: DataFrame, warehouse: Warehouse, test_from: datetime) -> Da
     if count := known.count():
         examples = _with_features(known, WORD_BUCKETS).withColumn("label", known.failed.cast("int"))
         model = LogisticRegression(
-            family="binomial", regParam=PRIOR_STRENGTH / count, standardization=False, tol=1e-5
+            family="binomial", regParam=PRIOR_STRENGTH / count, standardization=False, maxIter=STEPS
         ).fit(examples)
         folder = f"weights-{uuid4().hex}"
         model.save(f"{warehouse.model_path(NAME)}/{folder}")

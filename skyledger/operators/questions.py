@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import utc_date
 from skyledger.functions.exact import ratio
 from skyledger.functions.parsing import words
-from skyledger.operators.channels import MONEY_TOTAL, daily_syncs
+from skyledger.operators.channels import ACCOUNT_KEY, MONEY_TOTAL, daily_syncs
 from skyledger.schemas import CAMPAIGN_DAY_KEY
 from skyledger.storage.scratch import materialize
 
@@ -21,7 +21,7 @@ ANSWER_COLUMNS = [
 ]
 
 
-def known_totals(syncs: DataFrame) -> DataFrame:
+def known_totals(syncs: DataFrame, accounts: DataFrame) -> DataFrame:
     """Total the syncs per advertiser, channel and date, by the days on which they were current.
 
     A row counts from ``known_from`` until the day before ``known_until``. Campaigns are summed
@@ -31,7 +31,7 @@ def known_totals(syncs: DataFrame) -> DataFrame:
     restated = F.lead("known_from").over(Window.partitionBy(CAMPAIGN_DAY_KEY).orderBy("known_from"))
     totals = (
         daily.withColumn("known_until", restated)
-        .where(F.col("advertiser").isNotNull())
+        .join(accounts, ACCOUNT_KEY)
         .groupBy("advertiser", "channel", "date", "known_from", "known_until")
         .agg(
             F.sum("spend").alias("spend"),

@@ -1,6 +1,7 @@
 """From appended fetches to one current reading per city and hour, with its derived fields."""
 
 from collections.abc import Sequence
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,18 @@ def with_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("date", utc_date("timestamp"))
 
 
+def between_dates(rows: DataFrame, first: date | None, last: date | None) -> DataFrame:
+    """Keep the rows from the UTC date ``first`` to ``last`` inclusive; None is no limit.
+
+    Unlike a derived date, a range of timestamps lets the scan skip row groups.
+    """
+    if first:
+        rows = rows.where(F.col("timestamp") >= datetime.combine(first, time.min, UTC))
+    if last:
+        rows = rows.where(F.col("timestamp") <= datetime.combine(last, time.max, UTC))
+    return rows
+
+
 def latest_dates(history: DataFrame, dates: int) -> DataFrame:
     """Keep the rows of the ``dates`` calendar dates that end with the history's last one."""
     opening = history.select(trailing_dates_start(F.max("timestamp"), dates)).scalar()

@@ -3,6 +3,8 @@
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,10 +58,15 @@ def mask_implausible(readings: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def with_broken_rules(rows: DataFrame, rules: Rules) -> DataFrame:
-    """Add ``broken_rules``: the offending variables in order, joined by commas, or empty text."""
-    broken = [
-        F.when(rule.is_below(F.col(name)) | rule.is_above(F.col(name)), name)
+def split_by_rules(rows: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
+    """Return the rows that break no rule, and the others with their ``broken_rules``.
+
+    That column names the offending variables in ascending order, joined by commas.
+    """
+    breaks = {
+        name: rule.is_below(F.col(name)) | rule.is_above(F.col(name))
         for name, rule in sorted(rules.items())
-    ]
-    return rows.withColumn("broken_rules", F.concat_ws(",", *broken))
+    }
+    fails = reduce(or_, breaks.values(), F.lit(False))
+    names = F.concat_ws(",", *[F.when(is_broken, name) for name, is_broken in breaks.items()])
+    return rows.where(~fails.eqNullSafe(True)), rows.where(fails).withColumn("broken_rules", names)

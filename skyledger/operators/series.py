@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DAY, micros_between, period_number, shifted
 
-BLOCK = 32 * DAY
+BLOCK = 4 * DAY
 
 # How the values of a column combine when two parts of a run are joined: F.sum, F.min or F.max.
 Combiners = Mapping[str, Callable[[str], Column]]

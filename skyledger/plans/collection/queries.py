@@ -1,6 +1,6 @@
 """From the location list to typed hourly rows. Recorded responses stand in for the service."""
 
-from datetime import date
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,10 +20,10 @@ def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_request_plan(
-    spark: SparkSession, data_dir: str, today: date = DEFAULT_AS_OF.date()
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """The requests that fetch only the days after each location's last stored hour."""
-    inputs = Inputs(spark, data_dir)
+    inputs, today = Inputs(spark, data_dir), as_of.date()
     return requests.plan_catch_up(inputs.table("locations"), inputs.table("hourly_history"), today)
 
 

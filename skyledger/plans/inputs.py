@@ -11,15 +11,23 @@ from skyledger.operators.channels import FeedRows, standardise
 from skyledger.operators.readings import current_readings
 from skyledger.operators.responses import accepted_hours, rate_responses
 from skyledger.operators.rules import Rules, load_rules, mask_implausible
-from skyledger.schemas import VARIABLES
+from skyledger.schemas import INPUT_TABLES, VARIABLES
 from skyledger.settings import Run
 from skyledger.sources.ad_feeds import FEEDS
 from skyledger.sources.service import RecordedService
 from skyledger.sources.tables import read_table
+from skyledger.storage import layout
+from skyledger.storage.warehouse import Warehouse
 
 # A fixed instant keeps the named queries repeatable. Scheduled jobs pass the current time.
 DEFAULT_AS_OF = datetime(2025, 1, 14, 7, 30, tzinfo=UTC)
 
+_KEPT_BY_JOBS = {
+    "api_responses": layout.CALL_LOG,
+    "hourly_history": layout.HISTORY,
+    "ingest_runs": layout.RUNS,
+}
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -29,7 +37,11 @@ class Inputs:
     data_dir: str
 
     def table(self, name: str) -> DataFrame:
-        """Return one table as it is stored."""
+        """Return one input table or, if the folder is a warehouse, what its jobs have stored."""
+        if name in _KEPT_BY_JOBS:
+            stored = Warehouse(self.spark, self.data_dir).table(_KEPT_BY_JOBS[name])
+            if stored.version().number:
+                return stored.read().select(INPUT_TABLES[name].names)
         return read_table(self.spark, self.data_dir, name)
 
     def rules(self) -> Rules:

@@ -56,8 +56,7 @@ def restatement_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _known_totals(inputs: Inputs) -> DataFrame:
-    syncs = channels.map_feeds(inputs.feeds())
-    return questions.known_totals(channels.with_advertiser(syncs, inputs.table("ad_accounts")))
+    return questions.known_totals(channels.map_feeds(inputs.feeds()), inputs.table("ad_accounts"))
 
 
 def answer_scoped_questions(spark: SparkSession, data_dir: str) -> DataFrame:

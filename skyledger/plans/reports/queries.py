@@ -1,17 +1,26 @@
-"""Reports on the current readings. The analyses among them leave out implausible values."""
+"""Reports on the current readings. The analyses among them leave out implausible values.
+
+The two main reports take an inclusive range of dates, by default all.
+"""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import extremes, reports, sketches, trends
+from skyledger.operators.readings import between_dates, current_readings
 from skyledger.plans.inputs import Inputs
 from skyledger.schemas import DAY_KEY, MEASURES
 from skyledger.storage.layout import AFFECTED_CITY_SKETCHES
 from skyledger.storage.warehouse import Warehouse
 
 
-def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_summary(
+    spark: SparkSession, data_dir: str, first: date | None = None, last: date | None = None
+) -> DataFrame:
     """Temperature, humidity, precipitation, wind, severe hours and heat index per city and day."""
-    return reports.summarise_days(Inputs(spark, data_dir).current_readings()).orderBy(DAY_KEY)
+    history = between_dates(Inputs(spark, data_dir).table("hourly_history"), first, last)
+    return reports.summarise_days(current_readings(history)).orderBy(DAY_KEY)
 
 
 def extreme_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,9 +28,12 @@ def extreme_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return extremes.list_extremes(Inputs(spark, data_dir).current_readings())
 
 
-def extreme_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+def extreme_top10(
+    spark: SparkSession, data_dir: str, first: date | None = None, last: date | None = None
+) -> DataFrame:
     """The ten most extreme hours of all cities."""
-    return extremes.top_current_extremes(Inputs(spark, data_dir).table("hourly_history"))
+    history = between_dates(Inputs(spark, data_dir).table("hourly_history"), first, last)
+    return extremes.top_current_extremes(history)
 
 
 def extreme_top_per_city(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,9 @@ from skyledger.storage.scratch import scratch_path
 
 HAND_KEPT_TABLES = ("locations", "range_rules", "ad_accounts")
 
+# Small files let many tasks share the reading of one batch.
+_REPLAY_ROWS_PER_FILE = 250_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Return where a table lies. It may be a single Parquet file or a folder of them."""
@@ -48,7 +51,7 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3
     files = rows.inputFiles()
     if len(files) < batches:
         folder = scratch_path(spark, name)
-        rows_per_file = math.ceil(rows.count() / (2 * batches))
+        rows_per_file = min(math.ceil(rows.count() / (2 * batches)), _REPLAY_ROWS_PER_FILE)
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         pieces = Folder(spark, folder)
         files = [file for file in pieces.names() if file.endswith(".parquet")]

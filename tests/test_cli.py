@@ -1,6 +1,7 @@
 """The commands from end to end. The service's answers are made up; nothing leaves the process."""
 
 from contextlib import contextmanager
+from datetime import date
 from functools import partial
 from pathlib import Path
 
@@ -55,6 +56,8 @@ def test_a_live_ingest_passes_the_check_and_answers_sql(spark, listed, home, tmp
     assert main(["check", *options]) == 0
     assert main(["sql", statement, *target, "--output", output]) == 0
     assert tuples(spark.read.parquet(output)) == [("A", 3.5), ('B, "C"', 3.5)]
+    assert tuples(named_queries()["run_history"](spark, home), "runs", "rows_loaded") == [(1, 48)]
+    assert tuples(named_queries()["fetch_tally"](spark, home), "usable", "total_rows") == [(2, 48)]
 
 
 def test_the_maintenance_jobs_share_one_warehouse(spark, awkward_dir, home, capsys):
@@ -93,6 +96,22 @@ def test_a_query_is_saved_in_the_chosen_format(spark, awkward_dir, tmp_path):
     assert spark.read.csv(output, header=True, sep=";").select("city_name").count() == 10
 
 
+def test_a_query_takes_its_dates_from_the_options(spark, awkward_dir, tmp_path):
+    def run(name, *options):
+        output = str(tmp_path / name)
+        assert main(["query", name, "--data", awkward_dir, "--output", output, *options]) == 0
+        return spark.read.parquet(output)
+
+    first, last = date(2025, 1, 8), date(2025, 1, 9)
+    period = ["--first", str(first), "--last", str(last)]
+    assert set(tuples(run("daily_summary", *period), "date")) == {(first,), (last,)}
+    covered = tuples(run("channel_summary", *period), "first_date", "last_date")
+    assert covered == [(first, last)] * 3
+    assert set(tuples(run("freshness_check", "--as-of", "2025-01-13"), "table_stale")) == {(False,)}
+    with pytest.raises(SystemExit, match="no range of dates"):
+        run("null_audit", *period)
+
+
 def test_every_job_stream_and_query_is_documented():
     root = Path(__file__).parents[1]
     text = "".join((root / page).read_text("utf-8") for page in ("README.md", "docs/queries.md"))

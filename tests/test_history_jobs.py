@@ -97,6 +97,22 @@ def test_rows_move_to_long_term_storage_once_even_if_more_arrive_after_a_stop(
     assert tiers == [("long_term", 5), ("served", 14)]
 
 
+def test_merging_files_after_a_stopped_expiry_doubles_no_row(
+    nine_days, warehouse, stop_before_publishing
+):
+    for _ in range(2):
+        warehouse.table(layout.HISTORY).append(with_date(nine_days))
+    with stop_before_publishing(layout.HISTORY):
+        history.expire_old_dates(warehouse)
+
+    history.merge_files(warehouse)
+    history.expire_old_dates(warehouse)
+
+    assert len(warehouse.table(layout.HISTORY).version().folders) == 7
+    tiers = tuples(history.describe_tiers(warehouse), "tier", "row_count")
+    assert tiers == [("long_term", 8), ("served", 28)]
+
+
 @pytest.fixture
 def revision(spark, warehouse):
     """Store three readings, and return responses that revise one, repeat one and add one."""

@@ -1,6 +1,7 @@
 """The paths that only large or skewed data takes, and the shape of the main plans."""
 
 import re
+from datetime import date
 from random import Random
 
 import pytest
@@ -30,8 +31,8 @@ def cluster(spark):
 
 @pytest.fixture
 def plan_of(cluster, sample_dir, capsys):
-    def explain(name):
-        QUERIES[name](cluster, sample_dir).explain("formatted")
+    def explain(name, **options):
+        QUERIES[name](cluster, sample_dir, **options).explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -92,6 +93,11 @@ def test_bodies_are_shuffled_once_at_most(plan_of, name, shuffles):
     assert len(re.findall(as_column_or_aggregate, plan_of(name))) == shuffles
 
 
+def test_a_range_of_dates_reaches_the_scan(plan_of):
+    plan = plan_of("daily_summary", first=date(2025, 1, 6))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(timestamp", plan)
+
+
 def test_fetches_of_an_hour_are_reduced_before_the_shuffle(plan_of):
     assert "row_number(), 1, Partial" in plan_of("daily_summary")
 

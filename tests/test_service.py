@@ -11,12 +11,19 @@ import pytest
 
 from skyledger.jobs.backfill import fetch_missing_dates
 from skyledger.jobs.fetch import fetch_requests, run_progress
+from skyledger.jobs.history import fetch_new_hours
 from skyledger.jobs.snapshot import ingest_snapshot
 from skyledger.operators.readings import with_date
 from skyledger.operators.requests import plan_requests
 from skyledger.settings import RetryPolicy, Run
 from skyledger.sources.service import LiveService, Reply, call_with_retries, http_transport
-from skyledger.storage.layout import ANSWERED_REQUESTS, CALL_LOG, CURRENT_READINGS, SNAPSHOT
+from skyledger.storage.layout import (
+    ANSWERED_REQUESTS,
+    CALL_LOG,
+    CURRENT_READINGS,
+    HISTORY,
+    SNAPSHOT,
+)
 from tests.builders import at, body, frame, location, reading, tuples
 
 IMPATIENT = RetryPolicy(backoff_factor=0)
@@ -87,6 +94,23 @@ def test_the_daily_job_runs_on_the_live_service(spark, warehouse):
     assert tuples(warehouse.table(SNAPSHOT).read(), "city_name", "heat_index") == [("P0", 4.5)]
 
 
+def test_each_city_is_asked_only_for_the_days_that_it_lacks(spark, warehouse):
+    answers = {days: Reply(200, body(range(24 * (9 - days), 24 * 9))) for days in (2, 7)}
+
+    @contextmanager
+    def transport(endpoint):
+        yield lambda asked, timeout: answers[asked["past_days"]]
+
+    stored = [reading("P0", 24 * 9 - 1), reading("P1", 24 * 7 + 3)]
+    warehouse.table(HISTORY).replace(with_date(frame(spark, "hourly_history", stored)))
+    service = LiveService("unused", warehouse.table(CALL_LOG), RUN, transport=transport)
+
+    added = fetch_new_hours(places(spark, 3), service, warehouse, today=date(2025, 1, 10))
+
+    assert tuples(added.groupBy("city_name").count()) == [("P1", 44), ("P2", 168)]
+    assert tuples(warehouse.table(CALL_LOG).read(), "city_name") == [("P1",), ("P2",)]
+
+
 def test_the_holes_of_the_stored_readings_are_fetched_from_the_archive(spark, warehouse):
     def answer(first, last):
         return Reply(200, body(range(24 * (first.day - 1), 24 * last.day)))
