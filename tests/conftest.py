@@ -23,8 +23,6 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.sql.shuffle.partitions": "3",
             "spark.driver.memory": "6g",
-            # Tests run many plans on few rows, where the optimising compiler only costs time.
-            "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1",
             # A zone 5:45 ahead of UTC exposes any expression that follows the session's clock.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },
