@@ -16,7 +16,7 @@ from skyledger.functions.clock import (
     shifted,
 )
 from skyledger.functions.exact import half_away, millionths
-from skyledger.operators.series import collapse_runs, predecessor, with_trailing
+from skyledger.operators.series import BLOCK, collapse_runs, predecessor, with_trailing
 from skyledger.schemas import HOUR_KEY
 
 SMOOTH_VARIABLES = ("temperature_2m", "relative_humidity_2m", "pressure_msl")
@@ -27,14 +27,23 @@ def find_gaps(history: DataFrame) -> DataFrame:
     """List the pairs of a city's successive timestamps that lie more than an hour apart.
 
     No gap fits inside a clock hour, so each is reduced to its first and last timestamp before
-    the shuffle. However many rows a city has, its window holds at most 24 per day.
+    the shuffle. Gaps are then found within blocks of time, and only the opening hour of each
+    block meets the rest of its city, to be compared with the end of the block before.
     """
-    clock_hours = history.groupBy("city_name", period_number("timestamp", HOUR)).agg(
-        F.min("timestamp").alias("first_after"), F.max("timestamp").alias("last")
-    )
-    last_before = F.lag("last").over(Window.partitionBy("city_name").orderBy("first_after"))
+    block = Window.partitionBy("city_name", "block").orderBy("first_after")
+    whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    opens = F.isnull("previous")
+    openings = Window.partitionBy("city_name", F.when(~opens, F.col("block"))).orderBy("block")
+    last_before = F.coalesce("previous", F.lag("block_end").over(openings))
     return (
-        clock_hours.select("city_name", last_before.alias("last_before"), "first_after")
+        history.groupBy("city_name", period_number("timestamp", HOUR))
+        .agg(F.min("timestamp").alias("first_after"), F.max("timestamp").alias("last"))
+        .withColumn("block", period_number("first_after", BLOCK))
+        .withColumns(
+            {"previous": F.lag("last").over(block), "block_end": F.max("last").over(whole_block)}
+        )
+        .where(opens | (micros_between("previous", "first_after") > HOUR))
+        .select("city_name", last_before.alias("last_before"), "first_after")
         .withColumn("missing_hours", F.ceil(hours_between("last_before", "first_after")) - 1)
         .where(F.col("missing_hours") > 0)
     )

@@ -7,8 +7,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # The progress bar would break into the log lines.
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where the next step then needs a shuffle of its own.
@@ -27,7 +31,6 @@ SETTINGS = {
 }
 
 SINGLE_MACHINE_SETTINGS = {
-    "spark.ui.showConsoleProgress": "false",
     # Favour throughput over short pauses, and keep all generated code compiled.
     "spark.driver.extraJavaOptions": (
         "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
@@ -43,10 +46,14 @@ SINGLE_MACHINE_SETTINGS = {
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings, on the master that spark-submit names."""
     settings = {**SETTINGS, **(overrides or {})}
-    return SparkSession.builder.appName("skyledger").config(map=settings).getOrCreate()
+    spark = SparkSession.builder.appName("skyledger").config(map=settings).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and not context.getConf().contains(_PARTITIONS):
+        spark.conf.set(_PARTITIONS, context.defaultParallelism)
+    return spark
 
 
 def local_session(cores: int, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session tuned for ``cores`` threads of one machine."""
-    sizing = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
-    return build_session({**sizing, **SINGLE_MACHINE_SETTINGS, **(overrides or {})})
+    master = {"spark.master": f"local[{cores}]"}
+    return build_session({**master, **SINGLE_MACHINE_SETTINGS, **(overrides or {})})

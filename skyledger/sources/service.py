@@ -129,7 +129,7 @@ class LiveService:
     transport: Transport = http_transport
 
     def call(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
-        """Call for the cities that this run has not logged yet, and return the run's log.
+        """Send the requests that this run has not logged yet, and return the run's log.
 
         The calls happen inside a single write, so later actions never repeat them. A task that
         is lost repeats its own calls, and only its second attempt is logged.

@@ -121,7 +121,9 @@ class StoredTable:
         if column:
             # Unlike repartition, this splits a large date over several tasks.
             rows = rows.hint("rebalance", column)
-        writer = rows.write.option("maxRecordsPerFile", self.spec.rows_per_file or 0)
+        writer = rows.write
+        if self.spec.rows_per_file:
+            writer = writer.option("maxRecordsPerFile", self.spec.rows_per_file)
         writer.parquet(f"{self.data_path}/{write}", partitionBy=column)
         return _date_folders(self.spark, self.data_path, write) if column else [write]
 
