@@ -7,10 +7,10 @@ A pattern decides what is readable, because Spark's casts accept too much: ``1d`
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import DAY, HOUR, period_start, shifted
+from skyledger.functions.clock import DAY, HOUR, SECOND, period_start, shifted
 
 DATE_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d"
-_ISO_TIME = rf"^{DATE_PATTERN}(T\d\d:\d\d(:\d\d)?(Z|[+-]\d\d:\d\d)?)?\z"
+_ISO_TIME = rf"^{DATE_PATTERN}(T\d\d:\d\d(:\d\d)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)?\z"
 _JSON_NUMBER = r"^ *-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)? *\z"
 _AMOUNT = r"^ *-?\d+(\.\d+)? *\z"
 _HOURS_OF_A_DATE = " ".join(f"<date>T{hour:02d}:00" for hour in range(24))
@@ -42,16 +42,16 @@ def parse_date(text: Column) -> Column:
 def parse_instant(text: Column) -> Column:
     """Read ``YYYY-MM-DD[THH:MM[:SS][Z|±HH:MM]]``; a time without an offset is labelled UTC.
 
-    The cast wants seconds and a zone, and the length of a valid text tells which it lacks.
+    The cast wants seconds and a zone, and knows no offset beyond 18 hours. So it gets the clock
+    time, filled up to a UTC instant, and the offset is subtracted afterwards.
     """
-    length = F.octet_length(text)
-    complete = (
-        F.when(length == len("YYYY-MM-DDTHH:MM"), F.concat(text, F.lit(":00Z")))
-        .when(length == len("YYYY-MM-DDTHH:MM:SS"), F.concat(text, F.lit("Z")))
-        .when(length == len("YYYY-MM-DD"), F.concat(text, F.lit("T00:00:00Z")))
-        .otherwise(F.regexp_replace(text, r"(T\d\d:\d\d)([Z+-])", "$1:00$2"))
-    )
-    return F.when(text.rlike(_ISO_TIME), complete.try_cast("timestamp"))
+    length, offset_length = F.length(text), F.lit(len("+HH:MM"))
+    has_offset = length.isin(len("YYYY-MM-DDTHH:MM+HH:MM"), len("YYYY-MM-DDTHH:MM:SS+HH:MM"))
+    clock = F.rtrim(F.left(text, length - has_offset.cast("int") * offset_length), F.lit("Z"))
+    filled = F.overlay(F.lit("YYYY-MM-DDT00:00:00Z"), clock, 1)
+    minutes = F.right(text, offset_length).try_cast("interval hour to minute").cast("bigint")
+    offset = F.when(has_offset, minutes * 60 * SECOND).otherwise(0)
+    return F.when(text.rlike(_ISO_TIME), shifted(filled.try_cast("timestamp"), -offset))
 
 
 def parse_instants(texts: Column) -> Column:

@@ -56,20 +56,21 @@ def _decode_sound_bodies(responses: DataFrame, body: Column) -> DataFrame:
     )
 
 
-def _is_misshapen(unparsed: Column, parsed: Column, opening: str) -> Column:
-    # The text shows the last of repeated keys; the parse tells a list from text like "[1]".
-    return unparsed.isNotNull() & ~(unparsed.startswith(opening) & parsed.isNotNull())
+def _unparsed_hourly(body: Column) -> Column:
+    """Return ``hourly`` as JSON text in which only real lists and objects open with a bracket.
+
+    A value that is read as text loses its quotes, so a string like "[1]" gets a leading space.
+    """
+    marked = F.regexp_replace(body, r'"(?=[\[{]|\\u00[57][bB])', '" ')
+    return parse_json(marked, "hourly string")["hourly"]
 
 
 def _defect(body: Column) -> Column:
     is_json = (F.array_size("_items") == 2) & (F.get("_items", 1) == _END_MARKER)
-    misshapen_series = F.zip_with(
-        F.array("_members.*"), F.array("_texts.*"), lambda raw, read: _is_misshapen(raw, read, "[")
-    )
     is_misshapen = (
         ~body.rlike(r"^\s*\{")
-        | _is_misshapen(F.col("_unparsed"), F.col("_texts"), "{")
-        | F.array_contains(misshapen_series, True)
+        | ~F.col("_unparsed").startswith("{")
+        | F.exists(F.array("_members.*"), lambda member: ~member.startswith("["))
     )
     defect = F.when(~is_json.eqNullSafe(True), "invalid_json").when(is_misshapen, "bad_shape")
     return F.when(body.isNotNull(), defect)
@@ -93,7 +94,7 @@ def decode_bodies(responses: DataFrame, body: Column) -> DataFrame:
         .withColumns(
             {
                 "_items": _parse_framed(suspect, "string")["items"],
-                "_unparsed": parse_json(suspect, "hourly string")["hourly"],
+                "_unparsed": _unparsed_hourly(suspect),
                 "_texts": parse_json(suspect, f"hourly {_TEXT_SERIES}")["hourly"],
             }
         )

@@ -31,6 +31,8 @@ STATUSES = {
         '{"hourly": {"time": "[]"}}',
         f'{{"hourly": {{{TIME}, "cloud_cover": 5, "precipitation": [NaN]}}}}',
         f'{{"hourly": {{{TIME}, "time": 5}}}}',
+        f'{{"hourly": {{{TIME}, "time": "[]"}}}}',
+        r'{"hourly": "\u007b}"}',
     ],
     "missing_hourly": [
         "{}",
