@@ -7,20 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.jobs.intake import admit_responses
 from skyledger.operators.readings import merge_deliveries, with_date
 from skyledger.operators.requests import archive_requests, plan_backfill, settle_requests
-from skyledger.operators.responses import (
-    accepted,
-    flatten_hours,
-    rejected,
-    screen_responses,
-    with_bodies,
-)
+from skyledger.operators.responses import with_bodies
 from skyledger.schemas import REQUEST_KEY
 from skyledger.settings import BACKFILL_DATES, RequestSettings, RetryPolicy
 from skyledger.sources.service import WeatherService
 from skyledger.storage.layout import CURRENT_READINGS, REJECTED_ARCHIVES
-from skyledger.storage.scratch import cached
 from skyledger.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -74,10 +68,8 @@ def backfill_months(archive: DataFrame, locations: DataFrame, warehouse: Warehou
     as_requested = F.col("date").between(F.col("start_date"), F.col("end_date"))
     for load in pending:
         responses = archive.where(F.col("start_date").between(load.month, load.last_date))
-        with cached(screen_responses(responses, locations)) as screened:
-            warehouse.table(REJECTED_ARCHIVES).append_missing(rejected(screened), ["response_id"])
-            hours = with_date(flatten_hours(accepted(screened))).where(as_requested)
-            dates = table.merge(hours, _merge, load.names)
+        hours = admit_responses(responses, locations, warehouse.table(REJECTED_ARCHIVES))
+        dates = table.merge(hours.where(as_requested), _merge, load.names)
         log.info("backfilled %d dates from the responses for %s", len(dates), load.month)
     return [load.month for load in pending]
 

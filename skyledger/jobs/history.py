@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.jobs.intake import admit_responses
 from skyledger.operators.readings import (
     between_dates,
     current_readings,
@@ -15,18 +16,12 @@ from skyledger.operators.readings import (
     with_date,
 )
 from skyledger.operators.requests import plan_catch_up, settle_requests
-from skyledger.operators.responses import (
-    accepted,
-    flatten_hours,
-    rejected,
-    screen_responses,
-    with_bodies,
-)
+from skyledger.operators.responses import with_bodies
 from skyledger.operators.rules import Rules, split_by_rules
 from skyledger.settings import RequestSettings, RetryPolicy
 from skyledger.sources.service import WeatherService
 from skyledger.storage import layout
-from skyledger.storage.scratch import cached, materialize
+from skyledger.storage.scratch import materialize
 from skyledger.storage.table import LoadError, StoredTable
 from skyledger.storage.warehouse import Warehouse
 
@@ -104,11 +99,8 @@ def append_new_hours(responses: DataFrame, locations: DataFrame, warehouse: Ware
     marks = table.read().groupBy("city_name").agg(F.max("timestamp").alias("mark"))
     marked = locations.join(marks, "city_name", "left")
     is_new = F.col("mark").isNull() | (F.col("timestamp") > F.col("mark"))
-    with cached(screen_responses(responses, marked)) as screened:
-        quarantine = warehouse.table(layout.REJECTED_RESPONSES)
-        quarantine.append_missing(rejected(screened), ["response_id"])
-        new_hours = flatten_hours(accepted(screened)).where(is_new)
-        return table.append(with_date(newest_deliveries(new_hours)))
+    hours = admit_responses(responses, marked, warehouse.table(layout.REJECTED_RESPONSES))
+    return table.append(newest_deliveries(hours.where(is_new)))
 
 
 def fetch_new_hours(

@@ -19,7 +19,7 @@ from skyledger.schemas import DAY_KEY, REQUEST_KEY, REQUIRED_COLUMNS
 from skyledger.settings import RequestSettings, RetryPolicy, Run
 from skyledger.sources.service import WeatherService
 from skyledger.storage import layout
-from skyledger.storage.scratch import cached
+from skyledger.storage.scratch import materialize
 from skyledger.storage.table import LoadError, StoredTable, conform, literal_row
 from skyledger.storage.warehouse import Warehouse
 
@@ -163,11 +163,11 @@ def ingest_snapshot(
     report, started_at, clock = IngestReport(run), datetime.now(UTC), time.monotonic()
     table = warehouse.table(layout.SNAPSHOT)
     try:
-        with cached(fetch_locations(locations, service, settings, policy)) as answers:
-            _record_failures(locations, answers, warehouse, report)
-            report.rows_expected = report.locations * settings.expected_hours
-            hours = accepted_hours(answers).withColumn("fetched_at", F.lit(run.fetched_at))
-            load_snapshot(enrich(hours), table, report)
+        answers = materialize(fetch_locations(locations, service, settings, policy), "answers")
+        _record_failures(locations, answers, warehouse, report)
+        report.rows_expected = report.locations * settings.expected_hours
+        hours = accepted_hours(answers).withColumn("fetched_at", F.lit(run.fetched_at))
+        load_snapshot(enrich(hours), table, report)
         warehouse.register(layout.SNAPSHOT)
         report.preview = preview(table.read()).collect()
     except (LoadError, PySparkException, Py4JJavaError) as error:

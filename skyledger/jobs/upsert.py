@@ -1,20 +1,18 @@
 """Merging overlapping runs into the enriched table, and keeping its daily summary in step."""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.jobs.intake import admit_responses
 from skyledger.operators.readings import enrich, merge_deliveries, with_date
 from skyledger.operators.reports import summarise_days, summarise_enriched_days
-from skyledger.operators.responses import accepted_hours, rejected, screen_responses
 from skyledger.schemas import DAY_KEY
 from skyledger.storage.layout import DAILY_SUMMARY, ENRICHED_READINGS, REJECTED_RESPONSES
-from skyledger.storage.scratch import cached, materialize
+from skyledger.storage.scratch import materialize
 from skyledger.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -35,18 +33,14 @@ def start_from(readings: DataFrame, warehouse: Warehouse) -> None:
     warehouse.table(DAILY_SUMMARY).replace(summarise_enriched_days(table.read()))
 
 
-@contextmanager
-def _merged_dates(
+def _merge_touched_dates(
     responses: DataFrame, locations: DataFrame, warehouse: Warehouse
-) -> Iterator[tuple[DataFrame, list[date]]]:
-    """Yield the merged readings of the dates that the responses touch, and those dates."""
+) -> tuple[DataFrame, list[date]]:
+    """Return the merged readings of the dates that the responses touch, and those dates."""
     table = warehouse.table(ENRICHED_READINGS)
-    with cached(screen_responses(responses, locations)) as screened:
-        warehouse.table(REJECTED_RESPONSES).append_missing(rejected(screened), ["response_id"])
-        hours = accepted_hours(screened)
-        dates = table.dates_of(with_date(hours))
-        with cached(merge_deliveries(table.read(dates), hours)) as merged:
-            yield merged, dates
+    hours = admit_responses(responses, locations, warehouse.table(REJECTED_RESPONSES))
+    dates = table.dates_of(hours)
+    return materialize(merge_deliveries(table.read(dates), hours), "merged"), dates
 
 
 def upsert_responses(
@@ -58,9 +52,9 @@ def upsert_responses(
     fields again keeps the whole table right.
     """
     table = warehouse.table(ENRICHED_READINGS)
-    with _merged_dates(responses, locations, warehouse) as (merged, dates):
-        actions = dict(merged.groupBy("action").count().collect())
-        table.replace_dates(enrich(merged), dates)
+    merged, dates = _merge_touched_dates(responses, locations, warehouse)
+    actions = dict(merged.groupBy("action").count().collect())
+    table.replace_dates(enrich(merged), dates)
     inserted, replaced = actions.get("inserted", 0), actions.get("replaced", 0)
     report = MergeReport(inserted, replaced, table.read().count() - inserted - replaced)
     log.info("%s", report)
@@ -90,10 +84,10 @@ def upsert_and_refresh_summary(
     published before the readings: after a stop in between, a rerun still finds the same days.
     """
     summary = warehouse.table(DAILY_SUMMARY)
-    with _merged_dates(responses, locations, warehouse) as (merged, dates):
-        dated, before = with_date(merged), summary.read(dates)
-        touched = dated.where(F.col("action") != "kept").select(DAY_KEY).distinct()
-        revised = materialize(summarise_days(dated).join(touched, DAY_KEY), "revised-days")
-        summary.replace_dates(before.join(revised, DAY_KEY, "left_anti").union(revised), dates)
-        warehouse.table(ENRICHED_READINGS).replace_dates(enrich(merged), dates)
+    merged, dates = _merge_touched_dates(responses, locations, warehouse)
+    dated, before = with_date(merged), summary.read(dates)
+    touched = dated.where(F.col("action") != "kept").select(DAY_KEY).distinct()
+    revised = materialize(summarise_days(dated).join(touched, DAY_KEY), "revised-days")
+    summary.replace_dates(before.join(revised, DAY_KEY, "left_anti").union(revised), dates)
+    warehouse.table(ENRICHED_READINGS).replace_dates(enrich(merged), dates)
     return summary.read(dates).join(_classify_changes(before, revised), DAY_KEY)

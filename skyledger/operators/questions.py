@@ -60,9 +60,12 @@ def answer_as_of(questions: DataFrame, totals: DataFrame) -> DataFrame:
         "scope", F.struct("advertiser", "channel", "start_date", "end_date", asked_on)
     )
     scope = F.col("scope")
+    # A scope is small but meets many totals, so its size must not decide the number of tasks.
+    tasks = questions.sparkSession.sparkContext.defaultParallelism
     answers = (
         scoped.select("advertiser", "scope")
         .distinct()
+        .repartition(tasks, "scope")
         .join(totals.select("advertiser", "month").distinct(), "advertiser")
         .where(F.col("month").between(F.trunc(scope["start_date"], "month"), scope["end_date"]))
         .join(totals, ["advertiser", "month"])

@@ -59,7 +59,8 @@ def with_bodies(chosen: DataFrame, responses: DataFrame) -> DataFrame:
     only once, and by ``response_id``, which spreads their parsing evenly whatever their city.
     """
     bodies = responses.select("response_id", "body").dropDuplicates(["response_id"])
-    return bodies.join(chosen, "response_id")
+    # Bodies compress so well that Spark might broadcast them, and then parse them in one task.
+    return bodies.hint("merge").join(chosen, "response_id")
 
 
 def screen_responses(responses: DataFrame, locations: DataFrame) -> DataFrame:

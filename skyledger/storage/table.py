@@ -182,7 +182,7 @@ class StoredTable:
     ) -> list[date]:
         """Rewrite the dates that ``incoming`` touches as ``combine(stored, incoming)``.
 
-        Returns those dates. ``incoming`` is evaluated twice, so cache it if it is costly.
+        Returns those dates. ``incoming`` is evaluated twice, so it should be cheap to read.
         """
         base = self.version()
         dates = self.dates_of(incoming)

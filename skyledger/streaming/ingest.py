@@ -9,7 +9,7 @@ from skyledger.operators.readings import newest_deliveries, with_date, with_hour
 from skyledger.operators.responses import accepted_hours, rejected, screen_responses
 from skyledger.schemas import BIGINT, DATE, INDICATED_READING, INT, struct
 from skyledger.storage.layout import REJECTION
-from skyledger.storage.scratch import cached
+from skyledger.storage.scratch import materialize
 from skyledger.storage.table import TableSpec
 from skyledger.storage.warehouse import Warehouse
 from skyledger.streaming.live_table import LiveTable
@@ -25,10 +25,10 @@ QUARANTINE = LiveTable.last_write_wins(
 
 
 def _apply_batch(batch: DataFrame, warehouse: Warehouse, locations: DataFrame) -> None:
-    with cached(screen_responses(batch, locations)) as screened:
-        QUARANTINE.upsert(rejected(screened), warehouse)
-        hours = newest_deliveries(accepted_hours(screened))
-        HOURS.upsert(with_hourly_indicators(with_date(hours)), warehouse)
+    screened = materialize(screen_responses(batch, locations), "screened")
+    QUARANTINE.upsert(rejected(screened), warehouse)
+    hours = newest_deliveries(accepted_hours(screened))
+    HOURS.upsert(with_hourly_indicators(with_date(hours)), warehouse)
 
 
 def start(

@@ -93,6 +93,14 @@ def test_bodies_are_shuffled_once_at_most(plan_of, name, shuffles):
     assert len(re.findall(as_column_or_aggregate, plan_of(name))) == shuffles
 
 
+def test_bodies_are_not_broadcast_however_small_they_are(spark, sample_dir, capsys):
+    hours = QUERIES["flatten_hourly"](spark, sample_dir)
+    hours.toArrow()
+    hours.explain()
+    final_plan = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert "SortMergeJoin [response_id" in final_plan
+
+
 def test_a_range_of_dates_reaches_the_scan(plan_of):
     plan = plan_of("daily_summary", first=date(2025, 1, 6))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(timestamp", plan)
