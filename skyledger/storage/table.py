@@ -152,12 +152,10 @@ class StoredTable:
         base = self.version()
         self.publish(base, self.stage(rows), base.folders)
 
-    def replace_dates(
-        self, rows: DataFrame, dates: Collection[date], loads: Iterable[str] = ()
-    ) -> None:
+    def replace_dates(self, rows: DataFrame, dates: Collection[date]) -> None:
         """Replace some dates by ``rows``. The files of other dates stay as they are."""
         base = self.version()
-        self.publish(base, self.stage(rows), base.folders_of(dates), loads)
+        self.publish(base, self.stage(rows), base.folders_of(dates))
 
     def append(self, rows: DataFrame, loads: Iterable[str] = ()) -> DataFrame:
         """Add rows, and return them as read back."""

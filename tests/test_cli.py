@@ -60,6 +60,24 @@ def test_a_live_ingest_passes_the_check_and_answers_sql(spark, listed, home, tmp
     assert tuples(named_queries()["fetch_tally"](spark, home), "usable", "total_rows") == [(2, 48)]
 
 
+def test_a_history_is_started_live_and_filled_from_the_archive(spark, listed, home, monkeypatch):
+    latest_day, day_before = Reply(200, body(range(24, 48))), Reply(200, body(range(24)))
+
+    @contextmanager
+    def transport(endpoint):
+        yield lambda asked, timeout: day_before if "start_date" in asked else latest_day
+
+    monkeypatch.setattr(commands, "LiveService", partial(LiveService, transport=transport))
+    options = [*listed, "--warehouse", home]
+
+    assert main(["extend", "--endpoint", "unused", *options]) == 0
+    assert main(["job", "compact", *options]) == 0
+    assert main(["fill", "--endpoint", "unused", "--dates", "2", *options]) == 0
+
+    stored = Warehouse(spark, home).table(layout.CURRENT_READINGS).read()
+    assert tuples(stored.groupBy("date").count()) == [(date(2025, 1, day), 48) for day in (1, 2)]
+
+
 def test_the_maintenance_jobs_share_one_warehouse(spark, awkward_dir, home, capsys):
     for name in commands.MAINTENANCE_JOBS:
         assert main(["job", name, "--data", awkward_dir, "--warehouse", home]) == 0
