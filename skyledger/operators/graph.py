@@ -23,7 +23,7 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     )
 
 
-def _least_reachable(ones: np.ndarray, others: np.ndarray, nodes: int) -> np.ndarray:
+def least_reachable(ones: np.ndarray, others: np.ndarray, nodes: int) -> np.ndarray:
     """Return for each of the numbers below ``nodes`` the least that the edges connect it to."""
     root = np.arange(nodes)
     while (root[ones] != root[others]).any():
@@ -44,7 +44,7 @@ def _nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lots[numbers] = np.concatenate([edges["one_lot"], edges["other_lot"]])
         by_lot = np.argsort(lots)
         ones, others = np.argsort(by_lot)[numbers].reshape(2, -1)
-        leaders = by_lot[_least_reachable(ones, others, len(nodes))]
+        leaders = by_lot[least_reachable(ones, others, len(nodes))]
         yield pa.record_batch(
             {"node": nodes.take(by_lot), "leader": nodes.take(leaders), "lot": lots[leaders]}
         )
