@@ -102,7 +102,7 @@ def whole_groups(batches: Batches, column: str) -> Iterator[pa.RecordBatch]:
     yield from rest
 
 
-def _limit_batches(rows: DataFrame) -> None:
+def limit_batches(rows: DataFrame) -> None:
     """Keep Arrow batches of texts small, unless the session has chosen a size.
 
     Both the JVM and the Python worker hold several copies of a batch outside the heap.
@@ -130,7 +130,7 @@ def map_batches(
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         return (_record_batch(columns, layout) for columns in produce(batches))
 
-    _limit_batches(rows)
+    limit_batches(rows)
     return rows.mapInArrow(run, schema)
 
 
@@ -153,7 +153,7 @@ def annotate(
         for chunk in chunks(map(pa.RecordBatch.from_struct_array, arrays), chunk_bytes):
             yield _record_batch(compute(chunk), layout).to_struct_array()
 
-    _limit_batches(rows)
+    limit_batches(rows)
     packed = F.struct(*(column.alias(name) for name, column in inputs.items()))
     result = unused_name()
     # The mark keeps the optimiser from running the function once more for a later filter.
