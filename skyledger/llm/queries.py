@@ -6,10 +6,31 @@ They report digests where the operators return whole texts.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm import byte_bpe
+from skyledger.llm.batches import utf8
+from skyledger.llm.decontamination import mark_contamination
+from skyledger.llm.language_id import identify_language, learn_profiles
+from skyledger.llm.merging import Vocabulary
+from skyledger.llm.simhash import near_duplicate_groups
 from skyledger.llm.substring_dedup import remove_repeated_passages
 from skyledger.llm.suffix_dedup import remove_repeated_bytes
+from skyledger.llm.token_counts import count_tokens
+from skyledger.llm.tokenizer_files import tokenizer_file
+from skyledger.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, judge_urls
 from skyledger.sources.tables import table_path
 
+PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
+
+# The crawl's rules: verdict, host and the start of the path.
+URL_RULES = [
+    (ALLOW, "org", "/"),
+    (BLOCK, "example.org", "/es/"),
+    (BLOCK, "example.org", "/en/1"),
+    (ALLOW, "com", "/fr/"),
+    (BLOCK, "com", "/de/"),
+]
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``benchmark``, ``pages`` or ``conversations``."""
@@ -37,3 +58,51 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_passages(_texts(spark, data_dir), window=50).select(
         "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
     )
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its SimHash fingerprint and the first document of its near-duplicate group."""
+    groups = near_duplicate_groups(_texts(spark, data_dir), shingle_words=3, distance=3)
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its language. A third of the ids is held out from learning, to measure it.
+
+    A row without an id is neither held out nor learned from.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return identify_language(documents, learn_profiles(documents.where(~held_out))).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score"
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it holds a passage of the benchmark, and of which items."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return mark_contamination(_texts(spark, data_dir), benchmark).drop("text")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, the longest of the ``URL_RULES`` that fits. An unlisted page is allowed."""
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, spark.createDataFrame(URL_RULES, RULE_SCHEMA)).drop("url")
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its tokens, and how much of it fits into a context of 4,096."""
+    texts = _texts(spark, data_dir).withColumn("n_bytes", F.length(utf8("text")).cast("long"))
+    return count_tokens(texts, tokenizer_file(PIECE_MODEL), limit=4_096).drop("text")
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, digests of its token ids and of the bytes that they decode to."""
+    vocabulary = Vocabulary.read(tokenizer_file(BYTE_RANKS))
+    encoded = byte_bpe.encode(_texts(spark, data_dir), vocabulary, packed=True)
+    return byte_bpe.decode(encoded, vocabulary).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -1,7 +1,10 @@
 from collections.abc import Iterator
 
+import pyarrow.parquet as pq
 import pytest
 
+from skyledger.sources.tables import table_path
+
 
 @pytest.fixture
 def no_broadcasts(spark) -> Iterator[None]:
@@ -9,3 +12,10 @@ def no_broadcasts(spark) -> Iterator[None]:
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture(scope="session")
+def sample_texts(sample_dir) -> dict[int, str]:
+    """The text of each sample document by id."""
+    documents = pq.read_table(table_path(sample_dir, "documents")).to_pydict()
+    return dict(zip(documents["doc_id"], documents["text"], strict=True))
