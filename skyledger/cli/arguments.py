@@ -9,7 +9,7 @@ from skyledger.plans.catalog import named_queries
 from skyledger.plans.learning.queries import SAVED_MODELS
 from skyledger.schemas import VARIABLES
 from skyledger.settings import BACKFILL_DATES, DAILY_CALL_ALLOWANCE, RequestSettings, RetryPolicy
-from skyledger.sources.service import LiveService
+from skyledger.sources.http import Endpoint
 from skyledger.storage.warehouse import Warehouse
 from skyledger.streaming.catalog import STREAMS
 
@@ -38,7 +38,7 @@ def _calls(parser: ArgumentParser) -> None:
     parser.add_argument("--retries", type=int, default=defaults.retries)
     parser.add_argument("--timeout", type=float, default=defaults.timeout_seconds, help="seconds")
     parser.add_argument("--backoff", type=float, default=defaults.backoff_factor, help="seconds")
-    parser.add_argument("--parallel-calls", type=int, default=LiveService.parallel_calls)
+    parser.add_argument("--parallel-calls", type=int, default=Endpoint.parallel_calls)
     parser.add_argument("--daily-allowance", type=int, default=DAILY_CALL_ALLOWANCE)
 
 
@@ -53,12 +53,18 @@ def _period(parser: ArgumentParser) -> None:
     parser.add_argument("--as-of", type=_instant, default=datetime.now(UTC), help="by default now")
 
 
-def _output(parser: ArgumentParser) -> None:
-    parser.add_argument("--rows", type=int, default=20, help="how many to show, if none are saved")
-    parser.add_argument("--output", help="a new folder for the result")
+def _destination(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help="a folder for the result, outside the warehouse")
     parser.add_argument("--format", default="parquet", help="a Spark file format or connector")
     parser.add_argument("--option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"))
-    parser.add_argument("--append", action="store_true", help="add to an existing output")
+
+
+def _output(parser: ArgumentParser) -> None:
+    _destination(parser)
+    parser.add_argument("--rows", type=int, default=20, help="how many to show, if none are saved")
+    modes = parser.add_mutually_exclusive_group()
+    modes.add_argument("--append", action="store_true", help="add to an existing output")
+    modes.add_argument("--replace", action="store_true", help="publish a new version of a table")
 
 
 def build_parser() -> ArgumentParser:
@@ -75,10 +81,11 @@ def build_parser() -> ArgumentParser:
             add_options(added)
         return added
 
-    ingest = add(commands.ingest, _data, _warehouse, _request, _calls)
+    ingest = add(commands.ingest, _data, _warehouse, _request, _calls, _destination)
     ingest.add_argument("--endpoint", help="the service's URL; without it a recording is replayed")
 
-    add(commands.check, _data, _warehouse, _request)
+    check = add(commands.check, _data, _warehouse, _request)
+    check.add_argument("--history", action="store_true", help="watch what extend stores")
 
     extend = add(commands.extend, _data, _warehouse, _request, _calls)
     extend.add_argument("--endpoint", required=True, help="the service's URL")

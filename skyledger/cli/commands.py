@@ -2,19 +2,26 @@
 
 from argparse import Namespace
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
 from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.jobs import ad_sync, backfill, health, history, rebuild, snapshot, upsert
+from skyledger.jobs import ad_sync, backfill, health, history, incremental, rebuild, snapshot, upsert
+from skyledger.jobs.runs import unfinished_run_id
+from skyledger.operators.readings import current_readings
 from skyledger.plans.catalog import named_queries
 from skyledger.plans.inputs import Inputs
 from skyledger.settings import RequestSettings, RetryPolicy, Run
+from skyledger.sources.http import Endpoint
 from skyledger.sources.service import LiveService
 from skyledger.sources.tables import watch_folder
 from skyledger.storage import layout
+from skyledger.storage.outside import OutsideTable
+from skyledger.storage.table import TableSpec
+from skyledger.storage.tiers import History
 from skyledger.storage.warehouse import Warehouse
 from skyledger.streaming import ingest as ingest_stream
 from skyledger.streaming.catalog import STREAMS
@@ -24,15 +31,15 @@ MAINTENANCE_JOBS: dict[str, Callable[[Inputs, Warehouse], object]] = {
     "validate": lambda data, to: history.load_validated(
         data.table("hourly_history"), data.rules(), to
     ),
-    "append": lambda data, to: history.append_new_hours(
+    "append": lambda data, to: incremental.append_new_hours(
         data.table("api_responses"), data.table("locations"), to
     ),
     "merge-files": lambda _, to: history.merge_files(to),
-    "compact": lambda _, to: history.compact_history(to.table(layout.HISTORY).read(), to),
+    "compact": lambda _, to: history.compact_history(to),
     "backfill": lambda data, to: backfill.backfill_months(
         data.table("archive_responses"), data.table("locations"), to
     ),
-    "enrich": lambda _, to: upsert.start_from(to.table(layout.CURRENT_READINGS).read(), to),
+    "enrich": lambda _, to: upsert.start_from(current_readings(History(to).read()), to),
     "upsert": lambda data, to: upsert.upsert_and_refresh_summary(
         data.table("api_responses"), data.table("locations"), to
     ),
@@ -60,12 +67,21 @@ def _policy(options: Namespace) -> RetryPolicy:
 
 
 def _live_service(warehouse: Warehouse, run: Run, options: Namespace) -> LiveService:
-    limits = (options.parallel_calls, options.daily_allowance)
-    return LiveService(options.endpoint, warehouse.table(layout.CALL_LOG), run, *limits)
+    endpoint = Endpoint(options.endpoint, options.parallel_calls)
+    return LiveService(endpoint, warehouse.table(layout.CALL_LOG), run, options.daily_allowance)
+
+
+def _outside_table(spark: SparkSession, spec: TableSpec, options: Namespace) -> OutsideTable:
+    return OutsideTable(spark, options.output, spec, options.format, dict(options.option))
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:
-    if options.output or options.option:
+    if options.replace:
+        if not options.output:
+            raise SystemExit("--replace needs --output")
+        spec = TableSpec(options.output, result.schema)
+        _outside_table(result.sparkSession, spec, options).replace(result)
+    elif options.output or options.option:
         writer = result.write.option("header", True).options(**dict(options.option))
         writer.save(options.output, options.format, "append" if options.append else "error")
     else:
@@ -75,36 +91,47 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
 def ingest(spark: SparkSession, options: Namespace) -> None:
     """Fetch every location, replace the hourly table, and write both reports."""
     inputs, warehouse = Inputs(spark, options.data), _warehouse(spark, options)
-    run = Run.stamped() if options.endpoint else inputs.replayed_run()
-    service = _live_service(warehouse, run, options) if options.endpoint else inputs.service()
-    snapshot.ingest_and_report(
-        inputs.table("locations"), service, warehouse, run, _settings(options), _policy(options)
-    ).raise_on_failure()
+    if options.endpoint:
+        run = Run.stamped()
+        calls = replace(run, run_id=unfinished_run_id(run.job_name, warehouse) or run.run_id)
+        service = _live_service(warehouse, calls, options)
+    else:
+        run, service = inputs.replayed_run(), inputs.service()
+    job = (inputs.table("locations"), service, warehouse, run, _settings(options), _policy(options))
+    if options.output:
+        store = _outside_table(spark, layout.SNAPSHOT, options)
+        snapshot.ingest_snapshot(*job, destinations=[store]).raise_on_failure()
+    else:
+        snapshot.ingest_and_report(*job).raise_on_failure()
 
 
 def check(spark: SparkSession, options: Namespace) -> int:
-    """Fail if the hourly table is stale, and warn about incomplete locations."""
-    locations, warehouse = _locations(spark, options), _warehouse(spark, options)
-    report = health.check_snapshot(locations, warehouse, datetime.now(UTC), _settings(options))
-    return int(report.is_stale)
+    """Fail if the hourly table or the history is stale, and warn about single locations."""
+    watched = (_locations(spark, options), _warehouse(spark, options), datetime.now(UTC))
+    if options.history:
+        return int(health.check_history(*watched).is_stale)
+    return int(health.check_snapshot(*watched, _settings(options)).is_stale)
 
 
-def extend(spark: SparkSession, options: Namespace) -> None:
+def extend(spark: SparkSession, options: Namespace) -> int:
     """Fetch only the days that follow each city's stored history, and append them."""
     locations, warehouse = _locations(spark, options), _warehouse(spark, options)
     run = Run.stamped(job_name="extend")
-    service, today = _live_service(warehouse, run, options), run.fetched_at.date()
-    history.fetch_new_hours(
-        locations, service, warehouse, today, _settings(options), _policy(options)
+    service = _live_service(warehouse, run, options)
+    outcomes = incremental.fetch_new_hours(
+        locations, service, warehouse, run, _settings(options), _policy(options)
     )
+    statuses = {row.status for row in outcomes.select("status").distinct().collect()}
+    return int(bool(statuses - {"up_to_date"}) and "ok" not in statuses)
 
 
 def fill(spark: SparkSession, options: Namespace) -> None:
-    """Fetch the holes in the current readings from an archive service."""
+    """Fetch the backlog and the holes of the history from an archive service."""
     locations, warehouse = _locations(spark, options), _warehouse(spark, options)
-    service = _live_service(warehouse, Run.stamped(job_name="fill"), options)
+    run = Run.stamped(job_name="fill")
+    service = _live_service(warehouse, run, options)
     backfill.fetch_missing_dates(
-        locations, service, warehouse, options.dates, _settings(options), _policy(options)
+        locations, service, warehouse, run, options.dates, _settings(options), _policy(options)
     )
 
 

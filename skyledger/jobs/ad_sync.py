@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.channels import FeedRows, map_feeds, rejected_feed_rows, with_advertiser
 from skyledger.schemas import CAMPAIGN_DAY, CAMPAIGN_DAY_KEY
 from skyledger.storage.layout import CAMPAIGN_DAYS, CHANNEL_SYNCS, REJECTED_FEED_ROWS
+from skyledger.storage.scratch import materialize
 from skyledger.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -44,7 +45,7 @@ def merge_load(feeds: FeedRows, accounts: DataFrame, warehouse: Warehouse) -> No
     quarantine = warehouse.table(REJECTED_FEED_ROWS)
     quarantine.append_missing(rejected_feed_rows(feeds), ["channel", "synced_at", "feed_row"])
 
-    syncs = with_advertiser(map_feeds(feeds), accounts)
+    syncs = materialize(with_advertiser(map_feeds(feeds), accounts), "syncs")
     dates = warehouse.table(CAMPAIGN_DAYS).merge(syncs, _apply_restatements)
 
     marks = warehouse.table(CHANNEL_SYNCS)

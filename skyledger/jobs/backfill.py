@@ -1,20 +1,25 @@
-"""Loading months of archived responses into the current readings."""
+"""Loading months of archived responses into the stored history."""
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.jobs.intake import admit_responses
-from skyledger.operators.readings import merge_deliveries, with_date
+from skyledger.jobs.intake import count_locations, dated_hours, screen_and_record
+from skyledger.jobs.runs import RunReport, recorded
+from skyledger.operators.readings import newest_deliveries
 from skyledger.operators.requests import archive_requests, plan_backfill, settle_requests
 from skyledger.operators.responses import with_bodies
-from skyledger.schemas import REQUEST_KEY
-from skyledger.settings import BACKFILL_DATES, RequestSettings, RetryPolicy
+from skyledger.schemas import DATE_RANGE, HOUR_KEY, REQUEST_KEY, VARIABLES
+from skyledger.settings import BACKFILL_DATES, RequestSettings, RetryPolicy, Run
 from skyledger.sources.service import WeatherService
-from skyledger.storage.layout import CURRENT_READINGS, REJECTED_ARCHIVES
+from skyledger.storage.layout import BACKLOG, DATED_READING, REJECTED_ARCHIVES
+from skyledger.storage.scratch import materialize
+from skyledger.storage.tiers import History
 from skyledger.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -52,42 +57,79 @@ def _plan_loads(archive: DataFrame, locations: DataFrame) -> list[_Load]:
     return loads
 
 
-def _merge(stored: DataFrame, hours: DataFrame) -> DataFrame:
-    return with_date(merge_deliveries(stored, hours))
+def _fetched_later(hours: DataFrame, stored: DataFrame) -> DataFrame:
+    """Keep the newest delivery of each hour, unless a stored row is at least as new."""
+    stamps = stored.groupBy(HOUR_KEY).agg(F.max("fetched_at").alias("stamp"))
+    is_later = F.col("stamp").isNull() | (F.col("fetched_at") > F.col("stamp"))
+    stamped = newest_deliveries(hours).join(stamps, HOUR_KEY, "left")
+    return stamped.where(is_later).select(DATED_READING.names)
 
 
-def backfill_months(archive: DataFrame, locations: DataFrame, warehouse: Warehouse) -> list[date]:
-    """Merge the archive a month at a time, and return the months that were not loaded before.
+def _replace_hours(stored: DataFrame, hours: DataFrame) -> DataFrame:
+    return stored.join(hours, HOUR_KEY, "left_anti").unionByName(hours)
 
-    Hours outside the range that a response was asked for are dropped. A month's rows and the
-    record that it is finished are published together, so a restart resumes at the next month.
-    """
-    table = warehouse.table(CURRENT_READINGS)
-    finished = table.version().loads
+
+def _load_months(
+    archive: DataFrame,
+    locations: DataFrame,
+    warehouse: Warehouse,
+    report: RunReport,
+    variables: Collection[str] = VARIABLES,
+) -> list[date]:
+    stored, rejects = History(warehouse), warehouse.table(REJECTED_ARCHIVES)
+    finished, screened = stored.served.version().loads, []
     pending = [load for load in _plan_loads(archive, locations) if not load.names <= finished]
     as_requested = F.col("date").between(F.col("start_date"), F.col("end_date"))
     for load in pending:
         responses = archive.where(F.col("start_date").between(load.month, load.last_date))
-        hours = admit_responses(responses, locations, warehouse.table(REJECTED_ARCHIVES))
-        dates = table.merge(hours.where(as_requested), _merge, load.names)
-        log.info("backfilled %d dates from the responses for %s", len(dates), load.month)
+        screened.append(screen_and_record(responses, locations, rejects, variables))
+        rivals = stored.read([day for day in stored.dates() if load.month <= day <= load.last_date])
+        hours = _fetched_later(dated_hours(screened[-1]).where(as_requested), rivals)
+        hours = materialize(hours, "archived-hours")
+        report.rows_sent += hours.count()
+        stored.merge(hours, stored.served.dates_of(hours), _replace_hours, load.names)
+        report.rows_stored = report.rows_sent
+        log.info("backfilled the responses for %s", load.month)
+    if screened:
+        count_locations(reduce(DataFrame.union, screened), report)
     return [load.month for load in pending]
 
 
+def backfill_months(archive: DataFrame, locations: DataFrame, warehouse: Warehouse) -> list[date]:
+    """Merge the archive a month at a time, and return the months that were not loaded before.
+
+    An archived hour replaces the stored rows of that hour if it was fetched later. Hours outside
+    the range that a response was asked for are dropped. A month's last rows and the record that
+    it is finished are published together, so a restart resumes at the unfinished month.
+    """
+    with recorded(Run.stamped(job_name="backfill"), warehouse) as report:
+        return _load_months(archive, locations, warehouse, report)
+
+
 def fetch_missing_dates(
     locations: DataFrame,
     service: WeatherService,
     warehouse: Warehouse,
+    run: Run,
     dates: int = BACKFILL_DATES,
     settings: RequestSettings = RequestSettings(),
     policy: RetryPolicy = RetryPolicy(),
 ) -> list[date]:
-    """Ask an archive service for the holes in the latest ``dates`` dates, and merge its answers.
+    """Ask an archive service for the backlog and the holes of the latest ``dates`` dates.
 
-    A run makes one day's calls of the plan, for the most recent holes. The next run plans from
-    what is stored by then. Returns the months loaded.
+    A city's holes wait until its backlog is done, as they would ask for the same dates. What the
+    allowance defers, or what fails, is planned again by the next run. Returns the months loaded.
     """
-    plan = plan_backfill(locations, warehouse.table(CURRENT_READINGS).read(), dates)
-    attempts = service.call(archive_requests(plan.where(F.col("call_day") == 1), settings), policy)
-    settled = settle_requests(attempts, policy, [*REQUEST_KEY, "start_date"])
-    return backfill_months(with_bodies(settled, attempts), locations, warehouse)
+    with recorded(run, warehouse) as report:
+        backlog, subject = warehouse.table(BACKLOG), BACKLOG.schema.names
+        owed = backlog.read()
+        holes = plan_backfill(locations, History(warehouse).read(), dates).select(subject)
+        wanted = owed.unionByName(holes.join(owed, "city_name", "left_anti"))
+        requests = archive_requests(wanted.join(locations, "city_name"), settings)
+        key = [*REQUEST_KEY, *DATE_RANGE.names]
+        settled = materialize(settle_requests(service.call(requests, policy), policy, key), "settled")
+        answers = materialize(with_bodies(settled, service.bodies()), "archive")
+        months = _load_months(answers, locations, warehouse, report, settings.variables)
+        loaded = settled.join(warehouse.table(REJECTED_ARCHIVES).read(), "response_id", "left_anti")
+        backlog.replace(owed.join(loaded, subject, "left_anti"))
+        return months

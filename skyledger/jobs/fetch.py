@@ -1,18 +1,38 @@
-"""Fetching as a job of its own, for teams that keep raw bodies and transform them later."""
+"""Fetching as a step of other jobs, and as a job of its own that only keeps the raw bodies."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.requests import settle_requests
-from skyledger.operators.responses import with_bodies
+from skyledger.operators.responses import rate_responses, with_bodies
 from skyledger.schemas import REQUEST_KEY
-from skyledger.settings import RetryPolicy, Run
-from skyledger.sources.service import WeatherService
+from skyledger.settings import RequestSettings, RetryPolicy, Run
+from skyledger.sources.service import DEFERRED, WeatherService
 from skyledger.storage.layout import ANSWERED_REQUESTS, FAILED_REQUESTS, SETTLED_REQUEST
 from skyledger.storage.scratch import materialize
 from skyledger.storage.warehouse import Warehouse
 
 
+def fetch_answers(
+    requests: DataFrame,
+    locations: DataFrame,
+    service: WeatherService,
+    settings: RequestSettings,
+    policy: RetryPolicy,
+) -> DataFrame:
+    """Return the rated final attempt of each location that got one, with its other columns.
+
+    ``reason`` is null for a usable answer, else how the request or its body failed. Requests are
+    settled on narrow columns, so the bodies are shuffled once.
+    """
+    settled = settle_requests(service.call(requests, policy), policy).join(locations, "city_name")
+    rated = rate_responses(with_bodies(settled, service.bodies()), settings.variables)
+    reason = F.when(F.col("outcome") != "answered", F.col("outcome")).when(
+        F.col("status") != "ok", F.col("status")
+    )
+    return rated.withColumn("reason", reason).drop("body")
+
+
 def fetch_requests(
     requests: DataFrame,
     service: WeatherService,
@@ -24,7 +44,7 @@ def fetch_requests(
     settled = materialize(settle_requests(attempts, policy), "settled")
     is_answered = F.col("outcome") == "answered"
     unsaved = settled.where(is_answered).join(answers.read(), REQUEST_KEY, "left_anti")
-    answers.append(with_bodies(unsaved, attempts))
+    answers.append(with_bodies(unsaved, service.bodies()))
     warehouse.table(FAILED_REQUESTS).append_missing(settled.where(~is_answered), REQUEST_KEY)
 
 
@@ -36,7 +56,7 @@ def request_outcomes(warehouse: Warehouse) -> DataFrame:
 
 
 def run_progress(requests: DataFrame, run: Run, warehouse: Warehouse) -> DataFrame:
-    """Return how each request of a run ended, or ``deferred`` if it has not been tried yet."""
+    """Return how each request of a run ended, or ``deferred`` if it has not ended yet."""
     planned = requests.select(F.lit(run.run_id).cast("bigint").alias("run_id"), "city_name")
     outcomes = planned.join(request_outcomes(warehouse), REQUEST_KEY, "left")
-    return outcomes.fillna({"attempts": 0, "outcome": "deferred"})
+    return outcomes.fillna({"attempts": 0, "outcome": DEFERRED})

@@ -1,4 +1,4 @@
-"""The scheduled check of the published hourly table, which catches runs that fail silently."""
+"""The scheduled check of the hourly table or the history, which catches runs that fail silently."""
 
 import logging
 from datetime import datetime
@@ -7,9 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.audits import is_stale, reconcile_locations
+from skyledger.operators.audits import check_freshness, is_stale, reconcile_locations
 from skyledger.settings import RequestSettings
-from skyledger.storage.layout import SNAPSHOT
+from skyledger.storage.layout import HISTORY, SNAPSHOT
+from skyledger.storage.tiers import History
 from skyledger.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -40,3 +41,19 @@ def check_snapshot(
     level = logging.WARNING if report.locations.keys() - {"complete"} else logging.INFO
     log.log(level, "locations by completeness: %s", report.locations)
     return report
+
+
+def check_history(locations: DataFrame, warehouse: Warehouse, as_of: datetime) -> HealthReport:
+    """Log an error if the history is stale or absent, and a warning for stale locations."""
+    rows = History(warehouse).read()
+    states = check_freshness(locations, rows, as_of).groupBy(
+        F.when(F.col("is_stale"), "stale").otherwise("fresh")
+    )
+    report = HealthReport(
+        rows.select(is_stale(F.max("fetched_at"), as_of)).first()[0], dict(states.count().collect())
+    )
+    if report.is_stale:
+        log.error("%s is stale as of %s", HISTORY.name, as_of)
+    level = logging.WARNING if "stale" in report.locations else logging.INFO
+    log.log(level, "locations by freshness: %s", report.locations)
+    return report

@@ -1,32 +1,26 @@
-"""Jobs on the appended history, which holds every fetch of every hour."""
+"""Jobs that load, compact and expire the stored history. Any of them may follow any other."""
 
 import logging
-from datetime import date
+from functools import partial
 from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.jobs.intake import admit_responses
-from skyledger.operators.readings import (
-    between_dates,
-    current_readings,
-    newest_deliveries,
-    with_date,
-)
-from skyledger.operators.requests import plan_catch_up, settle_requests
-from skyledger.operators.responses import with_bodies
+from skyledger.functions.clock import DAY, period_start
+from skyledger.operators.readings import current_readings, with_date
 from skyledger.operators.rules import Rules, split_by_rules
-from skyledger.settings import RequestSettings, RetryPolicy
-from skyledger.sources.service import WeatherService
+from skyledger.schemas import HOUR_KEY, READING
 from skyledger.storage import layout
-from skyledger.storage.scratch import materialize
-from skyledger.storage.table import LoadError, StoredTable
+from skyledger.storage.table import Day, LoadError, StoredTable, as_day, folder_date
+from skyledger.storage.tiers import History, on_dates
 from skyledger.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_FETCH_KEY = [*HOUR_KEY, "fetched_at"]
+
 
 class CompactionReport(NamedTuple):
     """How much of the history is current."""
@@ -42,30 +36,49 @@ class ValidationReport(NamedTuple):
     rows_quarantined: int
 
 
-def _rows_per_date(rows: DataFrame) -> dict[date, int]:
-    return dict(rows.groupBy("date").count().collect())
+def _survey_dates(dated: DataFrame) -> tuple[dict[Day, int], dict[Day, str]]:
+    """Return the rows of each date, and a name for its content that ignores their order."""
+    values = [column for name in READING.names for column in (name, F.isnull(name))]
+    digest = F.sum(F.xxhash64(*values).cast("decimal(20,0)"))
+    found = dated.groupBy(F.unix_date("date")).agg(F.count("*"), digest).collect()
+    return (
+        {as_day(day): rows for day, rows, _ in found},
+        {as_day(day): f"history/{as_day(day)}/{rows}/{content}" for day, rows, content in found},
+    )
+
+
+def _other_fetches(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    return stored.join(incoming.select(_FETCH_KEY).distinct(), _FETCH_KEY, "left_anti")
 
 
-def write_history(
-    history: DataFrame, warehouse: Warehouse, dates_per_chunk: int = 31
-) -> list[date]:
-    """Store an append-only history by date, a chunk at a time, and return the dates written.
+def _replace_fetches(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    return _other_fetches(stored, incoming).unionByName(incoming)
 
-    A chunk is published only if all its rows arrived. Dates that already have all their rows
-    are skipped, so a restart writes only what is unfinished.
+
+def write_history(history: DataFrame, warehouse: Warehouse, dates_per_chunk: int = 31) -> list[Day]:
+    """Store an existing history by date, a chunk at a time, and return the dates written.
+
+    A chunk is published only if all its rows arrived, together with a digest of each date. A
+    restart skips the dates whose content it finds recorded. A changed date replaces the stored
+    rows of its own fetches, and leaves those that other jobs have added.
     """
-    table, dated = warehouse.table(layout.HISTORY), with_date(history)
-    sent, stored = _rows_per_date(dated), _rows_per_date(table.read())
-    unfinished = sorted(day for day in sent if sent[day] != stored.get(day))
-    for chunk in batched(unfinished, dates_per_chunk):
-        base = table.version()
-        in_range = between_dates(dated, chunk[0], chunk[-1])
-        staged = table.stage(in_range.where(F.col("date").isin(*chunk)))
-        expected, arrived = sum(sent[day] for day in chunk), table.read_folders(staged).count()
+    stored, dated = History(warehouse), with_date(history.select(READING.names))
+    sent, names = _survey_dates(dated)
+    finished = stored.served.version().loads
+    unfinished = sorted(day for day in sent if names[day] not in finished)
+
+    def verify(rows: DataFrame, written: DataFrame, days: set[Day]) -> None:
+        others = _other_fetches(stored.read(days), on_dates(rows, days)).count()
+        expected, arrived = sum(sent[day] for day in days), written.count() - others
         if arrived != expected:
-            raise LoadError(f"{expected} rows from {chunk[0]} on were sent but {arrived} arrived")
-        table.publish(base, staged, base.folders_of(chunk))
-        log.info("stored %d rows of %s to %s", arrived, chunk[0], chunk[-1])
+            raise LoadError(f"{expected} rows from {min(days)} on were sent but {arrived} arrived")
+
+    for chunk in batched(unfinished, dates_per_chunk):
+        start, end = (period_start(F.lit(int(d.astype(int))), DAY) for d in (chunk[0], chunk[-1] + 1))
+        rows = dated.where(F.col("timestamp").between(start, end))
+        loads = [names[day] for day in chunk]
+        stored.merge(rows, chunk, _replace_fetches, loads, partial(verify, rows))
+        log.info("stored %s to %s", chunk[0], chunk[-1])
     return unfinished
 
 
@@ -89,41 +102,33 @@ def describe_dates(table: StoredTable) -> DataFrame:
     return contents.join(files, "date")
 
 
-def append_new_hours(responses: DataFrame, locations: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Append the hours after each city's last stored one, and return them as read back.
+def _compacted(folder: str) -> str:
+    return f"compacted/{folder.partition('/')[0]}"
 
-    The mark is kept per city, so one that fell behind catches up. It comes from the table
-    itself, so a restart needs no other state.
+
+def compact_history(warehouse: Warehouse) -> CompactionReport:
+    """Reduce both tiers to one current reading per city and hour, in place.
+
+    Only the dates that have changed since they were last compacted are read.
     """
-    table = warehouse.table(layout.HISTORY)
-    marks = table.read().groupBy("city_name").agg(F.max("timestamp").alias("mark"))
-    marked = locations.join(marks, "city_name", "left")
-    is_new = F.col("mark").isNull() | (F.col("timestamp") > F.col("mark"))
-    hours = admit_responses(responses, marked, warehouse.table(layout.REJECTED_RESPONSES))
-    return table.append(newest_deliveries(hours.where(is_new)))
-
-
-def fetch_new_hours(
-    locations: DataFrame,
-    service: WeatherService,
-    warehouse: Warehouse,
-    today: date,
-    settings: RequestSettings = RequestSettings(),
-    policy: RetryPolicy = RetryPolicy(),
-) -> DataFrame:
-    """Ask the service for just the days that each city lacks, then ``append_new_hours``."""
-    requests = plan_catch_up(locations, warehouse.table(layout.HISTORY).read(), today, settings)
-    attempts = service.call(materialize(requests, "requests"), policy)
-    answers = with_bodies(settle_requests(attempts, policy), attempts)
-    return append_new_hours(answers, locations, warehouse)
-
-
-def compact_history(history: DataFrame, warehouse: Warehouse) -> CompactionReport:
-    """Replace the table of current readings by one row per city and hour of the history."""
-    table = warehouse.table(layout.CURRENT_READINGS)
+    stored, read, kept = History(warehouse), 0, 0
+    stored.settle()
+    for tier in (stored.long_term, stored.served):
+        base = tier.version()
+        changed = {folder_date(f) for f in base.folders if _compacted(f) not in base.loads}
+        if folders := base.folders_of(changed):
+            rows = tier.read_folders(folders)
+            staged = tier.stage(current_readings(rows))
+            read, kept = read + rows.count(), kept + tier.read_folders(staged).count()
+            tier.publish(base, staged, folders, map(_compacted, staged))
+    log.info("%s", report := CompactionReport(read, kept))
+    return report
+
+
+def write_compacted(history: DataFrame, table: StoredTable) -> CompactionReport:
+    """Replace a table by the current readings of a history that is kept elsewhere."""
     table.replace(with_date(current_readings(history)))
-    report = CompactionReport(history.count(), table.read().count())
-    log.info("%s", report)
+    log.info("%s", report := CompactionReport(history.count(), table.read().count()))
     return report
 
 
@@ -146,19 +151,12 @@ def load_validated(readings: DataFrame, rules: Rules, warehouse: Warehouse) -> V
     return report
 
 
-def expire_old_dates(warehouse: Warehouse, keep_dates: int = 7) -> list[date]:
-    """Move all but the latest ``keep_dates`` calendar dates to the long-term table.
-
-    Returns the dates moved. The long-term table records which folders it has taken, so after a
-    stop between the two steps a restart removes those from the history without copying again.
-    """
-    served, long_term = warehouse.table(layout.HISTORY), warehouse.table(layout.LONG_TERM_HISTORY)
-    base, dates = served.version(), served.dates()
-    expired = [day for day in dates if (dates[-1] - day).days >= keep_dates]
-    folders = base.folders_of(expired)
-    if uncopied := set(folders) - long_term.version().loads:
-        long_term.append(served.read_folders(uncopied), loads=uncopied)
-    served.publish(base, drop=folders)
+def expire_old_dates(warehouse: Warehouse, keep_dates: int = 7) -> list[Day]:
+    """Move all but the latest ``keep_dates`` calendar dates to the long-term table; return them."""
+    stored = History(warehouse)
+    dates = stored.served.dates()
+    expired = [day for day in dates if day + keep_dates <= dates[-1]]
+    stored.retire(expired)
     log.info("moved %d dates to the long-term table", len(expired))
     return expired
 
@@ -166,21 +164,23 @@ def expire_old_dates(warehouse: Warehouse, keep_dates: int = 7) -> list[date]:
 def merge_files(warehouse: Warehouse) -> None:
     """Rewrite the partitions of all batch tables that appends have spread over several folders."""
     # A stopped expiry is finished first: under a new name its folders would be copied again.
-    served = warehouse.table(layout.HISTORY)
-    base = served.version()
-    if moved := base.folders & warehouse.table(layout.LONG_TERM_HISTORY).version().loads:
-        served.publish(base, drop=moved)
+    History(warehouse).settle()
     for spec in layout.TABLES:
         if folders := warehouse.table(spec).compact():
             log.info("merged %d folders of %s", folders, spec.name)
 
 
+def read_tiers(warehouse: Warehouse) -> DataFrame:
+    """Return the stored rows, each with its ``tier``: ``served`` or ``long_term``."""
+    stored = History(warehouse)
+    served = stored.served.read().select(F.lit("served").alias("tier"), "*")
+    return served.union(stored.long_term.read().select(F.lit("long_term"), "*"))
+
+
 def describe_tiers(warehouse: Warehouse) -> DataFrame:
     """Measure what the served and the long-term history hold of each city."""
-    served = warehouse.table(layout.HISTORY).read().withColumn("tier", F.lit("served"))
-    older = warehouse.table(layout.LONG_TERM_HISTORY).read().withColumn("tier", F.lit("long_term"))
     return (
-        served.union(older)
+        read_tiers(warehouse)
         .groupBy("tier", "city_name")
         .agg(
             F.count("*").alias("row_count"),

@@ -1,19 +1,40 @@
 """The first step of the jobs that load responses into stored readings."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from skyledger.jobs.runs import RunReport
 from skyledger.operators.readings import with_date
 from skyledger.operators.responses import accepted, flatten_hours, rejected, screen_responses
+from skyledger.schemas import VARIABLES
 from skyledger.storage.scratch import materialize
 from skyledger.storage.table import StoredTable
 
 
-def admit_responses(responses: DataFrame, locations: DataFrame, rejects: StoredTable) -> DataFrame:
-    """Record each unusable response once with its reason, and return the hours of the others.
+def screen_and_record(
+    responses: DataFrame,
+    locations: DataFrame,
+    rejects: StoredTable,
+    variables: Collection[str] = VARIABLES,
+) -> DataFrame:
+    """Screen responses, and record each unusable one once with its reason.
 
-    The hours have a ``date`` and the columns of their response and their location. Using them
-    several times parses no body again.
+    Using the result several times parses no body again.
     """
-    screened = materialize(screen_responses(responses, locations), "screened")
+    screened = materialize(screen_responses(responses, locations, variables), "screened")
     rejects.append_missing(rejected(screened), ["response_id"])
+    return screened
+
+
+def dated_hours(screened: DataFrame) -> DataFrame:
+    """Return the usable hours, with a ``date`` and the columns of their response and location."""
     return with_date(flatten_hours(accepted(screened)))
+
+
+def count_locations(screened: DataFrame, report: RunReport) -> None:
+    """Report how many cities the responses name, and how many of them got no usable one."""
+    usable = F.when(F.isnull("reason"), F.col("city_name"))
+    named, served = screened.select(*map(F.count_distinct, ("city_name", usable))).first()
+    report.locations, report.failed_locations = named, named - served

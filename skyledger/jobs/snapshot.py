@@ -1,55 +1,33 @@
 """The daily job: fetch every location and replace the hourly table, then report on it."""
 
+import json
 import logging
-import time
-from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from skyledger.jobs.fetch import fetch_answers
+from skyledger.jobs.runs import RunReport, note_problems, recorded
 from skyledger.operators.extremes import top_extremes
+from skyledger.operators.problems import list_problems
 from skyledger.operators.readings import enrich
 from skyledger.operators.reports import summarise_enriched_days
-from skyledger.operators.requests import plan_requests, settle_requests
-from skyledger.operators.responses import accepted_hours, rate_responses, with_bodies
-from skyledger.schemas import DAY_KEY, REQUEST_KEY, REQUIRED_COLUMNS
+from skyledger.operators.requests import plan_requests
+from skyledger.operators.responses import accepted_hours
+from skyledger.schemas import DAY_KEY, HOUR_KEY, REQUIRED_COLUMNS
 from skyledger.settings import RequestSettings, RetryPolicy, Run
 from skyledger.sources.service import WeatherService
 from skyledger.storage import layout
 from skyledger.storage.scratch import materialize
-from skyledger.storage.table import LoadError, StoredTable, conform, literal_row
+from skyledger.storage.table import LoadError, StoredTable, conform
 from skyledger.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-
-@dataclass
-class IngestReport:
-    """What one run did. The figures of steps that it did not reach keep their defaults."""
-
-    run: Run
-    error: str | None = None
-    seconds: float = 0.0
-    locations: int = 0
-    failed_locations: int = 0
-    rows_expected: int = 0
-    rows_sent: int = 0
-    rows_stored: int = 0
-    null_counts: dict[str, int] = field(default_factory=dict)
-    preview: list[Row] = field(default_factory=list)
-
-    @property
-    def succeeded(self) -> bool:
-        """A run succeeds if it replaced the table, even though some locations failed."""
-        return self.error is None
-
-    def raise_on_failure(self) -> None:
-        """Raise ``LoadError`` unless the run succeeded."""
-        if self.error is not None:
-            raise LoadError(self.error)
+_SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 
 def fetch_locations(
@@ -58,26 +36,17 @@ def fetch_locations(
     settings: RequestSettings = RequestSettings(),
     policy: RetryPolicy = RetryPolicy(),
 ) -> DataFrame:
-    """Return the rated final attempt of each location that got one, with its coordinates.
-
-    ``reason`` is null for a usable answer, else how the request or its body failed.
-    """
-    attempts = service.call(plan_requests(locations, settings), policy)
-    settled = settle_requests(attempts, policy).join(locations, "city_name")
-    rated = rate_responses(with_bodies(settled, attempts))
-    reason = F.when(F.col("outcome") != "answered", F.col("outcome")).when(
-        F.col("status") != "ok", F.col("status")
-    )
-    return rated.withColumn("reason", reason).drop("body")
+    """Return ``fetch_answers`` for the usual request of every location."""
+    return fetch_answers(plan_requests(locations, settings), locations, service, settings, policy)
 
 
-def preview(rows: DataFrame, count: int = 5) -> DataFrame:
-    """Return the earliest rows of an hourly table's first city. Other cities are not sorted."""
-    first_city = rows.select(F.min("city_name")).first()[0]
-    return rows.where(F.col("city_name") == first_city).orderBy("timestamp").limit(count)
+def preview(rows: DataFrame, count: int = 5) -> list[dict]:
+    """Return the first rows by city and time. Spark spells the times, as Python may not hold them."""
+    as_json = F.to_json(F.struct("*"), {"timeZone": "UTC", "ignoreNullFields": "false"})
+    return [json.loads(row[0]) for row in rows.orderBy(HOUR_KEY).select(as_json).take(count)]
 
 
-def load_snapshot(rows: DataFrame, table: StoredTable, report: IngestReport) -> None:
+def load_snapshot(rows: DataFrame, table: StoredTable, report: RunReport) -> None:
     """Replace the table if there are rows, their required columns are filled, and all arrived.
 
     Rows and nulls are counted while they are written, so the checks need no pass of their own.
@@ -95,55 +64,23 @@ def load_snapshot(rows: DataFrame, table: StoredTable, report: IngestReport) ->
         raise LoadError("there are no rows to load")
     if unfilled := [name for name in REQUIRED_COLUMNS if name in report.null_counts]:
         raise LoadError(f"required columns hold nulls: {', '.join(unfilled)}")
-    arrived = table.read_folders(staged).count()
-    if arrived != report.rows_sent:
+    stored = table.read_folders(staged)
+    if (arrived := stored.count()) != report.rows_sent:
         raise LoadError(f"{report.rows_sent} rows were sent but {arrived} arrived")
+    report.preview = preview(stored)
     table.publish(base, staged, base.folders)
     report.rows_stored = arrived
-
-
-def _record_failures(
-    locations: DataFrame, answers: DataFrame, warehouse: Warehouse, report: IngestReport
-) -> None:
-    reason = F.when(F.col("status").isNull(), "not_fetched").otherwise(F.col("reason"))
-    verdicts = locations.join(answers, "city_name", "left").select(
-        F.lit(report.run.run_id).alias("run_id"), "city_name", reason.alias("reason")
-    )
-    failures = verdicts.where(F.col("reason").isNotNull())
-    warehouse.table(layout.FAILED_LOCATIONS).append_missing(failures, REQUEST_KEY)
-    totals = verdicts.select(F.count("*"), F.count("reason")).first()
-    report.locations, report.failed_locations = totals
-
-
-def _record_run(report: IngestReport, started_at: datetime, warehouse: Warehouse) -> None:
-    row = literal_row(
-        warehouse.spark,
-        layout.RUNS.schema,
-        run_id=report.run.run_id,
-        job_name=report.run.job_name,
-        started_at=started_at,
-        fetched_at=report.run.fetched_at if report.rows_sent else None,
-        run_seconds=report.seconds,
-        locations=report.locations,
-        failed_locations=report.failed_locations,
-        rows_loaded=report.rows_stored,
-        succeeded=report.succeeded,
-    )
-    warehouse.table(layout.RUNS).append(row)
-
-
-def _log_report(report: IngestReport) -> None:
-    if report.failed_locations:
-        log.warning("%d of %d locations failed", report.failed_locations, report.locations)
-    log.info("%d rows sent, %d rows stored", report.rows_sent, report.rows_stored)
-    if report.rows_stored != report.rows_expected:
-        log.warning("complete answers would have given %d rows", report.rows_expected)
-    log.info("nulls per column: %s", report.null_counts)
+    log.info("%s: %d rows sent and stored; nulls: %s", table.data_path, arrived, report.null_counts)
     for row in report.preview:
         log.info("preview: %s", row)
-    if not report.succeeded:
-        log.error("%s", report.error)
-    log.info("run closed: %s", "ok" if report.succeeded else "failed")
+
+
+def _register_snapshot(warehouse: Warehouse) -> None:
+    """Point the catalog at the new table. The load has taken effect, so this cannot fail it."""
+    try:
+        warehouse.register(layout.SNAPSHOT)
+    except _SPARK_ERRORS:
+        log.exception("the catalog still names the previous %s", layout.SNAPSHOT.name)
 
 
 def ingest_snapshot(
@@ -153,28 +90,32 @@ def ingest_snapshot(
     run: Run,
     settings: RequestSettings = RequestSettings(),
     policy: RetryPolicy = RetryPolicy(),
-) -> IngestReport:
+    destinations: Sequence[StoredTable] = (),
+) -> RunReport:
     """Fetch, validate, flatten and enrich all locations, and publish them as the hourly table.
 
-    A location that fails is recorded with its reason, and the others go on. Without any rows, or
-    if the load fails, the report says so and the old table stays readable.
+    That is the warehouse's own, or else each of ``destinations`` in turn. A location that fails
+    is recorded with its reason, and the others go on. Without any rows, with locations that the
+    call allowance deferred, or if the load fails, the report says so and the old table stays.
     """
-    log.info("run opened: %s", run)
-    report, started_at, clock = IngestReport(run), datetime.now(UTC), time.monotonic()
-    table = warehouse.table(layout.SNAPSHOT)
     try:
-        answers = materialize(fetch_locations(locations, service, settings, policy), "answers")
-        _record_failures(locations, answers, warehouse, report)
-        report.rows_expected = report.locations * settings.expected_hours
-        hours = accepted_hours(answers).withColumn("fetched_at", F.lit(run.fetched_at))
-        load_snapshot(enrich(hours), table, report)
-        warehouse.register(layout.SNAPSHOT)
-        report.preview = preview(table.read()).collect()
-    except (LoadError, PySparkException, Py4JJavaError) as error:
-        report.error = str(error)
-    report.seconds = time.monotonic() - clock
-    _log_report(report)
-    _record_run(report, started_at, warehouse)
+        with recorded(run, warehouse) as report:
+            warehouse.create_namespace()
+            report.locations = locations.count()
+            report.rows_expected = report.locations * settings.expected_hours
+            answers = materialize(fetch_locations(locations, service, settings, policy), "answers")
+            problems = list_problems(locations, answers, settings.variables, service.unattempted)
+            note_problems(problems, warehouse, report)
+            if report.deferred_locations:
+                raise LoadError(f"the call allowance deferred {report.deferred_locations} locations")
+            rows = enrich(accepted_hours(answers).withColumn("fetched_at", F.lit(run.fetched_at)))
+            for table in destinations or [warehouse.table(layout.SNAPSHOT)]:
+                load_snapshot(rows, table, report)
+            if not destinations:
+                _register_snapshot(warehouse)
+    except (LoadError, *_SPARK_ERRORS):
+        if report.succeeded:
+            log.exception("the load took effect, but its run could not be recorded")
     return report
 
 
@@ -196,7 +137,7 @@ def ingest_and_report(
     run: Run,
     settings: RequestSettings = RequestSettings(),
     policy: RetryPolicy = RetryPolicy(),
-) -> IngestReport:
+) -> RunReport:
     """Run ``ingest_snapshot`` and, only if it succeeds, ``publish_reports``."""
     report = ingest_snapshot(locations, service, warehouse, run, settings, policy)
     if report.succeeded:

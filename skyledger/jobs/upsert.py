@@ -1,18 +1,18 @@
 """Merging overlapping runs into the enriched table, and keeping its daily summary in step."""
 
 import logging
-from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.jobs.intake import admit_responses
+from skyledger.jobs.intake import dated_hours, screen_and_record
 from skyledger.operators.readings import enrich, merge_deliveries, with_date
 from skyledger.operators.reports import summarise_days, summarise_enriched_days
 from skyledger.schemas import DAY_KEY
 from skyledger.storage.layout import DAILY_SUMMARY, ENRICHED_READINGS, REJECTED_RESPONSES
 from skyledger.storage.scratch import materialize
+from skyledger.storage.table import Day
 from skyledger.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -35,10 +35,10 @@ def start_from(readings: DataFrame, warehouse: Warehouse) -> None:
 
 def _merge_touched_dates(
     responses: DataFrame, locations: DataFrame, warehouse: Warehouse
-) -> tuple[DataFrame, list[date]]:
+) -> tuple[DataFrame, list[Day]]:
     """Return the merged readings of the dates that the responses touch, and those dates."""
-    table = warehouse.table(ENRICHED_READINGS)
-    hours = admit_responses(responses, locations, warehouse.table(REJECTED_RESPONSES))
+    table, rejects = warehouse.table(ENRICHED_READINGS), warehouse.table(REJECTED_RESPONSES)
+    hours = dated_hours(screen_and_record(responses, locations, rejects))
     dates = table.dates_of(hours)
     return materialize(merge_deliveries(table.read(dates), hours), "merged"), dates
 

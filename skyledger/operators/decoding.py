@@ -6,6 +6,8 @@ and examined for what is wrong with them.
 """
 
 import math
+from collections.abc import Collection
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,17 +19,24 @@ SERIES = ("time", *VARIABLES)
 
 # Spark ignores whatever follows a complete JSON value. Parsing a body as the first element of a
 # list shows whether it is exactly one value: only then is the end marker second and last.
-_END_MARKER = '{"end_of_body":true}'
+# It is drawn at random, so that no body can bring its own.
+_END = token_hex(16)
+_END_MARKER = f'{{"end_of_body":"{_END}"}}'
 
+# The types of time, of a measure and of the weather code in the three ways of reading them.
+_TYPED = ("array<string>", "array<double>", "array<bigint>")
+_TEXT = ("array<string>",) * 3
+_UNPARSED = ("string",) * 3
 
-def _series_struct(time: str, measure: str, code: str) -> str:
-    measures = ", ".join(f"{name}: {measure}" for name in MEASURES)
-    return f"struct<time: {time}, {measures}, weather_code: {code}>"
 
-
-_TYPED_SERIES = _series_struct("array<string>", "array<double>", "array<bigint>")
-_TEXT_SERIES = _series_struct("array<string>", "array<string>", "array<string>")
-_UNPARSED_SERIES = _series_struct("string", "string", "string")
+def _series_struct(types: tuple[str, ...], variables: Collection[str] = VARIABLES) -> str:
+    """Return the type of ``hourly``. Unwanted variables get a name that no body has."""
+    time, measure, code = types
+    fields = [
+        f"{name if name in variables else name + _END}: {measure if name in MEASURES else code}"
+        for name in VARIABLES
+    ]
+    return f"struct<time: {time}, {', '.join(fields)}>"
 
 
 def parse_json(text: Column | str, schema: str) -> Column:
@@ -37,20 +46,25 @@ def parse_json(text: Column | str, schema: str) -> Column:
 
 
 def _parse_framed(body: Column, element_type: str) -> Column:
-    framed = F.concat(F.lit('{"items":['), body, F.lit(f",{_END_MARKER}]}}"))
+    # Spark allows bare INF and Infinity along with NaN. No other token, and no text that we read,
+    # holds a capital I, so changing that letter spoils just those.
+    strict = F.replace(body, F.lit("I"), F.lit("J"))
+    framed = F.concat(F.lit('{"items":['), strict, F.lit(f",{_END_MARKER}]}}"))
     return parse_json(framed, f"items array<{element_type}>, damage string")
 
 
-def _decode_sound_bodies(responses: DataFrame, body: Column) -> DataFrame:
+def _decode_sound_bodies(responses: DataFrame, body: Column, variables: Collection[str]) -> DataFrame:
     """Add ``_typed``, the series of a sound body, and ``_suspect``, any other body."""
-    frame = _parse_framed(body, f"struct<hourly: {_TYPED_SERIES}, end_of_body: boolean>")
+    series = _series_struct(_TYPED, variables)
+    frame = _parse_framed(body, f"struct<hourly: {series}, end_of_body: string>")
     sound = F.expr(
         "_frame.damage IS NULL AND array_size(_frame.items) = 2"
-        " AND get(_frame.items, 0) IS NOT NULL AND get(_frame.items, 1).end_of_body"
+        f" AND get(_frame.items, 0) IS NOT NULL AND get(_frame.items, 1).end_of_body = '{_END}'"
     )
+    hourly = F.get("_frame.items", 0)["hourly"].cast(_series_struct(_TYPED))
     return responses.withColumn("_frame", frame).withColumns(
         {
-            "_typed": F.when(sound, F.get("_frame.items", 0)["hourly"]),
+            "_typed": F.when(sound, hourly),
             "_suspect": F.when(sound, None).otherwise(body),
         }
     )
@@ -80,34 +94,38 @@ def _lenient_measure(text: Column) -> Column:
     return F.when(text.isNotNull(), F.coalesce(parse_number(text), F.lit(math.nan)))
 
 
-def decode_bodies(responses: DataFrame, body: Column) -> DataFrame:
+def decode_bodies(
+    responses: DataFrame, body: Column, variables: Collection[str] = VARIABLES
+) -> DataFrame:
     """Add ``hourly``, ``unreadable_codes`` and ``defect`` for the JSON text ``body``.
 
     ``hourly`` is a struct of the times as text and the nine variables as arrays of numbers. A
     delivered null is null and an unreadable measure is NaN. Codes have no NaN, so the unreadable
     ones are null as well and are counted. ``defect`` is ``invalid_json``, ``bad_shape`` or null.
+    Variables other than ``variables`` are ignored like any unknown member, and so are null.
     """
+    texts = parse_json("_suspect", f"hourly {_series_struct(_TEXT, variables)}")["hourly"]
     suspect = F.col("_suspect")
     measure_texts = F.array([f"_texts.{name}" for name in MEASURES])
     examined = (
-        _decode_sound_bodies(responses, body)
+        _decode_sound_bodies(responses, body, variables)
         .withColumns(
             {
                 "_items": _parse_framed(suspect, "string")["items"],
                 "_unparsed": _unparsed_hourly(suspect),
-                "_texts": parse_json(suspect, f"hourly {_TEXT_SERIES}")["hourly"],
+                "_texts": texts.cast(_series_struct(_TEXT)),
             }
         )
         .withColumns(
             {
-                "_members": parse_json("_unparsed", _UNPARSED_SERIES),
+                "_members": parse_json("_unparsed", _series_struct(_UNPARSED, variables)),
                 "_measures": F.transform(measure_texts, lambda a: F.transform(a, _lenient_measure)),
                 "_codes": F.transform("_texts.weather_code", parse_whole_number),
             }
         )
     )
     measures = [F.get("_measures", index) for index in range(len(MEASURES))]
-    repaired = F.struct("_texts.time", *measures, "_codes").cast(_TYPED_SERIES)
+    repaired = F.struct("_texts.time", *measures, "_codes").cast(_series_struct(_TYPED))
     delivered, read = (F.array_size(F.array_compact(c)) for c in ("_texts.weather_code", "_codes"))
     return examined.select(
         *responses.columns,

@@ -14,40 +14,62 @@ from skyledger.schemas import DATE_RANGE, DAY_KEY, LOCATION, REQUEST_KEY
 from skyledger.settings import BACKFILL_DATES, DAILY_CALL_ALLOWANCE, RequestSettings, RetryPolicy
 
 
-def plan_requests(locations: DataFrame, settings: RequestSettings = RequestSettings()) -> DataFrame:
-    """Return one request per location. Every column but ``city_name`` is a query parameter."""
+def plan_requests(
+    locations: DataFrame, settings: RequestSettings = RequestSettings(), days: Column | None = None
+) -> DataFrame:
+    """Return one request per location. Every column but ``city_name`` is a query parameter.
+
+    ``days`` gives each location its own number of past days.
+    """
     return locations.select(
         *LOCATION.names,
         F.lit(",".join(settings.variables)).alias("hourly"),
-        F.lit(settings.past_days).alias("past_days"),
+        F.lit(settings.past_days if days is None else days).alias("past_days"),
         F.lit(settings.forecast_days).alias("forecast_days"),
         F.lit(settings.timezone).alias("timezone"),
     )
 
 
+def last_stored_hours(history: DataFrame) -> DataFrame:
+    """Return each city's ``mark``: its greatest stored timestamp."""
+    return history.groupBy("city_name").agg(F.max("timestamp").alias("mark"))
+
+
 def plan_catch_up(
-    locations: DataFrame,
-    history: DataFrame,
-    today: date,
-    settings: RequestSettings = RequestSettings(),
+    marked: DataFrame, today: date, settings: RequestSettings = RequestSettings()
 ) -> DataFrame:
-    """Return requests for just the days before ``today`` that follow each city's stored hours.
+    """Plan the calls for the dates before ``today`` that follow each location's ``mark``.
 
-    A location that is up to date needs no request, and one without history gets the usual one.
+    The ``forecast`` service looks back ``settings.past_days`` at most, which is also what a
+    location without a mark gets. Older dates go to the ``archive``, a month to a call. A
+    location that is up to date needs no call.
     """
-    first_missing = utc_date(shifted(F.max("timestamp"), HOUR))
-    lags = history.groupBy("city_name").agg(F.datediff(F.lit(today), first_missing).alias("behind"))
-    return (
-        plan_requests(locations, settings)
-        .join(lags, "city_name", "left")
-        .withColumn("past_days", F.coalesce("behind", "past_days"))
-        .where(F.col("past_days") > 0)
-        .drop("behind")
+    reach = F.date_sub(F.lit(today), settings.past_days)
+    first_missing = F.coalesce(utc_date(shifted("mark", HOUR)), reach)
+    last_archived, yesterday = F.date_sub(reach, 1), F.date_sub(F.lit(today), 1)
+
+    def call(kind: str, first: Column, last: Column) -> Column:
+        start = F.greatest(first, first_missing)
+        return F.struct(F.lit(kind).alias("kind"), start.alias("start_date"), last.alias("end_date"))
+
+    ends = (F.trunc(day, "month") for day in (F.least(first_missing, last_archived), last_archived))
+    monthly = F.transform(
+        F.sequence(*ends, F.expr("INTERVAL 1 MONTH")),
+        lambda month: call("archive", month, F.least(F.last_day(month), last_archived)),
     )
+    calls = F.concat(monthly, F.array(call("forecast", reach, yesterday)))
+    days = F.datediff("end_date", "start_date") + 1
+    planned = marked.select(*LOCATION.names, F.inline(calls)).withColumn("days", days)
+    return planned.where(F.col("days") > 0)
+
+
+def forecast_requests(plan: DataFrame, settings: RequestSettings = RequestSettings()) -> DataFrame:
+    """Return the requests for the ``forecast`` rows of ``plan_catch_up``."""
+    return plan_requests(plan.where(F.col("kind") == "forecast"), settings, F.col("days"))
 
 
 def archive_requests(plan: DataFrame, settings: RequestSettings = RequestSettings()) -> DataFrame:
-    """Return the requests for rows of ``plan_backfill``. They name dates instead of past days."""
+    """Return the requests for locations with a range of dates, which replaces the past days."""
     return plan.select(
         *LOCATION.names,
         *DATE_RANGE.names,
@@ -106,6 +128,11 @@ def _outcome(policy: RetryPolicy) -> Column:
     )
 
 
+def is_transient(policy: RetryPolicy) -> Column:
+    """Tell whether an attempt failed in a way that a retry may cure."""
+    return ~_outcome(policy).isin("answered", "http_error", "request_error")
+
+
 def settle_requests(
     attempts: DataFrame, policy: RetryPolicy = RetryPolicy(), key: Sequence[str] = REQUEST_KEY
 ) -> DataFrame:
@@ -121,8 +148,7 @@ def settle_requests(
         policy.max_attempts,
         "attempts",
     ).withColumn("outcome", _outcome(policy))
-    conclusive = F.col("outcome").isin("answered", "http_error", "request_error")
-    order = [F.when(conclusive, F.col("attempts")).asc_nulls_last(), F.desc("attempts")]
+    order = [F.when(~is_transient(policy), F.col("attempts")).asc_nulls_last(), F.desc("attempts")]
     return first_per_group(allowed, key, order)
 
 

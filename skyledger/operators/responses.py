@@ -1,5 +1,7 @@
 """Rating the responses of the weather service, and flattening the usable ones into hours."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ WITH_RECORDS = ("ragged_arrays", "bad_timestamp", "ok")
 FETCHED = ("empty_time", *WITH_RECORDS)
 
 
-def rate_responses(responses: DataFrame) -> DataFrame:
+def rate_responses(responses: DataFrame, variables: Collection[str] = VARIABLES) -> DataFrame:
     """Decode every ``body`` where it lies, and name the first reason, if any, why it is unusable.
 
     ``status`` is ``request_failed``, ``invalid_json``, ``bad_shape``, ``missing_hourly``,
@@ -25,7 +27,7 @@ def rate_responses(responses: DataFrame) -> DataFrame:
     """
     answered = F.col("http_status") < 400
     decoded = (
-        decode_bodies(responses, F.when(answered, F.col("body")))
+        decode_bodies(responses, F.when(answered, F.col("body")), variables)
         .select("*", "hourly.*")
         .withColumn("times", parse_instants(F.col("time")))
     )
@@ -63,13 +65,16 @@ def with_bodies(chosen: DataFrame, responses: DataFrame) -> DataFrame:
     return bodies.hint("merge").join(chosen, "response_id")
 
 
-def screen_responses(responses: DataFrame, locations: DataFrame) -> DataFrame:
+def screen_responses(
+    responses: DataFrame, locations: DataFrame, variables: Collection[str] = VARIABLES
+) -> DataFrame:
     """Rate each distinct response and attach the columns of its configured location.
 
     ``reason`` is null for a response that can be loaded, else its status or ``unlisted_city``.
     """
     located = responses.drop("body").join(locations, "city_name", "left")
-    rated = rate_responses(with_bodies(located.dropDuplicates(["response_id"]), responses))
+    distinct = with_bodies(located.dropDuplicates(["response_id"]), responses)
+    rated = rate_responses(distinct, variables)
     reason = F.when(F.col("status") != "ok", F.col("status")).when(
         F.isnull("latitude"), "unlisted_city"
     )

@@ -1,9 +1,10 @@
--- Requests that reach back to the date of each city's first hour that is not stored.
-SELECT * FROM (
-    SELECT city_name, latitude, longitude, hourly,
-           coalesce(DATE '2025-01-14' - (mark + INTERVAL 1 HOUR)::DATE, 7)::INT AS past_days,
-           forecast_days, timezone
-    FROM {request_plan}
-    LEFT JOIN (SELECT city_name, max("timestamp") AS mark FROM {stored_history} GROUP BY ALL)
-        USING (city_name))
-WHERE past_days > 0
+-- The missing dates before 2025-01-14: the last seven in one call, older ones by month.
+WITH missing AS (
+    SELECT city_name, latitude, longitude,
+           unnest(range(coalesce((mark + INTERVAL 1 HOUR)::DATE, DATE '2025-01-07'),
+                        DATE '2025-01-14', INTERVAL 1 DAY))::DATE AS day
+    FROM locations LEFT JOIN {marks} USING (city_name))
+SELECT city_name, latitude, longitude, if(day >= DATE '2025-01-07', 'forecast', 'archive') AS kind,
+       min(day) AS start_date, max(day) AS end_date, count(*)::INT AS days
+FROM missing
+GROUP BY city_name, latitude, longitude, kind, date_trunc('month', day)

@@ -1,18 +1,31 @@
 """From the location list to typed hourly rows. Recorded responses stand in for the service."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.jobs import fetch, rebuild, snapshot
-from skyledger.operators import audits, requests, responses
+from skyledger.operators import audits, problems, requests, responses
 from skyledger.plans.inputs import DEFAULT_AS_OF, Inputs
 from skyledger.schemas import DAY_KEY, REQUEST_KEY
+from skyledger.settings import RequestSettings, Run
 from skyledger.sources.raw_files import save_raw_files
 from skyledger.storage import layout
+from skyledger.storage.outside import OutsideTable
 from skyledger.storage.scratch import scratch_path
 from skyledger.storage.warehouse import Warehouse
 
+# The variables that the derived fields and the report of extreme hours rest on.
+CORE_VARIABLES = (
+    "temperature_2m",
+    "relative_humidity_2m",
+    "precipitation",
+    "wind_gusts_10m",
+    "weather_code",
+)
+
 
 def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request that the daily job sends for each location."""
@@ -22,9 +35,11 @@ def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_request_plan(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """The requests that fetch only the days after each location's last stored hour."""
-    inputs, today = Inputs(spark, data_dir), as_of.date()
-    return requests.plan_catch_up(inputs.table("locations"), inputs.table("hourly_history"), today)
+    """The forecast and archive calls for the days after each location's last stored hour."""
+    inputs = Inputs(spark, data_dir)
+    marks = requests.last_stored_hours(inputs.history())
+    marked = inputs.table("locations").join(marks, "city_name", "left")
+    return requests.plan_catch_up(marked, as_of.date())
 
 
 def backfill_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +56,16 @@ def fetch_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch.request_outcomes(warehouse)
 
 
+def live_service_fetch(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """How the call for each location ends under timeout, retries and the daily allowance."""
+    inputs, warehouse, run = Inputs(spark, data_dir), Warehouse.trial(spark), Run.stamped(as_of)
+    planned = requests.plan_requests(inputs.table("locations"))
+    fetch.fetch_requests(planned, inputs.rehearsed_service(warehouse, run), warehouse)
+    return fetch.run_progress(planned, run, warehouse)
+
+
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each response is usable or why not, and how many hours it holds."""
     statuses = responses.list_statuses(Inputs(spark, data_dir).table("api_responses"))
@@ -87,6 +112,29 @@ def ingest_hourly_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(layout.SNAPSHOT).read()
 
 
+def ingest_problem_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the daily job logs about failed locations and absent variables, even if it fails."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.trial(spark)
+    snapshot.ingest_snapshot(
+        inputs.table("locations"), inputs.service(), warehouse, inputs.replayed_run()
+    )
+    return problems.logged_problems(warehouse.table(layout.RUN_LOGS).read())
+
+
+def external_store_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A CSV and an ORC store after a load of all variables was replaced by one of the core five."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.trial(spark)
+    stores = {
+        kind: OutsideTable(spark, scratch_path(spark, kind), layout.SNAPSHOT, kind)
+        for kind in ("csv", "orc")
+    }
+    job = (inputs.table("locations"), inputs.service(), warehouse, inputs.replayed_run())
+    for settings in (RequestSettings(), RequestSettings(CORE_VARIABLES)):
+        snapshot.ingest_snapshot(*job, settings, destinations=[*stores.values()]).raise_on_failure()
+    contents = [store.read().select(F.lit(kind).alias("format"), "*") for kind, store in stores.items()]
+    return reduce(DataFrame.union, contents)
+
+
 def raw_to_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily report after the whole flow: ingest, publish, and write both reports."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.trial(spark)

@@ -1,20 +1,25 @@
 """The jobs that maintain stored readings, each starting from a copy of the input history."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.jobs import backfill, history, upsert
+from skyledger.jobs import backfill, history, incremental, upsert
+from skyledger.operators.audits import check_freshness
 from skyledger.operators.readings import enrich, with_date
 from skyledger.operators.revisions import build_versions
-from skyledger.plans.inputs import Inputs
+from skyledger.plans.inputs import DEFAULT_AS_OF, Inputs
+from skyledger.settings import Run
 from skyledger.storage import layout
+from skyledger.storage.tiers import History
 from skyledger.storage.warehouse import Warehouse
 
 
 def dedupe_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history compacted to one current reading per city and hour."""
-    warehouse = Warehouse.trial(spark)
-    history.compact_history(Inputs(spark, data_dir).table("hourly_history"), warehouse)
-    return warehouse.table(layout.CURRENT_READINGS).read().drop("date")
+    table = Warehouse.trial(spark).table(layout.HISTORY)
+    history.write_compacted(Inputs(spark, data_dir).table("hourly_history"), table)
+    return table.read().drop("date")
 
 
 def derive_hourly_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +62,22 @@ def incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.trial(spark)
     warehouse.table(layout.HISTORY).replace(with_date(inputs.table("hourly_history")))
     responses, locations = inputs.table("api_responses"), inputs.table("locations")
-    return history.append_new_hours(responses, locations, warehouse).drop("date")
+    return incremental.append_new_hours(responses, locations, warehouse).drop("date")
+
+
+def monitored_incremental_run(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """What the scheduled incremental job fetched for each location, and how fresh that left it."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.trial(spark)
+    warehouse.table(layout.HISTORY).replace(with_date(inputs.table("hourly_history")))
+    locations, run = inputs.table("locations"), Run.stamped(as_of, "extend")
+    service = inputs.rehearsed_service(warehouse, run)
+    outcomes = incremental.fetch_new_hours(locations, service, warehouse, run)
+    freshness = check_freshness(locations, History(warehouse).read(), as_of)
+    return outcomes.join(freshness, "city_name").select(
+        *outcomes.columns, "last_timestamp", "last_fetched_at", "is_stale", "table_stale"
+    )
 
 
 def upsert_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +100,21 @@ def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current readings after the archived months were merged into them."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.trial(spark)
-    table = warehouse.table(layout.CURRENT_READINGS)
+    table = warehouse.table(layout.HISTORY)
     table.replace(with_date(inputs.current_readings()))
     archive, locations = inputs.table("archive_responses"), inputs.table("locations")
     backfill.backfill_months(archive, locations, warehouse)
     return table.read()
+
+
+def warehouse_maintenance_cycle(spark: SparkSession, data_dir: str, passes: int = 2) -> DataFrame:
+    """Both tiers after load, append, backfill, compaction and expiry ran twice on one warehouse."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.trial(spark)
+    locations = inputs.table("locations")
+    for _ in range(passes):
+        history.write_history(inputs.table("hourly_history"), warehouse)
+        incremental.append_new_hours(inputs.table("api_responses"), locations, warehouse)
+        backfill.backfill_months(inputs.table("archive_responses"), locations, warehouse)
+        history.compact_history(warehouse)
+        history.expire_old_dates(warehouse)
+    return history.read_tiers(warehouse)

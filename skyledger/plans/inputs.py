@@ -1,22 +1,24 @@
 """The input tables of a data folder, and the views of them that many queries start from."""
 
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.jobs.snapshot import fetch_locations
 from skyledger.operators.channels import FeedRows, standardise
-from skyledger.operators.readings import current_readings
+from skyledger.operators.readings import between_dates, current_readings
 from skyledger.operators.responses import accepted_hours, rate_responses
 from skyledger.operators.rules import Rules, load_rules, mask_implausible
 from skyledger.schemas import INPUT_TABLES, VARIABLES
 from skyledger.settings import Run
 from skyledger.sources.ad_feeds import FEEDS
-from skyledger.sources.service import RecordedService
+from skyledger.sources.reply_table import ReplyTable
+from skyledger.sources.service import LiveService, RecordedService
 from skyledger.sources.tables import read_table
 from skyledger.storage import layout
+from skyledger.storage.tiers import History
 from skyledger.storage.warehouse import Warehouse
 
 # A fixed instant keeps the named queries repeatable. Scheduled jobs pass the current time.
@@ -24,8 +26,8 @@ DEFAULT_AS_OF = datetime(2025, 1, 14, 7, 30, tzinfo=UTC)
 
 _KEPT_BY_JOBS = {
     "api_responses": layout.CALL_LOG,
-    "hourly_history": layout.HISTORY,
     "ingest_runs": layout.RUNS,
+    "run_logs": layout.RUN_LOGS,
 }
 
 
@@ -38,12 +40,22 @@ class Inputs:
 
     def table(self, name: str) -> DataFrame:
         """Return one input table or, if the folder is a warehouse, what its jobs have stored."""
+        if name == "hourly_history":
+            return self.history()
         if name in _KEPT_BY_JOBS:
             stored = Warehouse(self.spark, self.data_dir).table(_KEPT_BY_JOBS[name])
             if stored.version().number:
                 return stored.read().select(INPUT_TABLES[name].names)
         return read_table(self.spark, self.data_dir, name)
 
+    def history(self, first: date | None = None, last: date | None = None) -> DataFrame:
+        """Return the history of some dates. Of a warehouse, only their files are opened."""
+        stored = History(Warehouse(self.spark, self.data_dir))
+        if not stored.served.version().number:
+            return between_dates(read_table(self.spark, self.data_dir, "hourly_history"), first, last)
+        wanted = [day for day in stored.dates() if (first or day) <= day <= (last or day)]
+        return stored.read(wanted).drop("date")
+
     def rules(self) -> Rules:
         """Return the range rules."""
         return load_rules(self.table("range_rules"))
@@ -64,6 +76,11 @@ class Inputs:
         """Return a weather service that answers from the recorded responses."""
         return RecordedService(self.table("api_responses"))
 
+    def rehearsed_service(self, warehouse: Warehouse, run: Run) -> LiveService:
+        """Return the live service, with the table ``service_replies`` in the network's place."""
+        replies = ReplyTable(self.table("service_replies"))
+        return LiveService(replies, warehouse.table(layout.CALL_LOG), run)
+
     def replayed_run(self) -> Run:
         """Return a run that is stamped like the newest recorded response."""
         (micros,) = self.table("api_responses").select(F.unix_micros(F.max("fetched_at"))).first()

@@ -64,6 +64,15 @@ ENRICHED_READING = struct(
 # Parquet reads every column back as nullable, so loads check these themselves.
 REQUIRED_COLUMNS = ("city_name", "latitude", "longitude", "timestamp", "date", "hour", "fetched_at")
 
+REQUEST_PARAMETERS = struct(
+    latitude=DOUBLE,
+    longitude=DOUBLE,
+    hourly=STRING,
+    past_days=INT,
+    forecast_days=INT,
+    timezone=STRING,
+)
+
 ATTEMPT = struct(
     response_id=BIGINT,
     run_id=BIGINT,
@@ -114,6 +123,15 @@ INPUT_TABLES = {
         http_status=INT,
         body=STRING,
     ),
+    "service_replies": struct(
+        struct(reply_id=BIGINT),
+        REQUEST_PARAMETERS,
+        attempt=INT,
+        elapsed_ms=INT,
+        http_status=INT,
+        error_kind=STRING,
+        body=STRING,
+    ),
     "hourly_history": READING,
     "ingest_runs": INGEST_RUN,
     "run_logs": struct(run_id=BIGINT, line_no=INT, line=STRING),

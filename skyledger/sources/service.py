@@ -3,38 +3,50 @@
 Jobs take a ``WeatherService`` and do not care whether it calls out or replays a recording.
 """
 
-import time
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC
-from itertools import islice
-from typing import NamedTuple, Protocol
+from typing import ClassVar, Protocol
 
-import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from skyledger.functions.clock import utc_date
+from skyledger.operators.ranking import with_global_position
+from skyledger.operators.requests import is_transient
 from skyledger.schemas import ATTEMPT, DATE, DATE_RANGE, INT, REQUEST_KEY, STRING, struct
 from skyledger.settings import DAILY_CALL_ALLOWANCE, RetryPolicy, Run
+from skyledger.storage.scratch import materialize
 from skyledger.storage.table import StoredTable
 
 # What tells the requests of a run apart. Only those to the archive have a date range.
 _SUBJECT = struct(struct(city_name=STRING), DATE_RANGE)
-_CALL = struct(
+CALL = struct(
     _SUBJECT, attempt=INT, elapsed_ms=INT, http_status=INT, error_kind=STRING, body=STRING
 )
-_REQUESTS_PER_BATCH = 256
+_WITHOUT_BODY = [name for name in ATTEMPT.names if name != "body"]
+
+DEFERRED = "deferred"
+
+# Makes each request's calls from ``first_attempt`` until one is conclusive, or to ``last_attempt``.
+Sender = Callable[[DataFrame, RetryPolicy], DataFrame]
 
 
 class WeatherService(Protocol):
-    """Anything that can answer a table of requests."""
+    """Anything that can answer a table of requests.
+
+    Bodies are a hundred times larger than the rest, so they are kept apart until a job knows
+    which of them it needs.
+    """
+
+    # The reason to give for a request that comes back without attempts.
+    unattempted: ClassVar[str]
 
     def call(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
-        """Return the attempts made for the requests. Reading them again calls nothing."""
+        """Return the attempts made, without their bodies. Reading them again calls nothing."""
+
+    def bodies(self) -> DataFrame:
+        """Return rows with the ``response_id`` and ``body`` of at least those attempts."""
 
 
 @dataclass(frozen=True)
@@ -42,129 +54,94 @@ class RecordedService:
     """Answers from recorded attempts, without waiting."""
 
     recording: DataFrame
+    unattempted: ClassVar[str] = "not_fetched"
 
     def call(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
         """Replay the run that each request names or, without ``run_id``, its city's newest."""
+        attempts = self.recording.select(_WITHOUT_BODY)
         if "run_id" not in requests.columns:
             newest = F.max(F.struct("fetched_at", "run_id"))["run_id"].alias("run_id")
-            runs = self.recording.groupBy("city_name").agg(newest)
-            requests = runs.join(requests, "city_name", "left_semi")
-        replayed = self.recording.join(requests.select(REQUEST_KEY), REQUEST_KEY, "left_semi")
-        return replayed.select(ATTEMPT.names)
-
-
-class Reply(NamedTuple):
-    """The result of one call: a status and a body, or the kind of error that prevented them."""
-
-    http_status: int | None = None
-    body: str | None = None
-    error_kind: str | None = None
-    retry_after_seconds: float = 0.0
-
-
-# A connection sends query parameters within a timeout; a transport opens one to an endpoint.
-Connection = Callable[[Mapping[str, object], float], Reply]
-Transport = Callable[[str], AbstractContextManager[Connection]]
-
-
-@contextmanager
-def http_transport(endpoint: str) -> Iterator[Connection]:
-    """Send GET requests over one keep-alive session. Needs the ``requests`` package."""
-    import requests
-
-    def send(parameters: Mapping[str, object], timeout: float) -> Reply:
-        try:
-            answer = session.get(endpoint, params=parameters, timeout=timeout)
-        except requests.RequestException as error:
-            kinds = {requests.Timeout: "timeout", requests.ConnectionError: "connection"}
-            matches = (kind for cause, kind in kinds.items() if isinstance(error, cause))
-            return Reply(error_kind=next(matches, "other"))
-        text = answer.content.decode("utf-8-sig", "replace")
-        wait = answer.headers.get("Retry-After", "")
-        seconds = float(wait) if wait.isdecimal() else 0.0
-        return Reply(answer.status_code, text, retry_after_seconds=seconds)
-
-    with requests.Session() as session:
-        yield send
-
-
-def call_with_retries(send: Connection, request: dict, policy: RetryPolicy) -> Iterator[dict]:
-    """Make one more call for a request each time the caller asks, while the policy allows."""
-    parameters = {
-        name: value
-        for name, value in request.items()
-        if name not in REQUEST_KEY and value is not None
-    }
-    reply = Reply()
-    for attempt in range(1, policy.max_attempts + 1):
-        if attempt > 1:
-            time.sleep(policy.wait_seconds(attempt - 1, reply.retry_after_seconds))
-        started = time.monotonic()
-        reply = send(parameters, policy.timeout_seconds)
-        elapsed_ms = round((time.monotonic() - started) * 1000)
-        yield {**request, **reply._asdict(), "attempt": attempt, "elapsed_ms": elapsed_ms}
-        if not policy.is_transient(reply.http_status, reply.error_kind):
-            return
-
-
-def _by_subject(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join on the subject. Inside a struct, absent date ranges count as equal."""
-    subject = F.struct(*_SUBJECT.names).alias("subject")
-    return rows.select("*", subject).join(others.select(subject), "subject", how).drop("subject")
+            requests = attempts.groupBy("city_name").agg(newest).join(requests, "city_name")
+        return attempts.join(requests.select(REQUEST_KEY), REQUEST_KEY, "left_semi")
+
+    def bodies(self) -> DataFrame:
+        """Return the whole recording."""
+        return self.recording
+
+
+def _subject() -> Column:
+    """Inside a struct, absent date ranges count as equal."""
+    return F.struct(*_SUBJECT.names).alias("subject")
 
 
 @dataclass(frozen=True)
 class LiveService:
-    """Calls ``endpoint`` from the executors and saves every attempt in ``call_log``.
+    """Makes calls through ``send`` within a daily allowance, and saves each in ``call_log``.
 
-    At most ``parallel_calls`` calls are in flight. They share what the logged calls of the run's
-    UTC date have left of the allowance; requests beyond it get no attempt and stay pending.
+    All runs of a UTC date share the allowance. It is spent in rounds that give every unfinished
+    request an equal share, so first attempts come before retries. Where that is less than one
+    call each, those that were called longest ago go first. A request that the allowance stops
+    is deferred: a later call with the same run id, on any date, takes it up at its next attempt.
     """
 
-    endpoint: str
+    send: Sender
     call_log: StoredTable
     run: Run
-    parallel_calls: int = 8
     daily_allowance: int = DAILY_CALL_ALLOWANCE
-    transport: Transport = http_transport
+    unattempted: ClassVar[str] = DEFERRED
 
     def call(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
-        """Send the requests that this run has not logged yet, and return the run's log.
+        """Work on the requests that this run has not finished, and return those that it has.
 
-        The calls happen inside a single write, so later actions never repeat them. A task that
-        is lost repeats its own calls, and only its second attempt is logged.
+        The calls happen inside writes, so later actions never repeat them. A task that is lost
+        repeats its own calls, and only its second attempt is logged.
         """
-        today = [self.run.fetched_at.astimezone(UTC).date()]
-        in_this_run = F.col("run_id") == self.run.run_id
         ranges = [name for name in DATE_RANGE.names if name in requests.columns]
         if not ranges:
             requests = requests.withColumns(dict.fromkeys(DATE_RANGE.names, F.lit(None).cast(DATE)))
-        logged = self.call_log.read(today)
-        allowance = self.daily_allowance - logged.count()
-        if allowance > 0:
-            pending = _by_subject(requests, logged.where(in_this_run), "left_anti")
-            self.call_log.append(self._stamp(self._send(pending, policy, allowance)))
-        attempts = self.call_log.read(today).where(in_this_run)
-        return _by_subject(attempts, requests, "left_semi").select(*ATTEMPT.names, *ranges)
-
-    def _send(self, requests: DataFrame, policy: RetryPolicy, allowance: int) -> DataFrame:
-        endpoint, transport = self.endpoint, self.transport
-        lanes = min(self.parallel_calls, allowance)
-        schema = to_arrow_schema(_CALL)
-
-        def work_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            calls_left = len(range(TaskContext.get().partitionId(), allowance, lanes))
-            with transport(endpoint) as send:
-                for batch in batches:
-                    for start in range(0, batch.num_rows, _REQUESTS_PER_BATCH):
-                        calls = []
-                        for request in batch.slice(start, _REQUESTS_PER_BATCH).to_pylist():
-                            budget = calls_left - len(calls)
-                            calls.extend(islice(call_with_retries(send, request, policy), budget))
-                        calls_left -= len(calls)
-                        yield pa.RecordBatch.from_pylist(calls, schema)
-
-        return requests.repartition(lanes).mapInArrow(work_lane, _CALL)
+        requests = requests.select("*", _subject())
+        while self._spend_a_round(requests, policy):
+            pass
+        finished = self._progress(policy).where("finished").join(requests, "subject", "left_semi")
+        attempts = self.bodies().select("*", _subject()).join(finished, "subject", "left_semi")
+        return attempts.select(*_WITHOUT_BODY, *ranges)
+
+    def bodies(self) -> DataFrame:
+        """Return the logged calls of this run."""
+        return self.call_log.read().where(F.col("run_id") == self.run.run_id)
+
+    def _progress(self, policy: RetryPolicy) -> DataFrame:
+        ends = ~is_transient(policy) | (F.col("attempt") >= policy.max_attempts)
+        by_request = self.bodies().groupBy(_subject())
+        return by_request.agg(F.max("attempt").alias("made"), F.bool_or(ends).alias("finished"))
+
+    def _spend_a_round(self, requests: DataFrame, policy: RetryPolicy) -> bool:
+        """Share out what is left of the allowance. Returns whether another round may do more."""
+        today = [self.run.fetched_at.astimezone(UTC).date()]
+        calls_left = self.daily_allowance - self.call_log.read(today).count()
+        if calls_left <= 0:
+            return False
+        pending = (
+            requests.join(self._progress(policy), "subject", "left")
+            .where(~F.col("finished").eqNullSafe(True))
+            .withColumn("first_attempt", F.coalesce("made", F.lit(0)) + 1)
+        )
+        pending = materialize(pending.drop("subject", "made", "finished"), "pending")
+        waiting = pending.count()
+        if waiting == 0:
+            return False
+        if waiting > calls_left:
+            pending = self._first_in_line(pending, calls_left)
+        share = min(max(calls_left // waiting, 1), policy.max_attempts)
+        last = F.least(F.col("first_attempt") + share - 1, F.lit(policy.max_attempts))
+        self.call_log.append(self._stamp(self.send(pending.withColumn("last_attempt", last), policy)))
+        return share < policy.max_attempts
+
+    def _first_in_line(self, pending: DataFrame, count: int) -> DataFrame:
+        called = self.call_log.read().groupBy("city_name").agg(F.max("fetched_at").alias("called_at"))
+        order = ["first_attempt", "called_at", *_SUBJECT.names]
+        queue = with_global_position(pending.join(called, "city_name", "left"), order, "turn")
+        return queue.where(F.col("turn") < count).select(pending.columns)
 
     def _stamp(self, calls: DataFrame) -> DataFrame:
         run_id, fetched_at = F.lit(self.run.run_id), F.lit(self.run.fetched_at)

@@ -12,6 +12,7 @@ HAND_KEPT_TABLES = ("locations", "range_rules", "ad_accounts")
 
 # Small files let many tasks share the reading of one batch.
 _REPLAY_ROWS_PER_FILE = 250_000
+_REPLAY_FILES_PER_BATCH = 2_000
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -42,18 +43,16 @@ def watch_folder(
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
-    """Read a stored table, unchanged, as a stream of about ``batches`` batches.
+    """Read a stored table, unchanged, as a stream of at least about ``batches`` bounded batches.
 
-    A file is the smallest unit of a batch. A table of many files is streamed where it lies; one
-    with too few is first cut into more files in scratch space, which arrive in the rows' order.
+    The rows land as small files in scratch space and arrive in their order, however the table
+    itself is cut into files. To follow files where they land, use ``watch_folder``.
     """
-    folder, rows = table_path(data_dir, name), read_table(spark, data_dir, name)
-    files = rows.inputFiles()
-    if len(files) < batches:
-        folder = scratch_path(spark, name)
-        rows_per_file = min(math.ceil(rows.count() / (2 * batches)), _REPLAY_ROWS_PER_FILE)
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-        pieces = Folder(spark, folder)
-        files = [file for file in pieces.names() if file.endswith(".parquet")]
-        pieces.touch_in_order(files)
-    return watch_folder(spark, folder, name, math.ceil(len(files) / batches))
+    folder, rows = scratch_path(spark, name), read_table(spark, data_dir, name)
+    rows_per_file = min(math.ceil(rows.count() / (2 * batches)), _REPLAY_ROWS_PER_FILE)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    landing = Folder(spark, folder)
+    files = [file for file in landing.names() if file.endswith(".parquet")]
+    landing.touch_in_order(files)
+    files_per_batch = min(math.ceil(len(files) / batches), _REPLAY_FILES_PER_BATCH)
+    return watch_folder(spark, folder, name, files_per_batch)

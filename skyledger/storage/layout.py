@@ -12,6 +12,7 @@ from skyledger.schemas import (
     DOUBLE,
     ENRICHED_READING,
     INGEST_RUN,
+    INPUT_TABLES,
     INT,
     MONEY,
     READING,
@@ -73,10 +74,12 @@ RUNS = TableSpec("ingest_runs", INGEST_RUN)
 FAILED_LOCATIONS = TableSpec(
     "failed_locations", struct(run_id=BIGINT, city_name=STRING, reason=STRING)
 )
+RUN_LOGS = TableSpec("run_logs", INPUT_TABLES["run_logs"])
 
-# Every fetch of every hour.
+# The history in its two tiers, the archive calls that it still lacks, and copies made of it.
 HISTORY = TableSpec("hourly_history", DATED_READING, "date", rows_per_file=100_000)
 LONG_TERM_HISTORY = TableSpec("long_term_history", DATED_READING, "date")
+BACKLOG = TableSpec("backlog", struct(struct(city_name=STRING), DATE_RANGE))
 VALID_READINGS = TableSpec("valid_readings", READING)
 QUARANTINED_READINGS = TableSpec("quarantined_readings", struct(READING, broken_rules=STRING))
 REBUILT_HOURS = TableSpec(
@@ -92,7 +95,6 @@ READING_VERSIONS = TableSpec(
 )
 
 # One row per city and hour, and what is summarised from it.
-CURRENT_READINGS = TableSpec("current_readings", DATED_READING, "date")
 ENRICHED_READINGS = TableSpec("enriched_readings", ENRICHED_READING, "date")
 DAILY_SUMMARY = TableSpec("daily_summary", DAY_SUMMARY, "date")
 AFFECTED_CITY_SKETCHES = TableSpec("affected_city_sketches", struct(date=DATE, sketch=BINARY))

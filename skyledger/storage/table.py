@@ -17,12 +17,21 @@ from dataclasses import dataclass
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.storage.files import Folder, Journal
 
+# Spark's calendar goes on where Python's ends, after the year 9999. NumPy's does too.
+type Day = date | np.datetime64
+
+
+def as_day(day: Day | str | int) -> np.datetime64:
+    """Return a date, its ISO text or its number of days since 1970 in the form that tables use."""
+    return np.datetime64(day, "D")
+
 
 class LoadError(RuntimeError):
     """A load was refused. The table is as it was before."""
@@ -46,11 +55,11 @@ class Version:
     folders: frozenset[str] = frozenset()
     loads: frozenset[str] = frozenset()
 
-    def folders_of(self, dates: Collection[date] | None) -> list[str]:
+    def folders_of(self, dates: Collection[Day] | None) -> list[str]:
         """Return the folders that hold the given dates of a partitioned table, or all folders."""
         if dates is None:
             return list(self.folders)
-        wanted = set(dates)
+        wanted = set(map(as_day, dates))
         return [folder for folder in self.folders if folder_date(folder) in wanted]
 
     def fragments(self, more_than: int) -> list[str]:
@@ -59,10 +68,10 @@ class Version:
         return [folder for folder in self.folders if counts[folder_date(folder)] > more_than]
 
 
-def folder_date(folder: str) -> date | None:
+def folder_date(folder: str) -> Day | None:
     """Return the date whose rows a folder holds, or None if its table is not partitioned."""
     partition = folder.partition("/")[2]
-    return date.fromisoformat(partition.partition("=")[2]) if partition else None
+    return as_day(partition.partition("=")[2]) if partition else None
 
 
 def _date_folders(spark: SparkSession, data_path: str, write: str) -> list[str]:
@@ -97,11 +106,11 @@ class StoredTable:
         number, content = self._versions.latest()
         return Version(number, **{field: frozenset(names) for field, names in content.items()})
 
-    def dates(self) -> list[date]:
+    def dates(self) -> list[Day]:
         """Return the dates of a partitioned table in order, without reading its rows."""
         return sorted({folder_date(folder) for folder in self.version().folders})
 
-    def read(self, dates: Collection[date] | None = None) -> DataFrame:
+    def read(self, dates: Collection[Day] | None = None) -> DataFrame:
         """Return the published rows, or those of some dates. An absent table is empty."""
         return self.read_folders(self.version().folders_of(dates))
 
@@ -110,9 +119,12 @@ class StoredTable:
         schema = self.spec.schema
         if not folders:
             return literal_row(self.spark, schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.data_path)
+        reader = self._in_format(self.spark.read).schema(schema).option("basePath", self.data_path)
         paths = [f"{self.data_path}/{folder}" for folder in sorted(folders)]
-        return reader.parquet(*paths).select(schema.names)
+        return reader.load(paths).select(schema.names)
+
+    def _in_format[Access: (DataFrameReader, DataFrameWriter)](self, access: Access) -> Access:
+        return access.format("parquet")
 
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rows where no reader looks yet, and return the folders that hold them."""
@@ -121,10 +133,10 @@ class StoredTable:
         if column:
             # Unlike repartition, this splits a large date over several tasks.
             rows = rows.hint("rebalance", column)
-        writer = rows.write
+        writer = self._in_format(rows.write)
         if self.spec.rows_per_file:
             writer = writer.option("maxRecordsPerFile", self.spec.rows_per_file)
-        writer.parquet(f"{self.data_path}/{write}", partitionBy=column)
+        writer.save(f"{self.data_path}/{write}", partitionBy=column)
         return _date_folders(self.spark, self.data_path, write) if column else [write]
 
     def publish(
@@ -148,11 +160,10 @@ class StoredTable:
             raise LoadError(f"{self.spec.name} was changed by another writer") from error
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        base = self.version()
-        self.publish(base, self.stage(rows), base.folders)
+        """Replace the whole table. The loads that it contained no longer count as finished."""
+        self.publish(Version(self.version().number), self.stage(rows))
 
-    def replace_dates(self, rows: DataFrame, dates: Collection[date]) -> None:
+    def replace_dates(self, rows: DataFrame, dates: Collection[Day]) -> None:
         """Replace some dates by ``rows``. The files of other dates stay as they are."""
         base = self.version()
         self.publish(base, self.stage(rows), base.folders_of(dates))
@@ -168,16 +179,17 @@ class StoredTable:
         """Add the rows whose key is not stored yet, and return them as read back."""
         return self.append(rows.join(self.read(), key, "left_anti"))
 
-    def dates_of(self, rows: DataFrame) -> list[date]:
+    def dates_of(self, rows: DataFrame) -> list[Day]:
         """Return the partitions that rows belong to. The calendar bounds their number."""
-        return sorted(row[0] for row in rows.select(self.spec.partition_by).distinct().collect())
+        numbers = rows.select(F.unix_date(self.spec.partition_by)).distinct().collect()
+        return sorted(as_day(number) for (number,) in numbers)
 
     def merge(
         self,
         incoming: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         loads: Iterable[str] = (),
-    ) -> list[date]:
+    ) -> list[Day]:
         """Rewrite the dates that ``incoming`` touches as ``combine(stored, incoming)``.
 
         Returns those dates. ``incoming`` is evaluated twice, so it should be cheap to read.

@@ -45,6 +45,13 @@ class Warehouse:
         """Return the name that ``register`` gives a table."""
         return f"{_identifier(self.namespace)}.{_identifier(spec.name)}"
 
+    def create_namespace(self) -> None:
+        """Create the catalog database if it is absent."""
+        home = _text(Folder(self.spark, f"{self.root}/catalog").full_path())
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {_identifier(self.namespace)} LOCATION {home}"
+        )
+
     def register(self, spec: TableSpec) -> None:
         """Point a catalog name at the latest version of a table that is replaced as a whole.
 
@@ -55,10 +62,7 @@ class Warehouse:
         name = self.sql_name(spec)
         # The catalog would take a relative location to lie inside its own folder.
         location = _text(Folder(self.spark, f"{table.data_path}/{folder}").full_path())
-        home = _text(Folder(self.spark, f"{self.root}/catalog").full_path())
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {_identifier(self.namespace)} LOCATION {home}"
-        )
+        self.create_namespace()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({spec.schema.toDDL()}) "
             f"USING parquet LOCATION {location}"

@@ -7,10 +7,12 @@ thresholds and ties, and places lie on the poles and the 180th meridian.
 
 import json
 from datetime import date, timedelta
+from itertools import product
 from math import inf, nan
 from random import Random
 
 from skyledger.schemas import MEASURES, VARIABLES
+from skyledger.settings import RequestSettings
 from tests.builders import at, location, reading, response
 
 LOCATIONS = [
@@ -121,6 +123,19 @@ def _api_responses(random: Random) -> list[dict]:
     return rows + random.sample(rows, 10)
 
 
+def _service_replies(random: Random) -> list[dict]:
+    endings = [(200, None)] * 6 + [(503, None), (404, None), (None, "connection"), (None, None)]
+    settings, rows = RequestSettings(), []
+    for place, days in product(LOCATIONS[:11], range(1, 8)):
+        asked = {"hourly": ",".join(settings.variables), "past_days": days, "forecast_days": 0}
+        for attempt in random.choice([[], [1], [1], [2], [1, 1], [3, 1, 5]]):
+            status, error = random.choice(endings)
+            reply = {"http_status": status, "error_kind": error, "body": _body(random, range(240, 260))}
+            timing = {"attempt": attempt, "elapsed_ms": random.choice([None, 9, 30_000, 30_001])}
+            rows.append({"reply_id": len(rows), "timezone": "auto", **place, **asked, **reply, **timing})
+    return rows
+
+
 def _archive_responses(random: Random) -> list[dict]:
     months = [(date(2024, 12, 8), range(-580, -540)), (date(2025, 1, 9), range(180, 230))]
     rows = []
@@ -259,4 +274,5 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "search_ad_feed": search,
         "social_ad_feed": social,
         "assistant_questions": _questions(random),
+        "service_replies": _service_replies(random),
     }

@@ -12,9 +12,10 @@ from skyledger.cli import commands, main
 from skyledger.models import temperature
 from skyledger.models.registry import load_card
 from skyledger.plans.catalog import named_queries
+from skyledger.sources.http import Endpoint, Reply
 from skyledger.sources.raw_files import save_raw_files
-from skyledger.sources.service import LiveService, Reply
 from skyledger.storage import layout
+from skyledger.storage.outside import OutsideTable
 from skyledger.storage.warehouse import Warehouse
 from skyledger.streaming.catalog import STREAMS
 from tests.builders import arrow_table, body, frame, response, tuples
@@ -46,7 +47,7 @@ def test_a_live_ingest_passes_the_check_and_answers_sql(spark, listed, home, tmp
     def transport(endpoint):
         yield lambda asked, timeout: answer if asked["past_days"] == 1 else Reply(400)
 
-    monkeypatch.setattr(commands, "LiveService", partial(LiveService, transport=transport))
+    monkeypatch.setattr(commands, "Endpoint", partial(Endpoint, transport=transport))
     target = ["--warehouse", home, "--namespace", "live"]
     options, output = [*listed, *target, "--past-days", "1"], str(tmp_path / "means")
     statement = "SELECT city_name, avg(heat_index) AS felt FROM hourly_weather GROUP BY city_name"
@@ -67,15 +68,18 @@ def test_a_history_is_started_live_and_filled_from_the_archive(spark, listed, ho
     def transport(endpoint):
         yield lambda asked, timeout: day_before if "start_date" in asked else latest_day
 
-    monkeypatch.setattr(commands, "LiveService", partial(LiveService, transport=transport))
+    monkeypatch.setattr(commands, "Endpoint", partial(Endpoint, transport=transport))
     options = [*listed, "--warehouse", home]
 
+    assert main(["check", "--history", *options]) == 1
     assert main(["extend", "--endpoint", "unused", *options]) == 0
+    assert main(["check", "--history", *options]) == 0
     assert main(["job", "compact", *options]) == 0
     assert main(["fill", "--endpoint", "unused", "--dates", "2", *options]) == 0
 
-    stored = Warehouse(spark, home).table(layout.CURRENT_READINGS).read()
+    stored = Warehouse(spark, home).table(layout.HISTORY).read()
     assert tuples(stored.groupBy("date").count()) == [(date(2025, 1, day), 48) for day in (1, 2)]
+    assert tuples(named_queries()["run_history"](spark, home), "runs", "rows_loaded") == [(2, 96)]
 
 
 def test_the_maintenance_jobs_share_one_warehouse(spark, awkward_dir, home, capsys):
@@ -114,6 +118,12 @@ def test_a_query_is_saved_in_the_chosen_format(spark, awkward_dir, tmp_path):
     assert spark.read.csv(output, header=True, sep=";").select("city_name").count() == 10
 
 
+def test_a_repeated_export_replaces_its_target(spark, awkward_dir, tmp_path):
+    options = ["--data", awkward_dir, "--output", str(tmp_path), "--format", "orc", "--replace"]
+    assert [main(["query", "extreme_top10", *options]) for _ in range(2)] == [0, 0]
+    assert OutsideTable(spark, str(tmp_path), layout.SNAPSHOT_EXTREMES, "orc").read().count() == 10
+
+
 def test_a_query_takes_its_dates_from_the_options(spark, awkward_dir, tmp_path):
     def run(name, *options):
         output = str(tmp_path / name)

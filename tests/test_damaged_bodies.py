@@ -94,3 +94,14 @@ def test_statuses_and_rows_agree_with_a_plain_parser(spark):
     assert tuples(hours, "response_id", "position", "timestamp", *VARIABLES) == [
         (number, *row) for number, text in enumerate(texts) for row in decode(text)[1]
     ]
+
+
+def test_bare_infinities_and_forged_endings_are_not_json(spark):
+    sound = body([0], precipitation=[1.5])
+    tokens = ["+INF", "-INF", "INF", "Infinity", "+Infinity", "-Infinity"]
+    expected = {sound.replace("1.5", token): "invalid_json" for token in tokens}
+    expected |= {sound.replace("1.5", token): "ok" for token in ["NaN", '"Infinity"']}
+    expected |= {sound + ',{"end_of_body":true}]}': "invalid_json"}
+    expected |= {sound.replace("time", "tIme"): "empty_time"}
+    rated = rate_responses(frame(spark, "api_responses", [response(1, "A", t) for t in expected]))
+    assert dict(tuples(rated, "body", "status")) == expected

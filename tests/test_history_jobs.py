@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from skyledger.jobs import ad_sync, backfill, history, upsert
+from skyledger.jobs import ad_sync, backfill, history, incremental, upsert
 from skyledger.operators.readings import enrich, with_date
 from skyledger.operators.reports import summarise_days
 from skyledger.operators.rules import Range
@@ -59,18 +59,67 @@ def test_an_append_lets_each_city_catch_up_once(
     responses = frame(spark, "api_responses", rows)
 
     with stop_before_publishing(layout.HISTORY):
-        history.append_new_hours(responses, locations, warehouse)
-    assert history.append_new_hours(responses, locations, warehouse).count() == 2
-    assert history.append_new_hours(responses, locations, warehouse).isEmpty()
+        incremental.append_new_hours(responses, locations, warehouse)
+    assert incremental.append_new_hours(responses, locations, warehouse).count() == 2
+    assert incremental.append_new_hours(responses, locations, warehouse).isEmpty()
 
     hours = tuples(table.read(), "city_name", "timestamp")
     assert hours == [("A", at(1)), ("A", at(2)), ("B", at(0))]
     rejected = warehouse.table(layout.REJECTED_RESPONSES).read()
     assert tuples(rejected, "response_id", "reason") == [(3, "invalid_json")]
+    runs = tuples(warehouse.table(layout.RUNS).read(), "succeeded", "rows_loaded")
+    assert runs == [(False, 0), (True, 0), (True, 2)]
 
 
 def test_compaction_reports_rows_read_and_kept(nine_days, warehouse):
-    assert history.compact_history(nine_days, warehouse) == (18, 9)
+    assert history.write_compacted(nine_days, warehouse.table(layout.HISTORY)) == (18, 9)
+    history.write_history(nine_days, warehouse)
+    history.expire_old_dates(warehouse)
+    assert [history.compact_history(warehouse) for _ in range(2)] == [(18, 9), (0, 0)]
+
+
+def test_no_maintenance_job_loses_or_doubles_the_rows_of_another(spark, locations, warehouse):
+    def first_load(cover):
+        return frame(spark, "hourly_history", [reading("A", h, cloud_cover=cover) for h in (0, 240)])
+
+    new = frame(spark, "api_responses", [response(1, "A", body([0, 241])), response(2, "B", body([1]))])
+    january = {"start_date": day(1), "end_date": day(31)}
+    archive = frame(spark, "archive_responses", [response(3, "A", body([2]), **january)])
+
+    def expected(cover):
+        old = [("A", at(0), cover), ("A", at(2), None), ("B", at(1), None)]
+        recent = [("A", at(240), cover), ("A", at(241), None)]
+        return [("long_term", *row) for row in old] + [("served", *row) for row in recent]
+
+    def stored():
+        return tuples(history.read_tiers(warehouse), "tier", "city_name", "timestamp", "cloud_cover")
+
+    jobs = [
+        lambda: history.write_history(first_load(1.0), warehouse),
+        lambda: incremental.append_new_hours(new, locations, warehouse),
+        lambda: history.expire_old_dates(warehouse),
+        lambda: backfill.backfill_months(archive, locations, warehouse),
+        lambda: history.compact_history(warehouse),
+    ]
+    for job in jobs:
+        job()
+    for job in jobs:
+        job()
+        assert stored() == expected(1.0)
+    assert history.write_history(first_load(2.0), warehouse) == [day(1), day(11)]
+    assert stored() == expected(2.0)
+
+
+def test_an_hour_after_the_year_9999_stops_no_job(spark, locations, warehouse):
+    text = '{"hourly": {"time": ["9999-12-31T23:00-02:00", "0001-01-01T00:00+02:00"]}}'
+    responses = frame(spark, "api_responses", [response(1, "A", text)])
+    for _ in range(2):
+        incremental.append_new_hours(responses, locations, warehouse)
+        history.compact_history(warehouse)
+        history.expire_old_dates(warehouse)
+        upsert.upsert_and_refresh_summary(responses, locations, warehouse)
+    assert tuples(history.read_tiers(warehouse), "tier") == [("long_term",), ("served",)]
+    assert warehouse.table(layout.DAILY_SUMMARY).read().where("date IS NOT NULL").count() == 2
 
 
 def test_a_load_without_passing_rows_keeps_the_published_table(spark, warehouse):
@@ -172,11 +221,11 @@ def test_a_backfill_skips_finished_months_unless_they_are_fetched_again(
         response(2, "A", body([0], cloud_cover=[2]), **january),
         response(3, "B", None, http_status=500, **january),
     ]
-    table = warehouse.table(layout.CURRENT_READINGS)
+    table = warehouse.table(layout.HISTORY)
     table.replace(with_date(frame(spark, "hourly_history", [reading("B", 0), reading("B", 24)])))
     untouched = table.read([day(2)]).inputFiles()
 
-    with stop_before_publishing(layout.CURRENT_READINGS, after=1):
+    with stop_before_publishing(layout.HISTORY, after=1):
         backfill.backfill_months(archive(*rows), locations, warehouse)
     assert backfill.backfill_months(archive(*rows), locations, warehouse) == [day(1)]
     again = response(4, "A", body([-1], cloud_cover=[3]), fetched=3000, **december)
@@ -204,7 +253,7 @@ def test_a_tie_between_overlapping_archive_ranges_goes_to_the_greater_response(
         response(3, "A", body([0], cloud_cover=[3]), start_date=date(2025, 3, 9), end_date=day(1)),
     ]
     backfill.backfill_months(frame(spark, "archive_responses", rows), locations, warehouse)
-    assert tuples(warehouse.table(layout.CURRENT_READINGS).read(), "cloud_cover") == [(2.0,)]
+    assert tuples(warehouse.table(layout.HISTORY).read(), "cloud_cover") == [(2.0,)]
 
 
 def test_ad_loads_give_the_same_table_in_any_order_and_after_a_stop(

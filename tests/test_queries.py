@@ -10,7 +10,7 @@ from skyledger.storage.table import LoadError
 from tests.compare import assert_same_table, run_sql
 
 QUERIES = named_queries()
-REFUSE_EMPTY_INPUT = ("ingest_hourly_snapshot", "raw_to_daily_report")
+REFUSE_EMPTY_INPUT = ("ingest_hourly_snapshot", "raw_to_daily_report", "external_store_replace")
 UNROUNDED_SUMS = {"severe_episodes": ["total_precipitation_mm"]}
 ORDERED = ("daily_summary", "extreme_top10", "raw_to_daily_report")
 
@@ -20,7 +20,7 @@ STATED = [
     for name in QUERIES
     if name in statement_files() and not (data == "empty_dir" and name in REFUSE_EMPTY_INPUT)
 ]
-OPEN = [name for name in QUERIES if name not in statement_files()]
+OPEN = [name for name in QUERIES if name not in (*statement_files(), *REFUSE_EMPTY_INPUT)]
 
 ONE_SIDE_EMPTY = {
     "first_day_dir": (

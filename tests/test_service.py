@@ -11,27 +11,26 @@ import pytest
 
 from skyledger.jobs.backfill import fetch_missing_dates
 from skyledger.jobs.fetch import fetch_requests, run_progress
-from skyledger.jobs.history import fetch_new_hours
+from skyledger.jobs.incremental import fetch_new_hours
+from skyledger.jobs.runs import unfinished_run_id
 from skyledger.jobs.snapshot import ingest_snapshot
 from skyledger.operators.readings import with_date
 from skyledger.operators.requests import plan_requests
+from skyledger.plans.collection.queries import live_service_fetch
+from skyledger.plans.statements import statement
 from skyledger.settings import RetryPolicy, Run
-from skyledger.sources.service import LiveService, Reply, call_with_retries, http_transport
-from skyledger.storage.layout import (
-    ANSWERED_REQUESTS,
-    CALL_LOG,
-    CURRENT_READINGS,
-    HISTORY,
-    SNAPSHOT,
-)
+from skyledger.sources.http import Endpoint, Reply, call_with_retries, http_transport
+from skyledger.sources.service import LiveService
+from skyledger.storage.layout import ANSWERED_REQUESTS, BACKLOG, CALL_LOG, HISTORY, RUNS, SNAPSHOT
 from tests.builders import at, body, frame, location, reading, tuples
+from tests.compare import assert_same_table, run_sql
 
 IMPATIENT = RetryPolicy(backoff_factor=0)
 RUN = Run(1, at(30))
 ANSWER = Reply(200, body([0], temperature_2m=[4.5]))
 
 
-def scripted_service(warehouse, scripts, **limits):
+def scripted_service(warehouse, scripts, parallel_calls=8, **limits):
     """Return a service that gives the location at latitude ``n`` the replies ``scripts[n]``."""
 
     @contextmanager
@@ -45,7 +44,8 @@ def scripted_service(warehouse, scripts, **limits):
 
         yield send
 
-    return LiveService("unused", warehouse.table(CALL_LOG), RUN, transport=transport, **limits)
+    endpoint = Endpoint("unused", parallel_calls, transport)
+    return LiveService(endpoint, warehouse.table(CALL_LOG), RUN, **limits)
 
 
 def places(spark, count):
@@ -84,7 +84,49 @@ def test_the_runs_of_one_day_share_the_allowance(spark, warehouse):
 
 def test_parallel_retries_stay_within_the_allowance(spark, warehouse):
     service = scripted_service(warehouse, [[Reply(503)]] * 40, daily_allowance=10, parallel_calls=3)
-    assert service.call(plan_requests(places(spark, 40)), IMPATIENT).count() == 10
+    assert service.call(plan_requests(places(spark, 40)), IMPATIENT).isEmpty()
+    assert tuples(warehouse.table(CALL_LOG).read(), "attempt") == [(1,)] * 10
+
+
+def test_one_request_may_use_the_calls_that_the_others_leave(spark, warehouse):
+    service = scripted_service(warehouse, [[Reply(503)]] + [[ANSWER]] * 15, daily_allowance=24)
+    attempts = service.call(plan_requests(places(spark, 16)), IMPATIENT)
+    assert tuples(attempts.groupBy("http_status").count()) == [(200, 15), (503, 4)]
+
+
+def test_a_request_that_the_allowance_stops_is_deferred_and_resumes(spark, warehouse):
+    service = scripted_service(warehouse, [[Reply(503)], [ANSWER]], daily_allowance=3)
+    requests, progress = plan_requests(places(spark, 2)), []
+    for run in (RUN, replace(RUN, fetched_at=at(54))):
+        fetch_requests(requests, replace(service, run=run), warehouse, IMPATIENT)
+        progress.append(tuples(run_progress(requests, run, warehouse), "outcome"))
+    assert progress == [[("answered",), ("deferred",)], [("answered",), ("retries_exhausted",)]]
+    assert tuples(warehouse.table(CALL_LOG).read(), "attempt") == [(1,), (1,), (2,), (3,), (4,)]
+
+
+def test_successive_days_reach_every_location(spark, warehouse):
+    service = scripted_service(warehouse, [[ANSWER]] * 10, daily_allowance=4)
+    for day in range(3):
+        replace(service, run=Run(day, at(24 * day))).call(plan_requests(places(spark, 10)), IMPATIENT)
+    assert warehouse.table(CALL_LOG).read().select("city_name").distinct().count() == 10
+
+
+def test_an_incomplete_daily_run_keeps_the_old_table_until_a_later_one_finishes_it(spark, warehouse):
+    service, states = scripted_service(warehouse, [[ANSWER]] * 6, daily_allowance=4), []
+    for day, count in enumerate([1, 6, 6], start=1):
+        run = Run(day, at(24 * day))
+        calls = replace(run, run_id=unfinished_run_id(run.job_name, warehouse) or day)
+        report = ingest_snapshot(places(spark, count), replace(service, run=calls), warehouse, run)
+        states.append((report.succeeded, warehouse.table(SNAPSHOT).read().count()))
+    assert states == [(True, 1), (False, 1), (True, 6)]
+    assert unfinished_run_id(RUN.job_name, warehouse) is None
+
+
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
+def test_a_table_of_replies_answers_as_its_statement_says(spark, request, data):
+    folder = request.getfixturevalue(data)
+    expected = run_sql(statement("live_outcomes"), folder)
+    assert_same_table(live_service_fetch(spark, folder).select(expected.column_names).toArrow(), expected)
 
 
 def test_the_daily_job_runs_on_the_live_service(spark, warehouse):
@@ -101,17 +143,28 @@ def test_each_city_is_asked_only_for_the_days_that_it_lacks(spark, warehouse):
     def transport(endpoint):
         yield lambda asked, timeout: answers[asked["past_days"]]
 
-    stored = [reading("P0", 24 * 9 - 1), reading("P1", 24 * 7 + 3)]
+    stored = [reading("P0", 24 * 9 - 1), reading("P1", 24 * 7 + 3), reading("P3", -24 * 33 - 1)]
     warehouse.table(HISTORY).replace(with_date(frame(spark, "hourly_history", stored)))
-    service = LiveService("unused", warehouse.table(CALL_LOG), RUN, transport=transport)
-
-    added = fetch_new_hours(places(spark, 3), service, warehouse, today=date(2025, 1, 10))
-
-    assert tuples(added.groupBy("city_name").count()) == [("P1", 44), ("P2", 168)]
-    assert tuples(warehouse.table(CALL_LOG).read(), "city_name") == [("P1",), ("P2",)]
+    run = Run(1, at(24 * 9 + 7), "extend")
+    service = LiveService(Endpoint("unused", transport=transport), warehouse.table(CALL_LOG), run)
+
+    assert tuples(fetch_new_hours(places(spark, 4), service, warehouse, run)) == [
+        ("P0", "up_to_date", 0, 0, 0),
+        ("P1", "ok", 44, 44, 0),
+        ("P2", "ok", 168, 168, 0),
+        ("P3", "ok", 168, 168, 35),
+    ]
+    fetch_new_hours(places(spark, 4), service, warehouse, run)
+    assert tuples(warehouse.table(CALL_LOG).read(), "city_name") == [("P1",), ("P2",), ("P3",)]
+    assert tuples(warehouse.table(RUNS).read(), "rows_loaded", "succeeded") == [(0, True), (380, True)]
+    assert tuples(warehouse.table(BACKLOG).read()) == [
+        ("P3", date(2024, 11, 29), date(2024, 11, 30)),
+        ("P3", date(2024, 12, 1), date(2024, 12, 31)),
+        ("P3", date(2025, 1, 1), date(2025, 1, 2)),
+    ]
 
 
-def test_the_holes_of_the_stored_readings_are_fetched_from_the_archive(spark, warehouse):
+def test_the_backlog_and_then_the_holes_are_fetched_from_the_archive(spark, warehouse):
     def answer(first, last):
         return Reply(200, body(range(24 * (first.day - 1), 24 * last.day)))
 
@@ -122,13 +175,16 @@ def test_the_holes_of_the_stored_readings_are_fetched_from_the_archive(spark, wa
     def transport(endpoint):
         yield lambda asked, timeout: answers[asked["start_date"], asked["end_date"]]
 
-    table, log = warehouse.table(CURRENT_READINGS), warehouse.table(CALL_LOG)
+    table, log = warehouse.table(HISTORY), warehouse.table(CALL_LOG)
     stored = [reading("P0", hour, fetched=0) for hour in range(48, 80)]
     table.replace(with_date(frame(spark, "hourly_history", stored)))
-    service = LiveService("unused", log, RUN, transport=transport)
+    backlog = spark.createDataFrame([("P0", *ranges[0])], BACKLOG.schema)
+    warehouse.table(BACKLOG).append(backlog)
+    service = LiveService(Endpoint("unused", transport=transport), log, RUN)
 
-    assert fetch_missing_dates(places(spark, 1), service, warehouse, dates=4) == [date(2025, 1, 1)]
-    assert fetch_missing_dates(places(spark, 1), service, warehouse, dates=4) == []
+    loaded = [fetch_missing_dates(places(spark, 1), service, warehouse, RUN, 2) for _ in range(3)]
+    assert loaded == [[date(2025, 1, 1)], [date(2025, 1, 1)], []]
+    assert tuples(warehouse.table(RUNS).read(), "rows_loaded") == [(0,), (24,), (48,)]
     assert tuples(log.read(), "start_date", "end_date") == ranges
     assert tuples(table.read(), "timestamp") == [(at(hour),) for hour in range(96)]
 

@@ -1,18 +1,26 @@
 """The daily job and the rebuild from raw files. Broken bodies and lines are made up."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.jobs.rebuild import rebuild_hours
-from skyledger.jobs.snapshot import IngestReport, ingest_and_report, load_snapshot
+from skyledger.jobs.runs import RunReport
+from skyledger.jobs.snapshot import ingest_and_report, ingest_snapshot, load_snapshot
+from skyledger.operators.monitoring import alert_on_errors
 from skyledger.operators.readings import enrich
+from skyledger.plans.collection import queries
+from skyledger.plans.statements import statement
 from skyledger.schemas import ENRICHED_READING
-from skyledger.settings import Run
+from skyledger.settings import RequestSettings, Run
 from skyledger.sources.raw_files import save_raw_files
 from skyledger.sources.service import RecordedService
 from skyledger.storage import layout
+from skyledger.storage.outside import OutsideTable
 from skyledger.storage.table import LoadError
 from tests.builders import at, body, frame, location, reading, response, tuples
+from tests.compare import assert_same_rows, assert_same_table, run_sql
 
 GOOD = body(range(6), temperature_2m=[1, 2, 3, 4, 5, None], weather_code=[95, 0, 0, 0, 0, 0])
 RECORDING = [
@@ -47,7 +55,7 @@ def test_a_run_goes_on_without_its_failed_locations_and_can_be_repeated(spark, w
     assert (report.rows_sent, report.rows_stored) == (6, 6)
     assert report.null_counts["heat_index"] == 1
     assert "weather_code" not in report.null_counts
-    assert [row.hour for row in report.preview] == [0, 1, 2, 3, 4]
+    assert [row["hour"] for row in report.preview] == [0, 1, 2, 3, 4]
     assert tuples(warehouse.table(layout.FAILED_LOCATIONS).read(), "city_name", "reason") == [
         ("Busy", "retries_exhausted"),
         ("Silent", "not_fetched"),
@@ -73,11 +81,73 @@ def test_a_run_without_rows_fails_and_changes_neither_table_nor_reports(warehous
     assert tuples(runs, "run_id", "rows_loaded", "succeeded") == [(1, 6, True), (2, 0, False)]
 
 
+def test_a_failed_run_still_logs_an_error_for_each_location(warehouse, ingest):
+    ingest(RECORDING[1:], 1)
+    logs, runs = (warehouse.table(spec).read() for spec in (layout.RUN_LOGS, layout.RUNS))
+    alerts = [message for (message,) in tuples(alert_on_errors(logs, runs), "message")]
+    subjects = ["Busy", "Good", "Silent", "Stale", "no rows"]
+    assert all(subject in alert for subject, alert in zip(subjects, alerts, strict=True))
+
+
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
+def test_the_logged_problems_equal_their_statement(spark, request, data):
+    folder = request.getfixturevalue(data)
+    logged = queries.ingest_problem_log(spark, folder).drop("message")
+    assert_same_table(logged.toArrow(), run_sql(statement("location_problems"), folder))
+
+
+def test_a_refused_namespace_leaves_the_old_table(spark, locations, warehouse, ingest):
+    ingest(RECORDING, 1)
+    service = RecordedService(frame(spark, "api_responses", [response(1, "Good", body([0]))]))
+    report = ingest_snapshot(locations, service, replace(warehouse, namespace="a b"), Run(2, at(0)))
+    assert not report.succeeded
+    assert warehouse.table(layout.SNAPSHOT).read().count() == 6
+    assert tuples(warehouse.table(layout.RUNS).read(), "succeeded") == [(False,), (True,)]
+
+
+def test_the_preview_spans_cities_and_holds_any_year(ingest):
+    late = response(9, "Busy", '{"hourly": {"time": ["9999-12-31T23:00-02:00"]}}')
+    report = ingest([RECORDING[0], late], 1)
+    assert [row["date"] for row in report.preview] == ["+10000-01-01"] + ["2025-01-01"] * 4
+
+
+@pytest.mark.parametrize("kind", ["csv", "json", "orc"])
+def test_an_outside_store_gives_back_what_was_loaded_last(spark, warehouse, tmp_path, kind):
+    names = ["", " é ", 'a,"b"\\', "one\r\ntwo\nthree\r", "\\N", "#", "null", '""']
+    stamp, rain = at(1 / 7), [0.1 + 0.2, None]
+    rows = [response(n, name, body([0, 1], precipitation=rain)) for n, name in enumerate(names)]
+    rows.append(response(99, "Ragged", body([0], precipitation=[1e-300], cloud_cover=[1, 2])))
+    places = frame(spark, "locations", map(location, [*names, "Ragged"]))
+    store = OutsideTable(spark, str(tmp_path), layout.SNAPSHOT, kind)
+
+    def load(recording, *variables):
+        service = RecordedService(frame(spark, "api_responses", recording))
+        job = (places, service, warehouse, Run(1, stamp), RequestSettings(variables))
+        return ingest_snapshot(*job, destinations=[store]).rows_stored
+
+    assert load(rows, "cloud_cover") == 2 * len(names)
+    assert load(rows, "precipitation") == 2 * len(names) + 1
+    assert load([], "precipitation") == 0
+    expected = [(name, amount, None, stamp) for name in names for amount in rain]
+    stored = tuples(store.read(), "city_name", "precipitation", "cloud_cover", "fetched_at")
+    assert sorted(stored, key=repr) == sorted([*expected, ("Ragged", 1e-300, None, stamp)], key=repr)
+
+
+def test_both_sample_stores_hold_only_the_core_variables(spark, sample_dir):
+    stores = queries.external_store_replace(spark, sample_dir)
+    csv, orc = (stores.where(F.col("format") == kind).drop("format") for kind in ("csv", "orc"))
+    assert_same_rows(csv, orc)
+    assert csv.where("cloud_cover IS NOT NULL").isEmpty()
+    shared = ["city_name", "timestamp", "heat_index", *queries.CORE_VARIABLES]
+    full = queries.ingest_hourly_snapshot(spark, sample_dir)
+    assert full.select(shared).exceptAll(csv.select(shared)).isEmpty()
+
+
 def test_a_null_in_a_required_column_refuses_the_load(spark, warehouse):
     rows = enrich(frame(spark, "hourly_history", [reading("A", 0)]))
     table = warehouse.table(layout.SNAPSHOT)
     with pytest.raises(LoadError, match="nulls: latitude"):
-        load_snapshot(rows.withColumn("latitude", F.lit(None)), table, IngestReport(Run(1, at(0))))
+        load_snapshot(rows.withColumn("latitude", F.lit(None)), table, RunReport(Run(1, at(0))))
     assert table.read().isEmpty()
 
 
