@@ -1,6 +1,5 @@
 """Groups of cities with similar weather, so that reports can compare like with like."""
 
-import math
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -16,7 +15,6 @@ from skyledger.storage.warehouse import Warehouse
 NAME = "climate_clusters"
 VARIABLES = ("temperature_2m", "relative_humidity_2m", "precipitation", "wind_speed_10m")
 FEATURES = ("mean_temp", "stddev_temp", "mean_humidity", "mean_precipitation", "mean_wind")
-CITIES_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -75,12 +73,13 @@ def _best_fit(points: DataFrame, groups: int, restarts: int) -> KMeansModel:
 
 
 def train(
-    readings: DataFrame, warehouse: Warehouse, groups: int = 6, restarts: int = 2
+    readings: DataFrame, warehouse: Warehouse, groups: int = 6, restarts: int = 2, shards: int = 16
 ) -> DataFrame:
     """Fit and save the groups, and return each city's ``cluster`` and ``distance`` to its mean.
 
-    K-means draws its seeds per partition, so the profiles are laid out by name alone. Groups are
-    numbered in the order of their centres, the coldest first.
+    K-means draws its seeds per partition, so the profiles are dealt by name into a set number of
+    ``shards``, whatever their count or the cluster's size. Groups are numbered in the order of
+    their centres, the coldest first.
     """
     profiles = materialize(profile_cities(readings), "profiles")
     count, means, stddevs = profiles.select(
@@ -91,7 +90,7 @@ def train(
 
     model = ClimateModel(means, stddevs, centres=[])
     points = profiles.withColumn("features", array_to_vector(model.standardised()))
-    by_name = points.repartition(math.ceil(count / CITIES_PER_TASK), "city_name")
+    by_name = points.repartition(shards, "city_name")
     with cached(by_name.sortWithinPartitions("city_name")) as laid_out:
         fitted = _best_fit(laid_out, groups, restarts)
     members = fitted.transform(points)

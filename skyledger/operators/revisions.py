@@ -10,9 +10,6 @@ from skyledger.operators.readings import PRECEDENCE, with_finite_measures
 from skyledger.schemas import HOUR_KEY, MEASURES, VARIABLES
 from skyledger.storage.scratch import materialize
 
-# The most cities whose hours are split over several tasks. The others are just as exact.
-MAX_CROWDED_CITIES = 10_000
-
 
 def audit_revisions(history: DataFrame) -> DataFrame:
     """Compare the first and the last fetch of the hours that were fetched more than once."""
@@ -64,57 +61,27 @@ def measure_load_delays(history: DataFrame) -> DataFrame:
     )
 
 
-def _crowded_cities(history: DataFrame, crowded_from: int) -> list[str]:
-    """Return the cities in which a single hour has at least ``crowded_from`` rows."""
-
-    def cities_with_large(rows: DataFrame, group: list[str]) -> list[str]:
-        sizes = rows.groupBy(group).count().where(F.col("count") >= crowded_from)
-        cities = sizes.groupBy("city_name").agg(F.max("count").alias("rows"))
-        return [row.city_name for row in cities.orderBy(F.desc("rows")).take(MAX_CROWDED_CITIES)]
-
-    large = cities_with_large(history, ["city_name"])
-    if not large:
-        return []
-    return cities_with_large(history.where(F.col("city_name").isin(large)), HOUR_KEY)
-
-
-def build_versions(history: DataFrame, crowded_from: int = 250_000) -> DataFrame:
+def build_versions(history: DataFrame) -> DataFrame:
     """Return one row for each stretch of fetches in which an hour's nine values stay the same.
 
-    A city that is refreshed on demand can have any number of fetches per hour. Where an hour has
-    ``crowded_from`` rows, the city's versions are built per hour of fetch time and then stitched
-    together, so that no task has to sort all fetches of one hour.
+    A city that is refreshed on demand can have any number of fetches per hour. Versions are built
+    per hour of fetch time and then stitched together, so no task sorts all fetches of one hour.
     """
-    crowded = _crowded_cities(history, crowded_from)
-    rows, is_crowded = with_finite_measures(history), F.col("city_name").isin(crowded)
-    versions = _versions_within(rows.where(~is_crowded), HOUR_KEY)
-    if crowded:
-        fetch_key = [*HOUR_KEY, "fetched_at"]
-        fetches = first_per_group(rows.where(is_crowded), fetch_key, _fetch_order()[1:])
-        blocks = fetches.withColumn("block", period_number("fetched_at", HOUR))
-        pieces = materialize(_versions_within(blocks, [*HOUR_KEY, "block"]), "versions")
-        versions = versions.unionByName(_stitch(pieces))
+    order = [F.desc(name) for name in PRECEDENCE[1:]]
+    fetches = first_per_group(with_finite_measures(history), [*HOUR_KEY, "fetched_at"], order)
+    blocks = fetches.withColumn("block", period_number("fetched_at", HOUR))
+    versions = _stitch(materialize(_versions_within(blocks, [*HOUR_KEY, "block"]), "versions"))
     return versions.select(*HOUR_KEY, "version", "valid_from", "valid_to", "fetches", "values.*")
 
 
-def _fetch_order() -> list[Column]:
-    """Order an hour's rows by fetch, with the row that counts for a fetch first."""
-    return [F.asc("fetched_at"), *[F.desc(name) for name in PRECEDENCE[1:]]]
-
-
-def _versions_within(rows: DataFrame, group: list[str]) -> DataFrame:
-    """Build the versions of each group. All three windows share one shuffle and one sort."""
-    in_order = Window.partitionBy(group).orderBy(_fetch_order())
+def _versions_within(fetches: DataFrame, group: list[str]) -> DataFrame:
+    """Build the versions of each group. All windows share one shuffle and one sort."""
+    in_order = Window.partitionBy(group).orderBy("fetched_at")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     values = F.struct(*VARIABLES)
-
-    def repeats(column: Column) -> Column:
-        return F.lag(column).over(in_order).eqNullSafe(column)
-
-    fetches = rows.withColumn("tied", repeats(F.col("fetched_at"))).where("NOT tied")
     numbered = fetches.withColumns(
         {
-            "unchanged": repeats(values),
+            "unchanged": F.lag(values).over(in_order).eqNullSafe(values),
             "number": F.row_number().over(in_order),
             "end": F.count("*").over(whole) + 1,
         }

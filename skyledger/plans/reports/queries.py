@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import extremes, reports, sketches, trends
-from skyledger.operators.readings import between_dates, current_readings
+from skyledger.operators.readings import current_readings
 from skyledger.plans.inputs import Inputs
 from skyledger.schemas import DAY_KEY, MEASURES
 from skyledger.storage.layout import AFFECTED_CITY_SKETCHES
@@ -19,7 +19,7 @@ def daily_summary(
     spark: SparkSession, data_dir: str, first: date | None = None, last: date | None = None
 ) -> DataFrame:
     """Temperature, humidity, precipitation, wind, severe hours and heat index per city and day."""
-    history = between_dates(Inputs(spark, data_dir).table("hourly_history"), first, last)
+    history = Inputs(spark, data_dir).history(first, last)
     return reports.summarise_days(current_readings(history)).orderBy(DAY_KEY)
 
 
@@ -32,8 +32,8 @@ def extreme_top10(
     spark: SparkSession, data_dir: str, first: date | None = None, last: date | None = None
 ) -> DataFrame:
     """The ten most extreme hours of all cities."""
-    history = between_dates(Inputs(spark, data_dir).table("hourly_history"), first, last)
-    return extremes.top_current_extremes(history)
+    history = Inputs(spark, data_dir).history(first, last)
+    return extremes.top_extremes(current_readings(history))
 
 
 def extreme_top_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
