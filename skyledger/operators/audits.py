@@ -29,6 +29,15 @@ def total(count: Column | str) -> Column:
     return F.coalesce(F.sum(count), F.lit(0))
 
 
+def greatest_of(summary: DataFrame, column: str) -> Column:
+    """Return the greatest value of a column of an aggregate that the query also uses itself.
+
+    The subquery takes all columns, so both uses have the same plan and share its shuffle.
+    """
+    others = [name for name in summary.columns if name != column]
+    return summary.select(F.max(F.struct(column, *others))[column]).scalar()
+
+
 def audit_nulls(rows: DataFrame) -> DataFrame:
     """Count the nulls of each column that has any."""
 
@@ -119,10 +128,11 @@ def check_freshness(
     max_age_hours: float = STALE_AFTER_HOURS,
 ) -> DataFrame:
     """Tell for each location, and for the table, whether its last load is too old or missing."""
-    stamp, table_stamp = F.col("last_fetched_at"), history.select(F.max("fetched_at")).scalar()
-    latest = history.groupBy("city_name").agg(
+    cities = history.where(F.isnotnull("city_name")).groupBy("city_name")
+    latest = cities.agg(
         F.max("fetched_at").alias("last_fetched_at"), F.max("timestamp").alias("last_timestamp")
     )
+    stamp, table_stamp = F.col("last_fetched_at"), greatest_of(latest, "last_fetched_at")
     return (
         locations.select("city_name")
         .join(latest, "city_name", "left")

@@ -86,16 +86,16 @@ def clip_outliers(
     single value and one pass is enough. Where a cut runs through a bin, Spark applies it to the
     values themselves and that series takes another pass, so the result is always exact.
     """
-    values = readings.unpivot("city_name", list(variables), "variable_name", "value").dropna()
-    passes, remaining = [], values
+    remaining = readings.unpivot("city_name", list(variables), "variable_name", "value").dropna()
+    passes = []
     while True:
         passes.append(materialize(_clip_series(remaining, deviations), "clipped"))
         unsettled = passes[-1].where(~F.col("settled"))
         if unsettled.isEmpty():
             break
-        remaining = values.join(unsettled, SERIES_KEY).where(
-            F.col("value").between(F.col("lowest"), F.col("highest"))
-        )
+        is_kept = F.col("value").between(F.col("lowest"), F.col("highest"))
+        kept = remaining.join(unsettled, SERIES_KEY).where(is_kept).select(remaining.columns)
+        remaining = materialize(kept, "unsettled-values")
 
     final = {name: F.max(F.when(F.col("settled"), F.col(name))) for name in _CLIPPED.names}
     return (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import hours_between, utc_date, week_start
 from skyledger.functions.exact import ratio
+from skyledger.operators.audits import greatest_of
 from skyledger.operators.ranking import first_per_group, top_per_group
 from skyledger.schemas import CAMPAIGN_DAY, CAMPAIGN_DAY_KEY
 from skyledger.settings import STALE_AFTER_HOURS
@@ -121,7 +122,16 @@ def summarise_channels(
         F.max("last_date").alias("last_date"),
         F.max("last_synced_at").alias("last_synced_at"),
     ]
-    return campaigns.groupBy("channel").agg(*figures).union(campaigns.agg(F.lit("all"), *figures))
+    # A row of nulls changes no figure, but gives the total a row when there are no campaigns.
+    nothing = campaigns.sparkSession.range(0, 1, 1, 1).drop("id")
+    return (
+        campaigns.unionByName(nothing, allowMissingColumns=True)
+        .rollup("channel")
+        .agg(*figures, F.grouping("channel").alias("is_total"))
+        .where(F.col("channel").isNotNull() | (F.col("is_total") == 1))
+        .fillna({"channel": "all"})
+        .drop("is_total")
+    )
 
 
 def compare_weeks(campaign_days: DataFrame) -> DataFrame:
@@ -180,7 +190,7 @@ def sync_coverage(
         (calendar_dates - F.count_distinct("date")).alias("missing_dates"),
         F.max("synced_at").alias("last_synced_at"),
     )
-    behind = hours_between("last_synced_at", campaign_days.select(F.max("synced_at")).scalar())
+    behind = hours_between("last_synced_at", greatest_of(synced, "last_synced_at"))
     return (
         accounts.join(synced, ACCOUNT_KEY, "full")
         .fillna(0, ["campaigns"])
