@@ -8,8 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import utc_date
+from skyledger.functions.exact import ratio
 from skyledger.functions.parsing import words
-from skyledger.operators.questions import ANSWER_COLUMNS, answer_as_of, logged_scopes
+from skyledger.operators.questions import (
+    ANSWER_COLUMNS,
+    answer_as_of,
+    known_totals,
+    logged_scopes,
+    top_campaigns_as_of,
+)
+from skyledger.operators.salting import salted_join
 from skyledger.storage.scratch import materialize
 
 # What a question is after, by the first entry that has a phrase among its words.
@@ -62,9 +70,9 @@ def _mentioned_advertisers(questions: DataFrame, accounts: DataFrame) -> DataFra
     openings = names.select(
         F.get("phrase", 0).alias("word"), F.array_size("phrase").alias("length")
     ).distinct()
+    used = questions.select("question_id", F.posexplode("words").alias("offset", "word"))
     places = (
-        questions.select("question_id", F.posexplode("words").alias("offset", "word"))
-        .join(openings, "word")
+        salted_join(used, openings, ["word"], spread_by="question_id")
         .groupBy("question_id")
         .agg(F.collect_list(F.struct("offset", "length")).alias("places"))
     )
@@ -124,19 +132,55 @@ def interpret(questions: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def grade_replies(interpreted: DataFrame, questions: DataFrame, totals: DataFrame) -> DataFrame:
+def answer_by_intent(asked: DataFrame, syncs: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add ``answer``: the totals of each row's scope, and what its ``intent`` asks for besides.
+
+    That is the cost per conversion, the figures of the equally long period before, or the
+    largest campaigns. The parts that were not asked for are null.
+    """
+    totals, intent = known_totals(syncs, accounts), F.col("intent")
+    key = [name for name in asked.columns if name not in ("asked_at", "intent", *_SCOPE)]
+    days = F.datediff("end_date", "start_date") + 1
+    shift = {name: F.date_sub(name, days) for name in ("start_date", "end_date")}
+    before = answer_as_of(asked.where(intent == "comparison").withColumns(shift), totals).select(
+        *key, F.col("spend").alias("spend_before"), F.col("conversions").alias("conversions_before")
+    )
+    leaders = top_campaigns_as_of(
+        asked.where(intent == "top_campaigns"), known_totals(syncs, accounts, ["campaign_id"])
+    )
+    cost = F.when(intent == "cost_per_conversion", ratio(F.col("spend"), F.col("conversions")))
+    extras = (cost.alias("cost_per_conversion"), "spend_before", "conversions_before", "top_campaigns")
+    return (
+        answer_as_of(asked, totals)
+        .join(before, key, "left")
+        .join(leaders.select(*key, "top_campaigns"), key, "left")
+        .select(*key, F.struct(*ANSWER_COLUMNS, *extras).alias("answer"))
+    )
+
+
+def grade_replies(
+    interpreted: DataFrame, questions: DataFrame, syncs: DataFrame, accounts: DataFrame
+) -> DataFrame:
     """Answer the interpreted questions and grade each reply against the log.
 
-    Where the log has an answered scope, a reply is ``correct`` if it gives that scope's figures,
-    ``wrong`` if it gives others, and ``missed`` if it declines. Elsewhere it is ``declined`` or,
-    with nothing to compare it with, ``unverified``.
+    Where the log has an answered scope, a reply is ``correct`` if it gives what its intent asks
+    of that scope, ``wrong`` if it gives other figures, and ``missed`` if it declines. Elsewhere
+    it is ``declined`` or, with nothing to compare it with, ``unverified``.
     """
-    figures = F.struct(*ANSWER_COLUMNS)
     interpreted = materialize(interpreted, "interpreted")
+    columns = ["question_id", "asked_at", "intent", *_SCOPE]
+    as_read = interpreted.where(F.isnull("declined")).select(*columns, F.lit("reply").alias("source"))
+    intents = interpreted.select("question_id", "intent")
+    as_logged = logged_scopes(questions).join(intents, "question_id").select(*columns, F.lit("logged"))
 
-    def answer(scopes: DataFrame, name: str) -> DataFrame:
-        return answer_as_of(scopes, totals).select("question_id", figures.alias(name))
+    def answer_from(source: str) -> Column:
+        return F.max(F.when(F.col("source") == source, F.col("answer"))).alias(source)
 
+    answers = (
+        answer_by_intent(materialize(as_read.union(as_logged), "scopes"), syncs, accounts)
+        .groupBy("question_id")
+        .agg(answer_from("reply"), answer_from("logged"))
+    )
     reply, logged = F.col("reply"), F.col("logged")
     grade = (
         F.when(reply.isNull() & logged.isNull(), "declined")
@@ -145,8 +189,6 @@ def grade_replies(interpreted: DataFrame, questions: DataFrame, totals: DataFram
         .when(reply == logged, "correct")
         .otherwise("wrong")
     )
-    return (
-        interpreted.join(answer(logged_scopes(questions), "logged"), "question_id", "left")
-        .join(answer(interpreted.where(F.isnull("declined")), "reply"), "question_id", "left")
-        .select("question_id", "intent", *_SCOPE, "declined", "reply.*", grade.alias("grade"))
+    return interpreted.join(answers, "question_id", "left").select(
+        "question_id", "intent", *_SCOPE, "declined", "reply.*", grade.alias("grade")
     )

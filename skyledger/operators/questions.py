@@ -1,5 +1,7 @@
 """The questions that staff ask about ad spend: what is asked, and the numbers that answer it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from skyledger.functions.clock import utc_date
 from skyledger.functions.exact import ratio
 from skyledger.functions.parsing import words
 from skyledger.operators.channels import ACCOUNT_KEY, MONEY_TOTAL, daily_syncs
+from skyledger.operators.ranking import top_per_group
+from skyledger.operators.salting import salted_join
 from skyledger.schemas import CAMPAIGN_DAY_KEY
 from skyledger.storage.scratch import materialize
 
@@ -21,18 +25,18 @@ ANSWER_COLUMNS = [
 ]
 
 
-def known_totals(syncs: DataFrame, accounts: DataFrame) -> DataFrame:
+def known_totals(syncs: DataFrame, accounts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Total the syncs per advertiser, channel and date, by the days on which they were current.
 
-    A row counts from ``known_from`` until the day before ``known_until``. Campaigns are summed
-    away, so the largest advertiser has no more rows than the calendar allows.
+    A row counts from ``known_from`` until the day before ``known_until``. Unless ``per`` names
+    them, campaigns are summed away, so that the calendar bounds the largest advertiser's rows.
     """
     daily = daily_syncs(syncs).withColumnRenamed("synced_on", "known_from")
     restated = F.lead("known_from").over(Window.partitionBy(CAMPAIGN_DAY_KEY).orderBy("known_from"))
     totals = (
         daily.withColumn("known_until", restated)
         .join(accounts, ACCOUNT_KEY)
-        .groupBy("advertiser", "channel", "date", "known_from", "known_until")
+        .groupBy("advertiser", "channel", "date", "known_from", "known_until", *per)
         .agg(
             F.sum("spend").alias("spend"),
             F.sum("conversions").alias("conversions"),
@@ -49,30 +53,64 @@ def logged_scopes(questions: DataFrame) -> DataFrame:
     return answered.dropna(subset=["advertiser", "start_date", "end_date"])
 
 
-def answer_as_of(questions: DataFrame, totals: DataFrame) -> DataFrame:
-    """Add to each question the figures of its scope as ``known_totals`` had them that day.
-
-    The scope is ``advertiser``, ``channel`` (null for all), ``start_date`` and ``end_date``. Each
-    distinct scope is answered once, and meets only the totals of the months that it covers.
-    """
+def _with_scope(questions: DataFrame) -> DataFrame:
     asked_on = utc_date("asked_at").alias("asked_on")
-    scoped = questions.withColumn(
+    return questions.withColumn(
         "scope", F.struct("advertiser", "channel", "start_date", "end_date", asked_on)
     )
+
+
+def _totals_in_scope(scoped: DataFrame, totals: DataFrame) -> DataFrame:
+    """Pair each distinct scope with its totals. It meets only those of the months it covers."""
     scope = F.col("scope")
-    # A scope is small but meets many totals, so its size must not decide the number of tasks.
-    tasks = questions.sparkSession.sparkContext.defaultParallelism
-    answers = (
+    earliest, latest = (totals.select(end("month")).scalar() for end in (F.min, F.max))
+    months = (
         scoped.select("advertiser", "scope")
         .distinct()
-        .repartition(tasks, "scope")
-        .join(totals.select("advertiser", "month").distinct(), "advertiser")
-        .where(F.col("month").between(F.trunc(scope["start_date"], "month"), scope["end_date"]))
-        .join(totals, ["advertiser", "month"])
+        .withColumn("first", F.greatest(F.trunc(scope["start_date"], "month"), earliest))
+        .withColumn("last", F.least(scope["end_date"], latest))
+        .where(F.col("first") <= F.col("last"))
+        .withColumn("month", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))))
+    )
+    return (
+        salted_join(months, totals, ["advertiser", "month"], spread_by="scope")
         .where(F.col("date").between(scope["start_date"], scope["end_date"]))
         .where(scope["channel"].isNull() | (scope["channel"] == F.col("channel")))
         .where(F.col("known_from") <= scope["asked_on"])
         .where(F.col("known_until").isNull() | (F.col("known_until") > scope["asked_on"]))
+    )
+
+
+def top_campaigns_as_of(questions: DataFrame, totals: DataFrame, count: int = 5) -> DataFrame:
+    """Add ``top_campaigns``: those of a question's scope with the most spend, as known that day.
+
+    ``totals`` are the ``known_totals`` per ``campaign_id``.
+    """
+    scoped, campaign = _with_scope(questions), ["channel", "campaign_id"]
+    spends = (
+        _totals_in_scope(scoped, totals)
+        .groupBy("scope", *campaign)
+        .agg(F.sum("spend").cast(MONEY_TOTAL).alias("spend"))
+    )
+    ranking = F.sort_array(F.collect_list(F.struct("place", *campaign, "spend")))
+    leaders = (
+        top_per_group(spends, ["scope"], [F.desc_nulls_last("spend"), *campaign], count)
+        .groupBy("scope")
+        .agg(ranking.alias("top_campaigns"))
+    )
+    listed = scoped.join(leaders, "scope", "left").drop("scope")
+    return listed.withColumn("top_campaigns", F.coalesce("top_campaigns", F.array()))
+
+
+def answer_as_of(questions: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add to each question the figures of its scope as ``known_totals`` had them that day.
+
+    The scope is ``advertiser``, ``channel`` (null for all), ``start_date`` and ``end_date``. Each
+    distinct scope is answered once.
+    """
+    scoped = _with_scope(questions)
+    answers = (
+        _totals_in_scope(scoped, totals)
         .groupBy("scope")
         .agg(
             F.sum("spend").cast(MONEY_TOTAL).alias("spend"),
@@ -95,9 +133,9 @@ def usage_patterns(questions: DataFrame, accounts: DataFrame) -> DataFrame:
     """
     name_words = accounts.select(F.explode(words(F.col("advertiser"))).alias("word")).distinct()
     worded = questions.withColumn("words", words(F.col("question")))
+    used = worded.select("question_id", F.explode(F.array_distinct("words")).alias("word"))
     named = (
-        worded.select("question_id", F.explode(F.array_distinct("words")).alias("word"))
-        .join(name_words, "word")
+        salted_join(used, name_words, ["word"], spread_by="question_id")
         .groupBy("question_id")
         .agg(F.collect_list("word").alias("names"))
     )

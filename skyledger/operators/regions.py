@@ -10,6 +10,7 @@ from skyledger.functions.exact import MILLION, millionths
 from skyledger.functions.weather import is_severe
 from skyledger.operators.graph import connected_components, relabel
 from skyledger.operators.proximity import link_nearby, with_points
+from skyledger.operators.salting import salt_of
 from skyledger.operators.series import in_overlapping_blocks, predecessor
 from skyledger.schemas import HOUR_KEY, LOCATION
 from skyledger.storage.scratch import materialize
@@ -49,10 +50,13 @@ def group_locations(locations: DataFrame, radius_m: int = 15_000) -> DataFrame:
     nodes = locations.withColumn("node", F.col("city_name"))
     components = connected_components(link_nearby(with_points(nodes), radius_m))
     members = materialize(relabel(nodes.select("city_name", "node"), "node", components), "members")
-    groups = members.groupBy("node").agg(
-        F.min("city_name").alias("group_name"), F.count("*").alias("group_size")
+    # A giant group is joined in parts, each of which learns the totals of all.
+    members, group = members.withColumn("salt", salt_of("city_name")), Window.partitionBy("node")
+    parts = members.groupBy("node", "salt").agg(
+        F.min(F.min("city_name")).over(group).alias("group_name"),
+        F.sum(F.count("*")).over(group).alias("group_size"),
     )
-    return members.join(groups, "node").drop("node")
+    return members.join(parts, ["node", "salt"]).drop("node", "salt")
 
 
 def find_storms(readings: DataFrame, locations: DataFrame, radius_m: int = 50_000) -> DataFrame:

@@ -55,16 +55,12 @@ def restatement_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return channels.profile_restatements(channels.map_feeds(Inputs(spark, data_dir).feeds()))
 
 
-def _known_totals(inputs: Inputs) -> DataFrame:
-    return questions.known_totals(channels.map_feeds(inputs.feeds()), inputs.table("ad_accounts"))
-
-
 def answer_scoped_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures behind every answered question, as they stood on the day it was asked."""
     inputs = Inputs(spark, data_dir)
     scopes = questions.logged_scopes(inputs.table("assistant_questions"))
-    answers = questions.answer_as_of(scopes, _known_totals(inputs))
-    return answers.select("question_id", *questions.ANSWER_COLUMNS)
+    totals = questions.known_totals(channels.map_feeds(inputs.feeds()), inputs.table("ad_accounts"))
+    return questions.answer_as_of(scopes, totals).select("question_id", *questions.ANSWER_COLUMNS)
 
 
 def question_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +73,6 @@ def question_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def assistant_stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged question read from its text again, answered, and graded against the log."""
     inputs = Inputs(spark, data_dir)
-    asked = inputs.table("assistant_questions")
-    interpreted = assistant.interpret(asked, inputs.table("ad_accounts"))
-    return assistant.grade_replies(interpreted, asked, _known_totals(inputs))
+    asked, accounts = inputs.table("assistant_questions"), inputs.table("ad_accounts")
+    syncs = channels.map_feeds(inputs.feeds())
+    return assistant.grade_replies(assistant.interpret(asked, accounts), asked, syncs, accounts)

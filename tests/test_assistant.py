@@ -5,7 +5,7 @@ from datetime import date
 from skyledger.operators.assistant import interpret
 from skyledger.plans.marketing.queries import assistant_stress_test
 from skyledger.plans.statements import statement
-from tests.builders import at, frame, tuples
+from tests.builders import at, frame, tuples, write_tables
 from tests.compare import run_sql
 
 NAMES = ["Ox", "Ox & Daughters", "Why Search", "Twin Cycles", "TWIN cycles"]
@@ -68,3 +68,27 @@ def test_replies_give_the_figures_of_the_logged_scopes(spark, sample_dir):
     for answer in correct:
         reply = by_id[answer["question_id"]]
         assert (reply["spend"], reply["conversions"]) == (answer["spend"], answer["conversions"])
+
+
+def test_each_intent_gets_the_figure_that_it_asks_for(spark, tmp_path):
+    def sync(campaign, day, cost, conversions):
+        metrics = {"cost_micros": cost * 1_000_000, "conversions": conversions}
+        when = {"report_date": date(2025, 1, day), "synced_at": at(9 * 24)}
+        return {"customer_id": 1, "campaign_id": campaign, "metrics": metrics, **when}
+
+    wordings = ["cost per conversion of", "compare", "biggest campaigns of"]
+    logged = {"outcome": "answered", "advertiser": "Ox", "start_date": YESTERDAY, "end_date": YESTERDAY}
+    tables = {
+        "ad_accounts": [{"account_id": 1, "channel": "search", "advertiser": "Ox"}],
+        "search_ad_feed": [sync(1, 8, 7, 1), sync(1, 9, 2, 1), sync(2, 9, 10, 3)],
+        "assistant_questions": [
+            {"question_id": n, "asked_at": at(220), "question": f"{w} Ox overall yesterday", **logged}
+            for n, w in enumerate(wordings)
+        ],
+    }
+    replies = assistant_stress_test(spark, write_tables(tmp_path, tables)).orderBy("question_id")
+    cost, comparison, ranking = replies.collect()
+    assert {reply.grade for reply in (cost, comparison, ranking)} == {"correct"}
+    assert cost.cost_per_conversion == 3
+    assert (comparison.spend, comparison.spend_before, comparison.conversions_before) == (12, 7, 1)
+    assert [(row.campaign_id, row.spend) for row in ranking.top_campaigns] == [(2, 10), (1, 2)]

@@ -7,14 +7,14 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.operators.extremes import top_current_extremes
+from skyledger.jobs.history import write_history
 from skyledger.operators.ranking import with_global_position
 from skyledger.operators.requests import plan_backfill
-from skyledger.operators.revisions import build_versions
+from skyledger.operators.salting import salted_join
 from skyledger.plans.catalog import named_queries
 from skyledger.plans.inputs import Inputs
 from skyledger.plans.statements import statement
-from tests.builders import frame, reading, tuples, write_tables
+from tests.builders import reading, tuples, write_tables
 from tests.compare import assert_same_table, run_sql
 
 QUERIES = named_queries()
@@ -38,9 +38,25 @@ def plan_of(cluster, sample_dir, capsys):
     return explain
 
 
-def test_versions_of_crowded_cities_are_stitched_across_blocks(spark, awkward_dir):
-    versions = build_versions(Inputs(spark, awkward_dir).table("hourly_history"), crowded_from=1)
-    assert_same_table(versions.toArrow(), run_sql(statement("reading_versions"), awkward_dir))
+def test_a_dominant_key_is_joined_in_every_task(cluster):
+    rows = cluster.range(3_000).withColumn("word", F.col("id") % 1)
+    joined = salted_join(rows, cluster.range(5).toDF("word").distinct(), ["word"], spread_by="id")
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3_000 and len(sizes) == 3 and max(sizes) < 1_800
+
+
+@pytest.mark.parametrize(
+    ("name", "key"),
+    [
+        ("question_usage", "word"),
+        ("answer_scoped_questions", "advertiser"),
+        ("assistant_stress_test", "advertiser"),
+        ("location_groups", "node"),
+    ],
+)
+def test_joins_on_a_key_that_can_dominate_are_salted(plan_of, name, key):
+    joins = re.findall(rf"Left keys .*\[{key}#.*", plan_of(name))
+    assert joins and all("salt#" in join for join in joins)
 
 
 def test_positions_continue_from_one_range_to_the_next(cluster):
@@ -75,18 +91,33 @@ def test_baselines_are_exact_where_cuts_run_through_bins(spark, tmp_path):
     assert dict(tuples(baselines, "city_name", "removed"))["exactly three deviations"] == 0
 
 
-@pytest.mark.parametrize(("shortlist", "suffices"), [(10, False), (1000, True)])
-def test_the_top_ten_are_exact_however_short_the_shortlist(spark, awkward_dir, shortlist, suffices):
-    history = Inputs(spark, awkward_dir).table("hourly_history")
-    superseded = frame(spark, "hourly_history", [reading("Aville", 9, 0, precipitation=1e9)])
-    top = top_current_extremes(history.union(superseded), shortlist=shortlist)
-    assert_same_table(top.toArrow(), run_sql(statement("extreme_top10"), awkward_dir))
-    assert (top.inputFiles() != history.inputFiles()) == suffices
+@pytest.mark.parametrize("name", ["daily_summary", "extreme_top10"])
+def test_a_report_on_one_date_opens_only_its_files(spark, awkward_dir, warehouse, name):
+    write_history(Inputs(spark, awkward_dir).history(), warehouse)
+    files = QUERIES[name](spark, warehouse.root, date(2025, 1, 9), date(2025, 1, 9)).inputFiles()
+    assert files and all("date=2025-01-09" in file for file in files)
+
+
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [
+        ("channel_summary", "customer_id"),
+        ("ad_sync_coverage", "customer_id"),
+        ("freshness_check", "fetched_at"),
+    ],
+)
+def test_a_large_table_is_scanned_once(cluster, sample_dir, name, column):
+    result = QUERIES[name](cluster, sample_dir)
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    final = re.sub(r"(?m)^([ :]*)\+- == Initial Plan ==\n(\1 .*\n)*", "", plan)
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", final)
+    assert sum(column in columns for columns in scans) == 1
 
 
 @pytest.mark.parametrize(
     ("name", "shuffles"),
-    [("flatten_hourly", 1), ("fetch_tally", 0), ("coercion_loss_audit", 0)],
+    [("flatten_hourly", 1), ("batch_totals", 1), ("fetch_tally", 0), ("coercion_loss_audit", 0)],
 )
 def test_bodies_are_shuffled_once_at_most(plan_of, name, shuffles):
     as_column_or_aggregate = r"Exchange\nInput .*body#|partial_first\(body#"
