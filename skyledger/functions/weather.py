@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skyledger.functions.exact import finite
+
 # The Rothfusz heat index regression in °C: (coefficient, power of temperature, power of humidity).
 HEAT_INDEX_TERMS = (
     (-8.784695, 0, 0),
@@ -34,14 +36,18 @@ def is_muggy(temperature: Column, humidity: Column) -> Column:
 
 
 def heat_index(temperature: Column, humidity: Column) -> Column:
-    """Return how hot muggy air feels, to one place with halves to even; else the temperature."""
+    """Return how hot muggy air feels, to one place with halves to even; else the temperature.
+
+    Readings so absurd that the regression overflows have no heat index.
+    """
     temperature_powers = (F.lit(1.0), temperature, temperature * temperature)
     humidity_powers = (F.lit(1.0), humidity, humidity * humidity)
     felt = sum(
         temperature_powers[t] * coefficient * humidity_powers[h]
         for coefficient, t, h in HEAT_INDEX_TERMS
     )
-    return F.when(is_muggy(temperature, humidity), F.rint(felt * 10) / 10).otherwise(temperature)
+    in_tenths = finite(F.rint(felt * 10))
+    return F.when(is_muggy(temperature, humidity), in_tenths / 10).otherwise(temperature)
 
 
 def is_severe(code: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import trailing_dates_start, utc_date, utc_hour
-from skyledger.functions.exact import finite, half_even, millionths
+from skyledger.functions.exact import finite, rounded_deviation
 from skyledger.functions.weather import heat_index, is_severe
 from skyledger.operators.ranking import first_per_group
 from skyledger.schemas import DAY_KEY, ENRICHED_READING, HOUR_KEY, MEASURES, READING, VARIABLES
@@ -101,9 +101,7 @@ def with_hourly_indicators(readings: DataFrame) -> DataFrame:
 
 def deviation_from_mean(value: Column, group: Sequence[str]) -> Column:
     """Return a value minus the exact mean of its group, to two places with halves to even."""
-    window = Window.partitionBy(*group)
-    count, total = F.count(value).over(window), F.sum(millionths(value)).over(window)
-    return half_even(millionths(value) * count - total, 2, count)
+    return rounded_deviation(value, Window.partitionBy(*group), 2)
 
 
 def enrich(

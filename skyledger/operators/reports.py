@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import SECOND, floor_to_hour, shifted, utc_date, utc_hour, week_start
 from skyledger.functions.evaluation import evaluated_once
-from skyledger.functions.exact import half_away, millionths, rounded, rounded_mean, rounded_sum
+from skyledger.functions.exact import (
+    half_away,
+    millionths,
+    rounded,
+    rounded_difference,
+    rounded_mean,
+    rounded_sum,
+)
 from skyledger.functions.weather import heat_index, is_muggy, is_severe
 from skyledger.operators.decoding import parse_json
 from skyledger.operators.ranking import first_per_group, top_per_group
@@ -28,12 +35,12 @@ def summarise_enriched_days(enriched: DataFrame) -> DataFrame:
     Nulls are skipped, so a measure without values is null rather than zero.
     """
     temperature = F.col("temperature_2m")
-    coldest, warmest = millionths(F.min(temperature)), millionths(F.max(temperature))
+    coldest, warmest = F.min(temperature), F.max(temperature)
     return enriched.groupBy(DAY_KEY).agg(
         rounded_mean(temperature, 1).alias("avg_temp_c"),
-        half_away(coldest, 1).alias("min_temp_c"),
-        half_away(warmest, 1).alias("max_temp_c"),
-        half_away(warmest - coldest, 1).alias("temp_range_c"),
+        rounded(coldest, 1).alias("min_temp_c"),
+        rounded(warmest, 1).alias("max_temp_c"),
+        rounded_difference(warmest, coldest, 1).alias("temp_range_c"),
         rounded_mean(F.col("relative_humidity_2m"), 1).alias("avg_humidity_pct"),
         rounded_sum(F.col("precipitation"), 2).alias("total_precipitation_mm"),
         rounded_mean(F.col("wind_speed_10m"), 1).alias("avg_wind_speed_kmh"),

@@ -1,6 +1,7 @@
 """Current readings, derived fields and the two main reports, on rows worked out by hand."""
 
 from datetime import date
+from itertools import permutations
 from math import inf, nan
 
 import pytest
@@ -81,3 +82,18 @@ def test_an_absurd_amount_does_not_disturb_rolling_sums_after_its_window(spark):
     rolled = rolling_precipitation(frame(spark, "hourly_history", rows))
     totals = [total for _, total in tuples(rolled, "timestamp", "precipitation_24h_mm")]
     assert totals == [pytest.approx(1e30), 0.1, 0.3, 0.6]
+
+
+@pytest.mark.parametrize(("huge", "error"), [(1e15, 0), (1e303, 1e-15)])
+def test_huge_values_cancel_exactly_and_stay_finite(spark, huge, error):
+    rows = [
+        reading(f"P{number}", hour, temperature_2m=value, precipitation=value)
+        for number, values in enumerate(permutations([huge, 12.35, -huge]))
+        for hour, value in enumerate(values)
+    ]
+    readings = frame(spark, "hourly_history", rows)
+    figures = ("total_precipitation_mm", "avg_temp_c", "max_temp_c", "temp_range_c")
+    assert tuples(summarise_days(readings), *figures) == [(12.35, 4.1, huge, 2 * huge)] * 6
+    deviations = sorted(set(tuples(enrich(readings), "temp_deviation_from_daily_mean")))
+    expected = pytest.approx([-huge - 4.12, 8.23, huge - 4.12], rel=error, abs=0)
+    assert [deviation for (deviation,) in deviations] == expected
