@@ -1,12 +1,10 @@
 """Each city's extreme hours grouped into incidents, so that one storm makes one notice.
 
 Without a watermark, Spark's session windows emit every session again in every batch. Here the
-incidents are stored by the week in which they end, and a batch rebuilds only the weeks that are
-late enough for it to extend or join an incident.
+incidents are stored by the week in which they end, and a batch rebuilds only those of its own
+cities that it can extend or join. One that has become part of another is marked as gone.
 """
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +13,7 @@ from skyledger.functions.clock import shifted, utc_date, week_start
 from skyledger.operators.extremes import INCIDENT_GAP, group_incidents, only_extreme
 from skyledger.operators.readings import with_finite_measures
 from skyledger.schemas import BIGINT, CITY_HOUR, DATE, DOUBLE, HOUR_KEY, STRING, TIMESTAMP, struct
-from skyledger.storage.table import TableSpec
+from skyledger.storage.table import Day, TableSpec, as_day
 from skyledger.storage.warehouse import Warehouse
 from skyledger.streaming.live_table import LiveTable
 from skyledger.streaming.runner import start_batches
@@ -30,8 +28,10 @@ def _week(instant: Column | str) -> Column:
     return week_start(utc_date(instant))
 
 
-def _first_week(rows: DataFrame, instant: Column | str) -> date | None:
-    return rows.select(_week(F.min(instant))).first()[0]
+def _weeks_spanned(spans: DataFrame, stored: list[Day]) -> list[Day]:
+    ends = (F.unix_date(_week(end)) for end in (F.min("since"), F.max("until")))
+    first, last = map(as_day, spans.select(*ends).first())
+    return [week for week in stored if first <= week <= last]
 
 
 def _keep_peaks(hours: DataFrame) -> DataFrame:
@@ -41,21 +41,42 @@ def _keep_peaks(hours: DataFrame) -> DataFrame:
 HOURS = LiveTable(
     TableSpec("live_extreme_hours", struct(CITY_HOUR, _PEAKS, week=DATE), "week"), _keep_peaks
 )
-INCIDENTS = TableSpec("live_incidents", struct(_SPAN, _PEAKS, end_week=DATE), "end_week")
+_INCIDENT_KEY = ["city_name", "last_timestamp"]
+INCIDENTS = LiveTable.last_write_wins(
+    TableSpec("live_incidents", struct(_SPAN, _PEAKS, end_week=DATE), "end_week"), _INCIDENT_KEY
+)
+
+
+def _standing(warehouse: Warehouse, **selection: object) -> DataFrame:
+    return INCIDENTS.read(warehouse, **selection).where(F.col("extreme_hours") > 0).drop("end_week")
 
 
 def _apply_batch(batch: DataFrame, warehouse: Warehouse) -> None:
     arrived = HOURS.upsert(_keep_peaks(batch), warehouse)
     if not arrived.dates:
         return
-    incidents = warehouse.table(INCIDENTS)
-    horizon = _first_week(arrived.rows, shifted("timestamp", -INCIDENT_GAP))
-    reopened = [week for week in incidents.dates() if week >= horizon]
-    began = _first_week(incidents.read(reopened), "first_timestamp") or horizon
-    needed = [week for week in warehouse.table(HOURS.spec).dates() if week >= min(horizon, began)]
-    rebuilt = group_incidents(HOURS.read(warehouse, needed))
-    rebuilt = rebuilt.withColumn("end_week", _week("last_timestamp"))
-    incidents.replace_dates(rebuilt.where(F.col("end_week") >= horizon), reopened)
+    since, until = F.col("since"), F.col("until")
+    reach = arrived.rows.groupBy("city_name").agg(
+        F.min("timestamp").alias("since"), F.max("timestamp").alias("until")
+    )
+    cities = reach.select("city_name")
+    weeks = [week for week in warehouse.table(INCIDENTS.spec).dates() if week + 7 >= arrived.dates[0]]
+    touched = (
+        _standing(warehouse, dates=weeks, matching=cities)
+        .join(reach, "city_name")
+        .where(shifted("last_timestamp", INCIDENT_GAP) >= since)
+        .where(shifted("first_timestamp", -INCIDENT_GAP) <= until)
+        .select("city_name", "first_timestamp", "last_timestamp")
+    )
+    by_city = reach.union(touched).groupBy("city_name")
+    spans = by_city.agg(F.min(since).alias("since"), F.max(until).alias("until"))
+    hours = HOURS.read(warehouse, _weeks_spanned(spans, warehouse.table(HOURS.spec).dates()), cities)
+    rebuilt = group_incidents(
+        hours.join(spans, "city_name").where(F.col("timestamp").between(since, until))
+    )
+    changes = rebuilt.join(touched.select(_INCIDENT_KEY), _INCIDENT_KEY, "full")
+    changes = changes.fillna({"extreme_hours": 0}).withColumn("end_week", _week("last_timestamp"))
+    INCIDENTS.upsert(changes, warehouse)
 
 
 def start(readings: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -71,4 +92,4 @@ def start(readings: DataFrame, warehouse: Warehouse, interval: str | None = None
 
 def read(warehouse: Warehouse) -> DataFrame:
     """Return one row per incident, including those that may still go on."""
-    return warehouse.table(INCIDENTS).read().drop("end_week")
+    return _standing(warehouse)

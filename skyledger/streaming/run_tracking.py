@@ -36,10 +36,13 @@ def start(logs: DataFrame, warehouse: Warehouse, interval: str | None = None) ->
         .when(F.col("closing.is_ok"), "ok")
         .otherwise("failed")
     )
+    records = parse_log_lines(logs).where(F.col("logged_at").isNotNull())
+    # Only counted records need to be remembered. A repeat changes no minimum or maximum.
+    is_counted = F.col("level").isin("ERROR", "WARNING")
     runs = (
-        parse_log_lines(logs)
-        .where(F.col("logged_at").isNotNull())
+        records.where(is_counted)
         .dropDuplicates(["run_id", "line_no"])
+        .union(records.where(~is_counted))
         .groupBy("run_id")
         .agg(
             F.min(_marker("run opened")).alias("opening"),

@@ -6,8 +6,10 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
+from skyledger.operators.monitoring import parse_log_lines
 from skyledger.plans.statements import statement
-from skyledger.sources.tables import read_table, replay_table, table_path, watch_folder
+from skyledger.sources import tables
+from skyledger.sources.tables import read_table, replay_table, watch_folder
 from skyledger.streaming import (
     alerts,
     conditions,
@@ -63,13 +65,21 @@ def test_a_restart_loses_and_doubles_nothing(
     assert_same_table(job.read(warehouse).toArrow(), run_sql(statement(name), awkward_dir))
 
 
-def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward_dir, warehouse, tmp_path):
-    logs = read_table(spark, awkward_dir, "run_logs")
-    logs.repartition(6).write.parquet(table_path(str(tmp_path), "run_logs"))
-    query = run_tracking.start(replay_table(spark, str(tmp_path), "run_logs"), warehouse)
+def test_a_replay_bounds_its_batches(spark, awkward_dir, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "_REPLAY_FILES_PER_BATCH", 1)
+    query = run_tracking.start(replay_table(spark, awkward_dir, "run_logs", 2), warehouse)
     query.awaitTermination()
-    assert len(query.recentProgress) == 3
-    assert str(tmp_path) in query.lastProgress["sources"][0]["description"]
+    assert len(query.recentProgress) == 4
+    records = parse_log_lines(read_table(spark, awkward_dir, "run_logs")).distinct()
+    (seen,) = [s for s in query.lastProgress["stateOperators"] if s["operatorName"] == "dedupe"]
+    assert seen["numRowsTotal"] == records.where("level IN ('ERROR', 'WARNING')").count()
+
+
+def test_an_hour_after_the_year_9999_stops_no_stream(spark, deliver):
+    late = response(1, "A", '{"hourly": {"time": ["9999-12-31T23:00-02:00"]}}')
+    locations = frame(spark, "locations", [location("A")])
+    for _ in range(2):
+        assert deliver(ingest, [late], "api_responses", locations=locations).count() == 1
 
 
 def test_a_revision_lowers_a_daily_maximum(deliver):
@@ -110,7 +120,7 @@ def test_an_alert_is_withdrawn_by_a_revision_that_arrived_before_it(deliver):
     assert tuples(table) == [("A", at(0), at(1), 95, 3, True)]
 
 
-def test_a_late_hour_joins_incidents_that_began_days_earlier(deliver):
+def test_a_late_hour_joins_incidents_that_began_days_earlier(deliver, warehouse):
     def severe(city, hours):
         return [reading(city, hour, weather_code=95) for hour in hours]
 
@@ -121,6 +131,8 @@ def test_a_late_hour_joins_incidents_that_began_days_earlier(deliver):
         ("A", at(2), at(101), 34),
         *[("B", at(hour), at(hour), 1) for hour in (-30, 50, 200)],
     ]
+    rewritten = warehouse.table(incidents.INCIDENTS.spec).read().where("revision > 0")
+    assert tuples(rewritten, "city_name", "extreme_hours") == [("A", 0), ("A", 34)]
 
 
 def test_compaction_keeps_the_latest_row_of_every_key(deliver, monkeypatch):
