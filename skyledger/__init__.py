@@ -1,11 +1,3 @@
 """Collect, store, audit and report hourly weather readings and ad spend with PySpark."""
 
-import sys
-
-from pyspark import cloudpickle
-
-__version__ = "0.1.0"
-
-# The few functions that run in Python workers travel with their tasks, so the package does not
-# have to be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+__version__ = "0.2.0"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.exact import TIE_MARGIN
 from skyledger.schemas import BIGINT, BOOLEAN, DOUBLE, INT, struct
+from skyledger.shipping import ship_library
 from skyledger.storage.scratch import materialize
 
 BASELINE_VARIABLES = ("temperature_2m", "wind_gusts_10m", "pressure_msl")
@@ -86,6 +87,7 @@ def clip_outliers(
     single value and one pass is enough. Where a cut runs through a bin, Spark applies it to the
     values themselves and that series takes another pass, so the result is always exact.
     """
+    ship_library(readings.sparkSession)
     remaining = readings.unpivot("city_name", list(variables), "variable_name", "value").dropna()
     passes = []
     while True:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.schemas import BIGINT, struct
+from skyledger.shipping import ship_library
 from skyledger.storage.scratch import materialize
 
 # A task looks at this many Arrow batches together: by default a million edges.
@@ -76,6 +77,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of the nodes even along a chain, so the passes are few and each is smaller than the last. The
     edges of a node of high degree never have to meet in one task.
     """
+    ship_library(edges.sparkSession)
     edges = materialize(_simple_edges(edges), "edges")
     passes = []
     while not passes or not edges.isEmpty():

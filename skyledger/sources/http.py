@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from skyledger.settings import RetryPolicy
+from skyledger.shipping import ship_library
 from skyledger.sources.service import CALL
 
 _REQUESTS_PER_BATCH = 256
@@ -91,4 +92,5 @@ class Endpoint:
                     calls = [call for one in some for call in call_with_retries(send, one, policy)]
                     yield pa.RecordBatch.from_pylist(calls, schema)
 
+        ship_library(requests.sparkSession)
         return requests.repartition(self.parallel_calls).mapInArrow(work_lane, CALL)
