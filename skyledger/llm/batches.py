@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from skyledger.llm.workers import prepare_workers
+
 type Batches = Iterable[pa.RecordBatch]
 type Columns = Mapping[str, np.ndarray | pa.Array | list]
 
@@ -20,8 +22,6 @@ CHUNK_BYTES = 256 << 10
 # What a row counts beside its text, so that a chunk of empty texts is bounded too.
 ROW_BYTES = 64
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 def utf8(text: Column | str) -> Column:
     """Return a text as bytes. Null counts as empty."""
@@ -102,16 +102,6 @@ def whole_groups(batches: Batches, column: str) -> Iterator[pa.RecordBatch]:
     yield from rest
 
 
-def limit_batches(rows: DataFrame) -> None:
-    """Keep Arrow batches of texts small, unless the session has chosen a size.
-
-    Both the JVM and the Python worker hold several copies of a batch outside the heap.
-    """
-    settings = rows.sparkSession.conf
-    if settings.get(_BATCH_BYTES, None) is None:
-        settings.set(_BATCH_BYTES, "4m")
-
-
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     def conform(values: np.ndarray | pa.Array | list, kind: pa.DataType) -> pa.Array:
         if isinstance(values, np.ndarray) and values.dtype == np.uint64:
@@ -130,7 +120,7 @@ def map_batches(
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         return (_record_batch(columns, layout) for columns in produce(batches))
 
-    limit_batches(rows)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -153,7 +143,7 @@ def annotate(
         for chunk in chunks(map(pa.RecordBatch.from_struct_array, arrays), chunk_bytes):
             yield _record_batch(compute(chunk), layout).to_struct_array()
 
-    limit_batches(rows)
+    prepare_workers(rows.sparkSession)
     packed = F.struct(*(column.alias(name) for name, column in inputs.items()))
     result = unused_name()
     # The mark keeps the optimiser from running the function once more for a later filter.

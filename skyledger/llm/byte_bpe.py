@@ -11,6 +11,7 @@ from pyspark.sql.types import BinaryType
 from skyledger.llm import batches, spans
 from skyledger.llm.batches import Columns
 from skyledger.llm.merging import Vocabulary, merge_pairs
+from skyledger.llm.workers import prepare_workers
 
 # The pre-tokens of the GPT-2 family: contractions, words, numbers, punctuation and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -96,5 +97,5 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     if rows.select(ids).schema[0].dataType == BinaryType():
         ids = F.when(F.length(ids) % _PACKED_ID.itemsize == 0, ids)
-    batches.limit_batches(rows)
+    prepare_workers(rows.sparkSession)
     return rows.withColumn("decoded", spell(ids))

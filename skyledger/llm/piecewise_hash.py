@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from skyledger.llm import batches
+from skyledger.llm.batches import utf8
 from skyledger.llm.hashing import GOLDEN, LOW_BYTES, mix, octets
+from skyledger.llm.workers import prepare_workers
 
 CONTEXT_BYTES = 7
 MOST_CHUNKS = 64
@@ -105,8 +106,8 @@ def add_piecewise_hashes(rows: DataFrame, **texts: Column | str) -> DataFrame:
     def fingerprints(column: pa.Array) -> pa.Array:
         return pa.array(map(fingerprint_of, column.to_pylist()), pa.string())
 
-    batches.limit_batches(rows)
-    return rows.withColumns({name: fingerprints(batches.utf8(text)) for name, text in texts.items()})
+    prepare_workers(rows.sparkSession)
+    return rows.withColumns({name: fingerprints(utf8(text)) for name, text in texts.items()})
 
 
 def likeness(one: Column, other: Column) -> Column:
