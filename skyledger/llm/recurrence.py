@@ -2,6 +2,9 @@
 
 A task that sees a hash twice already knows that it recurs. Only the first of those rows still
 has to meet the rows of other tasks; the later ones are salted with their number.
+
+The salt depends on the order of a task's rows. Callers sort them, so that a task which is repeated
+after the loss of an executor sends every row where its first attempt did.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,7 +23,7 @@ ROWS_AT_ONCE = 500_000
 def number_repeats(parts: Iterable[Columns], column: str) -> Iterator[Columns]:
     """Add ``repeat``: 0 for a value that is alone among the rows at hand, else 1, 2, 3, ..."""
     for rows in gathered(parts, ROWS_AT_ONCE):
-        order = np.argsort(rows[column])
+        order = np.argsort(rows[column], kind="stable")
         sizes = np.diff(np.flatnonzero(changes(rows[column][order])), append=len(order))
         repeat = np.empty(len(order), np.int32)
         repeat[order] = ranges((sizes > 1).astype(np.int64), sizes)

@@ -8,7 +8,7 @@ not cut short: the same argument splits it again, on the bits that its mask leav
 
 from collections.abc import Iterator
 from functools import cache, partial, reduce
-from itertools import batched, combinations, islice, repeat
+from itertools import batched, combinations, islice, pairwise, repeat
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -60,7 +60,8 @@ def _finer_masks(mask: int, distance: int, agreeing: int) -> list[int]:
     """Extend a signed mask in such ways that close fingerprints still agree under one."""
     weights = [*(1 << bit for bit in range(63)), -(1 << 63)]
     free, count = [weight for weight in weights if not mask & weight], distance + agreeing
-    blocks = [sum(free[len(free) * i // count : len(free) * (i + 1) // count]) for i in range(count)]
+    borders = (len(free) * number // count for number in range(count + 1))
+    blocks = [sum(free[start:end]) for start, end in pairwise(borders)]
     return [mask + sum(chosen) for chosen in combinations(blocks, agreeing)]
 
 
@@ -111,7 +112,7 @@ def link_fingerprints(rows: DataFrame, distance: int = 3, bucket_size: int = 2_0
         settled = members.where(~is_crowded).select("bucket", "fingerprint")
         links.append(
             batches.map_batches(
-                settled.repartition("bucket").sortWithinPartitions("bucket"),
+                settled.repartition("bucket").sortWithinPartitions("bucket", "fingerprint"),
                 partial(_verify, distance=distance),
                 "one long, other long",
             )

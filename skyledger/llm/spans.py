@@ -36,6 +36,11 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return marks
 
 
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """Return for each row the index at which its run of equal rows begins."""
+    return np.maximum.accumulate(np.arange(len(columns[0])) * changes(*columns))
+
+
 def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Mark the positions below ``size`` that lie in some range. Ranges may overlap."""
     order = np.argsort(starts)

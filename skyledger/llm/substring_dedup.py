@@ -136,7 +136,7 @@ def _later_copies(corpus: DataFrame) -> DataFrame:
 def _later_windows(corpus: DataFrame, copies: DataFrame, window: int) -> DataFrame:
     """Mark the starts of the windows that an earlier document has, in all but the copies."""
     anchors = batches.map_batches(
-        corpus.join(copies, KEY, "left_anti"),
+        corpus.join(copies, KEY, "left_anti").sortWithinPartitions(KEY),
         lambda documents: number_repeats(_anchors(_once_each(documents), window), "anchor"),
         f"{KEY_SCHEMA}, anchor long, position int, repeat int",
     )
@@ -146,7 +146,7 @@ def _later_windows(corpus: DataFrame, copies: DataFrame, window: int) -> DataFra
         return map(_salt_beaten, batches.gathered(extensions, ROWS_AT_ONCE))
 
     windows = batches.map_batches(
-        corpus.join(_pack_positions(recurring(anchors, "anchor")), KEY),
+        corpus.join(_pack_positions(recurring(anchors, "anchor")), KEY).sortWithinPartitions(KEY),
         extend,
         f"{KEY_SCHEMA}, high long, low long, position int, salt int",
     )

@@ -115,7 +115,8 @@ def _search_shard(shard: pa.RecordBatch, length: int) -> Iterator[Columns]:
             "repeat": repeat.astype(np.int32),
         }
 
-    order = sort_suffixes(data, spans.covered(offsets[:-1], offsets[1:] - length, len(data)), length)
+    starts_window = spans.covered(offsets[:-1], offsets[1:] - length, len(data))
+    order = sort_suffixes(data, starts_window, length)
     as_before = common_prefixes(data, order, length) == length
     repeated = np.zeros(len(data), bool)
     repeated[order] = as_before | np.roll(as_before, -1) | copied[owner[order]]
@@ -152,7 +153,7 @@ def _representatives(candidates: DataFrame, segments_per_seed: int) -> DataFrame
 def _repeated_ranges(corpus: DataFrame, length: int, segments_per_seed: int) -> DataFrame:
     """Return the repeated byte ranges of each keyed document that has any. They may overlap."""
     segments = batches.map_batches(
-        corpus.drop("rest"),
+        corpus.drop("rest").sortWithinPartitions(KEY),
         lambda documents: number_repeats(_segments(documents, length), "seed"),
         f"{KEY_SCHEMA}, seed long, content long, start int, size int, repeat int",
     )
@@ -165,7 +166,7 @@ def _repeated_ranges(corpus: DataFrame, length: int, segments_per_seed: int) ->
         )
         .withColumn("shard", F.when(F.col("salted"), F.col("content")).otherwise(F.col("seed")))
         .repartition("shard")
-        .sortWithinPartitions("seed")
+        .sortWithinPartitions(_SEGMENT)
     )
     reports = batches.map_batches(
         shards,
