@@ -38,8 +38,9 @@ class Vocabulary:
     @classmethod
     def read(cls, rank_file: Path | str) -> "Vocabulary":
         """Read a file with a token in Base64 and its rank on each line."""
-        lines = (line.rpartition(b" ") for line in Path(rank_file).read_bytes().splitlines() if line)
-        return cls({base64.b64decode(token): int(rank) for token, _, rank in lines})
+        lines = Path(rank_file).read_bytes().splitlines()
+        fields = (line.rpartition(b" ") for line in lines if line)
+        return cls({base64.b64decode(token): int(rank) for token, _, rank in fields})
 
     def pair_ranks(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
         """Return the rank with which each pair merges; ``size`` where it does not."""

@@ -105,7 +105,8 @@ class PrefixCounter:
             return self._states[longer]
 
         ends = (stem[start:] for start in range(len(stem)))
-        return _Memo(step), [self._endings[end] for end in ends if len(end) == 1 or end in self._ids]
+        pieces = (end for end in ends if len(end) == 1 or end in self._ids)
+        return _Memo(step), [self._endings[piece] for piece in pieces]
 
     def _word_steps(self, words: list[str]) -> pa.ListArray:
         """Return by how much each character of each word changes its count.

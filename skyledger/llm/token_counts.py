@@ -49,20 +49,22 @@ def _from_tables(
 
 def add_prefix_counts(documents: DataFrame, model_file: Path | str) -> DataFrame:
     """Add ``prefix_tokens``, whose element ``n`` counts the first ``n`` characters of ``text``."""
-    return _from_tables(
-        documents, model_file, lambda tables, _: {"prefix_tokens": tables}, "prefix_tokens array<int>"
-    )
+    schema = "prefix_tokens array<int>"
+    return _from_tables(documents, model_file, lambda tables, _: {"prefix_tokens": tables}, schema)
 
 
 def _within_budget(tables: list[np.ndarray], chunk: pa.RecordBatch) -> Columns:
+    def read_off(table: np.ndarray, limit: int) -> tuple[int, int, int]:
+        longest = np.flatnonzero(table <= limit)[-1]
+        return table[-1], longest, table[longest]
+
     limits = chunk["limit"].to_numpy()
-    totals = np.array([table[-1] for table in tables], np.int64)
-    fitting = [np.flatnonzero(table <= limit)[-1] for table, limit in zip(tables, limits, strict=True)]
+    totals, chars, tokens = np.array(list(map(read_off, tables, limits))).T
     return {
         "n_tokens": totals,
         "over_limit": totals > limits,
-        "fitting_chars": np.array(fitting),
-        "fitting_tokens": np.array([table[end] for table, end in zip(tables, fitting, strict=True)]),
+        "fitting_chars": chars,
+        "fitting_tokens": tokens,
     }
 
 

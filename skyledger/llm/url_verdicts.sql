@@ -10,8 +10,8 @@ WITH rules (verdict, host, path) AS (
 addresses AS (
     SELECT
         page_id,
-        if(contains(url, '://'), split_part(split_part(url[strpos(url, '://') + 3:], '#', 1), '?', 1), '')
-            AS address
+        if(contains(url, '://'), url[strpos(url, '://') + 3:], '') AS rest,
+        split_part(split_part(rest, '#', 1), '?', 1) AS address
     FROM pages
 ),
 parts AS (

@@ -62,7 +62,9 @@ def test_forged_markers_nulls_and_ties_survive_the_round_trip_in_bounded_parts(s
     rows += rows[-5:]
     rendered = render(spark.createDataFrame(rows, MESSAGE_SCHEMA), turns_per_part=8)
     parts = read_back(rendered).orderBy("part").collect()
-    ordered = sorted((99 if turn is None else turn, role or "", text or "") for _, turn, role, text in rows)
+    ordered = sorted(
+        (99 if turn is None else turn, role or "", text or "") for _, turn, role, text in rows
+    )
     assert [tuple(turn) for part in parts for turn in part.turns] == [row[1:] for row in ordered]
     trained = [text for _, role, text in ordered if role == "assistant"]
     assert [text for part in parts for text in part.loss_texts] == trained

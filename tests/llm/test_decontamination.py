@@ -24,8 +24,9 @@ def tokens(text: str | None) -> list[str]:
 
 def overlaps(document: list[str], item: list[str]) -> bool:
     """Try every alignment and every window."""
+    by_place = dict(enumerate(document))
     for shift in range(-len(item), len(document)):
-        same = [0 <= shift + i < len(document) and document[shift + i] == t for i, t in enumerate(item)]
+        same = [by_place.get(place) == token for place, token in enumerate(item, shift)]
         if any(sum(same[i : i + WINDOW]) >= min(AGREEING, len(item)) for i in range(len(item))):
             return len(item) >= SHORTEST_ITEM
     return False
@@ -70,7 +71,8 @@ def test_odd_rows_and_changed_spelling(spark):
     assert in_order((r.doc_id, r.text) for r in marked if r.contaminated) == in_order(leaks)
     assert [r[2:] for r in marked if r.doc_id == 52] == [(True, [4], WINDOW, 100_000)]
     assert [r[2:] for r in marked if r.doc_id == 0] == [(False, [], 0, None)]
-    assert in_order(drop_contaminated(frame(spark, clean + leaks), items).collect()) == in_order(clean)
+    kept = drop_contaminated(frame(spark, clean + leaks), items)
+    assert in_order(kept.collect()) == in_order(clean)
     assert drop_contaminated(frame(spark, leaks), benchmark(spark, [])).count() == len(leaks)
 
 

@@ -1,6 +1,5 @@
 import random
 import re
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -32,8 +31,8 @@ def judged(spark, texts: list, profiles) -> list[tuple]:
 def test_a_profile_has_each_gram_of_each_padded_word_once(spark):
     text = "Abc, abc de-f 12 ÉÉ " + prose(random.Random(0), 45_000, "ab")
     padded = [f" {word} " for word in re.findall(r"[^\W\d]+", text.lower())]
-    grams = Counter(w[i : i + n] for w in padded for n in range(1, 5) for i in range(len(w) - n + 1))
-    assert len(learn_profiles(labelled(spark, [("x", text)])).grams["x"]) == len(grams) - 1
+    grams = {w[i : i + n] for w in padded for n in range(1, 5) for i in range(len(w) - n + 1)}
+    assert len(learn_profiles(labelled(spark, [("x", text)])).grams["x"]) == len(grams - {" "})
 
 
 def test_the_score_is_the_out_of_place_distance(spark, profiles):

@@ -59,7 +59,7 @@ def test_dense_repeats_match_brute_force(spark, window):
 def test_odd_and_long_rows_match_brute_force(spark):
     rng = random.Random(3)
     passage, copied, long = prose(rng, 90).split(), prose(rng, 70), prose(rng, 60_000)
-    rows = [(i, f"{prose(rng, i)} {' '.join(passage[: 40 + i])} {prose(rng, 9)}") for i in range(50)]
+    rows = [(i, " ".join([prose(rng, i), *passage[: 40 + i], prose(rng, 9)])) for i in range(50)]
     rows += [(100 + i, text) for i, text in enumerate(ODD_TEXTS * 2)]
     rows += [(200, copied), (200, copied), (201, copied), (202, copied.replace(" ", "\n\t"))]
     rows += [(201, copied), (201, prose(rng, 60)), (203, copied.upper()), (None, copied)]
