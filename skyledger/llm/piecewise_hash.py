@@ -21,6 +21,7 @@ from xxhash import xxh3_64_intdigest
 
 from skyledger.llm.batches import utf8
 from skyledger.llm.hashing import GOLDEN, LOW_BYTES, mix, octets
+from skyledger.llm.spans import run_starts
 from skyledger.llm.workers import prepare_workers
 
 CONTEXT_BYTES = 7
@@ -28,6 +29,9 @@ MOST_CHUNKS = 64
 SIGNATURES = 3
 LEAST_BLOCK_SIZE = 2
 
+# One context ends at most this many chunks. Otherwise a repeated line would use them all up.
+MOST_REPEATS = 3
+
 # Signatures without a common run of this length agree only by chance.
 COMMON_RUN = 4
 
@@ -37,16 +41,29 @@ _HASH_VALUES = 1 << 64
 _BYTES_AT_ONCE = 64 << 10
 
 
+def _least(values: np.ndarray) -> np.ndarray:
+    """Return where the least values are, in order, and of equal ones only the first few."""
+    reach = 2 * MOST_CHUNKS
+    while True:
+        rank = min(reach, len(values)) - 1
+        places = np.flatnonzero(values <= np.partition(values, rank)[rank])
+        places = places[np.argsort(values[places], kind="stable")]
+        places = places[np.arange(len(places)) - run_starts(values[places]) < MOST_REPEATS]
+        if len(places) >= MOST_CHUNKS or reach >= len(values):
+            return places[:MOST_CHUNKS]
+        reach *= 8
+
+
 def _strongest_triggers(text: bytes) -> list[tuple[int, int]]:
     """Return the least values of the rolling hash, in order, each with where it ends a chunk."""
-    data, triggers = np.frombuffer(text, np.uint8), []
+    data, values, ends = np.frombuffer(text, np.uint8), np.empty(0, np.uint64), np.empty(0, int)
     for first in range(0, len(data) - CONTEXT_BYTES, _BYTES_AT_ONCE):
         contexts = octets(data[first : first + _BYTES_AT_ONCE + CONTEXT_BYTES])[:-CONTEXT_BYTES]
-        rolled = mix((contexts & LOW_BYTES[CONTEXT_BYTES]) + GOLDEN)
-        least = np.argpartition(rolled, min(MOST_CHUNKS, len(rolled)) - 1)[:MOST_CHUNKS]
-        ends = least + (first + CONTEXT_BYTES)
-        triggers += zip(rolled[least].tolist(), ends.tolist(), strict=True)
-    return sorted(triggers)[:MOST_CHUNKS]
+        values = np.concatenate([values, mix((contexts & LOW_BYTES[CONTEXT_BYTES]) + GOLDEN)])
+        ends = np.concatenate([ends, np.arange(len(contexts)) + (first + CONTEXT_BYTES)])
+        kept = _least(values)
+        values, ends = values[kept], ends[kept]
+    return list(zip(values.tolist(), ends.tolist(), strict=True))
 
 
 def fingerprint_of(text: bytes) -> str:

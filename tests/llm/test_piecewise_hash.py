@@ -47,6 +47,13 @@ def test_likeness_follows_the_share_of_common_text():
         assert alike(text, other) == alike(text, text[: middle // 50]) == 0
 
 
+def test_texts_that_repeat_one_line_are_still_told_apart_and_compared():
+    rng = random.Random(2)
+    texts = [f"{prose(rng, 8)}\n" * 100 for _ in range(100)]
+    assert len({fingerprint_of(text.encode()) for text in texts}) == len(texts)
+    assert all(alike(text, f"{text}The end.") > 0.8 for text in texts)
+
+
 def test_signatures_are_bounded_and_do_not_depend_on_the_stretches(monkeypatch):
     texts = [prose(random.Random(1), 30_000).encode(), b"\0" * 99_999, b"ab" * 70_000, b"1234567"]
     prints = list(map(fingerprint_of, texts))
