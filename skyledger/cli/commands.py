@@ -9,7 +9,16 @@ from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.jobs import ad_sync, backfill, health, history, incremental, rebuild, snapshot, upsert
+from skyledger.jobs import (
+    ad_sync,
+    backfill,
+    health,
+    history,
+    incremental,
+    rebuild,
+    snapshot,
+    upsert,
+)
 from skyledger.jobs.runs import unfinished_run_id
 from skyledger.operators.readings import current_readings
 from skyledger.plans.catalog import named_queries

@@ -126,8 +126,8 @@ def fetch_missing_dates(
         holes = plan_backfill(locations, History(warehouse).read(), dates).select(subject)
         wanted = owed.unionByName(holes.join(owed, "city_name", "left_anti"))
         requests = archive_requests(wanted.join(locations, "city_name"), settings)
-        key = [*REQUEST_KEY, *DATE_RANGE.names]
-        settled = materialize(settle_requests(service.call(requests, policy), policy, key), "settled")
+        attempts, key = service.call(requests, policy), [*REQUEST_KEY, *DATE_RANGE.names]
+        settled = materialize(settle_requests(attempts, policy, key), "settled")
         answers = materialize(with_bodies(settled, service.bodies()), "archive")
         months = _load_months(answers, locations, warehouse, report, settings.variables)
         loaded = settled.join(warehouse.table(REJECTED_ARCHIVES).read(), "response_id", "left_anti")

@@ -13,7 +13,7 @@ from skyledger.operators.readings import current_readings, with_date
 from skyledger.operators.rules import Rules, split_by_rules
 from skyledger.schemas import HOUR_KEY, READING
 from skyledger.storage import layout
-from skyledger.storage.table import Day, LoadError, StoredTable, as_day, folder_date
+from skyledger.storage.table import Day, LoadError, StoredTable, as_day, day_number, folder_date
 from skyledger.storage.tiers import History, on_dates
 from skyledger.storage.warehouse import Warehouse
 
@@ -74,8 +74,9 @@ def write_history(history: DataFrame, warehouse: Warehouse, dates_per_chunk: int
             raise LoadError(f"{expected} rows from {min(days)} on were sent but {arrived} arrived")
 
     for chunk in batched(unfinished, dates_per_chunk):
-        start, end = (period_start(F.lit(int(d.astype(int))), DAY) for d in (chunk[0], chunk[-1] + 1))
-        rows = dated.where(F.col("timestamp").between(start, end))
+        # Unlike the derived date, a range of timestamps lets the scan skip row groups.
+        ends = (period_start(F.lit(day_number(day)), DAY) for day in (chunk[0], chunk[-1] + 1))
+        rows = dated.where(F.col("timestamp").between(*ends))
         loads = [names[day] for day in chunk]
         stored.merge(rows, chunk, _replace_fetches, loads, partial(verify, rows))
         log.info("stored %s to %s", chunk[0], chunk[-1])

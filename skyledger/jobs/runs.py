@@ -80,7 +80,8 @@ def _log_lines(report: RunReport, started_at: datetime, warehouse: Warehouse) ->
     lines = warehouse.spark.range(0, 1, 1, 1).select(F.inline(F.array(*structs)))
     if report.problems is not None:
         series = F.pmod(F.hash("city_name"), F.lit(_LINE_SERIES))
-        place = F.row_number().over(Window.partitionBy(series).orderBy("city_name", "variable_name"))
+        by_name = Window.partitionBy(series).orderBy("city_name", "variable_name")
+        place = F.row_number().over(by_name)
         columns = (place * _LINE_SERIES + series, F.lit(closed), "level", problem_message())
         lines = lines.union(report.problems.select(*columns))
     line = F.concat_ws("  ", "time", "level", F.lit(log.name), "message")

@@ -41,7 +41,7 @@ def fetch_locations(
 
 
 def preview(rows: DataFrame, count: int = 5) -> list[dict]:
-    """Return the first rows by city and time. Spark spells the times, as Python may not hold them."""
+    """Return the first rows by city and time. Times are text, as Python lacks some years."""
     as_json = F.to_json(F.struct("*"), {"timeZone": "UTC", "ignoreNullFields": "false"})
     return [json.loads(row[0]) for row in rows.orderBy(HOUR_KEY).select(as_json).take(count)]
 
@@ -107,7 +107,7 @@ def ingest_snapshot(
             problems = list_problems(locations, answers, settings.variables, service.unattempted)
             note_problems(problems, warehouse, report)
             if report.deferred_locations:
-                raise LoadError(f"the call allowance deferred {report.deferred_locations} locations")
+                raise LoadError(f"the allowance deferred {report.deferred_locations} locations")
             rows = enrich(accepted_hours(answers).withColumn("fetched_at", F.lit(run.fetched_at)))
             for table in destinations or [warehouse.table(layout.SNAPSHOT)]:
                 load_snapshot(rows, table, report)

@@ -149,9 +149,10 @@ def answer_by_intent(asked: DataFrame, syncs: DataFrame, accounts: DataFrame) ->
         asked.where(intent == "top_campaigns"), known_totals(syncs, accounts, ["campaign_id"])
     )
     cost = F.when(intent == "cost_per_conversion", ratio(F.col("spend"), F.col("conversions")))
-    extras = (cost.alias("cost_per_conversion"), "spend_before", "conversions_before", "top_campaigns")
+    extras = ("cost_per_conversion", "spend_before", "conversions_before", "top_campaigns")
     return (
         answer_as_of(asked, totals)
+        .withColumn("cost_per_conversion", cost)
         .join(before, key, "left")
         .join(leaders.select(*key, "top_campaigns"), key, "left")
         .select(*key, F.struct(*ANSWER_COLUMNS, *extras).alias("answer"))
@@ -168,16 +169,17 @@ def grade_replies(
     it is ``declined`` or, with nothing to compare it with, ``unverified``.
     """
     interpreted = materialize(interpreted, "interpreted")
-    columns = ["question_id", "asked_at", "intent", *_SCOPE]
-    as_read = interpreted.where(F.isnull("declined")).select(*columns, F.lit("reply").alias("source"))
-    intents = interpreted.select("question_id", "intent")
-    as_logged = logged_scopes(questions).join(intents, "question_id").select(*columns, F.lit("logged"))
+    columns = ["question_id", "source", "asked_at", "intent", *_SCOPE]
+    as_read = interpreted.where(F.isnull("declined")).withColumn("source", F.lit("reply"))
+    intents = interpreted.select("question_id", "intent", F.lit("logged").alias("source"))
+    as_logged = logged_scopes(questions).join(intents, "question_id")
+    scopes = materialize(as_read.select(columns).union(as_logged.select(columns)), "scopes")
 
     def answer_from(source: str) -> Column:
         return F.max(F.when(F.col("source") == source, F.col("answer"))).alias(source)
 
     answers = (
-        answer_by_intent(materialize(as_read.union(as_logged), "scopes"), syncs, accounts)
+        answer_by_intent(scopes, syncs, accounts)
         .groupBy("question_id")
         .agg(answer_from("reply"), answer_from("logged"))
     )

@@ -53,7 +53,9 @@ def _parse_framed(body: Column, element_type: str) -> Column:
     return parse_json(framed, f"items array<{element_type}>, damage string")
 
 
-def _decode_sound_bodies(responses: DataFrame, body: Column, variables: Collection[str]) -> DataFrame:
+def _decode_sound_bodies(
+    responses: DataFrame, body: Column, variables: Collection[str]
+) -> DataFrame:
     """Add ``_typed``, the series of a sound body, and ``_suspect``, any other body."""
     series = _series_struct(_TYPED, variables)
     frame = _parse_framed(body, f"struct<hourly: {series}, end_of_body: string>")

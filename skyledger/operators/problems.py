@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.monitoring import parse_log_lines
-from skyledger.schemas import BIGINT, INT, STRING, struct
+from skyledger.schemas import BIGINT, INT, STRING, VARIABLES, struct
 
 _DETAILS = struct(
     city_name=STRING, reason=STRING, variable_name=STRING, response_id=BIGINT, http_status=INT
@@ -22,7 +22,8 @@ def list_problems(
     An empty series and an absent variable have the ``level`` WARNING, all others ERROR.
     """
     failure = F.when(F.isnull("status"), unattempted).otherwise(F.col("reason"))
-    absent = F.array_compact(F.array([F.when(F.isnull(name), name) for name in set(variables)]))
+    lacking = [F.when(F.isnull(name), name) for name in VARIABLES if name in variables]
+    absent = F.array_compact(F.array(lacking))
     named = F.when(failure.isNull(), absent).otherwise(F.array(F.lit(None).cast(STRING)))
     level = F.when(failure != "empty_time", "ERROR").otherwise("WARNING")
     return (

@@ -49,8 +49,8 @@ def plan_catch_up(
     last_archived, yesterday = F.date_sub(reach, 1), F.date_sub(F.lit(today), 1)
 
     def call(kind: str, first: Column, last: Column) -> Column:
-        start = F.greatest(first, first_missing)
-        return F.struct(F.lit(kind).alias("kind"), start.alias("start_date"), last.alias("end_date"))
+        start = F.greatest(first, first_missing).alias("start_date")
+        return F.struct(F.lit(kind).alias("kind"), start, last.alias("end_date"))
 
     ends = (F.trunc(day, "month") for day in (F.least(first_missing, last_archived), last_archived))
     monthly = F.transform(

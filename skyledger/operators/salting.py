@@ -13,7 +13,9 @@ def salt_of(spread_by: Column | str) -> Column:
     return F.pmod(F.hash(spread_by), F.lit(SALTS))
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str
+) -> DataFrame:
     """Join rows to a smaller table so that many tasks share those of each key.
 
     Spark's own splitting of skewed joins does not apply where a side ends in an aggregate.

@@ -131,7 +131,7 @@ def external_store_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     job = (inputs.table("locations"), inputs.service(), warehouse, inputs.replayed_run())
     for settings in (RequestSettings(), RequestSettings(CORE_VARIABLES)):
         snapshot.ingest_snapshot(*job, settings, destinations=[*stores.values()]).raise_on_failure()
-    contents = [store.read().select(F.lit(kind).alias("format"), "*") for kind, store in stores.items()]
+    contents = [stores[kind].read().select(F.lit(kind).alias("format"), "*") for kind in stores]
     return reduce(DataFrame.union, contents)
 
 

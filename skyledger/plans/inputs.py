@@ -52,7 +52,8 @@ class Inputs:
         """Return the history of some dates. Of a warehouse, only their files are opened."""
         stored = History(Warehouse(self.spark, self.data_dir))
         if not stored.served.version().number:
-            return between_dates(read_table(self.spark, self.data_dir, "hourly_history"), first, last)
+            rows = read_table(self.spark, self.data_dir, "hourly_history")
+            return between_dates(rows, first, last)
         wanted = [day for day in stored.dates() if (first or day) <= day <= (last or day)]
         return stored.read(wanted).drop("date")
 

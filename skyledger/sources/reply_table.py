@@ -27,7 +27,8 @@ class ReplyTable:
         key, attempt = REQUEST_PARAMETERS.names, F.col("attempt")
         since = F.greatest(attempt, F.lit(1))
         reachable = self.replies.where(attempt <= policy.max_attempts).drop("body")
-        reply = F.struct(since.alias("since"), "reply_id", "elapsed_ms", "http_status", "error_kind")
+        outcome = ("reply_id", "elapsed_ms", "http_status", "error_kind")
+        reply = F.struct(since.alias("since"), *outcome)
         scripts = (
             first_per_group(reachable, [*key, since], [attempt.desc(), F.desc("reply_id")])
             .groupBy(key)

@@ -134,12 +134,14 @@ class LiveService:
             pending = self._first_in_line(pending, calls_left)
         share = min(max(calls_left // waiting, 1), policy.max_attempts)
         last = F.least(F.col("first_attempt") + share - 1, F.lit(policy.max_attempts))
-        self.call_log.append(self._stamp(self.send(pending.withColumn("last_attempt", last), policy)))
+        calls = self.send(pending.withColumn("last_attempt", last), policy)
+        self.call_log.append(self._stamp(calls))
         return share < policy.max_attempts
 
     def _first_in_line(self, pending: DataFrame, count: int) -> DataFrame:
-        called = self.call_log.read().groupBy("city_name").agg(F.max("fetched_at").alias("called_at"))
-        order = ["first_attempt", "called_at", *_SUBJECT.names]
+        by_city = self.call_log.read().groupBy("city_name")
+        called = by_city.agg(F.max("fetched_at").alias("called_at"))
+        order = ["first_attempt", "called_at", F.desc("start_date"), "city_name", "end_date"]
         queue = with_global_position(pending.join(called, "city_name", "left"), order, "turn")
         return queue.where(F.col("turn") < count).select(pending.columns)
 

@@ -33,6 +33,11 @@ def as_day(day: Day | str | int) -> np.datetime64:
     return np.datetime64(day, "D")
 
 
+def day_number(day: Day) -> int:
+    """Return the days since 1970, as Spark's ``unix_date`` does."""
+    return int(as_day(day).astype(int))
+
+
 class LoadError(RuntimeError):
     """A load was refused. The table is as it was before."""
 

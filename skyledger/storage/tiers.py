@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.storage.layout import HISTORY, LONG_TERM_HISTORY
-from skyledger.storage.table import Day, as_day
+from skyledger.storage.table import Day, day_number
 from skyledger.storage.warehouse import Warehouse
 
 
 def on_dates(rows: DataFrame, dates: Iterable[Day]) -> DataFrame:
     """Keep the rows whose ``date`` is one of the given."""
-    return rows.where(F.unix_date("date").isin([int(as_day(day).astype(int)) for day in dates]))
+    return rows.where(F.unix_date("date").isin([day_number(day) for day in dates]))
 
 
 class History:
@@ -29,7 +29,8 @@ class History:
     def read(self, dates: Collection[Day] | None = None) -> DataFrame:
         """Return every stored row once, even in the middle of a move; or those of some dates."""
         older = self.long_term.version()
-        served = self.served.read_folders(set(self.served.version().folders_of(dates)) - older.loads)
+        unmoved = set(self.served.version().folders_of(dates)) - older.loads
+        served = self.served.read_folders(unmoved)
         return served.union(self.long_term.read_folders(older.folders_of(dates)))
 
     def retire(self, dates: Collection[Day]) -> None:

@@ -59,8 +59,8 @@ def _apply_batch(batch: DataFrame, warehouse: Warehouse) -> None:
     reach = arrived.rows.groupBy("city_name").agg(
         F.min("timestamp").alias("since"), F.max("timestamp").alias("until")
     )
-    cities = reach.select("city_name")
-    weeks = [week for week in warehouse.table(INCIDENTS.spec).dates() if week + 7 >= arrived.dates[0]]
+    cities, week_before = reach.select("city_name"), arrived.dates[0] - 7
+    weeks = [week for week in warehouse.table(INCIDENTS.spec).dates() if week >= week_before]
     touched = (
         _standing(warehouse, dates=weeks, matching=cities)
         .join(reach, "city_name")
@@ -70,10 +70,9 @@ def _apply_batch(batch: DataFrame, warehouse: Warehouse) -> None:
     )
     by_city = reach.union(touched).groupBy("city_name")
     spans = by_city.agg(F.min(since).alias("since"), F.max(until).alias("until"))
-    hours = HOURS.read(warehouse, _weeks_spanned(spans, warehouse.table(HOURS.spec).dates()), cities)
-    rebuilt = group_incidents(
-        hours.join(spans, "city_name").where(F.col("timestamp").between(since, until))
-    )
+    needed = _weeks_spanned(spans, warehouse.table(HOURS.spec).dates())
+    hours = HOURS.read(warehouse, needed, cities).join(spans, "city_name")
+    rebuilt = group_incidents(hours.where(F.col("timestamp").between(since, until)))
     changes = rebuilt.join(touched.select(_INCIDENT_KEY), _INCIDENT_KEY, "full")
     changes = changes.fillna({"extreme_hours": 0}).withColumn("end_week", _week("last_timestamp"))
     INCIDENTS.upsert(changes, warehouse)

@@ -130,9 +130,10 @@ def _service_replies(random: Random) -> list[dict]:
         asked = {"hourly": ",".join(settings.variables), "past_days": days, "forecast_days": 0}
         for attempt in random.choice([[], [1], [1], [2], [1, 1], [3, 1, 5]]):
             status, error = random.choice(endings)
-            reply = {"http_status": status, "error_kind": error, "body": _body(random, range(240, 260))}
+            reply = {"reply_id": len(rows), "http_status": status, "error_kind": error}
             timing = {"attempt": attempt, "elapsed_ms": random.choice([None, 9, 30_000, 30_001])}
-            rows.append({"reply_id": len(rows), "timezone": "auto", **place, **asked, **reply, **timing})
+            text = _body(random, range(240, 260))
+            rows.append({"timezone": "auto", "body": text, **place, **asked, **reply, **timing})
     return rows
 
 

@@ -77,12 +77,13 @@ def test_each_intent_gets_the_figure_that_it_asks_for(spark, tmp_path):
         return {"customer_id": 1, "campaign_id": campaign, "metrics": metrics, **when}
 
     wordings = ["cost per conversion of", "compare", "biggest campaigns of"]
-    logged = {"outcome": "answered", "advertiser": "Ox", "start_date": YESTERDAY, "end_date": YESTERDAY}
+    scope = {"advertiser": "Ox", "start_date": YESTERDAY, "end_date": YESTERDAY}
+    logged = {"outcome": "answered", "asked_at": at(220), **scope}
     tables = {
         "ad_accounts": [{"account_id": 1, "channel": "search", "advertiser": "Ox"}],
         "search_ad_feed": [sync(1, 8, 7, 1), sync(1, 9, 2, 1), sync(2, 9, 10, 3)],
         "assistant_questions": [
-            {"question_id": n, "asked_at": at(220), "question": f"{w} Ox overall yesterday", **logged}
+            {"question_id": n, "question": f"{w} Ox overall yesterday", **logged}
             for n, w in enumerate(wordings)
         ],
     }

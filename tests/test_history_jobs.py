@@ -80,9 +80,11 @@ def test_compaction_reports_rows_read_and_kept(nine_days, warehouse):
 
 def test_no_maintenance_job_loses_or_doubles_the_rows_of_another(spark, locations, warehouse):
     def first_load(cover):
-        return frame(spark, "hourly_history", [reading("A", h, cloud_cover=cover) for h in (0, 240)])
+        rows = [reading("A", hour, cloud_cover=cover) for hour in (0, 240)]
+        return frame(spark, "hourly_history", rows)
 
-    new = frame(spark, "api_responses", [response(1, "A", body([0, 241])), response(2, "B", body([1]))])
+    answers = [response(1, "A", body([0, 241])), response(2, "B", body([1]))]
+    new = frame(spark, "api_responses", answers)
     january = {"start_date": day(1), "end_date": day(31)}
     archive = frame(spark, "archive_responses", [response(3, "A", body([2]), **january)])
 
@@ -92,7 +94,8 @@ def test_no_maintenance_job_loses_or_doubles_the_rows_of_another(spark, location
         return [("long_term", *row) for row in old] + [("served", *row) for row in recent]
 
     def stored():
-        return tuples(history.read_tiers(warehouse), "tier", "city_name", "timestamp", "cloud_cover")
+        rows = history.read_tiers(warehouse)
+        return tuples(rows, "tier", "city_name", "timestamp", "cloud_cover")
 
     jobs = [
         lambda: history.write_history(first_load(1.0), warehouse),

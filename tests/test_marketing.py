@@ -25,14 +25,18 @@ def social(day: str, amount: str, synced: float) -> dict:
 
 def question(number: int, asked: float, text: str, outcome: str) -> dict:
     scope = {"advertiser": "Ox", "channel": "search", "start_date": SUNDAY, "end_date": SUNDAY}
-    return {"question_id": number, "asked_at": at(asked), "question": text, "outcome": outcome, **scope}
+    logged = {"question_id": number, "asked_at": at(asked), "question": text, "outcome": outcome}
+    return logged | scope
 
 
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory) -> str:
     channels = {1: "search", 2: "social", 3: "social"}
     tables = {
-        "ad_accounts": [{"account_id": n, "channel": c, "advertiser": "Ox"} for n, c in channels.items()],
+        "ad_accounts": [
+            {"account_id": number, "channel": channel, "advertiser": "Ox"}
+            for number, channel in channels.items()
+        ],
         "search_ad_feed": [
             search(SUNDAY, 9_000_000, 9, synced=130),
             search(SUNDAY, 1_005_000, 1, synced=150),
@@ -72,7 +76,8 @@ def test_campaigns_rank_by_spend_under_their_latest_name(spark, folder):
 
 
 def test_an_account_25_hours_behind_is_fresh_and_one_never_synced_is_not(spark, folder):
-    coverage = tuples(queries.ad_sync_coverage(spark, folder), "account_id", "campaigns", "is_stale")
+    columns = ("account_id", "campaigns", "is_stale")
+    coverage = tuples(queries.ad_sync_coverage(spark, folder), *columns)
     assert coverage == [(1, 1, False), (2, 1, False), (3, 0, True)]
 
 

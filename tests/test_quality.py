@@ -87,7 +87,10 @@ def test_a_value_that_turns_null_is_a_change(spark):
 
 def test_a_gap_is_more_than_one_hour_even_across_blocks(spark):
     rows = history(spark, [reading("A", hour) for hour in (0, 1, 1, 2.5, 500.5)])
-    assert tuples(gaps.find_gaps(rows)) == [("A", at(1), at(2.5), 1), ("A", at(2.5), at(500.5), 497)]
+    assert tuples(gaps.find_gaps(rows)) == [
+        ("A", at(1), at(2.5), 1),
+        ("A", at(2.5), at(500.5), 497),
+    ]
 
 
 def test_six_hours_are_bridged_and_seven_are_not(spark):

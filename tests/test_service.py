@@ -106,12 +106,13 @@ def test_a_request_that_the_allowance_stops_is_deferred_and_resumes(spark, wareh
 
 def test_successive_days_reach_every_location(spark, warehouse):
     service = scripted_service(warehouse, [[ANSWER]] * 10, daily_allowance=4)
+    requests = plan_requests(places(spark, 10))
     for day in range(3):
-        replace(service, run=Run(day, at(24 * day))).call(plan_requests(places(spark, 10)), IMPATIENT)
+        replace(service, run=Run(day, at(24 * day))).call(requests, IMPATIENT)
     assert warehouse.table(CALL_LOG).read().select("city_name").distinct().count() == 10
 
 
-def test_an_incomplete_daily_run_keeps_the_old_table_until_a_later_one_finishes_it(spark, warehouse):
+def test_an_incomplete_daily_run_keeps_the_old_table_until_it_is_finished(spark, warehouse):
     service, states = scripted_service(warehouse, [[ANSWER]] * 6, daily_allowance=4), []
     for day, count in enumerate([1, 6, 6], start=1):
         run = Run(day, at(24 * day))
@@ -126,7 +127,8 @@ def test_an_incomplete_daily_run_keeps_the_old_table_until_a_later_one_finishes_
 def test_a_table_of_replies_answers_as_its_statement_says(spark, request, data):
     folder = request.getfixturevalue(data)
     expected = run_sql(statement("live_outcomes"), folder)
-    assert_same_table(live_service_fetch(spark, folder).select(expected.column_names).toArrow(), expected)
+    outcomes = live_service_fetch(spark, folder).select(expected.column_names)
+    assert_same_table(outcomes.toArrow(), expected)
 
 
 def test_the_daily_job_runs_on_the_live_service(spark, warehouse):
@@ -156,7 +158,8 @@ def test_each_city_is_asked_only_for_the_days_that_it_lacks(spark, warehouse):
     ]
     fetch_new_hours(places(spark, 4), service, warehouse, run)
     assert tuples(warehouse.table(CALL_LOG).read(), "city_name") == [("P1",), ("P2",), ("P3",)]
-    assert tuples(warehouse.table(RUNS).read(), "rows_loaded", "succeeded") == [(0, True), (380, True)]
+    runs = tuples(warehouse.table(RUNS).read(), "rows_loaded", "succeeded")
+    assert runs == [(0, True), (380, True)]
     assert tuples(warehouse.table(BACKLOG).read()) == [
         ("P3", date(2024, 11, 29), date(2024, 11, 30)),
         ("P3", date(2024, 12, 1), date(2024, 12, 31)),

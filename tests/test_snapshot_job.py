@@ -129,8 +129,9 @@ def test_an_outside_store_gives_back_what_was_loaded_last(spark, warehouse, tmp_
     assert load(rows, "precipitation") == 2 * len(names) + 1
     assert load([], "precipitation") == 0
     expected = [(name, amount, None, stamp) for name in names for amount in rain]
+    expected.append(("Ragged", 1e-300, None, stamp))
     stored = tuples(store.read(), "city_name", "precipitation", "cloud_cover", "fetched_at")
-    assert sorted(stored, key=repr) == sorted([*expected, ("Ragged", 1e-300, None, stamp)], key=repr)
+    assert sorted(stored, key=repr) == sorted(expected, key=repr)
 
 
 def test_both_sample_stores_hold_only_the_core_variables(spark, sample_dir):
