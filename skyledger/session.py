@@ -1,6 +1,6 @@
 """The Spark session that the command line and the tests use.
 
-The library works in any session: it changes no setting and ignores the session's time zone.
+The library works in any session: it overrides no setting and ignores the session's time zone.
 """
 
 from collections.abc import Mapping
