@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import byte_bpe
 from skyledger.llm.decontamination import drop_contaminated
+from skyledger.llm.keyed import named
 from skyledger.llm.language_id import identify_language, learn_profiles
 from skyledger.llm.merging import Vocabulary
 from skyledger.llm.queries import BYTE_RANKS, read_corpus_table
@@ -23,14 +24,19 @@ LEAST_LANGUAGE_SCORE = 0.15
 
 
 def _shielded(docs: DataFrame) -> DataFrame:
-    """Pack the rows as ``row``, where an operator's results cannot replace their columns."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+    """Rename the columns that no operator reads, so that its results cannot replace them."""
+    return docs.toDF(*(n if n in ("doc_id", "text") else f"input {n}" for n in docs.columns))
+
+
+def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Undo ``_shielded``, and drop what an operator has added."""
+    return rows.select(*map(named, _shielded(docs).columns)).toDF(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or resemble no language labelled in ``lang``."""
+    """Drop the texts that are null, have no letter, or resemble no language named in ``lang``."""
     judged = identify_language(_shielded(docs), learn_profiles(docs))
-    return judged.where(F.col("score") >= LEAST_LANGUAGE_SCORE).select("row.*")
+    return _restored(judged.where(F.col("score") >= LEAST_LANGUAGE_SCORE), docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,15 +50,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     ``n_chars`` follows a changed text.
     """
     cleaned = remove_repeated_passages(_shielded(docs), window=50)
-    untouched, text = F.col("n_removed") == 0, F.col("kept_text")
-    changed = F.col("row").withField("text", text)
-    if "n_chars" in docs.columns:
-        changed = changed.withField("n_chars", F.length(text))
-    return (
-        cleaned.where(untouched | (F.col("n_removed") < F.col("n_words")))
-        .select(F.when(untouched, F.col("row")).otherwise(changed).alias("row"))
-        .select("row.*")
-    )
+    untouched, kept = F.col("n_removed") == 0, F.col("kept_text")
+    updates = {
+        name: F.when(untouched, F.col(name)).otherwise(value)
+        for name, value in (("text", kept), ("input n_chars", F.length(kept)))
+        if name in cleaned.columns
+    }
+    remaining = cleaned.where(untouched | (F.col("n_removed") < F.col("n_words")))
+    return _restored(remaining.withColumns(updates), docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
