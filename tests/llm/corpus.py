@@ -30,3 +30,8 @@ def final_plan(rows: DataFrame) -> str:
     """Run a query and return the physical plan that it ended with."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def text_shuffles(rows: DataFrame) -> int:
+    """Run a query and count how often it shuffled the keyed documents."""
+    return len(re.findall(r"- Exchange .*\n.*Project .* AS tag#\w+, text#", final_plan(rows)))
