@@ -3,7 +3,6 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -11,25 +10,19 @@ from pyspark.sql.types import BinaryType
 from skyledger.llm import batches, spans
 from skyledger.llm.batches import Columns
 from skyledger.llm.merging import Vocabulary, merge_pairs
+from skyledger.llm.pre_tokens import split_pre_tokens
 from skyledger.llm.workers import prepare_workers
 
-# The pre-tokens of the GPT-2 family: contractions, words, numbers, punctuation and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # A chunk merges each distinct pre-token once, so larger ones do less work.
 _CHUNK_BYTES = 6 << 20
 
 _PACKED_ID = np.dtype("<u4")
 
 
-def encode_texts(
-    texts: list[str], vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN
-) -> tuple[np.ndarray, np.ndarray]:
+def encode_texts(texts: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Return the token ids of some texts end to end, and the offsets that delimit the texts."""
-    split = regex.compile(pattern).findall
-    pieces = pa.chunked_array(pa.array(split(text), pa.binary()) for text in texts)
-    firsts = spans.offsets_of(list(map(len, pieces.chunks)))
-    pieces = pieces.combine_chunks().dictionary_encode()
+    pieces, firsts = split_pre_tokens(texts)
+    pieces = pieces.dictionary_encode()
 
     # A pre-token that the vocabulary holds is one token, whether or not merging would find it.
     whole = pc.index_in(pieces.dictionary, vocabulary.tokens)
@@ -42,14 +35,12 @@ def encode_texts(
     return ids.flatten().to_numpy(), ids.offsets.to_numpy()[firsts].astype(np.int64)
 
 
-def encode(
-    documents: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN, packed: bool = False
-) -> DataFrame:
+def encode(documents: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` for the whole ``text``.
 
-    Each match of ``pattern`` is encoded on its own, and the strings of special tokens are
-    ordinary text. The ids are an array, or with ``packed`` the little-endian unsigned 32-bit
-    integers that a trainer maps into memory.
+    Each pre-token is encoded on its own, and the strings of special tokens are ordinary text.
+    The ids are an array, or with ``packed`` the little-endian unsigned 32-bit integers that a
+    trainer maps into memory.
 
     A null text is empty and has no tokens. Invalid UTF-8 is read as the replacement character.
     Time and memory grow about in proportion to a text, even if it is one long pre-token.
@@ -57,7 +48,7 @@ def encode(
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def compute(chunk: pa.RecordBatch) -> Columns:
-        ids, offsets = encode_texts(batches.strings(chunk["text"]), shared.value, pattern)
+        ids, offsets = encode_texts(batches.strings(chunk["text"]), shared.value)
         if packed:
             content = ids.astype(_PACKED_ID).view(np.uint8)
             column = batches.unflatten(content, offsets * _PACKED_ID.itemsize)

@@ -1,13 +1,16 @@
 import random
 from hashlib import sha256
+from itertools import pairwise
 
 import numpy as np
 import pytest
 import tiktoken
+from tokenizers import Regex, pre_tokenizers
 
 from skyledger.llm import queries
-from skyledger.llm.byte_bpe import SPLIT_PATTERN, decode, encode, encode_texts
+from skyledger.llm.byte_bpe import decode, encode, encode_texts
 from skyledger.llm.merging import Vocabulary
+from skyledger.llm.pre_tokens import SPLIT_PATTERN, split_pre_tokens
 from skyledger.llm.rank_queue import RankQueue
 from skyledger.llm.tokenizer_files import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, frame, in_order
@@ -41,11 +44,22 @@ def test_the_queue_gives_out_ranks_in_order():
     assert not queue
 
 
+def test_pre_tokens_are_the_matches_of_the_pattern():
+    rng, pattern = random.Random(0), pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated")
+    texts = ["".join(rng.choices("''  \n\xa0strevmld1.", k=rng.randint(0, 9))) for _ in range(30_000)]
+    every_character = [*range(0xD800), *range(0xE000, 0x34000), 0xE0041, 0x10FFFF]
+    texts += ["".join(f"a{chr(code)}1{chr(code)}" for code in every_character)]
+    pieces, offsets = split_pre_tokens(texts)
+    pieces = [piece.decode() for piece in pieces.to_pylist()]
+    for text, (start, end) in zip(texts, pairwise(offsets), strict=True):
+        assert pieces[start:end] == [match for match, _ in pattern.pre_tokenize_str(text)]
+
+
 @pytest.mark.parametrize("name", [queries.BYTE_RANKS, "byte_bpe_multi_50k.tiktoken"])
 def test_random_texts(name):
     rng, vocabulary = random.Random(0), Vocabulary.read(tokenizer_file(name))
     tokens = [token.decode(errors="ignore") for token in vocabulary.tokens.to_pylist()]
-    odd = [*" \t\n\r\x0b\x1c\x85\xa0\u2028\u3000\x00'sS0٣é漢🙂-=", "'ll", "<|endoftext|>", "e\u0301"]
+    odd = [*" \t\n\r\x0b\x1c\x85\xa0\u2028\u3000\x00'sS0٣é漢🙂-=\u0301", "'ll", "<|endoftext|>"]
     texts = ["".join(rng.choices(choices, k=30)) for choices in (tokens, odd) for _ in range(600)]
     assert_as_the_library(texts, vocabulary)
 
