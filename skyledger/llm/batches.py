@@ -111,6 +111,11 @@ def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([conform(columns[field.name], field.type) for field in schema], schema)
 
 
+def _return_memory() -> None:
+    """Workers are kept between tasks, and Arrow would let each hold on to its peak."""
+    pa.default_memory_pool().release_unused()
+
+
 def map_batches(
     rows: DataFrame, produce: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -118,7 +123,8 @@ def map_batches(
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        return (_record_batch(columns, layout) for columns in produce(batches))
+        yield from (_record_batch(columns, layout) for columns in produce(batches))
+        _return_memory()
 
     prepare_workers(rows.sparkSession)
     return rows.mapInArrow(run, schema)
@@ -142,6 +148,7 @@ def annotate(
     def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for chunk in chunks(map(pa.RecordBatch.from_struct_array, arrays), chunk_bytes):
             yield _record_batch(compute(chunk), layout).to_struct_array()
+        _return_memory()
 
     prepare_workers(rows.sparkSession)
     packed = F.struct(*(column.alias(name) for name, column in inputs.items()))
