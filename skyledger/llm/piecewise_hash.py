@@ -15,7 +15,7 @@ from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -139,4 +139,5 @@ def likeness(one: Column, other: Column) -> Column:
         pairs = zip(ones.to_pylist(), others.to_pylist(), strict=True)
         return pa.array([None if None in pair else likeness_of(*pair) for pair in pairs], "double")
 
+    prepare_workers(SparkSession.active())
     return compare(*(F.when(value.rlike(_FORMAT), value) for value in (one, other)))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.batches import unused_name
 from skyledger.llm.bloom import Cascade, hash_columns
 from skyledger.llm.spans import offsets_of
+from skyledger.llm.workers import prepare_workers
 from skyledger.storage.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -123,6 +124,7 @@ def judge_urls(
     Keys are compared by 128 bits of hash. ``pages`` is read twice and must not change between.
     A list of more than ``rules_per_pass`` rules takes several passes, which bounds the broadcast.
     """
+    prepare_workers(pages.sparkSession)
     rules = materialize(_usable_rules(rules), "url-rules")
     passes = max(1, math.ceil(rules.count() / rules_per_pass))
     name = unused_name()
