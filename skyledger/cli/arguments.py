@@ -23,11 +23,14 @@ def _warehouse(parser: ArgumentParser) -> None:
     parser.add_argument("--namespace", default=Warehouse.namespace, help="their catalog database")
 
 
+def _variables(parser: ArgumentParser) -> None:
+    usual = RequestSettings().variables
+    parser.add_argument("--variables", nargs="+", choices=VARIABLES, default=usual, metavar="NAME")
+
+
 def _request(parser: ArgumentParser) -> None:
     defaults = RequestSettings()
-    parser.add_argument(
-        "--variables", nargs="+", choices=VARIABLES, default=defaults.variables, metavar="NAME"
-    )
+    _variables(parser)
     parser.add_argument("--past-days", type=int, default=defaults.past_days)
     parser.add_argument("--forecast-days", type=int, default=defaults.forecast_days)
     parser.add_argument("--timezone", default=defaults.timezone)
@@ -94,7 +97,7 @@ def build_parser() -> ArgumentParser:
     fill.add_argument("--endpoint", required=True, help="the archive's URL")
     fill.add_argument("--dates", type=int, default=BACKFILL_DATES, help="how far to look back")
 
-    add(commands.transform, _data, _warehouse).add_argument("folder")
+    add(commands.transform, _data, _warehouse, _variables).add_argument("folder")
     add(commands.job, _data, _warehouse).add_argument("name", choices=commands.MAINTENANCE_JOBS)
 
     stream = add(commands.stream, _data, _warehouse)

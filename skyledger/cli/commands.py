@@ -146,7 +146,8 @@ def fill(spark: SparkSession, options: Namespace) -> None:
 
 def transform(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the typed table from a folder of raw responses in JSON lines."""
-    rebuild.rebuild_hours(options.folder, _locations(spark, options), _warehouse(spark, options))
+    locations, warehouse = _locations(spark, options), _warehouse(spark, options)
+    rebuild.rebuild_hours(options.folder, locations, warehouse, options.variables)
 
 
 def job(spark: SparkSession, options: Namespace) -> None:

@@ -1,6 +1,7 @@
 """Rebuilding the typed table from saved raw responses, without calling the service."""
 
 import logging
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.readings import enrich
 from skyledger.operators.responses import accepted_hours, rejected, screen_responses
+from skyledger.schemas import VARIABLES
 from skyledger.sources.raw_files import read_raw_files
 from skyledger.storage.layout import REBUILT_HOURS, REJECTED_RAW_LINES
 from skyledger.storage.scratch import cached
@@ -23,7 +25,9 @@ class RebuildReport(NamedTuple):
     rows_written: int
 
 
-def rebuild_hours(folder: str, locations: DataFrame, warehouse: Warehouse) -> RebuildReport:
+def rebuild_hours(
+    folder: str, locations: DataFrame, warehouse: Warehouse, variables: Collection[str] = VARIABLES
+) -> RebuildReport:
     """Replace the rebuilt table by every hour of every usable response in a folder.
 
     An hour appears once per delivery, with its daily mean taken within its own response.
@@ -32,7 +36,7 @@ def rebuild_hours(folder: str, locations: DataFrame, warehouse: Warehouse) -> Re
     table, unreadable = warehouse.table(REBUILT_HOURS), F.col("unreadable_line").isNotNull()
     with (
         cached(read_raw_files(warehouse.spark, folder)) as lines,
-        cached(screen_responses(lines.where(~unreadable), locations)) as screened,
+        cached(screen_responses(lines.where(~unreadable), locations, variables)) as screened,
     ):
         bad_lines = lines.where(unreadable).withColumn("reason", F.lit("unreadable_line"))
         columns = REJECTED_RAW_LINES.schema.names
