@@ -68,11 +68,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return ``doc_id``, ``n_tokens``, ``token_ids``, and whether they decode to the text."""
     vocabulary = Vocabulary.read(tokenizer_file(BYTE_RANKS))
-    encoded = byte_bpe.encode(docs.select("doc_id", "text"), vocabulary)
+    encoded = byte_bpe.encode(docs.select("doc_id", "text"), vocabulary, round_trip=True)
     lossless = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return byte_bpe.decode(encoded, vocabulary).select(
-        "doc_id", "n_tokens", "token_ids", lossless.alias("lossless")
-    )
+    return encoded.select("doc_id", "n_tokens", "token_ids", lossless.alias("lossless"))
 
 
 STAGES = [

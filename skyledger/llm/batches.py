@@ -112,8 +112,9 @@ def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 
 def _return_memory() -> None:
-    """Workers are kept between tasks, and Arrow would let each hold on to its peak."""
+    """Workers are kept between tasks, and the allocators would let each hold on to its peak."""
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def map_batches(

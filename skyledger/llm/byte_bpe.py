@@ -14,7 +14,7 @@ from skyledger.llm.pre_tokens import split_pre_tokens
 from skyledger.llm.workers import prepare_workers
 
 # A chunk merges each distinct pre-token once, so larger ones do less work.
-_CHUNK_BYTES = 6 << 20
+_CHUNK_BYTES = 4 << 20
 
 _PACKED_ID = np.dtype("<u4")
 
@@ -35,12 +35,21 @@ def encode_texts(texts: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
     return ids.flatten().to_numpy(), ids.offsets.to_numpy()[firsts].astype(np.int64)
 
 
-def encode(documents: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
+def _spell(ids: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) -> pa.Array:
+    tokens = vocabulary.tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= vocabulary.size)))
+    nothing = pa.scalar(b"", pa.large_binary())
+    return pc.binary_join(pa.LargeListArray.from_arrays(offsets, tokens), nothing)
+
+
+def encode(
+    documents: DataFrame, vocabulary: Vocabulary, packed: bool = False, round_trip: bool = False
+) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` for the whole ``text``.
 
     Each pre-token is encoded on its own, and the strings of special tokens are ordinary text.
     The ids are an array, or with ``packed`` the little-endian unsigned 32-bit integers that a
-    trainer maps into memory.
+    trainer maps into memory. ``round_trip`` also adds what ``decode`` would, without the second
+    Python worker per task that calling it takes.
 
     A null text is empty and has no tokens. Invalid UTF-8 is read as the replacement character.
     Time and memory grow about in proportion to a text, even if it is one long pre-token.
@@ -54,18 +63,14 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, packed: bool = False) -
             column = batches.unflatten(content, offsets * _PACKED_ID.itemsize)
         else:
             column = pa.ListArray.from_arrays(offsets, ids)
-        return {"token_ids": column, "n_tokens": np.diff(offsets)}
+        decoded = {"decoded": _spell(ids, offsets, shared.value)} if round_trip else {}
+        return {"token_ids": column, "n_tokens": np.diff(offsets), **decoded}
 
     schema = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long"
+    schema += ", decoded binary" if round_trip else ""
     return batches.annotate(documents, compute, schema, _CHUNK_BYTES, text=batches.utf8("text"))
 
 
-def _spell(ids: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) -> pa.Array:
-    tokens = vocabulary.tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= vocabulary.size)))
-    nothing = pa.scalar(b"", pa.large_binary())
-    return pc.binary_join(pa.LargeListArray.from_arrays(offsets, tokens), nothing)
-
-
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the bytes that ``token_ids`` stand for, whether packed or an array.
 
