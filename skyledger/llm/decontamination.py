@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.evaluation import evaluated_once
 from skyledger.llm import batches, spans
 from skyledger.llm.batches import Batches, Columns
 from skyledger.llm.bloom import BloomFilter
@@ -117,23 +118,17 @@ def _overlaps(corpus: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.bit_count(F.col("agreement").bitwiseAND((1 << WINDOW) - 1 << shift))
         for shift in range(_BEFORE + 1)
     ]
+    agreement = _agreement(F.col("context"), F.col("expected")).alias("agreement")
     overlaps = (
         hits.join(known, "seed")
-        .withColumn("agreement", _agreement(F.col("context"), F.col("expected")))
-        .groupBy(*KEY, "item_id", "needed", "agreement")
-        .agg(F.min("position").alias("position"))
+        .select(*KEY, "item_id", "position", "needed", evaluated_once(agreement))
         .withColumn("agreeing", F.greatest(*in_windows))
-        .groupBy(*KEY, "item_id", "needed")
-        .agg(
-            F.max("agreeing").alias("agreeing"),
-            F.min(F.when(F.col("agreeing") >= F.col("needed"), F.col("position"))).alias("first"),
-        )
-        .where(F.col("first").isNotNull())
+        .where(F.col("agreeing") >= F.col("needed"))
         .groupBy(*KEY)
         .agg(
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
             F.max("agreeing").alias("agreeing_tokens"),
-            F.min("first").alias("first_token"),
+            F.min("position").alias("first_token"),
         )
     )
     return materialize(overlaps, "overlaps")
