@@ -6,8 +6,8 @@ Doubles add whole numbers exactly up to 2**53 (totals of nine billion), and the
 such numbers lands on a half only if the true quotient does. Unlike decimals this needs no
 conversion through text.
 
-An absurd value would swamp such a sum. Values from ``LARGE`` on are therefore summed apart, as
-decimals, which is exact below ``VAST``. Beyond that a result is only close, but stays finite.
+An absurd value would swamp such a sum, so whole multiples of ``LARGE`` are counted apart. That
+keeps results exact below ``VAST``. Beyond it they are only close, but stay finite.
 """
 
 import math
@@ -19,10 +19,7 @@ from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 MILLION = 1e6
-LARGE, VAST = 1e7, 1e18
-
-# Scaled down by this, no number of finite values adds up to infinity.
-_SHRINK = 2.0**-80
+LARGE, VAST = 1 << 23, 1e21
 
 # Factor for limits in standard deviations: a value exactly on one must not cross it by noise.
 TIE_MARGIN = 1 + 1e-11
@@ -56,37 +53,33 @@ def half_even(total: Column, places: int, count: Column | int = 1) -> Column:
 
 
 class _Parts(NamedTuple):
-    """A number as the sum of millionths, a decimal and a shrunken double. Unused parts are null."""
+    """A number as two whole numbers: the multiples of ``LARGE``, and the millionths left over."""
 
-    ordinary: Column
-    large: Column
-    vast: Column
+    multiples: Column
+    rest: Column
 
     @classmethod
     def of(cls, value: Column) -> "_Parts":
-        size = F.abs(value)
-        return cls(
-            F.when(size < LARGE, millionths(value)),
-            F.when((size >= LARGE) & (size < VAST), value.cast("decimal(24,6)")),
-            F.when(size >= VAST, value * _SHRINK),
-        )
+        multiples = F.rint(value / LARGE)
+        return cls(multiples, millionths(value - multiples * LARGE))
 
     def each(self, change: Callable[[Column], Column]) -> "_Parts":
         return _Parts(*map(change, self))
 
     def minus(self, other: "_Parts") -> "_Parts":
-        return _Parts(*(F.coalesce(a - b, a, -b) for a, b in zip(self, other, strict=True)))
+        return _Parts(self.multiples - other.multiples, self.rest - other.rest)
 
     def divided(self, count: Column | int, places: int, to_even: bool = False) -> Column:
         quick, slow = (half_even, F.bround) if to_even else (half_away, F.round)
-        rest = F.coalesce(self.ordinary, F.lit(0)).cast("decimal(26,0)") * F.expr("0.000001")
-        total = F.coalesce(self.large, F.lit(0)) + rest
-        exact = slow(total.try_cast("decimal(28,6)") / count, places).cast("double")
-        rough = F.coalesce(self.vast, F.lit(0)) / count / _SHRINK + total.cast("double") / count
-        limited = F.greatest(F.least(rough, F.lit(sys.float_info.max)), F.lit(-sys.float_info.max))
-        return F.when(
-            self.large.isNull() & self.vast.isNull(), quick(self.ordinary, places, count)
-        ).otherwise(F.coalesce(F.when(F.coalesce(self.vast, F.lit(0)) == 0, exact), limited))
+        size = F.abs(self.multiples)
+        rest = self.rest.cast("decimal(26,0)") * F.expr("0.000001")
+        total = (self.multiples.cast("decimal(15,0)") * LARGE + rest).cast("decimal(28,6)")
+        rough = F.least(size / count * LARGE, F.lit(sys.float_info.max))
+        return (
+            F.when(size == 0, quick(self.rest, places, count))
+            .when(size < VAST / LARGE, slow(total / count, places).cast("double"))
+            .otherwise(F.signum(self.multiples) * rough)
+        )
 
 
 def rounded(value: Column, places: int) -> Column:
@@ -97,8 +90,7 @@ def rounded(value: Column, places: int) -> Column:
 
 def rounded_difference(value: Column, other: Column, places: int) -> Column:
     """Return the exact ``value - other``, halves away from zero; null if either is."""
-    difference = _Parts.of(value).minus(_Parts.of(other)).divided(1, places)
-    return F.when(value.isNotNull() & other.isNotNull(), difference)
+    return _Parts.of(value).minus(_Parts.of(other)).divided(1, places)
 
 
 def rounded_sum(value: Column, places: int) -> Column:
@@ -115,7 +107,7 @@ def rounded_deviation(value: Column, group: WindowSpec, places: int) -> Column:
     """Return a value minus the exact mean of its group, halves to even."""
     parts, count = _Parts.of(value), F.count(value).over(group)
     excess = parts.each(lambda part: part * count).minus(parts.each(lambda p: F.sum(p).over(group)))
-    return F.when(value.isNotNull(), excess.divided(count, places, to_even=True))
+    return excess.divided(count, places, to_even=True)
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
