@@ -13,6 +13,7 @@ from skyledger.functions.clock import HOUR, period_number
 from skyledger.jobs.fetch import fetch_answers
 from skyledger.jobs.intake import count_locations, dated_hours, screen_and_record
 from skyledger.jobs.runs import RunReport, note_problems, recorded
+from skyledger.jobs.together import together
 from skyledger.operators.audits import total
 from skyledger.operators.problems import list_problems
 from skyledger.operators.readings import newest_deliveries
@@ -41,8 +42,12 @@ def append_new_hours(responses: DataFrame, locations: DataFrame, warehouse: Ware
     with recorded(Run.stamped(job_name="append"), warehouse) as report:
         marked = _with_marks(locations, warehouse)
         screened = screen_and_record(responses, marked, warehouse.table(REJECTED_RESPONSES))
-        count_locations(screened, report)
-        return _append(screened, warehouse, report)
+        added, _ = together(
+            warehouse.spark,
+            lambda: _append(screened, warehouse, report),
+            lambda: count_locations(screened, report),
+        )
+        return added
 
 
 def _expectations(marked: DataFrame, plan: DataFrame) -> DataFrame:

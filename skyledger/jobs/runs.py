@@ -10,11 +10,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.jobs.together import together
 from skyledger.operators.problems import problem_message
 from skyledger.schemas import REQUEST_KEY
 from skyledger.settings import Run
 from skyledger.sources.service import DEFERRED
 from skyledger.storage import layout
+from skyledger.storage.scratch import materialize
 from skyledger.storage.table import LoadError, literal_row
 from skyledger.storage.warehouse import Warehouse
 
@@ -55,7 +57,7 @@ class RunReport:
 
 def note_problems(problems: DataFrame, warehouse: Warehouse, report: RunReport) -> None:
     """Store the failed locations among ``list_problems``, and log each reason with its count."""
-    report.problems = problems
+    problems = report.problems = materialize(problems, "problems")
     kinds = problems.groupBy("level", "reason", "variable_name").count()
     for level, reason, variable, count in kinds.collect():
         subject = f"{reason} {variable}" if variable else reason
@@ -108,9 +110,12 @@ def _store(report: RunReport, started_at: datetime, warehouse: Warehouse) -> Non
         rows_loaded=report.rows_stored,
         succeeded=report.succeeded,
     )
-    warehouse.table(layout.RUNS).append(row)
     lines = _log_lines(report, started_at, warehouse)
-    warehouse.table(layout.RUN_LOGS).append_missing(lines, ["run_id", "line_no"])
+    together(
+        warehouse.spark,
+        lambda: warehouse.table(layout.RUNS).append(row),
+        lambda: warehouse.table(layout.RUN_LOGS).append_missing(lines, ["run_id", "line_no"]),
+    )
 
 
 @contextmanager

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.jobs.fetch import fetch_answers
 from skyledger.jobs.runs import RunReport, note_problems, recorded
+from skyledger.jobs.together import together
 from skyledger.operators.extremes import top_extremes
 from skyledger.operators.problems import list_problems
 from skyledger.operators.readings import enrich
@@ -65,9 +66,9 @@ def load_snapshot(rows: DataFrame, table: StoredTable, report: RunReport) -> Non
     if unfilled := [name for name in REQUIRED_COLUMNS if name in report.null_counts]:
         raise LoadError(f"required columns hold nulls: {', '.join(unfilled)}")
     stored = table.read_folders(staged)
-    if (arrived := stored.count()) != report.rows_sent:
+    arrived, report.preview = together(table.spark, stored.count, lambda: preview(stored))
+    if arrived != report.rows_sent:
         raise LoadError(f"{report.rows_sent} rows were sent but {arrived} arrived")
-    report.preview = preview(stored)
     table.publish(base, staged, base.folders)
     report.rows_stored = arrived
     log.info("%s: %d rows sent and stored; nulls: %s", table.data_path, arrived, report.null_counts)
@@ -101,9 +102,11 @@ def ingest_snapshot(
     try:
         with recorded(run, warehouse) as report:
             warehouse.create_namespace()
-            report.locations = locations.count()
+            fetched = fetch_locations(locations, service, settings, policy)
+            report.locations, answers = together(
+                warehouse.spark, locations.count, lambda: materialize(fetched, "answers")
+            )
             report.rows_expected = report.locations * settings.expected_hours
-            answers = materialize(fetch_locations(locations, service, settings, policy), "answers")
             problems = list_problems(locations, answers, settings.variables, service.unattempted)
             note_problems(problems, warehouse, report)
             if report.deferred_locations:
@@ -122,11 +125,13 @@ def ingest_snapshot(
 def publish_reports(warehouse: Warehouse) -> None:
     """Write the daily report and the ten most extreme hours of the published hourly table."""
     hourly = warehouse.spark.table(warehouse.sql_name(layout.SNAPSHOT))
-    for spec, rows in (
-        (layout.SNAPSHOT_DAYS, summarise_enriched_days(hourly).sortWithinPartitions(DAY_KEY)),
-        (layout.SNAPSHOT_EXTREMES, top_extremes(hourly)),
-    ):
-        warehouse.table(spec).replace(rows)
+    days = summarise_enriched_days(hourly).sortWithinPartitions(DAY_KEY)
+    together(
+        warehouse.spark,
+        lambda: warehouse.table(layout.SNAPSHOT_DAYS).replace(days),
+        lambda: warehouse.table(layout.SNAPSHOT_EXTREMES).replace(top_extremes(hourly)),
+    )
+    for spec in (layout.SNAPSHOT_DAYS, layout.SNAPSHOT_EXTREMES):
         warehouse.register(spec)
 
 
