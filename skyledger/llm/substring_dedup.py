@@ -83,20 +83,31 @@ def _unpack_positions(marks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return rows[entry], 64 * packed["block"][entry].astype(np.int64) + bit
 
 
+def _windows(
+    words: np.ndarray, offsets: np.ndarray, starts: np.ndarray, window: int
+) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """Describe the windows at sorted starts, and point each to the first equal one of its text."""
+    rows = np.searchsorted(offsets, starts, "right") - 1
+    high = hash_windows(words, starts, window)
+    low = hash_windows(mix(words), starts, window, MULTIPLIERS[0])
+    order = np.argsort(high, kind="stable")
+    first = np.empty_like(order)
+    first[order] = order[spans.run_starts(rows[order], high[order], low[order])]
+    return {"row": rows, "high": high, "low": low, "position": starts - offsets[rows]}, first
+
+
 def _extensions(documents: Batches, window: int) -> Iterator[Columns]:
-    """Hash, once each, the windows that contain a marked anchor."""
+    """Hash the windows that contain a marked anchor. A text offers each distinct one once."""
     for chunk in batches.chunks(documents):
         words, offsets = _word_hashes(chunk["text"])
         rows, positions = _unpack_positions(chunk["marks"])
         firsts = offsets[rows] + np.maximum(positions - _period(window) + 1, 0)
         lasts = np.minimum(offsets[rows] + positions, offsets[rows + 1] - window)
         starts = np.flatnonzero(spans.covered(firsts, lasts + 1, len(words)))
-        rows = np.searchsorted(offsets, starts, "right") - 1
-        yield keys_of(chunk, rows) | {
-            "high": hash_windows(words, starts, window),
-            "low": hash_windows(mix(words), starts, window, MULTIPLIERS[0]),
-            "position": starts - offsets[rows],
-        }
+        windows, first = _windows(words, offsets, starts, window)
+        is_first = first == np.arange(len(first))
+        offered = {name: column[is_first] for name, column in windows.items()}
+        yield keys_of(chunk, offered.pop("row")) | offered
 
 
 def _salt_beaten(windows: dict[str, np.ndarray]) -> Columns:
@@ -106,10 +117,9 @@ def _salt_beaten(windows: dict[str, np.ndarray]) -> Columns:
     """
     order = np.lexsort([windows["doc"], windows["high"]])
     doc, high, low = (windows[name][order] for name in ("doc", "high", "low"))
-    numbers = np.arange(len(order))
-    leader = np.maximum.accumulate(numbers * spans.changes(high, low))
+    leader = spans.run_starts(high, low)
     salt = np.empty(len(order), np.int32)
-    salt[order] = (numbers - leader) * (doc > doc[leader])
+    salt[order] = (np.arange(len(order)) - leader) * (doc > doc[leader])
     return windows | {"salt": salt}
 
 
@@ -155,12 +165,26 @@ def _later_windows(corpus: DataFrame, copies: DataFrame, window: int) -> DataFra
     return _pack_positions(windows.withColumn("is_later", is_later).where("is_later"))
 
 
+def _marked_windows(
+    data: np.ndarray, words: spans.Spans, marks: pa.Array, window: int
+) -> np.ndarray:
+    """Return the starts of the marked windows, and of their repetitions in the same text."""
+    rows, positions = _unpack_positions(marks)
+    sizes = np.diff(words.offsets) * (np.bincount(rows, minlength=len(marks)) > 0)
+    chosen, offsets = spans.ranges(words.offsets[:-1], sizes), spans.offsets_of(sizes)
+    starts = spans.ranges(offsets[:-1], np.maximum(sizes - window + 1, 0))
+    hashes = hash_words(data, words.starts[chosen], words.ends[chosen])
+    _, first = _windows(hashes, offsets, starts, window)
+    is_marked = np.zeros(len(starts), bool)
+    is_marked[first[np.searchsorted(starts, offsets[rows] + positions)]] = True
+    return chosen[starts[is_marked[first]]]
+
+
 def _remove(chunk: pa.RecordBatch, window: int) -> Columns:
     data, offsets = batches.flatten(chunk["text"])
     words = spans.split_words(data, offsets)
     sizes = np.diff(words.offsets)
-    rows, positions = _unpack_positions(chunk["marks"])
-    starts = words.offsets[rows] + positions
+    starts = _marked_windows(data, words, chunk["marks"], window)
     removed = spans.covered(starts, starts + window, len(words.starts))
     removed |= np.repeat(chunk["is_copy"].to_numpy(zero_copy_only=False) & (sizes >= window), sizes)
 
