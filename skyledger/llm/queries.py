@@ -99,8 +99,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, digests of its token ids and of the bytes that they decode to."""
     vocabulary = Vocabulary.read(tokenizer_file(BYTE_RANKS))
-    encoded = byte_bpe.encode(_texts(spark, data_dir), vocabulary, packed=True)
-    return byte_bpe.decode(encoded, vocabulary).select(
+    encoded = byte_bpe.encode(_texts(spark, data_dir), vocabulary, packed=True, round_trip=True)
+    return encoded.select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
