@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from skyledger.llm import batches, spans
 from skyledger.llm.batches import Batches, Columns
 from skyledger.llm.letters import SPACE, code_points, fold
+from skyledger.operators.salting import salt_of
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
@@ -96,15 +97,20 @@ def learn_profiles(labelled: DataFrame, size: int = 1_000) -> Profiles:
     rows = labelled.where(F.col("lang").isNotNull()).select(
         F.col("lang").cast("string").alias("lang"), batches.utf8("text").alias("text")
     )
-    by_frequency = Window.partitionBy("lang").orderBy(F.desc("count"), "gram")
+    # The leaders of a few shares of a language's n-grams are found first, and then merged.
+    by_frequency = Window.partitionBy("lang", "share").orderBy("rarity", "gram")
+    merged = F.slice(F.sort_array(F.flatten(F.collect_list("leaders"))), 1, size)
     profiles = (
         batches.map_batches(rows, _language_counts, "lang string, gram long, count long")
         .groupBy("lang", "gram")
-        .agg(F.sum("count").alias("count"))
+        .agg((-F.sum("count")).alias("rarity"))
+        .withColumn("share", salt_of("gram"))
         .withColumn("rank", F.row_number().over(by_frequency))
         .where(F.col("rank") <= size)
+        .groupBy("lang", "share")
+        .agg(F.collect_list(F.struct("rarity", "gram")).alias("leaders"))
         .groupBy("lang")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "gram")))["gram"].alias("grams"))
+        .agg(merged["gram"].alias("grams"))
         .orderBy("lang")
         .take(MOST_LANGUAGES + 1)
     )
