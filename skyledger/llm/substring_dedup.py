@@ -140,7 +140,9 @@ def _later_copies(corpus: DataFrame) -> DataFrame:
         .agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
         .where(F.col("first") < F.col("last"))
     )
-    return texts.join(firsts, "digest").where(F.col("doc") > F.col("first")).select(*KEY).distinct()
+    # Read back from storage, neither side ends in an aggregate, so Spark can split a giant group.
+    copies = texts.join(materialize(firsts, "first-copies"), "digest")
+    return copies.where(F.col("doc") > F.col("first")).select(*KEY).distinct()
 
 
 def _later_windows(corpus: DataFrame, copies: DataFrame, window: int) -> DataFrame:
