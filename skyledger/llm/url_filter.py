@@ -7,7 +7,6 @@ where they lie, with no join and no shuffle, so a hot host does not matter.
 
 import math
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -59,7 +59,8 @@ def test_pre_tokens_are_the_matches_of_the_pattern():
 def test_random_texts(name):
     rng, vocabulary = random.Random(0), Vocabulary.read(tokenizer_file(name))
     tokens = [token.decode(errors="ignore") for token in vocabulary.tokens.to_pylist()]
-    odd = [*" \t\n\r\x0b\x1c\x85\xa0\u2028\u3000\x00'sS0٣é漢🙂-=\u0301", "'ll", "<|endoftext|>"]
+    odd = [*" \t\n\r\x0b\x1c\x85\xa0\u2028\u3000\x00'sS0٣é漢🙂-=\u0301"]
+    odd += ["'ll", "<|endoftext|>"]
     texts = ["".join(rng.choices(choices, k=30)) for choices in (tokens, odd) for _ in range(600)]
     assert_as_the_library(texts, vocabulary)
 
