@@ -1,129 +1,110 @@
-"""Finding benchmark text in a corpus with spaced seeds (Ma, Tromp and Li, Bioinformatics 2002).
+"""Finding benchmark text in a corpus, even where a few words were substituted.
 
-A document overlaps a benchmark item where ``AGREEING`` of ``WINDOW`` aligned tokens are equal, so
-a few substituted words do not hide a leak. A seed hashes the tokens under the ones of a mask.
-Seeds of both sides are joined, each with the tokens around it, and every hit is verified on those.
-A Bloom filter of the benchmark's seeds keeps nearly all seeds of the corpus out of the join.
+The spaced seeds of both sides are joined, and every hit is verified on the tokens around it. A
+Bloom filter of the benchmark's seeds keeps nearly all seeds of the corpus out of the join.
+
+A phrase of a template is a seed in thousands of items, and perhaps in a third of the corpus. Such
+a crowded seed is completed on both sides. A hit then meets only items that it does overlap, and
+of those that it overlaps in the same tokens only the first.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-import numpy as np
-import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.evaluation import evaluated_once
-from skyledger.llm import batches, spans
-from skyledger.llm.batches import Batches, Columns
+from skyledger.llm import batches
+from skyledger.llm.batches import Batches
 from skyledger.llm.bloom import BloomFilter
-from skyledger.llm.hashing import GOLDEN, hash_words
-from skyledger.llm.keyed import KEY, KEY_SCHEMA, keyed, keys_of, original_columns
-from skyledger.llm.letters import SPACE, code_points, fold
+from skyledger.llm.keyed import KEY, keyed, original_columns
+from skyledger.llm.spaced_seeds import (
+    AGREEING,
+    CONTEXT,
+    NO_TOKEN,
+    SEED_SCHEMA,
+    SHORTEST_ITEM,
+    TOKENS_BEFORE,
+    WINDOW,
+    Seeds,
+    as_rows,
+    complete,
+    seeds_of,
+)
 from skyledger.storage.scratch import materialize
 
-WINDOW = 13
-AGREEING = 10
-
-# An item with fewer tokens than AGREEING must be found whole. Below this it could be chance.
-SHORTEST_ITEM = 8
-
-# Wherever three of thirteen tokens are substituted, one of these masks fits between them.
-MASKS = ("111101", "110111", "1101000011")
-
-# The code points of scripts without spaces, in which each character is a token: kana and Han.
-_UNSPACED = ((0x3040, 0x30FF), (0x3400, 0x9FFF), (0x20000, 0x3FFFF))
-
-# A context holds every window that contains its seed.
-_BEFORE = WINDOW - min(map(len, MASKS))
-_CONTEXT = _BEFORE + WINDOW
-_NO_TOKEN = 0
-
-_SEED_SCHEMA = f"{KEY_SCHEMA}, seed long, position int, tokens int, context array<int>"
-
-
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hash the runs of letters, marks and digits in lower case. Returns hashes and offsets."""
-    strings = batches.strings(texts)
-    offsets = spans.offsets_of(list(map(len, strings)))
-    symbols = fold(code_points(strings), "LMN")
-    alone = np.flatnonzero(symbols >= _UNSPACED[0][0])
-    wide = symbols[alone]
-    alone = alone[np.any([(wide >= low) & (wide <= high) for low, high in _UNSPACED], axis=0)]
-    words = spans.runs(symbols != SPACE, np.concatenate([offsets, alone, alone + 1]))
-    hashes = hash_words(symbols.view(np.uint8), 4 * words.starts, 4 * words.ends)
-    return hashes, words.offsets[: len(offsets)]
-
-
-def _seeds(texts: Batches, wanted: BloomFilter | None = None) -> Iterator[Columns]:
-    """Emit the seeds of keyed texts with their contexts: all, or those that a filter accepts."""
-    for chunk in batches.chunks(texts):
-        tokens, offsets = _tokens(chunk["text"])
-        short = (tokens >> 32 | 1).astype(np.int32)
-        for mask in MASKS:
-            seeds = np.full(max(len(tokens) - len(mask) + 1, 0), int(mask, 2), np.uint64)
-            for step in (step for step, digit in enumerate(mask) if digit == "1"):
-                seeds *= GOLDEN
-                seeds += tokens[step : step + len(seeds)]
-            starts = wanted.accepted([seeds]) if wanted else np.arange(len(seeds))
-            rows = np.searchsorted(offsets, starts, "right") - 1
-            inside = starts + len(mask) <= offsets[rows + 1]
-            starts, rows = starts[inside], rows[inside]
-            around = starts[:, None] + np.arange(-_BEFORE, WINDOW)
-            exists = (around >= offsets[rows, None]) & (around < offsets[rows + 1, None])
-            contexts = np.where(exists, short[around * exists], _NO_TOKEN)
-            yield keys_of(chunk, rows) | {
-                "seed": seeds[starts],
-                "position": starts - offsets[rows],
-                "tokens": np.diff(offsets)[rows],
-                "context": pa.FixedSizeListArray.from_arrays(contexts.ravel(), _CONTEXT),
-            }
+# About the number of completions that a seed has. With fewer contexts, comparing is cheaper.
+CONTEXTS_PER_SEED = 512
 
+type Seeding = Callable[[Batches], Iterator[Seeds]]
 
-def _agreement(one: Column, other: Column) -> Column:
-    """Return a number with a bit for each place at which two contexts have the same token."""
-    return sum(
-        F.when((one[place] == other[place]) & (one[place] != _NO_TOKEN), 1 << place).otherwise(0)
-        for place in range(_CONTEXT)
-    )
 
+def _seed_rows(rows: DataFrame, seeding: Seeding) -> DataFrame:
+    texts = rows.select(*KEY, batches.utf8("text").alias("text"))
+    return batches.map_batches(texts, lambda some: as_rows(seeding(some)), SEED_SCHEMA)
 
-def _benchmark_seeds(benchmark: DataFrame) -> DataFrame:
-    """Return each distinct seed and context, with the first item that has it."""
-    items = keyed(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
-    items = items.select(*KEY, batches.utf8("text").alias("text"))
-    return (
-        batches.map_batches(items, _seeds, _SEED_SCHEMA)
+
+def _benchmark_seeds(items: DataFrame, seeding: Seeding) -> DataFrame:
+    """Return the first item with each seed and context. A completed seed needs only one context."""
+    is_plain = F.col("weight") < SHORTEST_ITEM
+    seeds = (
+        _seed_rows(items, seeding)
         .where(F.col("tokens") >= SHORTEST_ITEM)
-        .groupBy(
-            "seed",
-            F.col("context").alias("expected"),
-            F.least("tokens", F.lit(AGREEING)).alias("needed"),
-        )
-        .agg(F.min("doc").alias("item_id"))
+        .withColumn("needed", F.least("tokens", F.lit(AGREEING)))
+        .where(is_plain | (F.col("weight") >= F.col("needed")))
+        .groupBy("seed", "needed", F.when(is_plain, F.col("context")))
+        .agg(F.min(F.struct(F.col("doc").alias("item_id"), "context")).alias("first"))
+        .select("seed", "needed", "first.item_id", F.col("first.context").alias("expected"))
     )
+    return materialize(seeds, "benchmark-seeds")
+
 
+def _shared_filter(seeds: DataFrame) -> Broadcast[BloomFilter]:
+    bloom = BloomFilter.build(seeds.select("seed"), seeds.count(), bits_per_key=64, probes=6)
+    return seeds.sparkSession.sparkContext.broadcast(bloom)
 
-def _overlaps(corpus: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Describe the overlaps of each keyed document that has any."""
-    known = materialize(_benchmark_seeds(benchmark), "benchmark-seeds")
-    bloom = BloomFilter.build(known.select("seed"), known.count(), bits_per_key=64, probes=6)
-    shared = corpus.sparkSession.sparkContext.broadcast(bloom)
-    hits = batches.map_batches(
-        corpus.select(*KEY, batches.utf8("text").alias("text")),
-        lambda texts: _seeds(texts, shared.value),
-        _SEED_SCHEMA,
+
+def _hits(corpus: DataFrame, benchmark: DataFrame, contexts_per_seed: int) -> DataFrame:
+    """Join the seeds of keyed documents to those of the benchmark."""
+    items = keyed(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
+    known = _benchmark_seeds(items, seeds_of)
+    listed = _shared_filter(known)
+    common = known.groupBy("seed").count().where(F.col("count") > contexts_per_seed)
+    if common.isEmpty():
+        return _seed_rows(corpus, lambda texts: seeds_of(texts, listed.value)).join(known, "seed")
+
+    # Both sides ask the same filter, so its false positives are merely completed as well.
+    crowded = _shared_filter(common)
+    known = _benchmark_seeds(items, lambda texts: complete(seeds_of(texts), crowded.value))
+    completed = _shared_filter(known)
+    return _seed_rows(
+        corpus,
+        lambda texts: complete(seeds_of(texts, listed.value), crowded.value, completed.value),
+    ).join(known, "seed")
+
+
+def _agreement(one: Column, other: Column) -> Column:
+    """Return a number with a bit for each place at which two contexts have the same token."""
+    return sum(
+        F.when((one[place] == other[place]) & (one[place] != NO_TOKEN), 1 << place).otherwise(0)
+        for place in range(CONTEXT)
     )
+
+
+def _overlaps(hits: DataFrame) -> DataFrame:
+    """Verify hits, and describe the overlaps of each document that has any."""
     in_windows = [
         F.bit_count(F.col("agreement").bitwiseAND((1 << WINDOW) - 1 << shift))
-        for shift in range(_BEFORE + 1)
+        for shift in range(TOKENS_BEFORE + 1)
     ]
     agreement = _agreement(F.col("context"), F.col("expected")).alias("agreement")
     overlaps = (
-        hits.join(known, "seed")
-        .select(*KEY, "item_id", "position", "needed", evaluated_once(agreement))
+        hits.select(*KEY, "item_id", "position", "needed", evaluated_once(agreement))
         .withColumn("agreeing", F.greatest(*in_windows))
         .where(F.col("agreeing") >= F.col("needed"))
+        .groupBy(*KEY, "position")
+        .agg(F.min("item_id").alias("item_id"), F.max("agreeing").alias("agreeing"))
         .groupBy(*KEY)
         .agg(
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
@@ -134,13 +115,17 @@ def _overlaps(corpus: DataFrame, benchmark: DataFrame) -> DataFrame:
     return materialize(overlaps, "overlaps")
 
 
-def mark_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+def mark_contamination(
+    documents: DataFrame, benchmark: DataFrame, contexts_per_seed: int = CONTEXTS_PER_SEED
+) -> DataFrame:
     """Tell for each document whether it overlaps a row ``(item_id, text)`` of the benchmark.
 
     Tokens are runs of letters and digits, so case, punctuation and spacing do not count. They
     are compared by their hashes. Items of under ``SHORTEST_ITEM`` tokens are not searched for.
+    No seed is compared with more than ``contexts_per_seed`` passages of the benchmark; the value
+    does not affect the result.
 
-    Adds ``contaminated``, ``item_ids`` (of items with the same passage, the least),
+    Adds ``contaminated``, ``item_ids`` (of the items that overlap at one place, the least),
     ``agreeing_tokens`` in the best window, and ``first_token``, where the first verified seed
     starts. A clean document has false, no ids, 0 and null. Null texts on either side are empty,
     an empty benchmark marks nothing, a null item id shows as the greatest long, and rows that
@@ -148,7 +133,7 @@ def mark_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     corpus, name = keyed(documents), batches.unused_name()
     findings = F.struct("item_ids", "agreeing_tokens", "first_token").alias(name)
-    joined = corpus.join(_overlaps(corpus, benchmark), KEY, "left")
+    joined = corpus.join(_overlaps(_hits(corpus, benchmark, contexts_per_seed)), KEY, "left")
     found = F.col(name)
     results = {
         "contaminated": found["item_ids"].isNotNull(),
@@ -159,8 +144,10 @@ def mark_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     return joined.select(*original_columns(documents), findings).withColumns(results).drop(name)
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, contexts_per_seed: int = CONTEXTS_PER_SEED
+) -> DataFrame:
     """Keep, unchanged, the documents that ``mark_contamination`` finds clean."""
     corpus = keyed(documents)
-    clean = corpus.join(_overlaps(corpus, benchmark), KEY, "left_anti")
+    clean = corpus.join(_overlaps(_hits(corpus, benchmark, contexts_per_seed)), KEY, "left_anti")
     return clean.select(original_columns(documents))

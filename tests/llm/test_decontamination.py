@@ -3,14 +3,9 @@ import re
 from itertools import combinations
 
 from skyledger.llm import queries
-from skyledger.llm.decontamination import (
-    AGREEING,
-    MASKS,
-    SHORTEST_ITEM,
-    WINDOW,
-    drop_contaminated,
-    mark_contamination,
-)
+from skyledger.llm.decontamination import _hits, drop_contaminated, mark_contamination
+from skyledger.llm.keyed import keyed
+from skyledger.llm.spaced_seeds import AGREEING, MASKS, SHORTEST_ITEM, WINDOW
 from tests.llm.corpus import ODD_TEXTS, frame, in_order, prose
 
 
@@ -58,6 +53,37 @@ def test_damaged_excerpts_match_brute_force(spark):
     marked = mark_contamination(frame(spark, rows), benchmark(spark, items))
     assert 50 < sum(bool(found) for _, found in expected) < 250
     assert in_order(marked.select("doc_id", "item_ids").collect()) == in_order(expected)
+    completed = mark_contamination(frame(spark, rows), benchmark(spark, items), contexts_per_seed=0)
+    assert in_order(completed.collect()) == in_order(marked.collect())
+
+
+def test_completing_the_seeds_of_similar_items_changes_no_result(spark):
+    rng = random.Random(3)
+    template = prose(rng, 24).split()
+
+    def variant(size: int, rate: float) -> str:
+        words = template[rng.randrange(5) :][:size]
+        return " ".join(rng.choice("xyz") if rng.random() < rate else word for word in words)
+
+    items = [(i, variant(rng.choice([8, 9, 10, 13, 20]), 0.2)) for i in range(40)]
+    rows = [(i, variant(rng.randint(7, 20), 0.25)) for i in range(200)]
+    documents, known = frame(spark, rows), benchmark(spark, items)
+    plain, *others = (mark_contamination(documents, known, most).collect() for most in (99, 4, 0))
+    leaks = {i for i, text in rows if any(overlaps(text.split(), t.split()) for _, t in items)}
+    assert 40 < len(leaks) < 160
+    assert {row.doc_id for row in plain if row.contaminated} == leaks
+    assert all(in_order(other) == in_order(plain) for other in others)
+
+
+def test_a_phrase_that_all_items_and_documents_share_forms_no_pairs(spark):
+    rng = random.Random(5)
+    phrase = "which of the following is the best"
+    items = [(i, f"{phrase} " + " ".join(f"q{i}w{n}" for n in range(8))) for i in range(600)]
+    rows = [(i, f"{prose(rng, 9)} {phrase} {prose(rng, 9)}") for i in range(600)]
+    documents = frame(spark, [*rows, (-1, items[77][1].replace("q77w1", "other"))])
+    assert _hits(keyed(documents), benchmark(spark, items), 512).where("doc >= 0").isEmpty()
+    marked = mark_contamination(documents, benchmark(spark, items)).where("contaminated")
+    assert in_order(marked.select("doc_id", "item_ids").collect()) == [(-1, [77])]
 
 
 def test_odd_rows_and_changed_spelling(spark):
