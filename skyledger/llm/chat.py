@@ -3,8 +3,8 @@
 A chat service logs what happens to each message rather than the message: it is opened, grows by
 streamed deltas, and may be edited, regenerated or deleted. ``fold_events`` replays the log,
 ``render`` writes the template with its loss mask, and ``read_back`` undoes that. All three use
-built-in functions only. They group within a conversation, so a log that is partitioned by
-``conv_id`` needs no shuffle, and in any other a very long conversation is spread over many tasks.
+built-in functions only, and group within a block of a conversation's turns. After
+``partition_log`` they need no further shuffle, and many tasks share a very long conversation.
 """
 
 from collections.abc import Sequence
@@ -19,10 +19,22 @@ OPEN, DELTA, EDIT, REGENERATE, DELETE = KINDS = ("open", "delta", "edit", "regen
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
-_MESSAGE = ["conv_id", "turn", "message_id"]
+TURNS_PER_BLOCK = 256
+
+_MESSAGE = ["conv_id", "block", "turn", "message_id"]
 _LAST_BLOCK = (1 << 63) - 1
 
 
+def turn_block(turns: int = TURNS_PER_BLOCK) -> Column:
+    """Return the number of the block that ``turn`` lies in. A null turn lies in the last."""
+    return F.coalesce(F.expr(f"turn div {turns:d}"), F.lit(_LAST_BLOCK))
+
+
+def partition_log(rows: DataFrame) -> DataFrame:
+    """Partition events or messages by conversation, and a long conversation by blocks of turns."""
+    return rows.repartition("conv_id", turn_block())
+
+
 def fold_events(events: DataFrame) -> DataFrame:
     """Return the final ``conv_id``, ``turn``, ``message_id``, ``role`` and ``text`` of messages.
 
@@ -41,8 +53,8 @@ def fold_events(events: DataFrame) -> DataFrame:
         "kind",
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    log = events.where(F.col("kind").isin(*KINDS)).select(*_MESSAGE, step.alias("step"), "role")
-    log = log.distinct()
+    log = events.where(F.col("kind").isin(*KINDS)).withColumn("block", turn_block())
+    log = log.select(*_MESSAGE, step.alias("step"), "role").distinct()
     message, step = Window.partitionBy(*_MESSAGE), F.col("step")
     restart = F.max(F.when(~step["appends"], step)).over(message)
     naming = F.max(F.when(F.col("role").isNotNull(), F.struct("step.seq", "role"))).over(message)
@@ -52,6 +64,7 @@ def fold_events(events: DataFrame) -> DataFrame:
         .where(F.col("restart").isNull() | stands)
         .groupBy(*_MESSAGE, "role")
         .agg(F.array_join(F.sort_array(F.collect_set(step))["text"], "").alias("text"))
+        .drop("block")
     )
 
 
@@ -69,7 +82,7 @@ def render(
     messages: DataFrame,
     trained_roles: Sequence[str] = ("assistant",),
     train_on_end: bool = False,
-    turns_per_part: int = 256,
+    turns_per_part: int = TURNS_PER_BLOCK,
 ) -> DataFrame:
     """Write rows of ``conv_id``, ``turn``, ``role`` and ``text`` in the chat template.
 
@@ -83,10 +96,8 @@ def render(
     and text, and a null turn comes last. A null role or text is empty.
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    block = F.coalesce(F.expr(f"turn div {turns_per_part:d}"), F.lit(_LAST_BLOCK))
-    turns = messages.select(
-        "conv_id", "turn", role.alias("role"), text.alias("text"), block.alias("block")
-    )
+    block = turn_block(turns_per_part).alias("block")
+    turns = messages.select("conv_id", "turn", role.alias("role"), text.alias("text"), block)
     in_block = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")
     part = F.struct("block", F.expr(f"(number - 1) div {turns_per_part:d}").alias("piece"))
     closing = f"{TURN_END}\n"

@@ -14,6 +14,14 @@ def no_broadcasts(spark) -> Iterator[None]:
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def no_coalescing(spark) -> Iterator[None]:
+    """Keep the partitions of a shuffle apart, as for large tables."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture(scope="session")
 def sample_texts(sample_dir) -> dict[int, str]:
     """The text of each sample document by id."""

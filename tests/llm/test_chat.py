@@ -2,7 +2,9 @@
 
 import random
 
-from skyledger.llm.chat import EVENT_SCHEMA, KINDS, fold_events, read_back, render
+from pyspark.sql import functions as F
+
+from skyledger.llm.chat import EVENT_SCHEMA, KINDS, fold_events, partition_log, read_back, render
 from tests.llm.corpus import final_plan, in_order
 
 MESSAGE_SCHEMA = "conv_id long, turn long, role string, text string"
@@ -76,3 +78,10 @@ def test_a_log_partitioned_by_conversation_is_not_shuffled_again(spark):
     events = spark.createDataFrame([(1, 0, 0, 0, "open", "user", "hi")], EVENT_SCHEMA)
     plan = final_plan(render(fold_events(events.repartition("conv_id"))))
     assert plan.count("Exchange") == 1 and "Python" not in plan
+
+
+def test_one_shuffle_spreads_a_giant_conversation(spark, no_coalescing):
+    rows = [(1, turn, 0, 0, "open", "user", "hi") for turn in range(6_000)]
+    rendered = render(fold_events(partition_log(spark.createDataFrame(rows, EVENT_SCHEMA))))
+    assert final_plan(rendered).count("Exchange") == 1
+    assert rendered.select(F.spark_partition_id()).distinct().count() == 3
