@@ -28,6 +28,11 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(period_number(instant, DAY).cast("int"))
 
 
+def utc_month(instant: Column | str) -> Column:
+    """Return the first date of the UTC month that holds an instant."""
+    return F.trunc(utc_date(instant), "month")
+
+
 def utc_hour(instant: Column | str) -> Column:
     """Return the UTC hour of an instant, 0 to 23."""
     return F.pmod(period_number(instant, HOUR), F.lit(24))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.schemas import BIGINT, DOUBLE, TIMESTAMP, struct
+from skyledger.functions.clock import utc_month
+from skyledger.schemas import BIGINT, DATE, DOUBLE, TIMESTAMP, struct
 from skyledger.storage.table import TableSpec
 from skyledger.storage.warehouse import Warehouse
 from skyledger.streaming.live_table import LiveTable
@@ -19,8 +20,11 @@ _WINDOW = struct(
     server_errors=BIGINT,
     unanswered=BIGINT,
     avg_elapsed_ms=DOUBLE,
+    month=DATE,
+)
+HEALTH = LiveTable.last_write_wins(
+    TableSpec("live_fetch_health", _WINDOW, "month"), ["window_start"]
 )
-HEALTH = LiveTable.last_write_wins(TableSpec("live_fetch_health", _WINDOW), ["window_start"])
 
 
 def start(
@@ -50,10 +54,11 @@ def start(
             F.avg("elapsed_ms").alias("avg_elapsed_ms"),
         )
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+        .withColumn("month", utc_month("window_start"))
     )
     return start_batches(windows, warehouse, HEALTH.name, HEALTH.upsert, interval)
 
 
 def read(warehouse: Warehouse) -> DataFrame:
     """Return one row per window with attempts."""
-    return HEALTH.read(warehouse)
+    return HEALTH.read(warehouse).drop("month")

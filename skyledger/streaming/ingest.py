@@ -5,11 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from skyledger.functions.clock import utc_month
 from skyledger.operators.readings import newest_deliveries, with_date, with_hourly_indicators
 from skyledger.operators.responses import accepted_hours, rejected, screen_responses
 from skyledger.schemas import BIGINT, DATE, INDICATED_READING, INT, struct
 from skyledger.storage.layout import REJECTION
-from skyledger.storage.scratch import materialize
+from skyledger.storage.scratch import cached
 from skyledger.storage.table import TableSpec
 from skyledger.storage.warehouse import Warehouse
 from skyledger.streaming.live_table import LiveTable
@@ -20,15 +21,16 @@ _DELIVERY = struct(INDICATED_READING, response_id=BIGINT, position=INT, date=DAT
 
 HOURS = LiveTable(TableSpec("live_hours", _DELIVERY, "date"), newest_deliveries)
 QUARANTINE = LiveTable.last_write_wins(
-    TableSpec("live_rejected_responses", REJECTION), ["response_id"]
+    TableSpec("live_rejected_responses", struct(REJECTION, month=DATE), "month"), ["response_id"]
 )
 
 
 def _apply_batch(batch: DataFrame, warehouse: Warehouse, locations: DataFrame) -> None:
-    screened = materialize(screen_responses(batch, locations), "screened")
-    QUARANTINE.upsert(rejected(screened), warehouse)
-    hours = newest_deliveries(accepted_hours(screened))
-    HOURS.upsert(with_hourly_indicators(with_date(hours)), warehouse)
+    with cached(screen_responses(batch, locations)) as screened:
+        refused = rejected(screened).withColumn("month", utc_month("fetched_at"))
+        QUARANTINE.upsert(refused, warehouse)
+        hours = newest_deliveries(accepted_hours(screened))
+        HOURS.upsert(with_hourly_indicators(with_date(hours)), warehouse)
 
 
 def start(

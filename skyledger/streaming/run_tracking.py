@@ -1,26 +1,26 @@
-"""Runs followed through their log, to expose those that fail or never finish."""
+"""Runs followed through their log, to expose those that fail or never finish.
+
+The table holds what a run has logged in each month. That month never changes, whatever arrives
+later, so batches and compaction leave the months alone in which nothing new was logged.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from skyledger.functions.clock import utc_month
 from skyledger.operators.monitoring import parse_log_lines
-from skyledger.schemas import BIGINT, STRING, TIMESTAMP, struct
+from skyledger.schemas import BIGINT, BOOLEAN, DATE, INT, TIMESTAMP, struct
 from skyledger.storage.table import TableSpec
 from skyledger.storage.warehouse import Warehouse
 from skyledger.streaming.live_table import LiveTable
 from skyledger.streaming.runner import start_batches
 
-_RUN = struct(
-    run_id=BIGINT,
-    opened_at=TIMESTAMP,
-    closed_at=TIMESTAMP,
-    state=STRING,
-    duration_seconds=BIGINT,
-    errors=BIGINT,
-    warnings=BIGINT,
+_MARKER = struct(line_no=INT, logged_at=TIMESTAMP, is_ok=BOOLEAN)
+_RUN_MONTH = struct(
+    run_id=BIGINT, opening=_MARKER, closing=_MARKER, errors=BIGINT, warnings=BIGINT, month=DATE
 )
-RUNS = LiveTable.last_write_wins(TableSpec("live_runs", _RUN), ["run_id"])
+RUNS = LiveTable.last_write_wins(TableSpec("live_runs", _RUN_MONTH, "month"), ["run_id", "month"])
 
 
 def _marker(prefix: str) -> Column:
@@ -29,13 +29,7 @@ def _marker(prefix: str) -> Column:
 
 
 def start(logs: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Pair each run's first opening with its last closing record, in whatever order they come."""
-    opened_at, closed_at = F.col("opening.logged_at"), F.col("closing.logged_at")
-    state = (
-        F.when(closed_at.isNull(), "unfinished")
-        .when(F.col("closing.is_ok"), "ok")
-        .otherwise("failed")
-    )
+    """Keep each run's first opening and last closing record, in whatever order they come."""
     records = parse_log_lines(logs).where(F.col("logged_at").isNotNull())
     # Only counted records need to be remembered. A repeat changes no minimum or maximum.
     is_counted = F.col("level").isin("ERROR", "WARNING")
@@ -43,25 +37,31 @@ def start(logs: DataFrame, warehouse: Warehouse, interval: str | None = None) ->
         records.where(is_counted)
         .dropDuplicates(["run_id", "line_no"])
         .union(records.where(~is_counted))
-        .groupBy("run_id")
+        .groupBy("run_id", utc_month("logged_at").alias("month"))
         .agg(
             F.min(_marker("run opened")).alias("opening"),
             F.max(_marker("run closed")).alias("closing"),
             F.count_if(F.col("level") == "ERROR").alias("errors"),
             F.count_if(F.col("level") == "WARNING").alias("warnings"),
         )
-        .withColumns(
-            {
-                "opened_at": opened_at,
-                "closed_at": closed_at,
-                "state": state,
-                "duration_seconds": F.unix_seconds(closed_at) - F.unix_seconds(opened_at),
-            }
-        )
     )
     return start_batches(runs, warehouse, RUNS.name, RUNS.upsert, interval)
 
 
 def read(warehouse: Warehouse) -> DataFrame:
     """Return one row per run that has logged a record."""
-    return RUNS.read(warehouse)
+    opened_at, closing = F.min("opening")["logged_at"], F.max("closing")
+    closed_at = closing["logged_at"]
+    state = F.when(closing.isNull(), "unfinished").when(closing["is_ok"], "ok").otherwise("failed")
+    return (
+        RUNS.read(warehouse)
+        .groupBy("run_id")
+        .agg(
+            opened_at.alias("opened_at"),
+            closed_at.alias("closed_at"),
+            state.alias("state"),
+            (F.unix_seconds(closed_at) - F.unix_seconds(opened_at)).alias("duration_seconds"),
+            F.sum("errors").alias("errors"),
+            F.sum("warnings").alias("warnings"),
+        )
+    )

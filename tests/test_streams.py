@@ -1,7 +1,9 @@
 """Streams that die in the middle of a batch, and rows that arrive in an awkward order."""
 
 from dataclasses import replace
+from datetime import date
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -143,6 +145,33 @@ def test_compaction_keeps_the_latest_row_of_every_key(deliver, monkeypatch):
     assert len({file.rpartition("/")[0] for file in table.inputFiles()}) == 1
 
 
+def test_a_run_over_two_months_is_compacted_only_where_it_logs(deliver, warehouse, monkeypatch):
+    def log(line_no: int, time: str, level: str, message: str):
+        line = {"run_id": 1, "line_no": line_no, "line": f"{time}  {level}  job  {message}"}
+        return deliver(run_tracking, [line], "run_logs")
+
+    monkeypatch.setattr(run_tracking, "RUNS", replace(run_tracking.RUNS, compact_after=1))
+    table = warehouse.table(run_tracking.RUNS.spec)
+    log(1, "2025-01-31 23:59:00", "INFO", "run opened")
+    january = table.read().inputFiles()
+    log(3, "2025-02-01 00:01:00", "INFO", "run closed: ok")
+    runs = log(2, "2025-02-01 00:00:30", "ERROR", "one city failed")
+    assert tuples(runs, "state", "duration_seconds", "errors", "warnings") == [("ok", 120, 1, 0)]
+    assert table.read([date(2025, 1, 1)]).inputFiles() == january
+    assert table.read([date(2025, 2, 1)]).count() == 1
+
+
+def test_a_batch_of_responses_leaves_nothing_in_scratch_space(spark, deliver, warehouse):
+    def scratch_folders() -> set[Path]:
+        folders = Path(spark.conf.get("spark.checkpoint.dir")).glob("skyledger-*/*")
+        return {folder for folder in folders if folder.name not in warehouse.checkpoint_path("")}
+
+    before, locations = scratch_folders(), frame(spark, "locations", [location("A")])
+    hours = deliver(ingest, [response(1, "A", body([0]))], "api_responses", locations=locations)
+    assert hours.count() == 1
+    assert scratch_folders() == before
+
+
 def test_a_limit_on_lateness_ignores_only_older_attempts(deliver):
     options = {"table": "api_responses", "max_lateness": "1 day"}
     deliver(fetch_health, [response(1, "A", "", fetched=100)], **options)
