@@ -34,8 +34,14 @@ def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or resemble no language named in ``lang``."""
-    judged = identify_language(_shielded(docs), learn_profiles(docs))
+    """Drop the texts that are null, have no letter, or resemble no language named in ``lang``.
+
+    If no text has a label, none can be called foreign, and all that have a letter stay.
+    """
+    profiles = learn_profiles(docs)
+    if not profiles.grams:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = identify_language(_shielded(docs), profiles)
     return _restored(judged.where(F.col("score") >= LEAST_LANGUAGE_SCORE), docs)
 
 

@@ -49,6 +49,14 @@ def test_each_stage_removes_what_was_planted_for_it(spark, write_folder):
     assert all(row.lossless and row.n_tokens == len(row.token_ids) > 0 for row in tokenized)
 
 
+def test_a_corpus_without_labels_loses_only_texts_without_letters(spark, write_folder):
+    texts = ["plain words", "ωμέγα", "1 + 2", "", None]
+    folder = write_folder([(doc_id, text, None) for doc_id, text in enumerate(texts)], [])
+    docs = spark.read.parquet(table_path(folder, "documents"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, folder)
+    assert in_order(kept.collect()) == in_order(docs.where("doc_id < 2").collect())
+
+
 def test_empty_tables_pass_through(spark, write_folder):
     assert corpus_pipeline.run(spark, write_folder([], [])).collect() == []
 
