@@ -1,6 +1,8 @@
 """Handing texts to NumPy code in chunks of bounded size."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import pairwise
 from uuid import uuid4
 
 import numpy as np
@@ -16,12 +18,17 @@ from skyledger.llm.workers import prepare_workers
 type Batches = Iterable[pa.RecordBatch]
 type Columns = Mapping[str, np.ndarray | pa.Array | list]
 
+# The tokens of some texts end to end, and the offsets that delimit the texts.
+type Tokens = tuple[np.ndarray, np.ndarray]
+
 # The work arrays for this much text stay in the processor's cache.
 CHUNK_BYTES = 256 << 10
 
 # What a row counts beside its text, so that a chunk of empty texts is bounded too.
 ROW_BYTES = 64
 
+_WHITE_SPACE = re.compile(rb"\s+")
+
 
 def utf8(text: Column | str) -> Column:
     """Return a text as bytes. Null counts as empty."""
@@ -72,6 +79,32 @@ def chunks(batches: Batches, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.Record
         yield pa.concat_batches(held)
 
 
+def _word_ends(data: np.ndarray, apart: int) -> Iterator[int]:
+    """Yield places, at least ``apart`` bytes from each other, where white space follows a word."""
+    start = apart
+    while gap := _WHITE_SPACE.search(data, start):
+        place, start = gap.span()
+        if not data[:place][-4:].tobytes().decode(errors="replace")[-1].isspace():
+            yield place
+            start = place + apart
+
+
+def in_stretches(
+    tokenize: Callable[[pa.Array], Tokens], texts: pa.Array, max_bytes: int = CHUNK_BYTES
+) -> Tokens:
+    """Tokenize about ``max_bytes`` at a time, so that the work arrays do not grow with a text.
+
+    Texts are cut only where white space follows a word. No token may reach across such a place.
+    """
+    data, offsets = flatten(texts)
+    parts = [
+        tokenize(unflatten(data[start:end], np.clip(offsets, start, end) - start))
+        for start, end in pairwise([0, *_word_ends(data, max_bytes), len(data)])
+    ]
+    tokens, borders = zip(*parts, strict=True)
+    return np.concatenate(tokens), sum(borders)
+
+
 def gathered(parts: Iterable[Columns], rows: int) -> Iterator[dict[str, np.ndarray]]:
     """Concatenate sets of NumPy columns until they have about ``rows`` rows."""
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from skyledger.llm import batches, spans
-from skyledger.llm.batches import Columns
+from skyledger.llm.batches import Columns, Tokens
 from skyledger.llm.merging import Vocabulary, merge_pairs
 from skyledger.llm.pre_tokens import split_pre_tokens
 from skyledger.llm.workers import prepare_workers
@@ -19,7 +19,7 @@ _CHUNK_BYTES = 4 << 20
 _PACKED_ID = np.dtype("<u4")
 
 
-def encode_texts(texts: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+def encode_texts(texts: list[str], vocabulary: Vocabulary) -> Tokens:
     """Return the token ids of some texts end to end, and the offsets that delimit the texts."""
     pieces, firsts = split_pre_tokens(texts)
     pieces = pieces.dictionary_encode()
@@ -52,12 +52,16 @@ def encode(
     Python worker per task that calling it takes.
 
     A null text is empty and has no tokens. Invalid UTF-8 is read as the replacement character.
-    Time and memory grow about in proportion to a text, even if it is one long pre-token.
+    A long text is encoded in stretches. Time and memory grow about in proportion to a text, even
+    if it is one long pre-token.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
+    def tokenize(texts: pa.Array) -> Tokens:
+        return encode_texts(batches.strings(texts), shared.value)
+
     def compute(chunk: pa.RecordBatch) -> Columns:
-        ids, offsets = encode_texts(batches.strings(chunk["text"]), shared.value)
+        ids, offsets = batches.in_stretches(tokenize, chunk["text"], _CHUNK_BYTES)
         if packed:
             content = ids.astype(_PACKED_ID).view(np.uint8)
             column = batches.unflatten(content, offsets * _PACKED_ID.itemsize)

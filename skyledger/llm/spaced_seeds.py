@@ -7,13 +7,13 @@ tokens under the ones of a mask, and its *context* holds every window that conta
 
 from collections.abc import Iterable, Iterator
 from functools import cache
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
 
 from skyledger.llm import batches, spans
-from skyledger.llm.batches import Batches, Columns
+from skyledger.llm.batches import Batches, Columns, Tokens
 from skyledger.llm.bloom import BloomFilter
 from skyledger.llm.hashing import GOLDEN, hash_words, mix
 from skyledger.llm.keyed import KEY_SCHEMA, keys_of
@@ -37,13 +37,14 @@ SEED_SCHEMA = f"{KEY_SCHEMA}, seed long, weight int, position int, tokens int, c
 # The code points of scripts without spaces, in which each character is a token: kana and Han.
 _UNSPACED = ((0x3040, 0x30FF), (0x3400, 0x9FFF), (0x20000, 0x3FFFF))
 
+_SEEDS_AT_ONCE = 64 << 10
 _COMPLETED_AT_ONCE = 128
 
 # A mask, and the columns of seeds that were taken with it.
 type Seeds = tuple[str, dict[str, np.ndarray]]
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _tokens(texts: pa.Array) -> Tokens:
     """Hash the runs of letters, marks and digits in lower case. Returns hashes and offsets."""
     strings = batches.strings(texts)
     offsets = spans.offsets_of(list(map(len, strings)))
@@ -64,14 +65,15 @@ def seeds_of(texts: Batches, wanted: BloomFilter | None = None) -> Iterator[Seed
     """Emit the seeds of keyed texts with their contexts: all, or those that a filter accepts."""
     steps = np.arange(-TOKENS_BEFORE, WINDOW)
     for chunk in batches.chunks(texts):
-        tokens, offsets = _tokens(chunk["text"])
+        tokens, offsets = batches.in_stretches(_tokens, chunk["text"])
         short = (tokens >> 32 | 1).astype(np.int32)
-        for mask in MASKS:
-            seeds = np.full(max(len(tokens) - len(mask) + 1, 0), int(mask, 2), np.uint64)
+        for first, mask in product(range(0, len(tokens), _SEEDS_AT_ONCE), MASKS):
+            count = np.clip(len(tokens) - first - len(mask) + 1, 0, _SEEDS_AT_ONCE)
+            seeds = np.full(count, int(mask, 2), np.uint64)
             for step in _ones(mask):
                 seeds *= GOLDEN
-                seeds += tokens[step : step + len(seeds)]
-            starts = wanted.accepted([seeds]) if wanted else np.arange(len(seeds))
+                seeds += tokens[first + step :][:count]
+            starts = first + (wanted.accepted([seeds]) if wanted else np.arange(count))
             rows = np.searchsorted(offsets, starts, "right") - 1
             inside = starts + len(mask) <= offsets[rows + 1]
             starts, rows = starts[inside], rows[inside]
@@ -79,7 +81,7 @@ def seeds_of(texts: Batches, wanted: BloomFilter | None = None) -> Iterator[Seed
             exists = (around >= offsets[rows, None]) & (around < offsets[rows + 1, None])
             exists &= steps >= len(mask) - WINDOW
             columns = {
-                "seed": seeds[starts],
+                "seed": seeds[starts - first],
                 "weight": np.full(len(starts), mask.count("1")),
                 "position": starts - offsets[rows],
                 "tokens": np.diff(offsets)[rows],
