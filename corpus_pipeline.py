@@ -5,6 +5,9 @@ tables. All but the last return the columns that they were given, whatever those
 table passes through every stage.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from skyledger.llm.queries import BYTE_RANKS, read_corpus_table
 from skyledger.llm.simhash import drop_near_duplicates
 from skyledger.llm.substring_dedup import remove_repeated_passages
 from skyledger.llm.tokenizer_files import tokenizer_file
+from skyledger.session import build_session
 from skyledger.storage.scratch import materialize
 
 # Below this score a text has almost nothing in common with any language that was learned.
@@ -88,9 +92,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet and read back."""
+def run_stages(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
+    """Return ``documents`` and then the result of each stage, written as Parquet and read back."""
     docs = read_corpus_table(spark, sf_dir, "documents")
+    results = {"documents": docs}
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+        docs = results[name] = materialize(stage(spark, docs, sf_dir), name)
+    return results
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to ``documents``, and return the token ids of those that are left."""
+    *_, tokenized = run_stages(spark, sf_dir).values()
+    return tokenized
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Write the tokenized corpus, and print how many documents each stage has left."""
+    parser = ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("--data", required=True, help="the folder of documents and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the token ids")
+    options = parser.parse_args(arguments)
+    results = run_stages(SparkSession.getActiveSession() or build_session(), options.data)
+    *_, tokenized = results.values()
+    tokenized.write.parquet(options.output)
+    for name, docs in results.items():
+        print(f"{name}: {docs.count():,}")
+
+
+if __name__ == "__main__":
+    main()

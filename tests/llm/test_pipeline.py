@@ -23,7 +23,7 @@ def write_folder(spark, tmp_path):
     return write
 
 
-def test_each_stage_removes_what_was_planted_for_it(spark, write_folder):
+def test_each_stage_removes_what_was_planted_for_it(spark, write_folder, capsys):
     rng = random.Random(0)
     long, passage, item, own, orphan = (prose(rng, n) for n in (60_000, 70, 20, 100, 30))
     first = f"{prose(rng, 200)}\n\n{passage}"
@@ -44,7 +44,9 @@ def test_each_stage_removes_what_was_planted_for_it(spark, write_folder):
     expected = [(*row, None, len(row[1]), *["mine"] * 5) for row in kept]
     assert in_order(docs.collect()) == in_order(expected)
 
-    tokenized = corpus_pipeline.run(spark, folder).collect()
+    corpus_pipeline.main(["--data", folder, "--output", f"{folder}/tokens"])
+    assert capsys.readouterr().out.split()[1::2] == ["11", "8", "6", "5", "4", "4"]
+    tokenized = spark.read.parquet(f"{folder}/tokens").collect()
     assert in_order(zip(row.doc_id for row in tokenized)) == in_order(zip([1, 2, 4, None]))
     assert all(row.lossless and row.n_tokens == len(row.token_ids) > 0 for row in tokenized)
 
