@@ -14,7 +14,8 @@ from skyledger.llm.queries import BYTE_RANKS
 from skyledger.llm.tokenizer_files import tokenizer_file
 from tests.llm.corpus import prose
 
-PIECES = [" ", " ", "\n", "\r\n", "\x85", "\xa0", "\u3000", "\x1c", "'s", "a", "é", "漢", "12", "!"]
+SPACES = [" ", " ", "\n", "\r\n", "\x85", "\xa0", "\u3000", "\x1c"]
+PIECES = [*SPACES, "'s", "a", "é", "漢", "12", "!"]
 
 
 def ragged_texts(count: int) -> pa.Array:
