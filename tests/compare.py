@@ -1,6 +1,7 @@
 """Comparing a DataFrame with the result of a DuckDB statement over the same folder."""
 
 import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -22,11 +23,11 @@ APPROXIMATE_COLUMNS = {
 }
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str, tables: Iterable[str] = INPUT_TABLES) -> pa.Table:
     """Run a statement with the input tables of a folder registered under their names."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in INPUT_TABLES:
+        for name in tables:
             path = Path(table_path(data_dir, name))
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
