@@ -8,6 +8,9 @@ conversion through text.
 
 An absurd value would swamp such a sum, so whole multiples of ``LARGE`` are counted apart. That
 keeps results exact below ``VAST``. Beyond it they are only close, but stay finite.
+
+Billions of ordinary values outgrow 2**53 millionths too. A total over that many is added up from
+subtotals, whose millionths are decimals.
 """
 
 import math
@@ -52,6 +55,10 @@ def half_even(total: Column, places: int, count: Column | int = 1) -> Column:
     return F.rint(total / (count * 10.0 ** (6 - places))) / 10.0**places + 0.0
 
 
+def _over(aggregate: Column, window: WindowSpec | None) -> Column:
+    return aggregate if window is None else aggregate.over(window)
+
+
 class _Parts(NamedTuple):
     """A number as two whole numbers: the multiples of ``LARGE``, and the millionths left over."""
 
@@ -69,6 +76,9 @@ class _Parts(NamedTuple):
     def minus(self, other: "_Parts") -> "_Parts":
         return _Parts(self.multiples - other.multiples, self.rest - other.rest)
 
+    def summed(self, window: WindowSpec | None = None) -> "_Parts":
+        return self.each(lambda part: _over(F.sum(part), window))
+
     def divided(self, count: Column | int, places: int, to_even: bool = False) -> Column:
         quick, slow = (half_even, F.bround) if to_even else (half_away, F.round)
         size = F.abs(self.multiples)
@@ -93,20 +103,34 @@ def rounded_difference(value: Column, other: Column, places: int) -> Column:
     return _Parts.of(value).minus(_Parts.of(other)).divided(1, places)
 
 
-def rounded_sum(value: Column, places: int) -> Column:
-    """Aggregate: the exact sum, halves away from zero; null without values."""
-    return _Parts.of(value).each(F.sum).divided(1, places)
+def rounded_sum(value: Column, places: int, over: WindowSpec | None = None) -> Column:
+    """The exact sum of a group or window, halves away from zero; null without values."""
+    return _Parts.of(value).summed(over).divided(1, places)
+
+
+def rounded_mean(value: Column, places: int, over: WindowSpec | None = None) -> Column:
+    """The exact mean of a group or window, halves away from zero; null without values."""
+    return _Parts.of(value).summed(over).divided(_over(F.count(value), over), places)
+
+
+def subtotal(value: Column) -> Column:
+    """Aggregate: the exact, unrounded sum, in the form that ``rounded_total`` takes."""
+    multiples, rest = _Parts.of(value).summed()
+    return F.struct(multiples.alias("multiples"), rest.cast("decimal(26,0)").alias("rest"))
 
 
-def rounded_mean(value: Column, places: int) -> Column:
-    """Aggregate: the exact mean, halves away from zero; null without values."""
-    return _Parts.of(value).each(F.sum).divided(F.count(value), places)
+def rounded_total(subtotals: Column, places: int, count: Column | int = 1) -> Column:
+    """Aggregate: the exact sum of any number of subtotals over ``count``, halves away from zero."""
+    rest, unit = F.sum(subtotals["rest"]), LARGE * int(MILLION)
+    left = rest % unit
+    multiples = F.sum(subtotals["multiples"]) + ((rest - left) / unit).cast("double")
+    return _Parts(multiples, left.cast("double")).divided(count, places)
 
 
 def rounded_deviation(value: Column, group: WindowSpec, places: int) -> Column:
     """Return a value minus the exact mean of its group, halves to even."""
     parts, count = _Parts.of(value), F.count(value).over(group)
-    excess = parts.each(lambda part: part * count).minus(parts.each(lambda p: F.sum(p).over(group)))
+    excess = parts.each(lambda part: part * count).minus(parts.summed(group))
     return excess.divided(count, places, to_even=True)
 
 

@@ -12,6 +12,8 @@ from skyledger.functions.exact import (
     rounded_difference,
     rounded_mean,
     rounded_sum,
+    rounded_total,
+    subtotal,
 )
 from skyledger.functions.weather import heat_index, is_muggy, is_severe
 from skyledger.operators.decoding import parse_json
@@ -117,20 +119,20 @@ def roll_up_weeks(readings: DataFrame) -> DataFrame:
         F.count("*").alias("readings"),
         F.count_if(is_severe(F.col("weather_code"))).alias("severe"),
         F.count(temperature).alias("temperatures"),
-        F.sum(millionths(temperature)).alias("warmth"),
+        subtotal(temperature).alias("warmth"),
         F.min(temperature).alias("coldest"),
         F.max(temperature).alias("warmest"),
-        F.sum(millionths(F.col("precipitation"))).alias("rain"),
+        subtotal(F.col("precipitation")).alias("rain"),
     )
     level = F.get(F.lit(["city_week", "city", "week", "all"]), F.grouping_id().cast("int"))
     totals = city_weeks.cube("city_name", "week_start").agg(
         F.sum("readings").alias("readings"),
         F.count_distinct("city_name").alias("cities"),
         F.sum("severe").alias("severe_weather_hours"),
-        half_away(F.sum("warmth"), 1, F.sum("temperatures")).alias("avg_temp_c"),
+        rounded_total(F.col("warmth"), 1, F.sum("temperatures")).alias("avg_temp_c"),
         rounded(F.min("coldest"), 1).alias("min_temp_c"),
         rounded(F.max("warmest"), 1).alias("max_temp_c"),
-        half_away(F.sum("rain"), 2).alias("total_precipitation_mm"),
+        rounded_total(F.col("rain"), 2).alias("total_precipitation_mm"),
         level.alias("level"),
     )
     return totals.select("level", *totals.columns[:-1])

@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DAY, HOUR, time_of_day
-from skyledger.functions.exact import TIE_MARGIN, half_away, millionths, rounded_mean, rounded_sum
+from skyledger.functions.exact import (
+    TIE_MARGIN,
+    half_away,
+    millionths,
+    rounded_difference,
+    rounded_mean,
+    rounded_sum,
+)
 from skyledger.operators.readings import with_date
 from skyledger.operators.series import trailing_total, with_trailing
 from skyledger.schemas import DAY_KEY, HOUR_KEY
@@ -53,14 +60,13 @@ def daily_trends(readings: DataFrame) -> DataFrame:
     )
     calendar = Window.partitionBy("city_name").orderBy("day")
     day_before, week = calendar.rangeBetween(-1, -1), calendar.rangeBetween(-6, 0)
-    warmth, rain = millionths(F.col("avg_temp_c")), millionths(F.col("total_precipitation_mm"))
-    measured_days = F.count("avg_temp_c").over(week)
+    warmth, rain = F.col("avg_temp_c"), F.col("total_precipitation_mm")
     return days.withColumns(
         {
-            "temp_change_c": half_away(warmth - F.max(warmth).over(day_before), 1),
-            "days_7d": measured_days,
-            "avg_temp_7d_c": half_away(F.sum(warmth).over(week), 2, measured_days),
-            "precipitation_7d_mm": half_away(F.sum(rain).over(week), 2),
+            "temp_change_c": rounded_difference(warmth, F.max(warmth).over(day_before), 1),
+            "days_7d": F.count(warmth).over(week),
+            "avg_temp_7d_c": rounded_mean(warmth, 2, over=week),
+            "precipitation_7d_mm": rounded_sum(rain, 2, over=week),
         }
     ).drop("day")
 

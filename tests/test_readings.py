@@ -8,8 +8,8 @@ import pytest
 
 from skyledger.operators.extremes import top_extremes
 from skyledger.operators.readings import current_readings, enrich
-from skyledger.operators.reports import summarise_days
-from skyledger.operators.trends import rolling_precipitation
+from skyledger.operators.reports import comfort_gaps, roll_up_weeks, summarise_days
+from skyledger.operators.trends import daily_trends, rolling_precipitation
 from tests.builders import at, frame, reading, tuples
 
 COLUMNS = ("temperature_2m", "relative_humidity_2m", "precipitation", "wind_gusts_10m")
@@ -97,3 +97,37 @@ def test_huge_values_cancel_exactly_and_stay_finite(spark, huge, error):
     deviations = sorted(set(tuples(enrich(readings), "temp_deviation_from_daily_mean")))
     expected = pytest.approx([-huge - 4.12, 8.23, huge - 4.12], rel=error, abs=0)
     assert [deviation for (deviation,) in deviations] == expected
+
+
+def grand_total(spark, values: list[float]) -> list[tuple]:
+    """Roll up one city per value, and return the overall sum and mean."""
+    rows = [
+        reading(f"P{number}", 0, temperature_2m=value, precipitation=value)
+        for number, value in enumerate(values)
+    ]
+    overall = roll_up_weeks(frame(spark, "hourly_history", rows)).where("level = 'all'")
+    return tuples(overall, "total_precipitation_mm", "avg_temp_c")
+
+
+def test_huge_values_of_different_cities_cancel_in_the_rollup(spark):
+    assert grand_total(spark, [1e15, 12.35, -1e15] * 20) == [(247.0, 4.1)]
+
+
+@pytest.mark.parametrize(("last", "cents"), [(0.004999, 2), (0.005, 3)])
+def test_a_grand_total_of_many_billions_still_feels_one_millionth(spark, last, cents):
+    [(total, _)] = grand_total(spark, [4_000_000.000001] * 20_000 + [last])
+    assert total == (8_000_000_000_000 + cents) / 100
+
+
+def test_huge_days_cancel_in_the_weekly_trend(spark):
+    rows = [
+        reading("A", 24 * day, temperature_2m=value, precipitation=value)
+        for day, value in enumerate([1e15, 12.3, -1e15])
+    ]
+    last_day = daily_trends(frame(spark, "hourly_history", rows)).where("days_7d = 3")
+    assert tuples(last_day, "avg_temp_7d_c", "precipitation_7d_mm") == [(4.1, 12.3)]
+
+
+def test_comfort_gaps_count_only_muggy_hours(one_day):
+    figures = ("muggy_hours", "avg_gap_c", "max_gap_c", "peak_heat_index", "peak_timestamp")
+    assert tuples(comfort_gaps(one_day), *figures) == [(2, 4.15, 8.4, 40.4, at(2))]
