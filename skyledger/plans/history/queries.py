@@ -9,7 +9,7 @@ from skyledger.operators.audits import check_freshness
 from skyledger.operators.readings import enrich, with_date
 from skyledger.operators.revisions import build_versions
 from skyledger.plans.inputs import DEFAULT_AS_OF, Inputs
-from skyledger.settings import Run
+from skyledger.settings import RetryPolicy, Run
 from skyledger.storage import layout
 from skyledger.storage.tiers import History
 from skyledger.storage.warehouse import Warehouse
@@ -68,12 +68,17 @@ def incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitored_incremental_run(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """What the scheduled incremental job fetched for each location, and how fresh that left it."""
+    """What the scheduled incremental job fetched for each location, and how fresh that left it.
+
+    No later run resumes this one, so its allowance covers every attempt of every request.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.trial(spark)
     warehouse.table(layout.HISTORY).replace(with_date(inputs.table("hourly_history")))
     locations, run = inputs.table("locations"), Run.stamped(as_of, "extend")
-    service = inputs.rehearsed_service(warehouse, run)
-    outcomes = incremental.fetch_new_hours(locations, service, warehouse, run)
+    policy = RetryPolicy()
+    # The plan has at most one forecast request for each location.
+    service = inputs.rehearsed_service(warehouse, run, locations.count() * policy.max_attempts)
+    outcomes = incremental.fetch_new_hours(locations, service, warehouse, run, policy=policy)
     freshness = check_freshness(locations, History(warehouse).read(), as_of)
     return outcomes.join(freshness, "city_name").select(
         *outcomes.columns, "last_timestamp", "last_fetched_at", "is_stale", "table_stale"

@@ -12,7 +12,7 @@ from skyledger.operators.readings import between_dates, current_readings
 from skyledger.operators.responses import accepted_hours, rate_responses
 from skyledger.operators.rules import Rules, load_rules, mask_implausible
 from skyledger.schemas import INPUT_TABLES, VARIABLES
-from skyledger.settings import Run
+from skyledger.settings import DAILY_CALL_ALLOWANCE, Run
 from skyledger.sources.ad_feeds import FEEDS
 from skyledger.sources.reply_table import ReplyTable
 from skyledger.sources.service import LiveService, RecordedService
@@ -77,10 +77,12 @@ class Inputs:
         """Return a weather service that answers from the recorded responses."""
         return RecordedService(self.table("api_responses"))
 
-    def rehearsed_service(self, warehouse: Warehouse, run: Run) -> LiveService:
+    def rehearsed_service(
+        self, warehouse: Warehouse, run: Run, daily_allowance: int = DAILY_CALL_ALLOWANCE
+    ) -> LiveService:
         """Return the live service, with the table ``service_replies`` in the network's place."""
         replies = ReplyTable(self.table("service_replies"))
-        return LiveService(replies, warehouse.table(layout.CALL_LOG), run)
+        return LiveService(replies, warehouse.table(layout.CALL_LOG), run, daily_allowance)
 
     def replayed_run(self) -> Run:
         """Return a run that is stamped like the newest recorded response."""

@@ -17,12 +17,13 @@ from skyledger.jobs.snapshot import ingest_snapshot
 from skyledger.operators.readings import with_date
 from skyledger.operators.requests import plan_requests
 from skyledger.plans.collection.queries import live_service_fetch
+from skyledger.plans.history.queries import monitored_incremental_run
 from skyledger.plans.statements import statement
-from skyledger.settings import RetryPolicy, Run
+from skyledger.settings import DAILY_CALL_ALLOWANCE, RequestSettings, RetryPolicy, Run
 from skyledger.sources.http import Endpoint, Reply, call_with_retries, http_transport
 from skyledger.sources.service import LiveService
 from skyledger.storage.layout import ANSWERED_REQUESTS, BACKLOG, CALL_LOG, HISTORY, RUNS, SNAPSHOT
-from tests.builders import at, body, frame, location, reading, tuples
+from tests.builders import at, body, frame, location, reading, tuples, write_tables
 from tests.compare import assert_same_table, run_sql
 
 IMPATIENT = RetryPolicy(backoff_factor=0)
@@ -167,6 +168,22 @@ def test_each_city_is_asked_only_for_the_days_that_it_lacks(spark, warehouse):
     ]
 
 
+def test_a_rehearsed_catch_up_finishes_a_plan_beyond_the_daily_allowance(spark, tmp_path):
+    count, hourly = DAILY_CALL_ALLOWANCE + 50, ",".join(RequestSettings().variables)
+    locations = [location(f"P{n}", latitude=float(n % 2)) for n in range(count)]
+    asked = {"hourly": hourly, "past_days": 7, "forecast_days": 0, "timezone": "auto"}
+    shared = {**asked, "longitude": 2.0, "body": body([300], temperature_2m=[4.5])}
+    # Half of the locations are answered only at their last attempt.
+    script = [(0.0, 1, 200), (1.0, 1, 503), (1.0, RetryPolicy().max_attempts, 200)]
+    replies = [
+        {**shared, "reply_id": n, "latitude": latitude, "attempt": attempt, "http_status": status}
+        for n, (latitude, attempt, status) in enumerate(script)
+    ]
+    folder = write_tables(tmp_path, {"locations": locations, "service_replies": replies})
+    result = tuples(monitored_incremental_run(spark, folder), "status", "appended_rows", "is_stale")
+    assert Counter(result) == {("ok", 1, False): count}
+
+
 def test_the_backlog_and_then_the_holes_are_fetched_from_the_archive(spark, warehouse):
     def answer(first, last):
         return Reply(200, body(range(24 * (first.day - 1), 24 * last.day)))
