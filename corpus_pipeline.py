@@ -23,8 +23,9 @@ from skyledger.llm.tokenizer_files import tokenizer_file
 from skyledger.session import build_session
 from skyledger.storage.scratch import materialize
 
-# Below this score a text has almost nothing in common with any language that was learned.
-LEAST_LANGUAGE_SCORE = 0.15
+# Sharing only an alphabet with a learned language gives a passage up to about 0.30. Documents in
+# such a language, short ones too, score more. A few foreign words alone can do so by chance.
+LEAST_LANGUAGE_SCORE = 0.31
 
 
 def _shielded(docs: DataFrame) -> DataFrame:

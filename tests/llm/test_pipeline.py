@@ -1,4 +1,6 @@
 import random
+from base64 import b64encode
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +53,34 @@ def test_each_stage_removes_what_was_planted_for_it(spark, write_folder, capsys)
     assert all(row.lossless and row.n_tokens == len(row.token_ids) > 0 for row in tokenized)
 
 
+def test_foreign_texts_in_latin_letters_go_and_short_clean_ones_stay(
+    spark, sample_dir, sample_texts
+):
+    rng = random.Random(0)
+    # Made up for the test: Polish, Indonesian, Finnish, Base64 of random bytes, random letters.
+    foreign = [
+        "Wczoraj wieczorem poszliśmy z przyjaciółmi do małej restauracji nad rzeką, gdzie długo "
+        "rozmawialiśmy o podróżach, książkach i planach na przyszłe wakacje. Pogoda była piękna, "
+        "więc wróciliśmy do domu pieszo przez stary park.",
+        "Kemarin sore kami pergi bersama teman-teman ke sebuah warung kecil di tepi sungai, tempat "
+        "kami berbicara lama tentang perjalanan, buku, dan rencana liburan berikutnya. Cuacanya "
+        "sangat cerah sehingga kami pulang berjalan kaki melewati taman.",
+        "Eilen illalla menimme ystävien kanssa pieneen ravintolaan joen rannalle, jossa "
+        "keskustelimme pitkään matkoista, kirjoista ja ensi kesän suunnitelmista. Sää oli kaunis, "
+        "joten kävelimme kotiin vanhan puiston läpi.",
+        b64encode(rng.randbytes(900)).decode(),
+        prose(rng, 300, ascii_lowercase),
+    ]
+    short = [" ".join(text.split()[:n]) for text in sample_texts.values() for n in (1, 3, 10)]
+    rows = [(-1, text, None, "foreign", len(text)) for text in foreign]
+    rows += [(-2, text, None, "short", len(text)) for text in short]
+    docs = spark.read.parquet(table_path(sample_dir, "documents"))
+    docs = docs.unionByName(spark.createDataFrame(rows, SCHEMA))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, sample_dir).collect()
+    assert sum(row.source == "foreign" for row in kept) == 0
+    assert len(kept) == len(sample_texts) + len(short)
+
+
 def test_a_corpus_without_labels_loses_only_texts_without_letters(spark, write_folder):
     texts = ["plain words", "ωμέγα", "1 + 2", "", None]
     folder = write_folder([(doc_id, text, None) for doc_id, text in enumerate(texts)], [])
