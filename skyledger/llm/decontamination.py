@@ -4,8 +4,10 @@ The spaced seeds of both sides are joined, and every hit is verified on the toke
 Bloom filter of the benchmark's seeds keeps nearly all seeds of the corpus out of the join.
 
 A phrase of a template is a seed in thousands of items, and perhaps in a third of the corpus. Such
-a crowded seed is completed on both sides. A hit then meets only items that it does overlap, and
-of those that it overlaps in the same tokens only the first.
+a crowded seed is completed on both sides. A hit then meets only passages that it does overlap.
+
+A passage enters the join once, however many items have it. Those items are its *group*, whose
+members are looked up only for the documents with a verified hit.
 """
 
 from collections.abc import Callable, Iterator
@@ -46,7 +48,7 @@ def _seed_rows(rows: DataFrame, seeding: Seeding) -> DataFrame:
 
 
 def _benchmark_seeds(items: DataFrame, seeding: Seeding) -> DataFrame:
-    """Return the first item with each seed and context. A completed seed needs only one context."""
+    """Return the group of items with each seed and context. A completed seed needs one context."""
     is_plain = F.col("weight") < SHORTEST_ITEM
     seeds = (
         _seed_rows(items, seeding)
@@ -54,8 +56,11 @@ def _benchmark_seeds(items: DataFrame, seeding: Seeding) -> DataFrame:
         .withColumn("needed", F.least("tokens", F.lit(AGREEING)))
         .where(is_plain | (F.col("weight") >= F.col("needed")))
         .groupBy("seed", "needed", F.when(is_plain, F.col("context")))
-        .agg(F.min(F.struct(F.col("doc").alias("item_id"), "context")).alias("first"))
-        .select("seed", "needed", "first.item_id", F.col("first.context").alias("expected"))
+        .agg(
+            F.sort_array(F.collect_set("doc")).alias("members"),
+            F.min("context").alias("expected"),
+        )
+        .select("seed", "needed", "expected", "members", F.xxhash64("members").alias("group"))
     )
     return materialize(seeds, "benchmark-seeds")
 
@@ -65,23 +70,27 @@ def _shared_filter(seeds: DataFrame) -> Broadcast[BloomFilter]:
     return seeds.sparkSession.sparkContext.broadcast(bloom)
 
 
-def _hits(corpus: DataFrame, benchmark: DataFrame, contexts_per_seed: int) -> DataFrame:
-    """Join the seeds of keyed documents to those of the benchmark."""
+def _hits(
+    corpus: DataFrame, benchmark: DataFrame, contexts_per_seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """Return the seeds of keyed documents joined to those of the benchmark, and the latter."""
     items = keyed(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
     known = _benchmark_seeds(items, seeds_of)
     listed = _shared_filter(known)
     common = known.groupBy("seed").count().where(F.col("count") > contexts_per_seed)
     if common.isEmpty():
-        return _seed_rows(corpus, lambda texts: seeds_of(texts, listed.value)).join(known, "seed")
+        seeds = _seed_rows(corpus, lambda texts: seeds_of(texts, listed.value))
+        return seeds.join(known.drop("members"), "seed"), known
 
     # Both sides ask the same filter, so its false positives are merely completed as well.
     crowded = _shared_filter(common)
     known = _benchmark_seeds(items, lambda texts: complete(seeds_of(texts), crowded.value))
     completed = _shared_filter(known)
-    return _seed_rows(
+    seeds = _seed_rows(
         corpus,
         lambda texts: complete(seeds_of(texts, listed.value), crowded.value, completed.value),
-    ).join(known, "seed")
+    )
+    return seeds.join(known.drop("members"), "seed"), known
 
 
 def _agreement(one: Column, other: Column) -> Column:
@@ -93,18 +102,27 @@ def _agreement(one: Column, other: Column) -> Column:
 
 
 def _overlaps(hits: DataFrame) -> DataFrame:
-    """Verify hits, and describe the overlaps of each document that has any."""
+    """Verify hits, and describe the overlap of each document with each group that it meets."""
     in_windows = [
         F.bit_count(F.col("agreement").bitwiseAND((1 << WINDOW) - 1 << shift))
         for shift in range(TOKENS_BEFORE + 1)
     ]
     agreement = _agreement(F.col("context"), F.col("expected")).alias("agreement")
     overlaps = (
-        hits.select(*KEY, "item_id", "position", "needed", evaluated_once(agreement))
+        hits.select(*KEY, "group", "position", "needed", evaluated_once(agreement))
         .withColumn("agreeing", F.greatest(*in_windows))
         .where(F.col("agreeing") >= F.col("needed"))
-        .groupBy(*KEY, "position")
-        .agg(F.min("item_id").alias("item_id"), F.max("agreeing").alias("agreeing"))
+        .groupBy(*KEY, "group")
+        .agg(F.max("agreeing").alias("agreeing"), F.min("position").alias("position"))
+    )
+    return materialize(overlaps, "overlaps")
+
+
+def _leaks(overlaps: DataFrame, known: DataFrame) -> DataFrame:
+    """Sum up the overlaps of each document that has any, with all items of their groups."""
+    members = known.dropDuplicates(["group"]).select("group", F.explode("members").alias("item_id"))
+    leaks = (
+        overlaps.join(materialize(members, "members"), "group")
         .groupBy(*KEY)
         .agg(
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
@@ -112,7 +130,7 @@ def _overlaps(hits: DataFrame) -> DataFrame:
             F.min("position").alias("first_token"),
         )
     )
-    return materialize(overlaps, "overlaps")
+    return materialize(leaks, "leaks")
 
 
 def mark_contamination(
@@ -125,7 +143,7 @@ def mark_contamination(
     No seed is compared with more than ``contexts_per_seed`` passages of the benchmark; the value
     does not affect the result.
 
-    Adds ``contaminated``, ``item_ids`` (of the items that overlap at one place, the least),
+    Adds ``contaminated``, ``item_ids`` (of all items that the document overlaps, in order),
     ``agreeing_tokens`` in the best window, and ``first_token``, where the first verified seed
     starts. A clean document has false, no ids, 0 and null. Null texts on either side are empty,
     an empty benchmark marks nothing, a null item id shows as the greatest long, and rows that
@@ -133,7 +151,8 @@ def mark_contamination(
     """
     corpus, name = keyed(documents), batches.unused_name()
     findings = F.struct("item_ids", "agreeing_tokens", "first_token").alias(name)
-    joined = corpus.join(_overlaps(_hits(corpus, benchmark, contexts_per_seed)), KEY, "left")
+    hits, known = _hits(corpus, benchmark, contexts_per_seed)
+    joined = corpus.join(_leaks(_overlaps(hits), known), KEY, "left")
     found = F.col(name)
     results = {
         "contaminated": found["item_ids"].isNotNull(),
@@ -149,5 +168,6 @@ def drop_contaminated(
 ) -> DataFrame:
     """Keep, unchanged, the documents that ``mark_contamination`` finds clean."""
     corpus = keyed(documents)
-    clean = corpus.join(_overlaps(_hits(corpus, benchmark, contexts_per_seed)), KEY, "left_anti")
+    hits, _ = _hits(corpus, benchmark, contexts_per_seed)
+    clean = corpus.join(_overlaps(hits), KEY, "left_anti")
     return clean.select(original_columns(documents))

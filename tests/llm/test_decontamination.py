@@ -72,16 +72,27 @@ def test_completing_the_seeds_of_similar_items_changes_no_result(spark):
     leaks = {i for i, text in rows if any(overlaps(text.split(), t.split()) for _, t in items)}
     assert 40 < len(leaks) < 160
     assert {row.doc_id for row in plain if row.contaminated} == leaks
+    for row in plain:
+        assert row.item_ids == [i for i, t in items if overlaps(row.text.split(), t.split())]
     assert all(in_order(other) == in_order(plain) for other in others)
 
 
+def test_repeated_and_contained_items_are_all_named(spark):
+    words = prose(random.Random(2), 30).split()
+    whole, part = " ".join(words), " ".join(words[8:22])
+    items = benchmark(spark, [(1, whole), (2, whole), (3, part)])
+    marked = mark_contamination(frame(spark, [(1, whole), (2, " ".join(words[:12]))]), items)
+    assert in_order(marked.select("doc_id", "item_ids").collect()) == [(1, [1, 2, 3]), (2, [1, 2])]
+
+
 def test_a_phrase_that_all_items_and_documents_share_forms_no_pairs(spark):
     rng = random.Random(5)
     phrase = "which of the following is the best"
     items = [(i, f"{phrase} " + " ".join(f"q{i}w{n}" for n in range(8))) for i in range(600)]
     rows = [(i, f"{prose(rng, 9)} {phrase} {prose(rng, 9)}") for i in range(600)]
     documents = frame(spark, [*rows, (-1, items[77][1].replace("q77w1", "other"))])
-    assert _hits(keyed(documents), benchmark(spark, items), 512).where("doc >= 0").isEmpty()
+    hits, _ = _hits(keyed(documents), benchmark(spark, items), 512)
+    assert hits.where("doc >= 0").isEmpty()
     marked = mark_contamination(documents, benchmark(spark, items)).where("contaminated")
     assert in_order(marked.select("doc_id", "item_ids").collect()) == [(-1, [77])]
 
@@ -95,7 +106,7 @@ def test_odd_rows_and_changed_spelling(spark):
     leaks += [(52, f"{prose(rng, 100_000)} {item}"), (53, f"寒来{han[:7]}暑{han[8:]}往")]
     marked = mark_contamination(frame(spark, clean + leaks), items).collect()
     assert in_order((r.doc_id, r.text) for r in marked if r.contaminated) == in_order(leaks)
-    assert [r[2:] for r in marked if r.doc_id == 52] == [(True, [4], WINDOW, 100_000)]
+    assert [r[2:] for r in marked if r.doc_id == 52] == [(True, [4, 9], WINDOW, 100_000)]
     assert [r[2:] for r in marked if r.doc_id == 0] == [(False, [], 0, None)]
     kept = drop_contaminated(frame(spark, clean + leaks), items)
     assert in_order(kept.collect()) == in_order(clean)
