@@ -72,7 +72,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that overlap an item of the table ``benchmark``."""
+    """Drop the documents that overlap an item of the table ``benchmark``.
+
+    An item so short that a text may hold it by chance drops nothing; a warning names it if found.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 

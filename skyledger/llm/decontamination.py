@@ -8,8 +8,12 @@ a crowded seed is completed on both sides. A hit then meets only passages that i
 
 A passage enters the join once, however many items have it. Those items are its *group*, whose
 members are looked up only for the documents with a verified hit.
+
+Items of under ``SHORTEST_ITEM`` tokens are matched whole, in a pass of their own. A text can hold
+so few tokens by chance, so these matches are reported apart.
 """
 
+import logging
 from collections.abc import Callable, Iterator
 
 from pyspark import Broadcast
@@ -27,21 +31,29 @@ from skyledger.llm.spaced_seeds import (
     NO_TOKEN,
     SEED_SCHEMA,
     SHORTEST_ITEM,
+    SOLID_MASKS,
     TOKENS_BEFORE,
     WINDOW,
     Seeds,
     as_rows,
     complete,
     seeds_of,
+    whole_seeds,
 )
 from skyledger.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # About the number of completions that a seed has. With fewer contexts, comparing is cheaper.
 CONTEXTS_PER_SEED = 512
 
 type Seeding = Callable[[Batches], Iterator[Seeds]]
 
 
+def _keyed_items(benchmark: DataFrame) -> DataFrame:
+    return keyed(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
+
+
 def _seed_rows(rows: DataFrame, seeding: Seeding) -> DataFrame:
     texts = rows.select(*KEY, batches.utf8("text").alias("text"))
     return batches.map_batches(texts, lambda some: as_rows(seeding(some)), SEED_SCHEMA)
@@ -74,7 +86,7 @@ def _hits(
     corpus: DataFrame, benchmark: DataFrame, contexts_per_seed: int
 ) -> tuple[DataFrame, DataFrame]:
     """Return the seeds of keyed documents joined to those of the benchmark, and the latter."""
-    items = keyed(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
+    items = _keyed_items(benchmark)
     known = _benchmark_seeds(items, seeds_of)
     listed = _shared_filter(known)
     common = known.groupBy("seed").count().where(F.col("count") > contexts_per_seed)
@@ -133,41 +145,81 @@ def _leaks(overlaps: DataFrame, known: DataFrame) -> DataFrame:
     return materialize(leaks, "leaks")
 
 
+def _short_matches(corpus: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Return the ``short_item_ids`` of each keyed document that holds a short item whole."""
+    wholes = _seed_rows(_keyed_items(benchmark), whole_seeds)
+    known = materialize(wholes.select("seed", "tokens", F.col("doc").alias("item_id")), "short")
+    masks = [SOLID_MASKS[size] for (size,) in known.select("tokens").distinct().collect()]
+    if not masks:
+        return corpus.select(*KEY, F.array().cast("array<long>").alias("short_item_ids")).limit(0)
+    listed = _shared_filter(known)
+    matches = (
+        _seed_rows(corpus, lambda texts: seeds_of(texts, listed.value, masks))
+        .select(*KEY, "seed")
+        .distinct()
+        .join(known, "seed")
+        .groupBy(*KEY)
+        .agg(F.sort_array(F.collect_set("item_id")).alias("short_item_ids"))
+    )
+    return materialize(matches, "short-matches")
+
+
+def _warn_of_kept(matches: DataFrame) -> None:
+    held = matches.select(F.explode("short_item_ids").alias("item_id")).groupBy("item_id").count()
+    for item_id, count in held.toLocalIterator():
+        log.warning("short benchmark item %d is in %d of the documents kept", item_id, count)
+
+
 def mark_contamination(
     documents: DataFrame, benchmark: DataFrame, contexts_per_seed: int = CONTEXTS_PER_SEED
 ) -> DataFrame:
     """Tell for each document whether it overlaps a row ``(item_id, text)`` of the benchmark.
 
     Tokens are runs of letters and digits, so case, punctuation and spacing do not count. They
-    are compared by their hashes. Items of under ``SHORTEST_ITEM`` tokens are not searched for.
-    No seed is compared with more than ``contexts_per_seed`` passages of the benchmark; the value
-    does not affect the result.
+    are compared by their hashes. No seed is compared with more than ``contexts_per_seed``
+    passages of the benchmark; the value does not affect the result.
 
     Adds ``contaminated``, ``item_ids`` (of all items that the document overlaps, in order),
     ``agreeing_tokens`` in the best window, and ``first_token``, where the first verified seed
-    starts. A clean document has false, no ids, 0 and null. Null texts on either side are empty,
-    an empty benchmark marks nothing, a null item id shows as the greatest long, and rows that
-    share an id are each judged by their own text.
+    starts. A clean document has false, no ids, 0 and null. Items of under ``SHORTEST_ITEM`` tokens
+    do not count for these; ``short_item_ids`` names all of them that the document holds whole.
+
+    Null texts on either side are empty, an item without a token matches nothing, an empty
+    benchmark marks nothing, a null item id shows as the greatest long, and rows that share an id
+    are each judged by their own text.
     """
     corpus, name = keyed(documents), batches.unused_name()
-    findings = F.struct("item_ids", "agreeing_tokens", "first_token").alias(name)
+    findings = F.struct("item_ids", "agreeing_tokens", "first_token", "short_item_ids").alias(name)
     hits, known = _hits(corpus, benchmark, contexts_per_seed)
     joined = corpus.join(_leaks(_overlaps(hits), known), KEY, "left")
+    joined = joined.join(_short_matches(corpus, benchmark), KEY, "left")
     found = F.col(name)
     results = {
         "contaminated": found["item_ids"].isNotNull(),
         "item_ids": F.coalesce(found["item_ids"], F.array()),
         "agreeing_tokens": F.coalesce(found["agreeing_tokens"], F.lit(0)),
         "first_token": found["first_token"],
+        "short_item_ids": F.coalesce(found["short_item_ids"], F.array()),
     }
     return joined.select(*original_columns(documents), findings).withColumns(results).drop(name)
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, contexts_per_seed: int = CONTEXTS_PER_SEED
+    documents: DataFrame,
+    benchmark: DataFrame,
+    contexts_per_seed: int = CONTEXTS_PER_SEED,
+    drop_short_matches: bool = False,
 ) -> DataFrame:
-    """Keep, unchanged, the documents that ``mark_contamination`` finds clean."""
+    """Keep, unchanged, the documents that ``mark_contamination`` finds clean.
+
+    Those with ``short_item_ids`` go too if ``drop_short_matches`` is set. That is not the default,
+    as one item such as "yes" would take much of a corpus; a warning then names each such item.
+    """
     corpus = keyed(documents)
     hits, _ = _hits(corpus, benchmark, contexts_per_seed)
-    clean = corpus.join(_overlaps(hits), KEY, "left_anti")
-    return clean.select(original_columns(documents))
+    dropped, short = _overlaps(hits).select(KEY), _short_matches(corpus, benchmark)
+    if drop_short_matches:
+        dropped = dropped.union(short.select(KEY))
+    else:
+        _warn_of_kept(short.join(dropped, KEY, "left_anti"))
+    return corpus.join(dropped, KEY, "left_anti").select(original_columns(documents))

@@ -5,7 +5,7 @@ tokens under the ones of a mask, and its *context* holds every window that conta
 *completed* seed hashes so many more tokens of its context that equal ones prove an overlap.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from functools import cache
 from itertools import combinations, product
 
@@ -28,6 +28,9 @@ SHORTEST_ITEM = 8
 # Wherever three of thirteen tokens are substituted, one of these masks fits between them.
 MASKS = ("111101", "110111", "1101000011")
 
+# Each of these covers the whole of an item that has fewer tokens than SHORTEST_ITEM.
+SOLID_MASKS = {size: "1" * size for size in range(1, SHORTEST_ITEM)}
+
 TOKENS_BEFORE = WINDOW - min(map(len, MASKS))
 CONTEXT = TOKENS_BEFORE + WINDOW
 NO_TOKEN = 0
@@ -61,13 +64,15 @@ def _ones(mask: str) -> list[int]:
     return [step for step, digit in enumerate(mask) if digit == "1"]
 
 
-def seeds_of(texts: Batches, wanted: BloomFilter | None = None) -> Iterator[Seeds]:
+def seeds_of(
+    texts: Batches, wanted: BloomFilter | None = None, masks: Collection[str] = MASKS
+) -> Iterator[Seeds]:
     """Emit the seeds of keyed texts with their contexts: all, or those that a filter accepts."""
     steps = np.arange(-TOKENS_BEFORE, WINDOW)
     for chunk in batches.chunks(texts):
         tokens, offsets = batches.in_stretches(_tokens, chunk["text"])
         short = (tokens >> 32 | 1).astype(np.int32)
-        for first, mask in product(range(0, len(tokens), _SEEDS_AT_ONCE), MASKS):
+        for first, mask in product(range(0, len(tokens), _SEEDS_AT_ONCE), masks):
             count = np.clip(len(tokens) - first - len(mask) + 1, 0, _SEEDS_AT_ONCE)
             seeds = np.full(count, int(mask, 2), np.uint64)
             for step in _ones(mask):
@@ -90,6 +95,13 @@ def seeds_of(texts: Batches, wanted: BloomFilter | None = None) -> Iterator[Seed
             yield mask, keys_of(chunk, rows) | columns
 
 
+def whole_seeds(texts: Batches) -> Iterator[Seeds]:
+    """Emit one seed of all its tokens for each keyed text of under ``SHORTEST_ITEM`` tokens."""
+    for mask, columns in seeds_of(texts, masks=SOLID_MASKS.values()):
+        whole = columns["tokens"] == len(mask)
+        yield mask, {name: column[whole] for name, column in columns.items()}
+
+
 @cache
 def _completions(mask: str) -> np.ndarray:
     """Flag, a column for each, the sets of further places at which an overlap can agree."""

@@ -85,6 +85,29 @@ def test_repeated_and_contained_items_are_all_named(spark):
     assert in_order(marked.select("doc_id", "item_ids").collect()) == [(1, [1, 2, 3]), (2, [1, 2])]
 
 
+def test_short_items_are_matched_whole(spark):
+    rng = random.Random(4)
+    items = [(i, " ".join(rng.choices("ab", k=i % 9))) for i in range(36)]
+    rows = [(i, ", ".join(rng.choices("ABabc", k=i % 40))) for i in range(120)]
+    short = {i: text for i, text in items if 0 < len(tokens(text)) < SHORTEST_ITEM}
+    expected = [
+        (doc_id, [i for i in short if f" {short[i]} " in f" {' '.join(tokens(text))} "])
+        for doc_id, text in rows
+    ]
+    assert {i % 9 for _, found in expected for i in found} == set(range(1, SHORTEST_ITEM))
+    marked = mark_contamination(frame(spark, rows), benchmark(spark, items))
+    assert in_order(marked.select("doc_id", "short_item_ids").collect()) == in_order(expected)
+
+
+def test_documents_with_a_short_item_are_reported_or_dropped(spark, caplog):
+    documents = frame(spark, [(1, "So, who wrote THIS play?"), (2, "who wrote that play")])
+    items = benchmark(spark, [(7, "Who wrote this play"), (8, "absent")])
+    assert drop_contaminated(documents, items).count() == 2
+    assert caplog.messages == ["short benchmark item 7 is in 1 of the documents kept"]
+    kept = drop_contaminated(documents, items, drop_short_matches=True)
+    assert [row.doc_id for row in kept.collect()] == [2]
+
+
 def test_a_phrase_that_all_items_and_documents_share_forms_no_pairs(spark):
     rng = random.Random(5)
     phrase = "which of the following is the best"
@@ -106,8 +129,8 @@ def test_odd_rows_and_changed_spelling(spark):
     leaks += [(52, f"{prose(rng, 100_000)} {item}"), (53, f"寒来{han[:7]}暑{han[8:]}往")]
     marked = mark_contamination(frame(spark, clean + leaks), items).collect()
     assert in_order((r.doc_id, r.text) for r in marked if r.contaminated) == in_order(leaks)
-    assert [r[2:] for r in marked if r.doc_id == 52] == [(True, [4, 9], WINDOW, 100_000)]
-    assert [r[2:] for r in marked if r.doc_id == 0] == [(False, [], 0, None)]
+    assert [r[2:] for r in marked if r.doc_id == 52] == [(True, [4, 9], WINDOW, 100_000, [])]
+    assert [r[2:] for r in marked if r.doc_id == 0] == [(False, [], 0, None, [])]
     kept = drop_contaminated(frame(spark, clean + leaks), items)
     assert in_order(kept.collect()) == in_order(clean)
     assert drop_contaminated(frame(spark, leaks), benchmark(spark, [])).count() == len(leaks)
