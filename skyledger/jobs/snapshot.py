@@ -22,6 +22,7 @@ from skyledger.schemas import DAY_KEY, HOUR_KEY, REQUIRED_COLUMNS
 from skyledger.settings import RequestSettings, RetryPolicy, Run
 from skyledger.sources.service import WeatherService
 from skyledger.storage import layout
+from skyledger.storage.outside import OutsideTable
 from skyledger.storage.scratch import materialize
 from skyledger.storage.table import LoadError, StoredTable, conform
 from skyledger.storage.warehouse import Warehouse
@@ -47,7 +48,7 @@ def preview(rows: DataFrame, count: int = 5) -> list[dict]:
     return [json.loads(row[0]) for row in rows.orderBy(HOUR_KEY).select(as_json).take(count)]
 
 
-def load_snapshot(rows: DataFrame, table: StoredTable, report: RunReport) -> None:
+def load_snapshot(rows: DataFrame, table: StoredTable | OutsideTable, report: RunReport) -> None:
     """Replace the table if there are rows, their required columns are filled, and all arrived.
 
     Rows and nulls are counted while they are written, so the checks need no pass of their own.
@@ -91,7 +92,7 @@ def ingest_snapshot(
     run: Run,
     settings: RequestSettings = RequestSettings(),
     policy: RetryPolicy = RetryPolicy(),
-    destinations: Sequence[StoredTable] = (),
+    destinations: Sequence[StoredTable | OutsideTable] = (),
 ) -> RunReport:
     """Fetch, validate, flatten and enrich all locations, and publish them as the hourly table.
 

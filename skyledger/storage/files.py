@@ -44,6 +44,12 @@ class Folder:
         finally:
             stream.close()
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry another name. A name that is taken raises ``FileExistsError``."""
+        old, new = (self._new_path(self._path, entry) for entry in (name, new_name))
+        if self._system.exists(new) or not self._system.rename(old, new):
+            raise FileExistsError(new.toString())
+
     def create_text(self, name: str, text: str) -> None:
         """Make a small file appear complete or not at all. An existing file is an error."""
         draft = self._new_path(self._path, f"_draft-{uuid4().hex}")

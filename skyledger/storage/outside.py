@@ -1,11 +1,22 @@
-"""Tables outside the warehouse, in the file format of the store that receives them."""
+"""Tables outside the warehouse, in the file format of the store that receives them.
 
+Each load is a plain folder of Spark's files, ``<path>/load-<number>``, that gets its name once it
+is verified. An external table of Spark's catalog is then pointed at it. Earlier loads stay in
+their folders, so their readers are undisturbed.
+"""
+
+import re
 from collections.abc import Collection, Mapping
+from hashlib import sha256
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.schemas import REQUIRED_COLUMNS
-from skyledger.storage.table import StoredTable, TableSpec
+from skyledger.storage.files import Folder
+from skyledger.storage.table import LoadError, TableSpec, Version, conform, literal_row
+from skyledger.storage.warehouse import sql_text
 
 # With these, text formats give back what was written: microseconds, quotes, line breaks and
 # surrounding spaces.
@@ -24,9 +35,18 @@ LOSSLESS_OPTIONS = {
     },
 }
 
+_LOAD = re.compile(r"load-([1-9][0-9]*)")
+
+
+def _digest(value: object) -> str:
+    return sha256(repr(value).encode()).hexdigest()[:16]
 
-class OutsideTable(StoredTable):
-    """A table at any path and in any of Spark's file formats, loaded completely or not at all."""
+
+class OutsideTable:
+    """A table at any path and in any of Spark's file formats, loaded completely or not at all.
+
+    ``name``, which follows from the path, is its name in Spark's catalog.
+    """
 
     def __init__(
         self,
@@ -36,17 +56,79 @@ class OutsideTable(StoredTable):
         file_format: str,
         options: Mapping[str, str] | None = None,
     ) -> None:
-        super().__init__(spark, path, spec)
+        self.spark = spark
+        self.spec = spec
+        self._folder = Folder(spark, path)
+        self.data_path = self._folder.full_path()
+        self.name = f"default.outside_{_digest(self.data_path)}"
         self._format = file_format
         self._options = {**LOSSLESS_OPTIONS.get(file_format, {}), **(options or {})}
 
-    def _in_format[Access: (DataFrameReader, DataFrameWriter)](self, access: Access) -> Access:
-        return access.format(self._format).options(**self._options)
+    def version(self) -> Version:
+        """Return the number and folder of the latest load; number 0 if there is none."""
+        loads = [load for name in self._folder.names() if (load := _LOAD.fullmatch(name))]
+        versions = [Version(int(load[1]), frozenset([load[0]])) for load in loads]
+        return max(versions, key=lambda version: version.number, default=Version())
+
+    def read(self) -> DataFrame:
+        """Return the catalog's table or, in a session whose catalog lacks it, the latest load."""
+        if self.spark.catalog.tableExists(self.name):
+            return self._with_empty_names(self.spark.table(self.name))
+        return self.read_folders(self.version().folders)
 
     def read_folders(self, folders: Collection[str]) -> DataFrame:
-        """Return the rows of some folders. CSV reads empty text as null, which no name can be."""
-        rows = super().read_folders(folders)
+        """Return the rows of some folders, published or only staged."""
+        if not folders:
+            return literal_row(self.spark, self.spec.schema).limit(0)
+        paths = [f"{self.data_path}/{folder}" for folder in folders]
+        reader = self.spark.read.options(**self._options)
+        return self._with_empty_names(reader.load(paths, self._format, self.spec.schema))
+
+    def _with_empty_names(self, rows: DataFrame) -> DataFrame:
+        """CSV reads empty text as null, which no name can be."""
         if self._format != "csv":
             return rows
         required = [name for name in rows.columns if name in REQUIRED_COLUMNS]
         return rows.fillna(self._options.get("nullValue", ""), required)
+
+    def stage(self, rows: DataFrame) -> list[str]:
+        """Write rows where no reader looks yet, and return the folder that holds them."""
+        folder = f"_staged-{uuid4().hex}"
+        writer = conform(rows, self.spec.schema).write.options(**self._options)
+        if self.spec.rows_per_file:
+            writer = writer.option("maxRecordsPerFile", self.spec.rows_per_file)
+        writer.save(f"{self.data_path}/{folder}", self._format)
+        return [folder]
+
+    def publish(self, base: Version, add: Collection[str], drop: Collection[str]) -> None:
+        """Put one staged folder in the place of all of ``base``, unless another writer has."""
+        if len(add) != 1 or set(drop) != base.folders:
+            raise ValueError("an outside table can only be replaced as a whole")
+        folder = f"load-{base.number + 1}"
+        try:
+            self._folder.rename(*add, folder)
+        except FileExistsError as error:
+            raise LoadError(f"{self.spec.name} was changed by another writer") from error
+        self._point_at(f"{self.data_path}/{folder}")
+
+    def _point_at(self, location: str) -> None:
+        catalog, schema = self.spark.catalog, self.spec.schema
+        definition = _digest([self._format, schema.simpleString(), sorted(self._options.items())])
+        if catalog.tableExists(self.name):
+            existing = catalog.getTable(self.name)
+            if existing.description == definition:
+                self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(location)}")
+                return
+            # The columns, format or options have changed. An external table's files outlast it.
+            if existing.tableType == "EXTERNAL":
+                self.spark.sql(f"DROP TABLE {self.name}")
+        catalog.createTable(self.name, location, self._format, schema, definition, **self._options)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the whole table, if as many rows can be read back as were written."""
+        base, written = self.version(), Observation()
+        staged = self.stage(rows.observe(written, F.count("*").alias("rows")))
+        sent, arrived = written.get["rows"], self.read_folders(staged).count()
+        if arrived != sent:
+            raise LoadError(f"{sent} rows were sent but {arrived} arrived")
+        self.publish(base, staged, base.folders)

@@ -47,7 +47,7 @@ class Warehouse:
 
     def create_namespace(self) -> None:
         """Create the catalog database if it is absent."""
-        home = _text(Folder(self.spark, f"{self.root}/catalog").full_path())
+        home = sql_text(Folder(self.spark, f"{self.root}/catalog").full_path())
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {_identifier(self.namespace)} LOCATION {home}"
         )
@@ -61,7 +61,7 @@ class Warehouse:
         (folder,) = table.version().folders
         name = self.sql_name(spec)
         # The catalog would take a relative location to lie inside its own folder.
-        location = _text(Folder(self.spark, f"{table.data_path}/{folder}").full_path())
+        location = sql_text(Folder(self.spark, f"{table.data_path}/{folder}").full_path())
         self.create_namespace()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({spec.schema.toDDL()}) "
@@ -74,5 +74,5 @@ def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _text(value: str) -> str:
+def sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -18,7 +18,7 @@ from skyledger.sources.raw_files import save_raw_files
 from skyledger.sources.service import RecordedService
 from skyledger.storage import layout
 from skyledger.storage.outside import OutsideTable
-from skyledger.storage.table import LoadError
+from skyledger.storage.table import LoadError, TableSpec
 from tests.builders import at, body, frame, location, reading, response, tuples
 from tests.compare import assert_same_rows, assert_same_table, run_sql
 
@@ -134,6 +134,27 @@ def test_an_outside_store_gives_back_what_was_loaded_last(spark, warehouse, tmp_
     assert sorted(stored, key=repr) == sorted(expected, key=repr)
 
 
+@pytest.mark.parametrize("kind", ["csv", "json", "orc"])
+def test_plain_spark_reads_only_the_last_load_of_an_outside_store(spark, tmp_path, kind):
+    def load(rows):
+        store = OutsideTable(spark, str(tmp_path / "it's here"), TableSpec("t", rows.schema), kind)
+        store.replace(rows)
+        return store
+
+    name = load(spark.range(3)).name
+    assert load(spark.range(3).limit(0)).read().isEmpty()
+    load(spark.range(5, 7).orderBy(F.desc("id")))
+    with pytest.raises(Exception, match="stopped by the test"):
+        load(spark.range(1).select(F.raise_error("stopped by the test").cast("long").alias("id")))
+    assert tuples(spark.table(name)) == [(5,), (6,)]
+    assert spark.read.load(str(tmp_path / "it's here/load-3"), kind, header=True).count() == 2
+
+    store = load(spark.range(1).withColumn("note", F.lit("new")))
+    assert tuples(spark.table(name)) == [(0, "new")]
+    spark.sql(f"DROP TABLE {name}")
+    assert tuples(store.read()) == [(0, "new")]
+
+
 def test_both_sample_stores_hold_only_the_core_variables(spark, sample_dir):
     stores = queries.external_store_replace(spark, sample_dir)
     csv, orc = (stores.where(F.col("format") == kind).drop("format") for kind in ("csv", "orc"))
