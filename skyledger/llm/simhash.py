@@ -108,7 +108,8 @@ def link_fingerprints(rows: DataFrame, distance: int = 3, bucket_size: int = 2_0
         agreed = F.col("fingerprint").bitwiseAND(F.col("mask"))
         members = members.withColumn("bucket", F.xxhash64(F.lit(len(links)), "mask", agreed))
         sizes = members.groupBy("bucket").count().where(F.col("count") > 1)
-        members = materialize(members.join(sizes, "bucket"), "buckets")
+        # Spark's size estimate overlooks the row per mask, so it would broadcast all members.
+        members = materialize(members.join(sizes.hint("merge"), "bucket"), "buckets")
         settled = members.where(~is_crowded).select("bucket", "fingerprint")
         links.append(
             batches.map_batches(
@@ -160,5 +161,7 @@ def drop_near_duplicates(
     Among rows that share it the hash of the text decides, and of repeated rows one stays.
     """
     leaders = _with_leaders(documents, shingle_words, distance).select("leader.doc", "leader.tag")
-    kept = keyed(documents).dropDuplicates(KEY).join(leaders.distinct(), KEY, "left_semi")
+    # Most documents lead a group, so the leaders are too many to broadcast.
+    leaders = leaders.distinct().hint("merge")
+    kept = keyed(documents).dropDuplicates(KEY).join(leaders, KEY, "left_semi")
     return kept.select(original_columns(documents))

@@ -4,7 +4,7 @@ from contextlib import AbstractContextManager, contextmanager
 from itertools import count
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from skyledger.session import local_session
 from skyledger.sources.tables import HAND_KEPT_TABLES
@@ -67,6 +67,23 @@ def warehouse(spark) -> Warehouse:
     return Warehouse.trial(spark)
 
 
+@pytest.fixture
+def plans_of_writes(monkeypatch) -> Callable[[str], list[str]]:
+    """Look up the physical plans of the test's writes by a part of their path."""
+    writes = []
+
+    def recording(write: Callable) -> Callable:
+        def record(writer: DataFrameWriter, path: str, **options) -> None:
+            writes.append((path, writer._df._jdf.queryExecution().executedPlan().toString()))
+            write(writer, path, **options)
+
+        return record
+
+    for name in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return lambda part: [plan for path, plan in writes if part in path]
+
+
 @pytest.fixture
 def stop_before_publishing(monkeypatch) -> Callable[..., AbstractContextManager]:
     """Expect a job to die just before it publishes a table, after ``after`` good versions."""

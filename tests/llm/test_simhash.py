@@ -75,3 +75,11 @@ def test_null_and_repeated_ids(spark):
     assert in_order(groups.collect()) == in_order(expected)
     kept = [(5, "a b c"), (None, "x y"), (5, "p q"), (2, None)]
     assert in_order(drop_near_duplicates(frame(spark, rows)).collect()) == in_order(kept)
+
+
+def test_dropping_copies_broadcasts_neither_buckets_nor_leaders(spark, plans_of_writes, tmp_path):
+    rows = [(number, f"text {number}") for number in range(40)]
+    drop_near_duplicates(frame(spark, rows)).write.parquet(str(tmp_path / "kept"))
+    (buckets,), (kept,) = plans_of_writes("/buckets-"), plans_of_writes("/kept")
+    assert "Broadcast" not in buckets
+    assert "SortMergeJoin [doc#" in kept
