@@ -135,7 +135,8 @@ def _with_leaders(documents: DataFrame, shingle_words: int, distance: int) -> Da
     grouped = materialize(grouped, "groups")
     leaders = grouped.groupBy("group").agg(F.min(F.struct(*KEY, "doc_id")).alias("leader"))
     # Read back from storage, neither side ends in an aggregate, so Spark can split a giant group.
-    return grouped.join(materialize(leaders, "leaders"), "group")
+    # Both are about as long as the corpus, so neither is broadcast, however small its files are.
+    return grouped.join(materialize(leaders, "leaders").hint("merge"), "group")
 
 
 def near_duplicate_groups(

@@ -83,3 +83,9 @@ def test_dropping_copies_broadcasts_neither_buckets_nor_leaders(spark, plans_of_
     (buckets,), (kept,) = plans_of_writes("/buckets-"), plans_of_writes("/kept")
     assert "Broadcast" not in buckets
     assert "SortMergeJoin [doc#" in kept
+
+
+def test_naming_groups_broadcasts_no_table_of_documents(spark, capsys):
+    near_duplicate_groups(frame(spark, [(1, "a b c"), (2, "a b c"), (3, "x y")])).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [group#" in plan and "Broadcast" not in plan
