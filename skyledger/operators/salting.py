@@ -7,18 +7,33 @@ from pyspark.sql import functions as F
 
 SALTS = 32
 
+# A key outside this many most frequent ones holds less than a thousandth of the rows.
+SALTED_KEYS = 1_000
+
 
 def salt_of(spread_by: Column | str) -> Column:
     """Deal rows evenly into ``SALTS`` groups by a column that has many values."""
     return F.pmod(F.hash(spread_by), F.lit(SALTS))
 
 
+def _most_frequent(rows: DataFrame, value: Column) -> list[int]:
+    """Return the commonest values, of those that have more rows than there are salts."""
+    counts = rows.groupBy(value.alias("value")).count().where(F.col("count") > SALTS)
+    return [row.value for row in counts.orderBy(F.desc("count"), "value").take(SALTED_KEYS)]
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str
 ) -> DataFrame:
-    """Join rows to a smaller table so that many tasks share those of each key.
+    """Join rows to a smaller table so that many tasks share those of each frequent key.
 
-    Spark's own splitting of skewed joins does not apply where a side ends in an aggregate.
+    Spark's own splitting of skewed joins does not apply where a side ends in an aggregate. The
+    keys are counted first, and only the lookup rows of frequent ones are copied for every salt.
     """
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return rows.withColumn("salt", salt_of(spread_by)).join(copies, [*key, "salt"]).drop("salt")
+    digest = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in key])
+    is_frequent = digest.isin(_most_frequent(rows, digest))
+    last_salt = F.when(is_frequent, SALTS - 1).otherwise(0)
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    salted = rows.withColumn("salt", F.least(salt_of(spread_by), last_salt))
+    # Spark's size estimate overlooks the copies, so it would broadcast many times what it allows.
+    return salted.join(copies.hint("merge"), [*key, "salt"]).drop("salt")

@@ -45,6 +45,15 @@ def test_a_dominant_key_is_joined_in_every_task(cluster):
     assert sum(sizes) == 3_000 and len(sizes) == 3 and max(sizes) < 1_800
 
 
+def test_salted_copies_are_not_broadcast_and_rare_keys_are_joined_too(spark, capsys):
+    rows = spark.range(200).withColumn("word", F.greatest(F.col("id") - 190, F.lit(0)))
+    lookup = spark.range(9).select(F.col("id").cast("int").alias("word"))
+    joined = salted_join(rows, lookup, ["word"], spread_by="id")
+    joined.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert tuples(joined, "id", "word") == [(n, max(n - 190, 0)) for n in range(199)]
+
+
 @pytest.mark.parametrize(
     ("name", "key"),
     [
