@@ -78,8 +78,9 @@ def _mentioned_advertisers(questions: DataFrame, accounts: DataFrame) -> DataFra
     )
     phrases = F.transform("places", lambda at: F.slice("words", at["offset"] + 1, at["length"]))
     length = F.array_size("phrase")
+    # Split into words, the questions are far larger than their files, so they are not broadcast.
     return (
-        questions.join(places, "question_id")
+        questions.join(places.hint("merge"), "question_id")
         .select("question_id", F.explode(phrases).alias("phrase"))
         .join(names, "phrase")
         .groupBy("question_id")

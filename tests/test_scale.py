@@ -68,6 +68,16 @@ def test_joins_on_a_key_that_can_dominate_are_salted(plan_of, name, key):
     assert joins and all("salt#" in join for join in joins)
 
 
+def test_the_assistant_broadcasts_neither_totals_nor_questions(
+    spark, awkward_dir, plans_of_writes, capsys
+):
+    QUERIES["assistant_stress_test"](spark, awkward_dir).explain()
+    joins = re.findall(r"(\w+Join) \[advertiser#", capsys.readouterr().out)
+    assert set(joins) == {"SortMergeJoin"}
+    (reading_plan,) = plans_of_writes("/interpreted-")
+    assert not re.search(r"BroadcastHashJoin \[(question_id|word)#", reading_plan)
+
+
 def test_positions_continue_from_one_range_to_the_next(cluster):
     numbered = with_global_position(cluster.range(1000), [F.desc("id")], "position")
     assert len(numbered.inputFiles()) > 1
