@@ -6,12 +6,12 @@ from dataclasses import dataclass, field
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.jobs.intake import count_locations, dated_hours, screen_and_record
 from skyledger.jobs.runs import RunReport, recorded
-from skyledger.operators.readings import newest_deliveries
+from skyledger.operators.readings import by_city_day, hour_key, newest_deliveries
 from skyledger.operators.requests import archive_requests, plan_backfill, settle_requests
 from skyledger.operators.responses import with_bodies
 from skyledger.schemas import DATE_RANGE, HOUR_KEY, REQUEST_KEY, VARIABLES
@@ -59,14 +59,21 @@ def _plan_loads(archive: DataFrame, locations: DataFrame) -> list[_Load]:
 
 def _fetched_later(hours: DataFrame, stored: DataFrame) -> DataFrame:
     """Keep the newest delivery of each hour, unless a stored row is at least as new."""
-    stamps = stored.groupBy(HOUR_KEY).agg(F.max("fetched_at").alias("stamp"))
+    stamps = stored.select(*HOUR_KEY, F.col("fetched_at").alias("stamp"))
+    rows = by_city_day(hours.unionByName(stamps, allowMissingColumns=True))
+    stamped = rows.withColumn("stamp", F.max("stamp").over(Window.partitionBy(hour_key(rows))))
     is_later = F.col("stamp").isNull() | (F.col("fetched_at") > F.col("stamp"))
-    stamped = newest_deliveries(hours).join(stamps, HOUR_KEY, "left")
-    return stamped.where(is_later).select(DATED_READING.names)
+    newest = newest_deliveries(stamped.where(F.isnotnull("position")))
+    return newest.where(is_later).select(DATED_READING.names)
 
 
 def _replace_hours(stored: DataFrame, hours: DataFrame) -> DataFrame:
-    return stored.join(hours, HOUR_KEY, "left_anti").unionByName(hours)
+    """Put hours in the place of their stored rows. The result is arranged by date."""
+    marked = hours.withColumn("is_new", F.lit(True))
+    rows = by_city_day(stored.withColumn("is_new", F.lit(False)).unionByName(marked))
+    is_replaced = F.max("is_new").over(Window.partitionBy(hour_key(rows)))
+    judged = rows.withColumn("stays", F.col("is_new") | ~is_replaced)
+    return judged.where("stays").select(stored.columns)
 
 
 def _load_months(
@@ -87,7 +94,7 @@ def _load_months(
         hours = _fetched_later(dated_hours(screened[-1]).where(as_requested), rivals)
         hours = materialize(hours, "archived-hours")
         report.rows_sent += hours.count()
-        stored.merge(hours, stored.served.dates_of(hours), _replace_hours, load.names)
+        stored.merge(hours, stored.served.dates_of(hours), _replace_hours, load.names, arranged=True)
         report.rows_stored = report.rows_sent
         log.info("backfilled the responses for %s", load.month)
     if screened:

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DAY, period_start
-from skyledger.operators.readings import current_readings, with_date
+from skyledger.operators.readings import by_city_day, current_readings, with_date
 from skyledger.operators.rules import Rules, split_by_rules
 from skyledger.schemas import HOUR_KEY, READING
 from skyledger.storage import layout
 from skyledger.storage.table import Day, LoadError, StoredTable, as_day, day_number, folder_date
-from skyledger.storage.tiers import History, on_dates
+from skyledger.storage.tiers import History, compaction_mark, on_dates
 from skyledger.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -103,10 +103,6 @@ def describe_dates(table: StoredTable) -> DataFrame:
     return contents.join(files, "date")
 
 
-def _compacted(folder: str) -> str:
-    return f"compacted/{folder.partition('/')[0]}"
-
-
 def compact_history(warehouse: Warehouse) -> CompactionReport:
     """Reduce both tiers to one current reading per city and hour, in place.
 
@@ -116,12 +112,12 @@ def compact_history(warehouse: Warehouse) -> CompactionReport:
     stored.settle()
     for tier in (stored.long_term, stored.served):
         base = tier.version()
-        changed = {folder_date(f) for f in base.folders if _compacted(f) not in base.loads}
+        changed = {folder_date(f) for f in base.folders if compaction_mark(f) not in base.loads}
         if folders := base.folders_of(changed):
             rows = tier.read_folders(folders)
-            staged = tier.stage(current_readings(rows))
+            staged = tier.stage(current_readings(by_city_day(rows)), arranged=True)
             read, kept = read + rows.count(), kept + tier.read_folders(staged).count()
-            tier.publish(base, staged, folders, map(_compacted, staged))
+            tier.publish(base, staged, folders, map(compaction_mark, staged))
     log.info("%s", report := CompactionReport(read, kept))
     return report
 

@@ -16,7 +16,7 @@ from skyledger.jobs.runs import RunReport, note_problems, recorded
 from skyledger.jobs.together import together
 from skyledger.operators.audits import total
 from skyledger.operators.problems import list_problems
-from skyledger.operators.readings import newest_deliveries
+from skyledger.operators.readings import by_city_day, newest_deliveries
 from skyledger.operators.requests import forecast_requests, last_stored_hours, plan_catch_up
 from skyledger.settings import RequestSettings, RetryPolicy, Run
 from skyledger.sources.service import WeatherService
@@ -32,7 +32,8 @@ def _with_marks(locations: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def _append(screened: DataFrame, warehouse: Warehouse, report: RunReport) -> DataFrame:
     is_new = F.col("mark").isNull() | (F.col("timestamp") > F.col("mark"))
-    added = History(warehouse).served.append(newest_deliveries(dated_hours(screened).where(is_new)))
+    hours = newest_deliveries(by_city_day(dated_hours(screened).where(is_new)))
+    added = History(warehouse).served.append(hours, arranged=True)
     report.rows_sent = report.rows_stored = added.count()
     return added
 

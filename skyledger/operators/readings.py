@@ -30,6 +30,20 @@ def with_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("date", utc_date("timestamp"))
 
 
+def by_city_day(rows: DataFrame) -> DataFrame:
+    """Add ``date``, and give each task whole city-days of a few neighbouring dates.
+
+    This one shuffle serves all later steps per hour or day, and a write by date. It also keeps
+    the hours of a fetch together, which compress about twice as well as scattered ones.
+    """
+    return with_date(rows.drop("date").repartitionByRange(utc_date("timestamp"), "city_name"))
+
+
+def hour_key(rows: DataFrame) -> list[str]:
+    """Return the columns that name an hour: with ``date``, if any, to use ``by_city_day``."""
+    return [*DAY_KEY, "timestamp"] if "date" in rows.columns else HOUR_KEY
+
+
 def between_dates(rows: DataFrame, first: date | None, last: date | None) -> DataFrame:
     """Keep the rows from the UTC date ``first`` to ``last`` inclusive; None is no limit.
 
@@ -56,14 +70,13 @@ def current_readings(history: DataFrame, variables: Sequence[str] = VARIABLES) -
     """
     unread = VARIABLES[max(map(VARIABLES.index, variables)) + 1 :]
     order = [F.desc(name) for name in PRECEDENCE if name not in unread]
-    key = [*HOUR_KEY, "date"] if "date" in history.columns else HOUR_KEY
-    latest = first_per_group(with_finite_measures(history.drop(*unread)), key, order)
+    latest = first_per_group(with_finite_measures(history.drop(*unread)), hour_key(history), order)
     return latest.drop(*[name for name in VARIABLES if name not in variables])
 
 
 def newest_deliveries(hours: DataFrame) -> DataFrame:
     """Keep the newest of the flattened rows that responses delivered for each city and hour."""
-    return first_per_group(hours, HOUR_KEY, [F.desc(name) for name in DELIVERY_ORDER])
+    return first_per_group(hours, hour_key(hours), [F.desc(name) for name in DELIVERY_ORDER])
 
 
 def merge_deliveries(stored: DataFrame, hours: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from collections import Counter
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
+from itertools import batched
 from uuid import uuid4
 
 import numpy as np
@@ -22,11 +24,14 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.jobs.together import together
 from skyledger.storage.files import Folder, Journal
 
 # Spark's calendar goes on where Python's ends, after the year 9999. NumPy's does too.
 type Day = date | np.datetime64
 
+_DATES_COPIED_AT_ONCE = 16
+
 
 def as_day(day: Day | str | int) -> np.datetime64:
     """Return a date, its ISO text or its number of days since 1970 in the form that tables use."""
@@ -131,19 +136,37 @@ class StoredTable:
     def _in_format[Access: (DataFrameReader, DataFrameWriter)](self, access: Access) -> Access:
         return access.format("parquet")
 
-    def stage(self, rows: DataFrame) -> list[str]:
-        """Write rows where no reader looks yet, and return the folders that hold them."""
+    def stage(self, rows: DataFrame, arranged: bool = False) -> list[str]:
+        """Write rows where no reader looks yet, and return the folders that hold them.
+
+        Rows are ``arranged`` if each task holds few dates already. They are not shuffled again.
+        """
         write, column = f"write=w{uuid4().hex}", self.spec.partition_by
         rows = conform(rows, self.spec.schema)
-        if column:
+        if column and not arranged:
             # Unlike repartition, this splits a large date over several tasks.
             rows = rows.hint("rebalance", column)
-        writer = self._in_format(rows.write)
-        if self.spec.rows_per_file:
-            writer = writer.option("maxRecordsPerFile", self.spec.rows_per_file)
-        writer.save(f"{self.data_path}/{write}", partitionBy=column)
+        self._writer(rows).save(f"{self.data_path}/{write}", partitionBy=column)
         return _date_folders(self.spark, self.data_path, write) if column else [write]
 
+    def stage_copy(self, source: "StoredTable", folders: Collection[str]) -> list[str]:
+        """Stage folders of an equally partitioned table. Date by date, that needs no shuffle."""
+        write, copies = f"write=w{uuid4().hex}", {}
+        for folder in folders:
+            copies.setdefault(f"{write}/{folder.partition('/')[2]}", []).append(folder)
+
+        def copy(target: str) -> None:
+            rows = source.read_folders(copies[target]).drop(self.spec.partition_by)
+            self._writer(rows).save(f"{self.data_path}/{target}")
+
+        for targets in batched(copies, _DATES_COPIED_AT_ONCE):
+            together(self.spark, *(partial(copy, target) for target in targets))
+        return list(copies)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        writer, most = self._in_format(rows.write), self.spec.rows_per_file
+        return writer.option("maxRecordsPerFile", most) if most else writer
+
     def publish(
         self,
         base: Version,
@@ -173,10 +196,12 @@ class StoredTable:
         base = self.version()
         self.publish(base, self.stage(rows), base.folders_of(dates))
 
-    def append(self, rows: DataFrame, loads: Iterable[str] = ()) -> DataFrame:
+    def append(
+        self, rows: DataFrame, loads: Iterable[str] = (), arranged: bool = False
+    ) -> DataFrame:
         """Add rows, and return them as read back."""
         base = self.version()
-        folders = self.stage(rows)
+        folders = self.stage(rows, arranged)
         self.publish(base, folders, loads=loads)
         return self.read_folders(folders)
 

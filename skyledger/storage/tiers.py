@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.storage.layout import HISTORY, LONG_TERM_HISTORY
-from skyledger.storage.table import Day, day_number
+from skyledger.storage.table import Day, day_number, folder_date
 from skyledger.storage.warehouse import Warehouse
 
 
@@ -15,6 +15,11 @@ def on_dates(rows: DataFrame, dates: Iterable[Day]) -> DataFrame:
     return rows.where(F.unix_date("date").isin([day_number(day) for day in dates]))
 
 
+def compaction_mark(folder: str) -> str:
+    """Name the load which says that the folders of one write hold each hour once."""
+    return f"compacted/{folder.partition('/')[0]}"
+
+
 class History:
     """Both tiers as one table, so that no job overlooks what another has stored or moved."""
 
@@ -37,12 +42,17 @@ class History:
         """Move the served rows of some dates to the long-term table.
 
         That table records which folders it has taken, so after a stop between the two steps a
-        restart removes those from the served table without copying them again.
+        restart removes those from the served table without copying them again. Compacted dates
+        that meet no other rows there still count as compacted.
         """
-        base = self.served.version()
+        base, older = self.served.version(), self.long_term.version()
         if folders := base.folders_of(dates):
-            if uncopied := set(folders) - self.long_term.version().loads:
-                self.long_term.append(self.served.read_folders(uncopied), loads=uncopied)
+            if uncopied := set(folders) - older.loads:
+                staged, loads = self.long_term.stage_copy(self.served, uncopied), set(uncopied)
+                rivals = older.folders_of([folder_date(folder) for folder in staged])
+                if not rivals and base.loads.issuperset(map(compaction_mark, uncopied)):
+                    loads.update(map(compaction_mark, staged))
+                self.long_term.publish(older, staged, loads=loads)
             self.served.publish(base, drop=folders)
 
     def settle(self) -> None:
@@ -56,18 +66,20 @@ class History:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         loads: Iterable[str] = (),
         verify: Callable[[DataFrame, set[Day]], None] = lambda rows, dates: None,
+        arranged: bool = False,
     ) -> None:
         """Rewrite some dates as ``combine(stored, incoming)``, each in the tier that holds it.
 
         ``verify`` sees the written rows of some of the dates, and may refuse them by raising.
-        ``loads`` is published last, so ``combine`` must be harmless to repeat.
+        ``loads`` is published last, so ``combine`` must be harmless to repeat. ``arranged`` says
+        that its result needs no shuffle to be written by date.
         """
         self.settle()
         old = set(self.long_term.dates()).intersection(dates)
         for tier, days, names in ((self.long_term, old, ()), (self.served, {*dates} - old, loads)):
             base, staged = tier.version(), []
             if days:
-                staged = tier.stage(combine(tier.read(days), on_dates(incoming, days)))
+                staged = tier.stage(combine(tier.read(days), on_dates(incoming, days)), arranged)
                 verify(tier.read_folders(staged), days)
             if days or names:
                 tier.publish(base, staged, base.folders_of(days), names)
