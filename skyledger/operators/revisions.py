@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import HOUR, period_number, utc_date
 from skyledger.operators.audits import one_row_per_name
 from skyledger.operators.ranking import first_per_group
-from skyledger.operators.readings import PRECEDENCE, with_finite_measures
-from skyledger.schemas import HOUR_KEY, MEASURES, VARIABLES
+from skyledger.operators.readings import PRECEDENCE, hour_key, with_date, with_finite_measures
+from skyledger.schemas import DAY_KEY, HOUR_KEY, MEASURES, VARIABLES
 from skyledger.storage.scratch import materialize
 
 
@@ -61,21 +61,40 @@ def measure_load_delays(history: DataFrame) -> DataFrame:
     )
 
 
-def build_versions(history: DataFrame) -> DataFrame:
+def build_versions(history: DataFrame, rows_per_day: int = 5_000) -> DataFrame:
     """Return one row for each stretch of fetches in which an hour's nine values stay the same.
 
-    A city that is refreshed on demand can have any number of fetches per hour. Versions are built
-    per hour of fetch time and then stitched together, so no task sorts all fetches of one hour.
+    A city that is refreshed on demand can have any number of fetches per hour. The versions of a
+    city-day with over ``rows_per_day`` rows are built per hour of fetch time and then stitched
+    together, so no task sorts all its fetches. All other days take a single shuffle. The value
+    does not affect the versions.
     """
-    order = [F.desc(name) for name in PRECEDENCE[1:]]
-    fetches = first_per_group(with_finite_measures(history), [*HOUR_KEY, "fetched_at"], order)
-    blocks = fetches.withColumn("block", period_number("fetched_at", HOUR))
-    versions = _stitch(materialize(_versions_within(blocks, [*HOUR_KEY, "block"]), "versions"))
-    return versions.select(*HOUR_KEY, "version", "valid_from", "valid_to", "fetches", "values.*")
+    rows = with_date(with_finite_measures(history.dropna(subset=HOUR_KEY)))
+    sizes = rows.groupBy(DAY_KEY).agg(
+        F.count("*").alias("rows"), F.count("fetched_at").alias("stamped")
+    )
+    # Stitching also leaves out the fetches without a time, which belong to no block.
+    needs_blocks = (F.col("rows") > rows_per_day) | (F.col("stamped") < F.col("rows"))
+    crowded = materialize(sizes.where(needs_blocks).select(DAY_KEY), "crowded-days")
+
+    quiet = rows.join(crowded, DAY_KEY, "left_anti").repartition(*DAY_KEY)
+    blocks = (
+        rows.join(crowded, DAY_KEY, "left_semi")
+        .withColumn("block", period_number("fetched_at", HOUR))
+        .repartition(*DAY_KEY, "block")
+    )
+    pieces = materialize(_versions_within(blocks, [*hour_key(rows), "block"]), "versions")
+    # Adding zero turns -0.0 into 0.0, as the two count as one value.
+    values = [(F.col("values")[name] + 0).alias(name) for name in VARIABLES]
+    columns = [*HOUR_KEY, "version", "valid_from", "valid_to", "fetches", *values]
+    whole = _versions_within(quiet, hour_key(rows))
+    return whole.select(columns).union(_stitch(pieces).select(columns))
 
 
-def _versions_within(fetches: DataFrame, group: list[str]) -> DataFrame:
-    """Build the versions of each group. All windows share one shuffle and one sort."""
+def _versions_within(rows: DataFrame, group: list[str]) -> DataFrame:
+    """Build the versions of each group. Groups that lie in one task each are not shuffled."""
+    order = [F.desc(name) for name in PRECEDENCE[1:]]
+    fetches = first_per_group(rows, [*group, "fetched_at"], order)
     in_order = Window.partitionBy(group).orderBy("fetched_at")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     values = F.struct(*VARIABLES)

@@ -6,9 +6,10 @@ import pytest
 
 from skyledger.jobs import history
 from skyledger.operators.readings import with_date
+from skyledger.operators.revisions import build_versions
 from skyledger.plans.catalog import named_queries
 from skyledger.storage import layout
-from tests.builders import body, frame, location, reading, response, tuples, write_tables
+from tests.builders import at, body, frame, location, reading, response, tuples, write_tables
 
 QUERIES = named_queries()
 
@@ -49,3 +50,19 @@ def test_compacted_rows_are_compacted_again_where_they_meet_expired_ones(spark,
     store(layout.LONG_TERM_HISTORY, 0)
     history.expire_old_dates(warehouse)
     assert history.compact_history(warehouse) == (2, 1)
+
+
+@pytest.mark.parametrize(("rows_per_day", "stitched"), [(0, {"A", "B"}), (3, {"A"}), (9, set())])
+def test_only_crowded_days_are_stitched_and_versions_agree(spark, rows_per_day, stitched):
+    fetches = [(10, 0.0), (10, 1.0), (11, 1.0), (11.5, 2.0), (12, 1.0)]
+    rows = [reading("A", 0, when, temperature_2m=value) for when, value in fetches]
+    rows.append(reading("B", 0))
+    versions = build_versions(frame(spark, "hourly_history", rows), rows_per_day)
+    assert tuples(versions, "city_name", "version", "valid_to", "fetches", "temperature_2m") == [
+        ("A", 1, at(11.5), 2, 1),
+        ("A", 2, at(12), 1, 2),
+        ("A", 3, None, 1, 1),
+        ("B", 1, None, 1, None),
+    ]
+    pieces = [file for file in versions.inputFiles() if "/versions-" in file]
+    assert {row.city_name for row in spark.read.parquet(*pieces).collect()} == stitched
