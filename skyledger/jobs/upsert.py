@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.jobs.intake import dated_hours, screen_and_record
-from skyledger.operators.readings import enrich, merge_deliveries, with_date
+from skyledger.operators.readings import by_city_day, enrich, merge_deliveries, with_date
 from skyledger.operators.reports import summarise_days, summarise_enriched_days
 from skyledger.schemas import DAY_KEY
 from skyledger.storage.layout import DAILY_SUMMARY, ENRICHED_READINGS, REJECTED_RESPONSES
@@ -26,10 +26,13 @@ class MergeReport(NamedTuple):
     kept: int
 
 
-def start_from(readings: DataFrame, warehouse: Warehouse) -> None:
-    """Replace the enriched table and its daily summary by those of some current readings."""
+def start_from(readings: DataFrame, warehouse: Warehouse, arranged: bool = False) -> None:
+    """Replace the enriched table and its daily summary by those of some current readings.
+
+    Readings that are ``arranged`` as by ``by_city_day`` are stored without another shuffle.
+    """
     table = warehouse.table(ENRICHED_READINGS)
-    table.replace(enrich(readings))
+    table.replace(enrich(readings), arranged)
     warehouse.table(DAILY_SUMMARY).replace(summarise_enriched_days(table.read()))
 
 
@@ -89,5 +92,6 @@ def upsert_and_refresh_summary(
     touched = dated.where(F.col("action") != "kept").select(DAY_KEY).distinct()
     revised = materialize(summarise_days(dated).join(touched, DAY_KEY), "revised-days")
     summary.replace_dates(before.join(revised, DAY_KEY, "left_anti").union(revised), dates)
-    warehouse.table(ENRICHED_READINGS).replace_dates(enrich(merged), dates)
+    enriched = enrich(by_city_day(merged))
+    warehouse.table(ENRICHED_READINGS).replace_dates(enriched, dates, arranged=True)
     return summary.read(dates).join(_classify_changes(before, revised), DAY_KEY)

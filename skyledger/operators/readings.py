@@ -84,22 +84,18 @@ def merge_deliveries(stored: DataFrame, hours: DataFrame) -> DataFrame:
 
     The newest delivery of an hour replaces the stored row whole if it was fetched strictly
     later. ``action`` tells what became of each hour: ``inserted``, ``replaced`` or ``kept``.
+    The result is arranged as by ``by_city_day``.
     """
-    payload = F.struct(*PRECEDENCE)
-    old = stored.select(*HOUR_KEY, payload.alias("old"))
-    new = newest_deliveries(hours).select(*HOUR_KEY, payload.alias("new"))
-    action = (
-        F.when(F.col("old").isNull(), "inserted")
-        .when(F.col("new.fetched_at") > F.col("old.fetched_at"), "replaced")
-        .otherwise("kept")
-    )
-    winner = F.when(action == "kept", F.col("old")).otherwise(F.col("new"))
-    return (
-        old.join(new, HOUR_KEY, "full")
-        .select(*HOUR_KEY, winner.alias("winner"), action.alias("action"))
-        .select(*HOUR_KEY, "winner.*", "action")
-        .select(*READING.names, "action")
-    )
+    old = stored.select(*READING.names, F.lit(True).alias("is_stored"))
+    new = hours.select(*READING.names, *DELIVERY_ORDER[1:], F.lit(False).alias("is_stored"))
+    rows = by_city_day(old.unionByName(new, allowMissingColumns=True))
+    is_stored, key = F.col("is_stored"), hour_key(rows)
+    # No delivery is later than a stored row of the same time, or than one without a time.
+    precedence = (is_stored & F.isnull("fetched_at"), "fetched_at", is_stored, *DELIVERY_ORDER[1:])
+    was_stored = F.max(is_stored).over(Window.partitionBy(key))
+    action = F.when(is_stored, "kept").when(was_stored, "replaced").otherwise("inserted")
+    winners = first_per_group(rows.withColumn("action", action), key, [*map(F.desc, precedence)])
+    return winners.select(*READING.names, "action")
 
 
 def with_hourly_indicators(readings: DataFrame) -> DataFrame:

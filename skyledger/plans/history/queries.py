@@ -97,7 +97,7 @@ def upsert_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the stored daily report that the responses touch, and how each changed."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.trial(spark)
-    upsert.start_from(inputs.current_readings(), warehouse)
+    upsert.start_from(inputs.current_readings(by_day=True), warehouse, arranged=True)
     responses, locations = inputs.table("api_responses"), inputs.table("locations")
     return upsert.upsert_and_refresh_summary(responses, locations, warehouse)
 

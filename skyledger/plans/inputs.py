@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.jobs.snapshot import fetch_locations
 from skyledger.operators.channels import FeedRows, standardise
-from skyledger.operators.readings import between_dates, current_readings
+from skyledger.operators.readings import between_dates, by_city_day, current_readings
 from skyledger.operators.responses import accepted_hours, rate_responses
 from skyledger.operators.rules import Rules, load_rules, mask_implausible
 from skyledger.schemas import INPUT_TABLES, VARIABLES
@@ -61,9 +61,13 @@ class Inputs:
         """Return the range rules."""
         return load_rules(self.table("range_rules"))
 
-    def current_readings(self, *variables: str) -> DataFrame:
-        """Return each city-hour's current reading, with the given variables or all nine."""
-        return current_readings(self.table("hourly_history"), variables or VARIABLES)
+    def current_readings(self, *variables: str, by_day: bool = False) -> DataFrame:
+        """Return each city-hour's current reading, with the given variables or all nine.
+
+        With ``by_day`` they have a ``date``, and are arranged as by ``by_city_day``.
+        """
+        history = self.table("hourly_history")
+        return current_readings(by_city_day(history) if by_day else history, variables or VARIABLES)
 
     def plausible_readings(self, *variables: str) -> DataFrame:
         """Return the current readings with the values outside their range turned into null."""

@@ -187,14 +187,16 @@ class StoredTable:
         except FileExistsError as error:
             raise LoadError(f"{self.spec.name} was changed by another writer") from error
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, arranged: bool = False) -> None:
         """Replace the whole table. The loads that it contained no longer count as finished."""
-        self.publish(Version(self.version().number), self.stage(rows))
+        self.publish(Version(self.version().number), self.stage(rows, arranged))
 
-    def replace_dates(self, rows: DataFrame, dates: Collection[Day]) -> None:
+    def replace_dates(
+        self, rows: DataFrame, dates: Collection[Day], arranged: bool = False
+    ) -> None:
         """Replace some dates by ``rows``. The files of other dates stay as they are."""
         base = self.version()
-        self.publish(base, self.stage(rows), base.folders_of(dates))
+        self.publish(base, self.stage(rows, arranged), base.folders_of(dates))
 
     def append(
         self, rows: DataFrame, loads: Iterable[str] = (), arranged: bool = False

@@ -66,3 +66,10 @@ def test_only_crowded_days_are_stitched_and_versions_agree(spark, rows_per_day,
     ]
     pieces = [file for file in versions.inputFiles() if "/versions-" in file]
     assert {row.city_name for row in spark.read.parquet(*pieces).collect()} == stitched
+
+
+def test_a_refresh_shuffles_the_readings_once_per_write(spark, small_dir, plans_of_writes):
+    days = QUERIES["refresh_daily_summary"](spark, small_dir)
+    assert tuples(days, "avg_temp_c", "change") == [(4.5, "updated")]
+    assert shuffles(plans_of_writes("/enriched_readings/")) == [1, 1]
+    assert shuffles(plans_of_writes("/merged-")) == [1]
