@@ -57,7 +57,7 @@ def upsert_responses(
     table = warehouse.table(ENRICHED_READINGS)
     merged, dates = _merge_touched_dates(responses, locations, warehouse)
     actions = dict(merged.groupBy("action").count().collect())
-    table.replace_dates(enrich(merged), dates)
+    table.replace_dates(enrich(by_city_day(merged)), dates, arranged=True)
     inserted, replaced = actions.get("inserted", 0), actions.get("replaced", 0)
     report = MergeReport(inserted, replaced, table.read().count() - inserted - replaced)
     log.info("%s", report)

@@ -89,7 +89,7 @@ def upsert_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched table after the responses were merged into it."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.trial(spark)
     table = warehouse.table(layout.ENRICHED_READINGS)
-    table.replace(enrich(inputs.current_readings()))
+    table.replace(enrich(inputs.current_readings(by_day=True)), arranged=True)
     upsert.upsert_responses(inputs.table("api_responses"), inputs.table("locations"), warehouse)
     return table.read()
 

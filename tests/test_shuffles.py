@@ -73,3 +73,10 @@ def test_a_refresh_shuffles_the_readings_once_per_write(spark, small_dir, plans_
     assert tuples(days, "avg_temp_c", "change") == [(4.5, "updated")]
     assert shuffles(plans_of_writes("/enriched_readings/")) == [1, 1]
     assert shuffles(plans_of_writes("/merged-")) == [1]
+
+
+def test_an_upsert_shuffles_the_readings_once_per_write(spark, small_dir, plans_of_writes):
+    hours = QUERIES["upsert_latest_readings"](spark, small_dir)
+    expected = [(2, -0.5), (3, 0.5), (4, -0.5), (5, 0.5)]
+    assert tuples(hours, "temperature_2m", "temp_deviation_from_daily_mean") == expected
+    assert shuffles(plans_of_writes("/enriched_readings/")) == [1, 1]
