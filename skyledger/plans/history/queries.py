@@ -106,7 +106,7 @@ def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current readings after the archived months were merged into them."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.trial(spark)
     table = warehouse.table(layout.HISTORY)
-    table.replace(with_date(inputs.current_readings()))
+    table.replace(inputs.current_readings(by_day=True), arranged=True)
     archive, locations = inputs.table("archive_responses"), inputs.table("locations")
     backfill.backfill_months(archive, locations, warehouse)
     return table.read()

@@ -80,3 +80,10 @@ def test_an_upsert_shuffles_the_readings_once_per_write(spark, small_dir, plans_
     expected = [(2, -0.5), (3, 0.5), (4, -0.5), (5, 0.5)]
     assert tuples(hours, "temperature_2m", "temp_deviation_from_daily_mean") == expected
     assert shuffles(plans_of_writes("/enriched_readings/")) == [1, 1]
+
+
+def test_a_backfill_shuffles_the_readings_once_per_write(spark, small_dir, plans_of_writes):
+    hours = QUERIES["archive_backfill"](spark, small_dir)
+    assert tuples(hours, "temperature_2m") == [(2,), (4,), (6,)]
+    assert shuffles(plans_of_writes("/hourly_history/")) == [1, 1]
+    assert shuffles(plans_of_writes("/archived-hours-")) == [1]
