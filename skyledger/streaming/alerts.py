@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.weather import is_severe
-from skyledger.operators.readings import PRECEDENCE, with_date, with_finite_measures
+from skyledger.operators.readings import PRECEDENCE, by_city_day, with_date, with_finite_measures
 from skyledger.schemas import (
     BIGINT,
     BOOLEAN,
@@ -43,7 +43,7 @@ def _as_entries(readings: DataFrame) -> DataFrame:
 
 def _combine(entries: DataFrame) -> DataFrame:
     return (
-        entries.groupBy(*HOUR_KEY, "date")
+        entries.groupBy(*DAY_KEY, "timestamp")
         .agg(
             F.max(F.struct(*PRECEDENCE)).alias("current"),
             F.min("first_reported_at").alias("first_reported_at"),
@@ -65,7 +65,7 @@ ALERTS = LiveTable.last_write_wins(TableSpec("live_alerts", _ALERT, "month"), HO
 
 
 def _apply_batch(entries: DataFrame, warehouse: Warehouse) -> None:
-    arrived = LEDGER.upsert(_combine(entries), warehouse)
+    arrived = LEDGER.upsert(_combine(by_city_day(entries)), warehouse, arranged=True)
     touched = LEDGER.read(warehouse, arrived.dates, arrived.rows.select(DAY_KEY).distinct())
     ALERTS.upsert(_alerts(touched), warehouse)
 

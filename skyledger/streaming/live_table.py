@@ -45,11 +45,14 @@ class LiveTable:
         """The name of the stored table."""
         return self.spec.name
 
-    def upsert(self, rows: DataFrame, warehouse: Warehouse) -> Upsert:
-        """Insert or update rows that hold each key once. Repeating this changes no result."""
+    def upsert(self, rows: DataFrame, warehouse: Warehouse, arranged: bool = False) -> Upsert:
+        """Insert or update rows that hold each key once. Repeating this changes no result.
+
+        ``arranged`` is as in ``StoredTable.stage``.
+        """
         table = warehouse.table(self.spec)
         base = table.version()
-        staged = table.stage(rows.withColumn("revision", F.lit(base.number)))
+        staged = table.stage(rows.withColumn("revision", F.lit(base.number)), arranged)
         table.publish(base, staged)
         table.compact(self.compact_after, self.resolve)
         dates = sorted(map(folder_date, staged)) if self.spec.partition_by else []
@@ -74,5 +77,9 @@ class LiveTable:
             rows = table.read_folders(some_folders)
             return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
-        resolved = self.resolve(rows_of(overlapping))
+        rivals = rows_of(overlapping)
+        if matching is not None:
+            # Rows that stay together compress better. After a shuffled join this is free.
+            rivals = rivals.repartition(*matching.columns)
+        resolved = self.resolve(rivals)
         return rows_of(folders - overlapping).unionByName(resolved).drop("revision")

@@ -87,3 +87,8 @@ def test_a_backfill_shuffles_the_readings_once_per_write(spark, small_dir, plans
     assert tuples(hours, "temperature_2m") == [(2,), (4,), (6,)]
     assert shuffles(plans_of_writes("/hourly_history/")) == [1, 1]
     assert shuffles(plans_of_writes("/archived-hours-")) == [1]
+
+
+def test_the_alert_stream_shuffles_a_batch_once_to_store_it(spark, small_dir, plans_of_writes):
+    QUERIES["stream_severe_alerts"](spark, small_dir)
+    assert set(shuffles(plans_of_writes("/live_alert_ledger/"))) == {1}
