@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.operators.readings import current_readings, with_date
+from skyledger.operators.readings import by_city_day, current_readings
 from skyledger.operators.reports import summarise_days
 from skyledger.schemas import DATE, DAY_KEY, struct
 from skyledger.storage.layout import DATED_READING, DAY_SUMMARY
@@ -24,7 +24,7 @@ SUMMARY = LiveTable.last_write_wins(
 
 
 def _apply_batch(batch: DataFrame, warehouse: Warehouse) -> None:
-    arrived = READINGS.upsert(with_date(current_readings(batch)), warehouse)
+    arrived = READINGS.upsert(current_readings(by_city_day(batch)), warehouse, arranged=True)
     touched = READINGS.read(warehouse, arrived.dates, arrived.rows.select(DAY_KEY).distinct())
     SUMMARY.upsert(summarise_days(touched).withColumn("month", F.trunc("date", "month")), warehouse)
 

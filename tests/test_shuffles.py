@@ -92,3 +92,9 @@ def test_a_backfill_shuffles_the_readings_once_per_write(spark, small_dir, plans
 def test_the_alert_stream_shuffles_a_batch_once_to_store_it(spark, small_dir, plans_of_writes):
     QUERIES["stream_severe_alerts"](spark, small_dir)
     assert set(shuffles(plans_of_writes("/live_alert_ledger/"))) == {1}
+
+
+def test_the_report_stream_shuffles_a_batch_once_to_store_it(spark, small_dir, plans_of_writes):
+    days = QUERIES["stream_daily_summary"](spark, small_dir)
+    assert tuples(days, "avg_temp_c") == [(2.5,), (4,)]
+    assert set(shuffles(plans_of_writes("/live_readings/"))) == {1}
