@@ -26,9 +26,10 @@ RESTLESS_VARIABLES = ("temperature_2m", "wind_speed_10m", "pressure_msl")
 def find_gaps(history: DataFrame) -> DataFrame:
     """List the pairs of a city's successive timestamps that lie more than an hour apart.
 
-    No gap fits inside a clock hour, so each is reduced to its first and last timestamp before
-    the shuffle. Gaps are then found within blocks of time, and only the opening hour of each
-    block meets the rest of its city, to be compared with the end of the block before.
+    No gap fits inside a clock hour, so each is reduced to its first and last timestamp. That
+    happens in parts of bounded size, or a task would hold all hours of the files it reads. Gaps
+    are then found within blocks of time, and only the opening hour of each block meets the rest
+    of its city, to be compared with the end of the block before.
     """
     block = Window.partitionBy("city_name", "block").orderBy("first_after")
     whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -36,7 +37,9 @@ def find_gaps(history: DataFrame) -> DataFrame:
     openings = Window.partitionBy("city_name", F.when(~opens, F.col("block"))).orderBy("block")
     last_before = F.coalesce("previous", F.lag("block_end").over(openings))
     return (
-        history.groupBy("city_name", period_number("timestamp", HOUR))
+        history.select(HOUR_KEY)
+        .hint("rebalance", *HOUR_KEY)
+        .groupBy("city_name", period_number("timestamp", HOUR))
         .agg(F.min("timestamp").alias("first_after"), F.max("timestamp").alias("last"))
         .withColumn("block", period_number("first_after", BLOCK))
         .withColumns(

@@ -1,5 +1,6 @@
 """How often the jobs shuffle the readings, and what a task holds before it does."""
 
+import re
 from datetime import date
 
 import pytest
@@ -98,3 +99,21 @@ def test_the_report_stream_shuffles_a_batch_once_to_store_it(spark, small_dir, p
     days = QUERIES["stream_daily_summary"](spark, small_dir)
     assert tuples(days, "avg_temp_c") == [(2.5,), (4,)]
     assert set(shuffles(plans_of_writes("/live_readings/"))) == {1}
+
+
+def holds_what_it_scans(plan: str) -> bool:
+    """Tell whether the tasks that read the history sort or aggregate it before any shuffle."""
+    above, scan, _ = plan.partition("FileScan parquet [city_name")
+    assert scan
+    return bool(re.search("Sort|Aggregate", above.rpartition(" Exchange ")[2]))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "missing_hour_gaps",
+    ],
+)
+def test_no_task_holds_all_the_history_that_it_reads(spark, small_dir, capsys, name):
+    QUERIES[name](spark, small_dir).explain()
+    assert not holds_what_it_scans(capsys.readouterr().out)
