@@ -62,12 +62,24 @@ def latest_dates(history: DataFrame, dates: int) -> DataFrame:
     return history.where(F.col("timestamp") >= opening)
 
 
+def _in_bounded_parts(history: DataFrame) -> DataFrame:
+    """Deal city-days into parts of Spark's advisory size, splitting those that exceed it.
+
+    Readings take about twenty times the size of their files in memory, so what one task reads is
+    too much to sort.
+    """
+    return with_date(history).hint("rebalance", *DAY_KEY).drop("date")
+
+
 def current_readings(history: DataFrame, variables: Sequence[str] = VARIABLES) -> DataFrame:
     """Keep the latest fetch of each city and hour, whole; ties go to the greatest values.
 
     Variables after the last one wanted cannot change which values win, so they are not read.
     Rows that have a ``date`` and are already partitioned by city and date are not shuffled again.
+    Rows without one are reduced in bounded parts before the fetches of an hour meet.
     """
+    if "date" not in history.columns:
+        history = _in_bounded_parts(history)
     unread = VARIABLES[max(map(VARIABLES.index, variables)) + 1 :]
     order = [F.desc(name) for name in PRECEDENCE if name not in unread]
     latest = first_per_group(with_finite_measures(history.drop(*unread)), hour_key(history), order)

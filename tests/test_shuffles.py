@@ -112,6 +112,7 @@ def holds_what_it_scans(plan: str) -> bool:
     "name",
     [
         "missing_hour_gaps",
+        "fill_short_gaps",
     ],
 )
 def test_no_task_holds_all_the_history_that_it_reads(spark, small_dir, capsys, name):
