@@ -124,7 +124,7 @@ def compact_history(warehouse: Warehouse) -> CompactionReport:
 
 def write_compacted(history: DataFrame, table: StoredTable) -> CompactionReport:
     """Replace a table by the current readings of a history that is kept elsewhere."""
-    table.replace(with_date(current_readings(history)))
+    table.replace(current_readings(by_city_day(history)), arranged=True)
     log.info("%s", report := CompactionReport(history.count(), table.read().count()))
     return report
 

@@ -118,3 +118,9 @@ def holds_what_it_scans(plan: str) -> bool:
 def test_no_task_holds_all_the_history_that_it_reads(spark, small_dir, capsys, name):
     QUERIES[name](spark, small_dir).explain()
     assert not holds_what_it_scans(capsys.readouterr().out)
+
+
+def test_compaction_sorts_only_after_its_single_shuffle(spark, small_dir, plans_of_writes):
+    assert QUERIES["dedupe_latest"](spark, small_dir).count() == 3
+    (plan,) = plans_of_writes("/hourly_history/")
+    assert shuffles([plan]) == [1] and not holds_what_it_scans(plan)
