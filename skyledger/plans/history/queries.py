@@ -24,7 +24,7 @@ def dedupe_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def derive_hourly_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current readings with date, hour, heat index, deviation and the severe flag."""
-    return enrich(Inputs(spark, data_dir).current_readings())
+    return enrich(Inputs(spark, data_dir).current_readings(by_day=True))
 
 
 def reading_versions(spark: SparkSession, data_dir: str) -> DataFrame:
