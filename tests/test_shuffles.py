@@ -114,6 +114,7 @@ def holds_what_it_scans(plan: str) -> bool:
         "missing_hour_gaps",
         "fill_short_gaps",
         "derive_hourly_fields",
+        "extreme_hours",
     ],
 )
 def test_no_task_holds_all_the_history_that_it_reads(spark, small_dir, capsys, name):
