@@ -115,6 +115,7 @@ def holds_what_it_scans(plan: str) -> bool:
         "fill_short_gaps",
         "derive_hourly_fields",
         "extreme_hours",
+        "extreme_top10",
     ],
 )
 def test_no_task_holds_all_the_history_that_it_reads(spark, small_dir, capsys, name):
