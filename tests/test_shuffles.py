@@ -116,6 +116,7 @@ def holds_what_it_scans(plan: str) -> bool:
         "derive_hourly_fields",
         "extreme_hours",
         "extreme_top10",
+        "null_audit",
     ],
 )
 def test_no_task_holds_all_the_history_that_it_reads(spark, small_dir, capsys, name):
