@@ -128,3 +128,9 @@ def test_compaction_sorts_only_after_its_single_shuffle(spark, small_dir, plans_
     assert QUERIES["dedupe_latest"](spark, small_dir).count() == 3
     (plan,) = plans_of_writes("/hourly_history/")
     assert shuffles([plan]) == [1] and not holds_what_it_scans(plan)
+
+
+def test_risk_examples_are_sorted_only_after_a_shuffle(spark, small_dir, plans_of_writes):
+    QUERIES["severe_risk_model"](spark, small_dir)
+    (plan,) = plans_of_writes("/examples-")
+    assert not holds_what_it_scans(plan)
