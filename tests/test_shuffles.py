@@ -117,6 +117,7 @@ def holds_what_it_scans(plan: str) -> bool:
         "extreme_hours",
         "extreme_top10",
         "null_audit",
+        "weekly_rollup",
     ],
 )
 def test_no_task_holds_all_the_history_that_it_reads(spark, small_dir, capsys, name):
