@@ -118,6 +118,7 @@ def holds_what_it_scans(plan: str) -> bool:
         "extreme_top10",
         "null_audit",
         "weekly_rollup",
+        "extreme_top_per_city",
     ],
 )
 def test_no_task_holds_all_the_history_that_it_reads(spark, small_dir, capsys, name):
