@@ -119,6 +119,7 @@ def holds_what_it_scans(plan: str) -> bool:
         "null_audit",
         "weekly_rollup",
         "extreme_top_per_city",
+        "daily_city_leaders",
     ],
 )
 def test_no_task_holds_all_the_history_that_it_reads(spark, small_dir, capsys, name):
