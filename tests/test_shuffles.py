@@ -120,6 +120,7 @@ def holds_what_it_scans(plan: str) -> bool:
         "weekly_rollup",
         "extreme_top_per_city",
         "daily_city_leaders",
+        "daily_summary",
     ],
 )
 def test_no_task_holds_all_the_history_that_it_reads(spark, small_dir, capsys, name):
