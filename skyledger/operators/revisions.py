@@ -47,9 +47,11 @@ def measure_load_delays(history: DataFrame) -> DataFrame:
     The daily job loads a date on the next one, so an hour that took longer is late.
     """
     delay = F.datediff(utc_date("first_fetched_at"), utc_date("timestamp"))
+    # Most hours have one row, so reducing before the shuffle would only hold them all in memory.
+    fetches = history.select(*HOUR_KEY, "fetched_at").repartition(*HOUR_KEY)
     return (
-        history.groupBy(HOUR_KEY)
-        .agg(F.min("fetched_at").alias("first_fetched_at"))
+        first_per_group(fetches, HOUR_KEY, [F.asc_nulls_last("fetched_at")])
+        .withColumnRenamed("fetched_at", "first_fetched_at")
         .groupBy(utc_date("timestamp").alias("date"))
         .agg(
             F.count("*").alias("hours"),

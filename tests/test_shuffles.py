@@ -121,6 +121,7 @@ def holds_what_it_scans(plan: str) -> bool:
         "extreme_top_per_city",
         "daily_city_leaders",
         "daily_summary",
+        "load_delays",
     ],
 )
 def test_no_task_holds_all_the_history_that_it_reads(spark, small_dir, capsys, name):
