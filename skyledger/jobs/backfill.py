@@ -94,7 +94,8 @@ def _load_months(
         hours = _fetched_later(dated_hours(screened[-1]).where(as_requested), rivals)
         hours = materialize(hours, "archived-hours")
         report.rows_sent += hours.count()
-        stored.merge(hours, stored.served.dates_of(hours), _replace_hours, load.names, arranged=True)
+        dates = stored.served.dates_of(hours)
+        stored.merge(hours, dates, _replace_hours, load.names, arranged=True)
         report.rows_stored = report.rows_sent
         log.info("backfilled the responses for %s", load.month)
     if screened:
