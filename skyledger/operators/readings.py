@@ -62,13 +62,25 @@ def latest_dates(history: DataFrame, dates: int) -> DataFrame:
     return history.where(F.col("timestamp") >= opening)
 
 
-def _in_bounded_parts(history: DataFrame) -> DataFrame:
-    """Deal city-days into parts of Spark's advisory size, splitting those that exceed it.
+def in_bounded_parts(rows: DataFrame, period: Column) -> DataFrame:
+    """Deal rows by city and period into parts of Spark's advisory size, splitting larger ones.
 
     Readings take about twenty times the size of their files in memory, so what one task reads is
     too much to sort.
     """
-    return with_date(history).hint("rebalance", *DAY_KEY).drop("date")
+    keyed = rows.withColumn("_period", period)
+    return keyed.hint("rebalance", "city_name", "_period").drop("_period")
+
+
+def with_gathered_days(readings: DataFrame) -> DataFrame:
+    """Add ``date``, and bring the hours of each city-day together before they are aggregated.
+
+    Choosing the current readings scatters a day over all tasks, and each would then hold a
+    subtotal for nearly every reading. Rows that have a ``date`` are taken to be arranged by it.
+    """
+    if "date" not in readings.columns:
+        readings = in_bounded_parts(readings, utc_date("timestamp"))
+    return with_date(readings)
 
 
 def current_readings(history: DataFrame, variables: Sequence[str] = VARIABLES) -> DataFrame:
@@ -79,7 +91,7 @@ def current_readings(history: DataFrame, variables: Sequence[str] = VARIABLES) -
     Rows without one are reduced in bounded parts before the fetches of an hour meet.
     """
     if "date" not in history.columns:
-        history = _in_bounded_parts(history)
+        history = in_bounded_parts(history, utc_date("timestamp"))
     unread = VARIABLES[max(map(VARIABLES.index, variables)) + 1 :]
     order = [F.desc(name) for name in PRECEDENCE if name not in unread]
     latest = first_per_group(with_finite_measures(history.drop(*unread)), hour_key(history), order)

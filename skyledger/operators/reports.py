@@ -18,7 +18,12 @@ from skyledger.functions.exact import (
 from skyledger.functions.weather import heat_index, is_muggy, is_severe
 from skyledger.operators.decoding import parse_json
 from skyledger.operators.ranking import first_per_group, top_per_group
-from skyledger.operators.readings import deviation_from_mean, with_date, with_hourly_indicators
+from skyledger.operators.readings import (
+    deviation_from_mean,
+    with_date,
+    with_gathered_days,
+    with_hourly_indicators,
+)
 from skyledger.schemas import DAY_KEY
 
 LEADER_MEASURES = (
@@ -54,7 +59,7 @@ def summarise_enriched_days(enriched: DataFrame) -> DataFrame:
 
 def summarise_days(readings: DataFrame) -> DataFrame:
     """Return the ten daily measures per city and date, from plain readings."""
-    return summarise_enriched_days(with_hourly_indicators(with_date(readings)))
+    return summarise_enriched_days(with_hourly_indicators(with_gathered_days(readings)))
 
 
 def daily_leaders(readings: DataFrame, places: int = 3) -> DataFrame:
@@ -76,7 +81,7 @@ def comfort_gaps(readings: DataFrame) -> DataFrame:
     gap = millionths(F.col("heat_index")) - millionths(temperature)
     earliest_peak = F.min(F.struct(-F.col("heat_index"), "timestamp"))["timestamp"]
     return (
-        with_date(readings.where(is_muggy(temperature, humidity)))
+        with_gathered_days(readings.where(is_muggy(temperature, humidity)))
         .withColumn("heat_index", heat_index(temperature, humidity))
         .groupBy(DAY_KEY)
         .agg(

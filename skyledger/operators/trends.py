@@ -12,7 +12,7 @@ from skyledger.functions.exact import (
     rounded_mean,
     rounded_sum,
 )
-from skyledger.operators.readings import with_date
+from skyledger.operators.readings import with_gathered_days
 from skyledger.operators.series import trailing_total, with_trailing
 from skyledger.schemas import DAY_KEY, HOUR_KEY
 
@@ -50,7 +50,7 @@ def daily_trends(readings: DataFrame) -> DataFrame:
     The window holds one row per date of a city, so the calendar bounds its size.
     """
     days = (
-        with_date(readings)
+        with_gathered_days(readings)
         .groupBy(DAY_KEY)
         .agg(
             rounded_mean(F.col("temperature_2m"), 1).alias("avg_temp_c"),

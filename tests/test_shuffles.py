@@ -139,3 +139,17 @@ def test_risk_examples_are_sorted_only_after_a_shuffle(spark, small_dir, plans_o
     QUERIES["severe_risk_model"](spark, small_dir)
     (plan,) = plans_of_writes("/examples-")
     assert not holds_what_it_scans(plan)
+
+
+def gathers_before_it_aggregates(plan: str) -> bool:
+    """Tell whether the current readings are dealt into bounded parts before any subtotal."""
+    above, choice, _ = plan.rpartition("Window [row_number()")
+    assert choice and "Aggregate" in above
+    choosing_stage = above.rpartition(" Exchange ")[2]
+    return "REBALANCE_PARTITIONS_BY_COL" in choosing_stage and "Aggregate" not in choosing_stage
+
+
+@pytest.mark.parametrize("name", ["daily_summary", "daily_comfort_gap", "daily_trend"])
+def test_the_hours_of_a_day_meet_before_they_are_aggregated(spark, small_dir, capsys, name):
+    QUERIES[name](spark, small_dir).explain()
+    assert gathers_before_it_aggregates(capsys.readouterr().out)
