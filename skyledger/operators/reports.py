@@ -20,6 +20,7 @@ from skyledger.operators.decoding import parse_json
 from skyledger.operators.ranking import first_per_group, top_per_group
 from skyledger.operators.readings import (
     deviation_from_mean,
+    in_bounded_parts,
     with_date,
     with_gathered_days,
     with_hourly_indicators,
@@ -115,12 +116,12 @@ def roll_up_weeks(readings: DataFrame) -> DataFrame:
     """Total the readings per city and week, per city, per week and overall.
 
     The subtotals add up the city-weeks' exact sums and counts, so the cube multiplies one row
-    per city-week instead of every reading, and no level is a mean of means.
+    per city-week instead of every reading, and no level is a mean of means. The hours of a
+    city-week are gathered first, or else every task would hold a subtotal for all city-weeks.
     """
-    temperature = F.col("temperature_2m")
-    city_weeks = readings.groupBy(
-        "city_name", week_start(utc_date("timestamp")).alias("week_start")
-    ).agg(
+    temperature, week = F.col("temperature_2m"), week_start(utc_date("timestamp"))
+    gathered = in_bounded_parts(readings, week)
+    city_weeks = gathered.groupBy("city_name", week.alias("week_start")).agg(
         F.count("*").alias("readings"),
         F.count_if(is_severe(F.col("weather_code"))).alias("severe"),
         F.count(temperature).alias("temperatures"),

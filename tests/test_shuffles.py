@@ -153,3 +153,11 @@ def gathers_before_it_aggregates(plan: str) -> bool:
 def test_the_hours_of_a_day_meet_before_they_are_aggregated(spark, small_dir, capsys, name):
     QUERIES[name](spark, small_dir).explain()
     assert gathers_before_it_aggregates(capsys.readouterr().out)
+
+
+def test_the_hours_of_a_week_meet_before_they_are_aggregated(spark, small_dir, capsys):
+    totals = QUERIES["weekly_rollup"](spark, small_dir)
+    totals.explain()
+    assert gathers_before_it_aggregates(capsys.readouterr().out)
+    weeks = tuples(totals.where("level = 'city_week'"), "week_start", "readings", "avg_temp_c")
+    assert weeks == [(date(2024, 12, 30), 2, 2.5), (date(2025, 1, 6), 1, 4)]
