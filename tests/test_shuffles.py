@@ -161,3 +161,11 @@ def test_the_hours_of_a_week_meet_before_they_are_aggregated(spark, small_dir, c
     assert gathers_before_it_aggregates(capsys.readouterr().out)
     weeks = tuples(totals.where("level = 'city_week'"), "week_start", "readings", "avg_temp_c")
     assert weeks == [(date(2024, 12, 30), 2, 2.5), (date(2025, 1, 6), 1, 4)]
+
+
+def test_leaders_are_chosen_from_days_whose_hours_met_first(spark, small_dir, capsys):
+    leaders = QUERIES["daily_city_leaders"](spark, small_dir)
+    leaders.explain()
+    assert gathers_before_it_aggregates(capsys.readouterr().out)
+    hottest = tuples(leaders.where("measure = 'max_temp_c'"), "date", "place", "measure_value")
+    assert hottest == [(date(2025, 1, 1), 1, 3), (date(2025, 1, 11), 1, 4)]
