@@ -1,5 +1,6 @@
 """From appended fetches to one current reading per city and hour, with its derived fields."""
 
+import math
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, time
 
@@ -18,6 +19,12 @@ PRECEDENCE = ("fetched_at", "latitude", "longitude", *VARIABLES)
 # Of two deliveries of one hour the greater in these columns is the newer.
 DELIVERY_ORDER = ("fetched_at", "response_id", "position")
 
+# A task sorts this many readings in about 400 MB of memory, like a part of Spark's advisory size.
+ROWS_PER_TASK = 2_000_000
+
+# A task that deals rows to more partitions than this holds them in memory until it has them all.
+UNBUFFERED_PARTITIONS = 200
+
 
 def with_finite_measures(rows: DataFrame) -> DataFrame:
     """Turn NaN and infinite values into null, in whichever measures the rows have."""
@@ -83,18 +90,38 @@ def with_gathered_days(readings: DataFrame) -> DataFrame:
     return with_date(readings)
 
 
+def _first_per_hour(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Keep the first row of each city and hour, in as many tasks as the number of rows needs.
+
+    Spark sorts a window in the session's shuffle partitions, however large they get. Where those
+    are too few, both of its steps are dealt by hand: the rows of one input partition compete
+    first, so that even the most repeated hour sends on only one row from each.
+    """
+    tasks = math.ceil(rows.count() / ROWS_PER_TASK)
+    parts = in_bounded_parts(rows, utc_date("timestamp"))
+    if tasks <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return first_per_group(parts, HOUR_KEY, order)
+    sources = parts if tasks > UNBUFFERED_PARTITIONS else rows
+    rows = with_date(sources).withColumn("_source", F.spark_partition_id())
+    for key in ([*DAY_KEY, "_source"], DAY_KEY):
+        rows = first_per_group(rows.repartition(tasks, *key), [*key, "timestamp"], order)
+    return rows.drop("date", "_source")
+
+
 def current_readings(history: DataFrame, variables: Sequence[str] = VARIABLES) -> DataFrame:
     """Keep the latest fetch of each city and hour, whole; ties go to the greatest values.
 
     Variables after the last one wanted cannot change which values win, so they are not read.
     Rows that have a ``date`` and are already partitioned by city and date are not shuffled again.
-    Rows without one are reduced in bounded parts before the fetches of an hour meet.
+    Rows without one are counted at once, and then reduced in parts of bounded size.
     """
-    if "date" not in history.columns:
-        history = in_bounded_parts(history, utc_date("timestamp"))
     unread = VARIABLES[max(map(VARIABLES.index, variables)) + 1 :]
     order = [F.desc(name) for name in PRECEDENCE if name not in unread]
-    latest = first_per_group(with_finite_measures(history.drop(*unread)), hour_key(history), order)
+    fetches = with_finite_measures(history.drop(*unread))
+    if "date" in fetches.columns:
+        latest = first_per_group(fetches, hour_key(fetches), order)
+    else:
+        latest = _first_per_hour(fetches, order)
     return latest.drop(*[name for name in VARIABLES if name not in variables])
 
 

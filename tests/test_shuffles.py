@@ -4,13 +4,17 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.jobs import history
-from skyledger.operators.readings import with_date
+from skyledger.operators.readings import current_readings, with_date
 from skyledger.operators.revisions import build_versions
 from skyledger.plans.catalog import named_queries
+from skyledger.plans.inputs import Inputs
+from skyledger.plans.statements import statement
 from skyledger.storage import layout
 from tests.builders import at, body, frame, location, reading, response, tuples, write_tables
+from tests.compare import assert_same_table, run_sql
 
 QUERIES = named_queries()
 
@@ -169,3 +173,49 @@ def test_leaders_are_chosen_from_days_whose_hours_met_first(spark, small_dir, ca
     assert gathers_before_it_aggregates(capsys.readouterr().out)
     hottest = tuples(leaders.where("measure = 'max_temp_c'"), "date", "place", "measure_value")
     assert hottest == [(date(2025, 1, 1), 1, 3), (date(2025, 1, 11), 1, 4)]
+
+
+def test_a_large_history_is_sorted_in_more_tasks_than_the_session_has_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    cities = session.range(2_400_000).select(F.col("id").cast("string").alias("city_name"))
+    hour = frame(session, "hourly_history", [reading("A", 0)]).drop("city_name")
+    current = current_readings(cities.crossJoin(hour))
+    sizes = [size for _, size in current.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2_400_000 and max(sizes) < 2_000_000
+
+
+def test_copies_of_an_hour_in_a_large_history_are_reduced_before_they_meet(
+    spark, monkeypatch, capsys
+):
+    monkeypatch.setattr("skyledger.operators.readings.ROWS_PER_TASK", 10)
+    rows = [reading("A", 0, fetched, temperature_2m=-1.0 * fetched) for fetched in (1, 2)]
+    current = current_readings(frame(spark, "hourly_history", rows * 35).repartition(5))
+    current.explain()
+    shuffled_by = re.findall(r"Exchange hashpartitioning\((.*?)\)", capsys.readouterr().out)
+    keys = [re.sub(r"#\d+", "", key) for key in shuffled_by]
+    assert keys == ["city_name, date, 7", "city_name, date, _source, 7"]
+    assert tuples(current, "fetched_at", "temperature_2m") == [(at(2), -2)]
+
+
+def test_a_file_is_cut_into_bounded_parts_before_it_is_dealt_to_very_many_tasks(
+    spark, tmp_path, monkeypatch, capsys
+):
+    monkeypatch.setattr("skyledger.operators.readings.ROWS_PER_TASK", 1)
+    rows = [reading("A", hour, fetched) for hour in range(67) for fetched in (1, 3, 2)]
+    current = Inputs(spark, write_tables(tmp_path, {"hourly_history": rows})).current_readings()
+    current.explain()
+    *later, first = re.findall(r"Exchange \w+\(.*, (\d+)\), (\w+)", capsys.readouterr().out)
+    assert first[1] == "REBALANCE_PARTITIONS_BY_COL"
+    assert later == [("201", "REPARTITION_BY_NUM")] * 2
+    assert tuples(current, "timestamp", "fetched_at") == [(at(hour), at(3)) for hour in range(67)]
+
+
+@pytest.mark.parametrize(
+    "name", ["daily_city_leaders", "null_audit", "snapshot_replacement_diff", "stuck_readings"]
+)
+def test_more_sorting_tasks_give_the_same_rows(spark, awkward_dir, monkeypatch, name):
+    rows_per_task = Inputs(spark, awkward_dir).history().count() // 24
+    monkeypatch.setattr("skyledger.operators.readings.ROWS_PER_TASK", rows_per_task)
+    actual = QUERIES[name](spark, awkward_dir).toArrow()
+    assert_same_table(actual, run_sql(statement(name), awkward_dir))
